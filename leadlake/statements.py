@@ -1,15 +1,15 @@
 """What the queries compute, stated in plain SQL for DuckDB.
 
 A ``.sql`` file lies beside each query whose result SQL can state. The files favour being obvious
-over being fast, and the tests compare the Spark results with them. A line ``-- uses: a, b`` names
-other such files that a statement reads like tables.
+over being fast, and the tests compare the Spark results with them. ``{{name}}`` in a file stands
+for the statement of that name, as a subquery.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -24,15 +24,5 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement over the input tables."""
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = _files()[part].read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, text)
-
-    include(name)
-    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    text = _files()[name].read_text(encoding="utf-8")
+    return _SUBQUERY.sub(lambda found: f"(\n{statement(found[1])})", text)
