@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from leadlake.functions.json_text import (
+    once,
     parse_array,
     parse_json,
     strip_outer_quotes,
@@ -49,8 +50,8 @@ def parse_answers(text: Column, element: DataType = ANSWER) -> Column:
     """
 
     def read(candidate: Column) -> Column:
-        lone = parse_json(candidate, element)
-        return F.coalesce(parse_array(candidate, element), F.when(lone.isNotNull(), F.array(lone)))
+        lone = once(parse_json(candidate, element), lambda it: F.when(it.isNotNull(), F.array(it)))
+        return F.coalesce(parse_array(candidate, element), lone)
 
     return F.coalesce(read(text), read(strip_outer_quotes(undouble_quotes(text))))
 

@@ -1,12 +1,12 @@
 """Parsing of untrusted JSON text: valid documents are read in full, anything else gives null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
-from leadlake.schemas import record
+from leadlake.schemas import TEXT, record
 
 PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
@@ -14,17 +14,33 @@ _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _PAIRED_BACKSLASHES = r"(?<!\\)((?:\\\\)*+)"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_json(text: Column, data_type: DataType, single_quotes: bool = False) -> Column:
     """The value in ``text``; null unless all of the text is one JSON value of that shape.
 
     A field of the wrong type is null and harms nothing else. On its own ``from_json`` ignores
-    whatever follows the first value, and answers a cut-off object with a struct of nulls. So the
-    text is put in an envelope whose last element is only reached if the whole text was sound.
+    whatever follows the first value, so the text is put in an envelope whose end must be reached.
+    It also reads on after some syntax errors as it does after a mistyped field, so text that it
+    stumbled over is checked again without any types.
     """
-    envelope = F.concat(F.lit('[{"value":'), text, F.lit("},null]"))
-    options = {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(envelope, ArrayType(record(value=data_type)), options)
-    return F.try_element_at(parsed, F.lit(-2))["value"]
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    options = {
+        "allowSingleQuotes": str(single_quotes),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "stumbled",
+    }
+
+    def read(**fields: DataType) -> Column:
+        return F.from_json(envelope, record(ended=BooleanType(), **fields), options)
+
+    def value_if_sound(parsed: Column) -> Column:
+        return F.when(parsed.ended & (parsed.stumbled.isNull() | read().ended), parsed.value)
+
+    return once(read(value=data_type, stumbled=TEXT), value_if_sound)
 
 
 def parse_array(

@@ -1,11 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
-import inspect
 import json
 import math
 import os
-import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import leadlake
 from leadlake.schemas import TABLES
 
 # Columns of JSON text, whose spacing and escaping mean nothing.
@@ -31,19 +27,6 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, data_dir)`` in the library that is not a mere loader."""
-    modules = pkgutil.walk_packages(leadlake.__path__, "leadlake.")
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
-        if inspect.isfunction(function)
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-        and not name.startswith("load_")
-    }
-
-
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
