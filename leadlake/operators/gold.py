@@ -9,8 +9,7 @@ from leadlake.operators.groups import latest_per_key
 from leadlake.operators.naming import (
     FACT_COLUMNS,
     collect_columns,
-    column_names,
-    storable,
+    name_questions,
     with_named_refs,
 )
 from leadlake.operators.silver import Silver
@@ -55,14 +54,19 @@ _VERSION_ORDER = (
 
 
 def question_columns(silver: Silver) -> list[Row]:
-    """The question columns of the lead table, in ref order: ref, short title and column name."""
-    names = storable(column_names(silver.answers, silver.questions))
-    return collect_columns(names.select("question_ref", "short_title", "column_name"))
+    """The question columns of the lead table, in ref order, as ``name_questions`` gives them."""
+    return collect_columns(name_questions(silver.answers, silver.questions))
 
 
 def names_by_ref(columns: Sequence[Row]) -> dict[str, str]:
     """Question columns in the form that ``pivot_answers`` takes."""
-    return {column.question_ref: column.column_name for column in columns}
+    return {column.question_ref: column.stored_name for column in columns}
+
+
+def standard_names(silver: Silver) -> dict[str, str]:
+    """Only the question columns behind ``LEAD_COLUMNS``, for readers that need no others."""
+    names = names_by_ref(question_columns(silver))
+    return {ref: name for ref, name in names.items() if name in STANDARD_ANSWERS + COUNTRY_ANSWERS}
 
 
 def pivot_answers(
@@ -74,7 +78,10 @@ def pivot_answers(
     task reduce a landing id to one row before the shuffle, however often it was replayed.
     """
     keys = [*scope, "landing_id"]
-    wide = answers.groupBy(*keys).pivot("question_ref", list(names)).agg(F.min("answer_value"))
+    # A pivot tests every row against every column, which is twice as fast on numbers as on text.
+    slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("question_ref"))
+    slotted = answers.withColumn("_slot", slot).groupBy(*keys)
+    wide = slotted.pivot("_slot", list(range(1, len(names) + 1))).agg(F.min("answer_value"))
     return wide.toDF(*keys, *names.values())
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.titles import SHORT_TITLE_RULES
@@ -19,61 +19,75 @@ _SHORT_TITLES = sorted({short for _, short in SHORT_TITLE_RULES})
 
 def with_named_refs(answers: DataFrame) -> DataFrame:
     """Answers without a ref get the ref 'null', so that they have a column too."""
-    return answers.withColumn("question_ref", F.coalesce("question_ref", F.lit("null")))
+    return answers.fillna({"question_ref": "null"})
 
 
-def column_names(answers: DataFrame, questions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per answered ref, with the ``column_name`` it gets.
+def name_questions(
+    answers: DataFrame, questions: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row per answered ref, with the name of its column.
 
-    Forms word a question differently, so a ref can have several ``candidates``; its ``short_title``
-    is the one that most question ids give it. A ref without any keeps its own name. Names that
-    clash, ignoring case, are numbered in ref order: email, email_2. With a ``scope``, such as the
-    form or the run date, every scope is named on its own.
+    ``column_name`` is the ref's ``short_title``, or the ref itself if it has none. Names that
+    clash, ignoring case, are numbered in ref order: email, email_2. ``stored_name`` is the same,
+    except in the rare cases where numbering does not make a name safe to store. With a ``scope``,
+    such as the form or the run date, every scope is named on its own.
     """
-    ref = [*scope, "question_ref"]
-    titles = (
-        questions.where("question_title_short != ''")
-        .groupBy(*ref, F.col("question_title_short").alias("title"))
-        .agg(F.count_distinct("question_id").alias("votes"))
-        .groupBy(*ref)
-        .agg(F.expr("count(*) AS titles"), F.expr("min_by(title, (-votes, title)) AS short_title"))
-    )
-    refs = with_named_refs(answers).select(*ref).distinct().join(titles, ref, "left")
-
     base = F.coalesce("short_title", "question_ref")
-    namesakes = Window.partitionBy(*scope, F.lower(base)).orderBy("question_ref")
-    number = F.row_number().over(namesakes) + F.lower(base).isin(*FACT_COLUMNS).cast("int")
-    suffix = F.when(F.col("number") > 1, F.col("number"))
-    return refs.withColumn("number", number).select(
-        *ref,
-        F.coalesce("titles", F.lit(0)).cast("int").alias("candidates"),
-        "short_title",
-        F.concat_ws("_", base, suffix).alias("column_name"),
+    # Numbering leaves the stem as it is, so one shuffle brings together all that can ever clash.
+    refs = _vote_on_titles(answers, questions, scope)
+    refs = refs.withColumn("stem", F.rtrim(F.lower(base), F.lit("_0123456789")))
+
+    def rank_among_namesakes(name: Column) -> Column:
+        namesakes = Window.partitionBy(*scope, "stem", F.lower(name))
+        return F.row_number().over(namesakes.orderBy("question_ref"))
+
+    number = rank_among_namesakes(base) + F.lower(base).isin(*FACT_COLUMNS).cast("int")
+    name = F.col("column_name")
+    is_taken = (rank_among_namesakes(name) > 1) | _is_reserved(name)
+    checksum = F.expr("lower(hex(crc32(binary(question_ref))))")
+    return (
+        refs.repartition(*scope, "stem")
+        .withColumn("number", number)
+        .withColumn("column_name", F.concat_ws("_", base, F.expr("nullif(number, 1)")))
+        .withColumn("stored_name", F.concat_ws("_", name, F.when(is_taken, checksum)))
+        .drop("stem", "number")
     )
 
 
-def storable(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Settle the clashes that numbering leaves, by adding a checksum of the ref to the name.
+def _vote_on_titles(answers: DataFrame, questions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each answered ref's number of ``candidates`` for a title, and the ``short_title`` that wins.
 
-    A question may be titled email_2 itself, or differ from a fixed column only in case, which
-    Spark does not tell apart. Names that start with an underscore are kept for working columns.
+    Forms word a question differently. The title that most question ids give the ref wins. The
+    answers take part as rows without a title, which spares a join.
     """
-    name = F.col("column_name")
-    namesakes = Window.partitionBy(*scope, F.lower(name)).orderBy("question_ref")
-    is_reserved = F.lower(name).isin("", *_SHORT_TITLES, *_BOOKKEEPING_COLUMNS)
-    is_taken = (
-        (F.row_number().over(namesakes) > 1)
-        | (is_reserved & ~name.isin(*_SHORT_TITLES))
-        | name.startswith("_")
+    ref = [*scope, "question_ref"]
+    titled = questions.selectExpr(*ref, "question_id", "question_title_short AS title")
+    return (
+        titled.where("title != ''")
+        .unionByName(with_named_refs(answers).select(*ref), allowMissingColumns=True)
+        .groupBy(*ref, "title")
+        .agg(F.expr("count(DISTINCT question_id) AS votes"))
+        .groupBy(*ref)
+        .agg(
+            F.expr("int(count(title)) AS candidates"),
+            F.expr("min_by(title, (title IS NULL, -votes, title)) AS short_title"),
+            F.expr("any(title IS NULL) AS is_answered"),
+        )
+        .where("is_answered")
+        .drop("is_answered")
     )
-    checksum = F.when(is_taken, F.lower(F.hex(F.crc32(F.col("question_ref").cast("binary")))))
-    return names.withColumn("column_name", F.concat_ws("_", name, checksum))
+
+
+def _is_reserved(name: Column) -> Column:
+    """Whether Spark, which ignores case, would take the name for a fixed or a working column."""
+    is_lookalike = F.lower(name).isin("", *_SHORT_TITLES, *_BOOKKEEPING_COLUMNS)
+    return (is_lookalike & ~name.isin(*_SHORT_TITLES)) | name.startswith("_")
 
 
 def collect_columns(columns: DataFrame) -> list[Row]:
     """Fetch a table that has one row per column, and fail if no table could be that wide."""
     most = int(columns.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    rows = columns.orderBy(*columns.columns).take(most + 1)
+    rows = columns.orderBy(columns.columns[0]).take(most + 1)
     if len(rows) > most:
         raise ValueError(
             f"More than {most} different questions. Raise spark.sql.pivotMaxValues, "
@@ -85,11 +99,11 @@ def collect_columns(columns: DataFrame) -> list[Row]:
 def naming_problems(names: Sequence[Row]) -> list[str]:
     """What the owner of the forms should hear about: clashing names and missing contact fields."""
     problems = [
-        f"question {row.question_ref!r} is stored as {row.column_name!r} because its name is taken"
+        f"question {row.question_ref!r} is stored as {row.stored_name!r} because its name is taken"
         for row in names
-        if row.column_name != (row.short_title or row.question_ref)
+        if row.stored_name != (row.short_title or row.question_ref)
     ]
-    present = {row.column_name for row in names}
+    present = {row.stored_name for row in names}
     return problems + [
         f"no answered question gives the {contact} column, so it cannot tell people apart"
         for contact in ("email", "phone")

@@ -15,7 +15,7 @@ from leadlake.operators.bronze import (
 )
 from leadlake.operators.gold import LEAD_COLUMNS, LEAD_SCHEMA, latest_per_person, lead_candidates
 from leadlake.operators.joins import lookup
-from leadlake.operators.naming import collect_columns, column_names, storable, with_named_refs
+from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
 from leadlake.operators.silver import clean
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
@@ -79,10 +79,10 @@ def _write_dates(
     answers = stage(with_named_refs(silver.answers).drop("question_id", "answer_type"))
 
     # A ref can be named differently on each date, so the pivot is on the name instead of the ref.
-    names = storable(column_names(answers, silver.questions, _BY_DATE), _BY_DATE)
-    names = stage(names.withColumn("column", F.lower("column_name")))
+    names = name_questions(answers, silver.questions, _BY_DATE)
+    names = stage(names.withColumn("column", F.lower("stored_name")))
     columns = collect_columns(
-        names.groupBy("column").agg(F.min("column_name"), F.collect_set("run_date"))
+        names.groupBy("column").agg(F.min("stored_name"), F.collect_set("run_date"))
     )
     named = lookup(answers, names, [*_BY_DATE, "question_ref"])
     candidates = lead_candidates(

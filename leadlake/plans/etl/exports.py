@@ -24,7 +24,7 @@ from leadlake.operators.gold import (
     with_submission_facts,
 )
 from leadlake.operators.joins import lookup
-from leadlake.operators.naming import FACT_COLUMNS, column_names, storable, with_named_refs
+from leadlake.operators.naming import FACT_COLUMNS, name_questions, with_named_refs
 from leadlake.operators.silver import clean
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES, INSTANT, TEXT
@@ -56,7 +56,7 @@ def export_forms(pages: DataFrame, definitions: DataFrame, export_dir: str) -> D
         .groupBy("form_id", "landing_id", "question_ref")
         .agg(F.min("answer_value").alias("answer_value"))
     )
-    names = stage(storable(column_names(answers, silver.questions, _BY_FORM), _BY_FORM))
+    names = stage(name_questions(answers, silver.questions, _BY_FORM))
 
     lines = _as_lines(_form_leads(answers, names, silver.submissions))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -15,7 +15,7 @@ from leadlake.operators.gold import (
     pivot_answers,
     question_columns,
 )
-from leadlake.operators.naming import collect_columns, column_names, with_named_refs
+from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
 from leadlake.operators.silver import numbered_answers
 from leadlake.plans.inputs import load_answers, load_pages, load_responses, load_silver
 from leadlake.schemas import ANSWER, BRONZE_RESPONSES
@@ -94,7 +94,7 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead table's column for each ref, with clashing names resolved."""
     silver = load_silver(spark, data_dir)
-    return column_names(silver.answers, silver.questions)
+    return name_questions(silver.answers, silver.questions).drop("stored_name")
 
 
 def rename_from_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.operators.gold import LEAD_COLUMNS, build_leads
+from leadlake.operators.gold import LEAD_COLUMNS, build_leads, standard_names
 from leadlake.operators.people import distinct_submissions, person_submissions
 from leadlake.operators.silver import Silver, clean_questions
 from leadlake.operators.sizing import spread
@@ -52,7 +52,8 @@ def load_silver(spark: SparkSession, data_dir: str) -> Silver:
 
 def load_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead table of the stored facts. Spark pivots only the columns that a report uses."""
-    return build_leads(load_silver(spark, data_dir)).select(*LEAD_COLUMNS)
+    silver = load_silver(spark, data_dir)
+    return build_leads(silver, standard_names(silver)).select(*LEAD_COLUMNS)
 
 
 def load_finished(spark: SparkSession, data_dir: str) -> DataFrame:
