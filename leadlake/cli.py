@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.catalog import all_queries
+from leadlake.operators.gold import LEAD_COLUMNS
 from leadlake.plans.etl import layout
 from leadlake.plans.etl.backfill import backfill
 from leadlake.plans.etl.cleaning import build_silver
@@ -17,7 +18,10 @@ from leadlake.plans.etl.merges import merge_bronze
 from leadlake.plans.etl.question_versions import update_history
 from leadlake.plans.etl.runs import parse_run_date, refresh, run_day
 from leadlake.plans.inputs import load_definitions, load_pages
+from leadlake.plans.reports.publishing import publish_reports
 from leadlake.session import build_session
+from leadlake.sources.landing import land_replies
+from leadlake.sources.scratch import scratch_space
 from leadlake.sources.tables import stream_table
 from leadlake.streaming.booking_match import start_booking_match
 from leadlake.streaming.bursts import start_network_bursts
@@ -35,23 +39,42 @@ STREAMS = {
     "booking-match": (start_booking_match, "bronze_responses", "call_bookings"),
 }
 
+_FOLDERS = {
+    "payload_dir": "holds the saved replies below responses/ and definitions/",
+    "data_dir": "holds the input tables, each as <name>.parquet",
+    "base_dir": "holds bronze/, silver/, gold/ and the record of finished tasks",
+    "bronze_dir": "holds the CSV files below responses/ and questions/",
+    "silver_dir": "holds the two fact tables and the question dimension",
+    "gold_dir": "holds the lead table",
+    "table_dir": "the table that the job keeps",
+    "store_dir": "holds the merged answers, submissions and leads",
+    "export_dir": "gets one table per form, and their manifest",
+    "report_dir": "gets one table per report",
+    "stream_dir": "holds the stream's checkpoint and tables",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, *folders: str, choices: Sequence[str] = ()):
         subparser = commands.add_parser(name, help=purpose, description=purpose)
-        for argument in arguments:
-            subparser.add_argument(argument)
+        if choices:
+            subparser.add_argument("name", choices=choices, metavar="name", help="%(choices)s")
+        for folder in folders:
+            subparser.add_argument(folder, help=_FOLDERS[folder])
         return subparser
 
+    land = command("land", "collect saved JSON replies into tables", "payload_dir", "data_dir")
+    land.add_argument("--date", type=parse_run_date, help="only this run date")
+
     daily = command("daily", "extract, clean and build one run date", "data_dir", "base_dir")
-    daily.add_argument("--date", required=True, type=parse_run_date)
+    daily.add_argument("--date", required=True, type=parse_run_date, help="like 2025-03-23")
 
     catch_up = command("backfill", "build the leads of many run dates", "data_dir", "table_dir")
-    catch_up.add_argument("--first", type=parse_run_date)
-    catch_up.add_argument("--last", type=parse_run_date)
+    catch_up.add_argument("--first", type=parse_run_date, help="default: the first that has landed")
+    catch_up.add_argument("--last", type=parse_run_date, help="default: the last that has landed")
     catch_up.add_argument("--redo", action="store_true", help="rebuild finished dates too")
 
     command("silver", "clean bronze CSV into the silver tables", "bronze_dir", "silver_dir")
@@ -59,21 +82,19 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", "rebuild silver and gold from a base folder's bronze", "base_dir")
     command("merge", "merge bronze CSV into the tables of a store", "bronze_dir", "store_dir")
     command("export", "write one lead table per form", "data_dir", "export_dir")
+    command("reports", "write the reports on a stored lead table", "gold_dir", "report_dir")
 
     history = command("history", "update the history of the questions", "data_dir", "table_dir")
-    history.add_argument("--since", type=parse_run_date)
+    history.add_argument("--since", type=parse_run_date, help="skip earlier run dates")
 
-    stream = command("stream", "run a stream until it has caught up, or for good")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("data_dir")
-    stream.add_argument("folder")
-    stream.add_argument("--every", help='keep running at an interval like "5 minutes"')
+    stream = command("stream", "run a stream", "data_dir", "stream_dir", choices=list(STREAMS))
+    stream.add_argument("--every", help='go on after catching up, at an interval like "5 minutes"')
 
+    queries = sorted(all_queries())
     command("list", "list the queries")
-    query = command("query", "run a query and show or store its result")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the result as Parquet")
+    command("describe", "say what a query returns", choices=queries)
+    query = command("query", "run a query and show its first rows", "data_dir", choices=queries)
+    query.add_argument("--output", help="store all rows in this new folder instead, as Parquet")
     return parser
 
 
@@ -83,6 +104,8 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     match args.command:
+        case "land":
+            land_replies(spark, args.payload_dir, args.data_dir, args.date)
         case "daily":
             run_day(*_landed(spark, args.data_dir), args.date.isoformat(), args.base_dir)
         case "backfill":
@@ -98,12 +121,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             merge_bronze(*layout.read_bronze(spark, args.bronze_dir), args.store_dir)
         case "export":
             export_forms(*_landed(spark, args.data_dir), args.export_dir)
+        case "reports":
+            leads = layout.read_gold(spark, args.gold_dir).select(*LEAD_COLUMNS)
+            publish_reports(leads, args.report_dir)
         case "history":
             update_history(load_definitions(spark, args.data_dir), args.table_dir, args.since)
         case "stream":
             start, *tables = STREAMS[args.name]
             streams = [stream_table(spark, args.data_dir, table) for table in tables]
-            start(*streams, args.folder, args.every).awaitTermination()
+            start(*streams, args.stream_dir, args.every).awaitTermination()
         case "query":
             result = all_queries()[args.name](spark, args.data_dir)
             if args.output:
@@ -116,8 +142,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, name."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
-        for name, query in all_queries().items():
+        for name, query in sorted(all_queries().items()):
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
-        return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    _run(SparkSession.getActiveSession() or build_session(f"leadlake {args.command}"), args)
+    elif args.command == "describe":
+        print(inspect.getdoc(all_queries()[args.name]))
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("leadlake").setLevel(logging.INFO)
+        spark = SparkSession.getActiveSession() or build_session(f"leadlake {args.command}")
+        with scratch_space(spark):
+            _run(spark, args)

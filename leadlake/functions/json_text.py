@@ -19,6 +19,15 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def unpushable(value: Column) -> Column:
+    """The value as a column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    for a JSON parse doubles the cost. It cannot push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_json(text: Column, data_type: DataType, single_quotes: bool = False) -> Column:
     """The value in ``text``; null unless all of the text is one JSON value of that shape.
 
@@ -53,22 +62,26 @@ def parse_array(
     itself a string) are read again element by element.
     """
 
-    def array_of(data_type: DataType) -> Column:
+    def array_of(data_type: DataType, parse: Callable[..., Column] = parse_json) -> Column:
         if key is None:
-            return parse_json(text, ArrayType(data_type))
-        return parse_json(text, record(**{key: ArrayType(data_type)}))[key]
+            return parse(text, ArrayType(data_type))
+        return parse(text, record(**{key: ArrayType(data_type)}))[key]
 
-    def read_element(value: Column) -> Column:
-        fields = F.from_json(F.to_json(value), element)
+    # Read as text, a JSON string loses its quotes; read as a variant, a number loses its notation.
+    # So the variant tells what a value is, and the text supplies it.
+    def read_element(as_text: Column, as_variant: Column) -> Column:
+        fields = F.when(F.to_json(as_variant).startswith("{"), F.from_json(as_text, element))
         for name in subtrees:
-            subtree = F.try_variant_get(value, f"$.{name}", "variant")
-            fields = fields.withField(name, F.when(~F.is_variant_null(subtree), F.to_json(subtree)))
+            subtree = F.to_json(F.try_variant_get(as_variant, f"$.{name}", "variant"))
+            requoted = F.when(subtree.startswith('"'), subtree).otherwise(fields[name])
+            fields = fields.withField(name, requoted)
         return fields
 
     typed = array_of(element)
-    for name in subtrees:
-        typed = F.when(~text.rlike(rf'"{name}"\s*:\s*"'), typed)
-    return F.coalesce(typed, F.transform(array_of(VariantType()), read_element))
+    if subtrees:
+        typed = F.when(~text.rlike(rf'"(?:{"|".join(subtrees)})"\s*:\s*"'), typed)
+    one_by_one = F.zip_with(array_of(TEXT), array_of(VariantType(), F.from_json), read_element)
+    return F.coalesce(typed, one_by_one)
 
 
 def parse_loose_object(text: Column, fields: DataType) -> Column:

@@ -1,6 +1,6 @@
 """The request metadata of a submission and the link that led to the form."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.json_text import parse_loose_object
@@ -16,6 +16,18 @@ TRACKED_PARAMETERS = {
 }
 
 
+def tracked_parameters(spark: SparkSession) -> dict[str, str]:
+    """The query parameter behind each campaign column.
+
+    Form services name the parameter of the linking site after themselves, so a setting such as
+    ``spark.leadlake.parameter.form_source`` overrides the default.
+    """
+    return {
+        column: spark.conf.get(f"spark.leadlake.parameter.{column}", default)
+        for column, default in TRACKED_PARAMETERS.items()
+    }
+
+
 def parse_metadata(text: Column) -> Column:
     """Platform, referer, network and browser of a request; null if the text is no object."""
     return parse_loose_object(text, METADATA)

@@ -3,14 +3,21 @@
 Every pass is staged, so that plans stay short and a lost executor costs one pass at most.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import lookup
+from leadlake.schemas import record
 from leadlake.sources.scratch import stage
 
+# Once contraction has left no more edges than this, one task finishes them in memory.
+MAX_REMAINDER_EDGES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the edges (``a``, ``b``) with one member of its ``component``.
@@ -21,11 +28,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(edges)
     merges = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > MAX_REMAINDER_EDGES:
         merged = stage(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         edges = stage(_contracted(edges, merged))
-    return reduce(_through, reversed(merges))
+    return reduce(_through, reversed(merges), stage(_label_remainder(edges)))
+
+
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    """The components of a counted remainder, which spares the long tail of nearly empty passes."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        vertices = ends.dictionary_encode()
+        a, b = vertices.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(vertices.dictionary))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        labels = {"vertex": vertices.dictionary, "component": vertices.dictionary.take(root)}
+        yield pa.record_batch(labels)
+
+    vertex = edges.schema["a"].dataType
+    return edges.coalesce(1).mapInArrow(label, record(vertex=vertex, component=vertex))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,12 +70,12 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    ends = lookup(edges.withColumn("vertex", F.explode(F.array("a", "b"))), merged, ["vertex"])
+    """The distinct edges between the vertices that the ends were merged into."""
+    for end in "ab":
+        edges = lookup(edges, merged.toDF(end, f"merged_{end}"), [end], "inner")
     return (
-        ends.groupBy("a", "b")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .selectExpr("low AS a", "high AS b")
+        edges.where("merged_a != merged_b")
+        .selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
         .distinct()
     )
 
@@ -59,18 +88,14 @@ def _through(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
-    """The ``root`` and ``depth`` of each ``child``, given one row per child with its ``parent``.
+    """The ``root`` and ``depth`` of each ``child``, given one stored row with its ``parent``.
 
     A root is a parent that is nobody's child. Children whose chain runs into a cycle are left out.
     Each pass doubles the length of the jumps, and only children still on their way take part.
     """
-    climbing = stage(
-        links.selectExpr("child", "parent AS ancestor", "1L AS depth", "false AS arrived")
-    )
+    climbing = links.selectExpr("child", "parent AS ancestor", "1L AS depth", "false AS arrived")
     arrived = climbing.limit(0)
-    remaining, before = climbing.count(), None
-    # In a tree the highest climber arrives with every pass. When none does, only cycles are left.
-    while remaining not in (0, before):
+    while True:
         onward = climbing.union(arrived).toDF("ancestor", "further", "steps", "at_root")
         jumped = stage(
             lookup(climbing, onward, ["ancestor"]).selectExpr(
@@ -80,6 +105,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
                 "coalesce(at_root, true) AS arrived",
             )
         )
+        # In a tree the highest climber arrives with every pass. If none does, only cycles are left.
+        if jumped.where("arrived").isEmpty():
+            return arrived.selectExpr("child", "ancestor AS root", "depth")
         climbing, arrived = jumped.where("NOT arrived"), arrived.union(jumped.where("arrived"))
-        remaining, before = climbing.count(), remaining
-    return arrived.selectExpr("child", "ancestor AS root", "depth")

@@ -45,6 +45,17 @@ def fan_out(parents: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.where("_matched OR _salts IS NULL").drop("_salt", "_salts", "_matched")
 
 
+def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of a small batch, so that a join does not shuffle it all.
+
+    The table is returned whole if it is small itself, or if the batch is too large to broadcast.
+    """
+    wanted = batch.select(*keys).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
+        return stored
+    return join_on(stored, F.broadcast(wanted), keys, "left_semi", nulls_match=True)
+
+
 def _salt(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The facts with one salt each, and the other side with a copy for every salt of its key."""
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(facts)))

@@ -1,22 +1,24 @@
-"""From bronze to the silver layer: two fact tables and the question dimension, without a shuffle."""
+"""From bronze to silver: two fact tables and the question dimension, without a shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.answers import QUESTION_REFS, answer_value, parse_answers
-from leadlake.functions.json_text import parse_array, parse_json
+from leadlake.functions.json_text import parse_array, parse_json, unpushable
 from leadlake.functions.links import (
-    TRACKED_PARAMETERS,
     parse_metadata,
     query_parameter,
     query_string,
+    tracked_parameters,
 )
 from leadlake.functions.times import parse_instant, parse_stamp
 from leadlake.functions.titles import short_title
 from leadlake.schemas import CHOICE_OPTION, SILVER_QUESTIONS, texts
+from leadlake.session import run_together
+from leadlake.sources.scratch import stage
 
 
 class Silver(NamedTuple):
@@ -36,17 +38,40 @@ def clean(responses: DataFrame, questions: DataFrame, keep: Sequence[str] = ())
     )
 
 
+def clean_staged(responses: DataFrame, questions: DataFrame, keep: Sequence[str] = ()) -> Silver:
+    """The same tables, for a job that reads them several times without storing them.
+
+    Both facts come from one staged table, so the responses are read and parsed only once.
+    """
+
+    def facts() -> DataFrame:
+        answers = F.transform(
+            parse_answers(F.col("answers")), lambda answer: F.struct(*_answer_fields(answer))
+        )
+        nested = responses.withColumn("answers", answers)
+        return stage(clean_submissions(nested, [*keep, "answers"]))
+
+    nested, dimension = run_together(
+        responses.sparkSession, facts, lambda: stage(clean_questions(questions, keep))
+    )
+    answers = nested.select(*keep, "landing_id", F.inline("answers"))
+    return Silver(answers, nested.drop("answers"), dimension)
+
+
+def _answer_fields(answer: Column) -> list[Column]:
+    return [
+        answer["field"]["id"].alias("question_id"),
+        answer["field"]["ref"].alias("question_ref"),
+        answer["type"].alias("answer_type"),
+        answer_value(answer).alias("answer_value"),
+    ]
+
+
 def numbered_answers(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The answers fact with an ``answer_no``, which counts from 1 in the order asked."""
     answers = F.posexplode(parse_answers(F.col("answers"))).alias("index", "answer")
     return responses.select(*keep, "landing_id", answers).select(
-        *keep,
-        "landing_id",
-        (F.col("index") + 1).alias("answer_no"),
-        F.col("answer.field.id").alias("question_id"),
-        F.col("answer.field.ref").alias("question_ref"),
-        F.col("answer.type").alias("answer_type"),
-        answer_value(F.col("answer")).alias("answer_value"),
+        *keep, "landing_id", F.expr("index + 1 AS answer_no"), *_answer_fields(F.col("answer"))
     )
 
 
@@ -55,15 +80,9 @@ def clean_answers(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return numbered_answers(responses, keep).drop("answer_no")
 
 
-def clean_submissions(
-    responses: DataFrame,
-    keep: Sequence[str] = (),
-    parameters: Mapping[str, str] = TRACKED_PARAMETERS,
-) -> DataFrame:
-    """One row per response, with typed times and the campaign tags of the referring link.
-
-    ``parameters`` says which query parameter fills which column. The link is parsed once for all.
-    """
+def clean_submissions(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per response, with typed times and the campaign tags of the referring link."""
+    parameters = tracked_parameters(responses.sparkSession)
     query = query_string(parse_metadata(F.col("metadata"))["referer"])
     return responses.withColumn("_query", query).select(
         *keep,
@@ -85,8 +104,7 @@ def answered_submissions(responses: DataFrame, *questions: str) -> DataFrame:
         given = F.filter("_answers", lambda answer: answer.field.ref == QUESTION_REFS[question])
         return F.array_min(F.transform(given, answer_value))
 
-    # A filter cannot be pushed below a generator, so the answers are parsed once.
-    parsed = responses.withColumn("_answers", F.explode(F.array(parse_answers(F.col("answers")))))
+    parsed = responses.withColumn("_answers", unpushable(parse_answers(F.col("answers"))))
     answered = parsed.where("array_size(_answers) > 0")
     return clean_submissions(answered.withColumns({q: own_answer(q) for q in questions}), questions)
 

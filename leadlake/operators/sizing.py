@@ -1,7 +1,16 @@
-"""Decisions that depend on how large Spark knows a table to be."""
+"""Decisions that depend on how large a table is.
+
+PySpark has no public accessor for the size that ``explain("cost")`` prints, nor for the parsed
+value of a size setting. This is the only module that asks the JVM for them.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 
+# Less compressed input than this is not worth a task of its own.
+MIN_TASK_BYTES = 64 * 1024
+
 
 def _size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -22,11 +31,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that is too small to be split over all cores, ahead of costly parsing.
+    """Repartition a table that is too small to be split by its scan, ahead of costly parsing.
 
     JSON compresses so well that a few megabytes of Parquet can keep one task busy while the other
-    cores idle. A table that yields enough splits by itself is left as it is.
+    cores idle. A table that yields enough splits by itself is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = _size_in_bytes(rows) / max(_settings(rows).filesOpenCostInBytes(), 1)
-    return rows.repartition(cores) if 2 * splits < cores else rows
+    size = _size_in_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    splits = math.ceil(size / max(_settings(rows).filesOpenCostInBytes(), 1))
+    return rows.repartition(tasks) if tasks > 2 * splits else rows

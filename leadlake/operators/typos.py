@@ -10,7 +10,7 @@ BLOCKS = 4
 
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
-    """The pairs of rows ``a`` and ``b`` whose distinct, staged values of ``text`` differ by one edit.
+    """The pairs ``a`` and ``b`` of staged rows whose distinct ``text`` differs by one edit.
 
     Two texts differ by one replaced or inserted character exactly if they agree before and after
     one position of the longer. Hashing that for every position would multiply the data by the

@@ -3,4 +3,14 @@
 Most come as two functions: one that takes DataFrames or folders and does the work, and a query
 of ``(spark, data_dir)`` that runs it on the tables in a folder and returns the result. Queries
 write their tables to a new folder below ``spark.checkpoint.dir``.
+
+Three words have a fixed meaning throughout:
+
+submission
+    One visit to a form, identified by its landing id however often it was loaded. It is finished
+    if it has a time of submission.
+person
+    The email address given in a submission or a booking, in lower case and without outer spaces.
+lead
+    A row of the lead table: the latest submission of one exact email and phone.
 """

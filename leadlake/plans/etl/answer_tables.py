@@ -28,12 +28,18 @@ def label_answers(silver: Silver) -> DataFrame:
         "utm_campaign",
     )
     # Titles are added last, so that they do not travel through the shuffle.
-    labelled = lookup(lookup(silver.answers, submissions, ["landing_id"]), questions, ["question_id"])
-    return labelled.select(*silver.answers.columns, *questions.columns[1:], *submissions.columns[1:])
+    dated = lookup(silver.answers, submissions, ["landing_id"])
+    return lookup(dated, questions, ["question_id"]).select(
+        *silver.answers.columns, *questions.columns[1:], *submissions.columns[1:]
+    )
 
 
 def answers_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the silver layer as one long table for reporting tools."""
+    """Write the silver layer as one long table for reporting tools.
+
+    One row per stored answer, with the title and type of its question and the day, source and
+    campaign of its submission. These are null where the question or submission is unknown.
+    """
     labelled = label_answers(load_silver(spark, data_dir))
     return write_parquet(labelled, scratch_folder(spark, "answers-labelled"))
 
@@ -60,7 +66,11 @@ def type_answers(answers: DataFrame) -> DataFrame:
 
 
 def answers_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize number, yes/no and date answers into typed columns."""
+    """Standardize number, yes/no and date answers into typed columns.
+
+    One row per such answer, with the column of its own type filled. ``status`` is ok, missing if
+    there is no value, or invalid if the value cannot be read.
+    """
     return type_answers(load_answers(spark, data_dir))
 
 
@@ -72,7 +82,7 @@ def ticked_options(responses: DataFrame) -> DataFrame:
         responses.select("landing_id", answer)
         .where("answer.type = 'choices'")
         .selectExpr("landing_id", "answer.field.ref AS question_ref", "answer.choices")
-        .selectExpr("landing_id", "question_ref", f"posexplode({other_then_labels}) AS (index, label)")
+        .selectExpr("*", f"posexplode({other_then_labels}) AS (index, label)")
         .where("label IS NOT NULL")
         .selectExpr("landing_id", "question_ref", "label", "index = 0 AS is_other")
         .distinct()
@@ -80,7 +90,11 @@ def ticked_options(responses: DataFrame) -> DataFrame:
 
 
 def multi_choice_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the multiple-selection answers, which have no value in the answers fact."""
+    """Recover the multiple-selection answers, which have no value in the answers fact.
+
+    One row per landing id, question and ticked ``label``. ``is_other`` marks a label that the
+    person typed in.
+    """
     return ticked_options(load_responses(spark, data_dir))
 
 
@@ -97,5 +111,9 @@ def count_picks(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def question_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimension of choice options, unused ones included."""
+    """Build the dimension of choice options, unused ones included.
+
+    One row per question and option, in the order offered, with the number of submissions that
+    ``picked`` it.
+    """
     return count_picks(load_questions(spark, data_dir), load_answers(spark, data_dir))

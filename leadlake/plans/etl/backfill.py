@@ -16,7 +16,7 @@ from leadlake.operators.bronze import (
 from leadlake.operators.gold import LEAD_COLUMNS, LEAD_SCHEMA, latest_per_person, lead_candidates
 from leadlake.operators.joins import lookup
 from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
-from leadlake.operators.silver import clean
+from leadlake.operators.silver import clean_staged
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
 from leadlake.sources.ledger import Ledger
@@ -37,7 +37,7 @@ def backfill(
     redo: bool = False,
     dates_per_pass: int = DATES_PER_PASS,
 ) -> DataFrame:
-    """Build the leads of the run dates from ``first`` to ``last``, and return their standard columns.
+    """Build the leads of the run dates from ``first`` to ``last``; return the standard columns.
 
     Each date gets the rows that the daily job would give it, in its own partition of the table.
     Many dates share one pass over the data. They are recorded as finished after their pass, so a
@@ -69,22 +69,24 @@ def _landed_dates(pages: DataFrame, first: date | None, last: date | None) -> li
 def _write_dates(
     pages: DataFrame, definitions: DataFrame, dates: Sequence[date], table_dir: str
 ) -> None:
-    responses = in_daily_window(flatten_pages(pages.where(F.col("run_date").isin(*dates)), _BY_DATE))
+    pages = pages.where(F.col("run_date").isin(*dates))
+    responses = in_daily_window(flatten_pages(pages, _BY_DATE))
     questions = flatten_definitions(_definitions_in_force(definitions, dates), _BY_DATE)
-    silver = clean(
-        stage(as_read_from_csv(responses, BRONZE_RESPONSES)),
+    silver = clean_staged(
+        as_read_from_csv(responses, BRONZE_RESPONSES),
         as_read_from_csv(questions, BRONZE_QUESTIONS),
         _BY_DATE,
     )
-    answers = stage(with_named_refs(silver.answers).drop("question_id", "answer_type"))
+    answers = with_named_refs(silver.answers).drop("question_id", "answer_type")
 
     # A ref can be named differently on each date, so the pivot is on the name instead of the ref.
+    ref = [*_BY_DATE, "question_ref"]
     names = name_questions(answers, silver.questions, _BY_DATE)
-    names = stage(names.withColumn("column", F.lower("stored_name")))
+    names = stage(names.select(*ref, "stored_name", F.lower("stored_name").alias("column")))
     columns = collect_columns(
         names.groupBy("column").agg(F.min("stored_name"), F.collect_set("run_date"))
     )
-    named = lookup(answers, names, [*_BY_DATE, "question_ref"])
+    named = lookup(answers, names, ref)
     candidates = lead_candidates(
         silver._replace(answers=named.withColumn("question_ref", F.col("column"))),
         {column: name for column, name, _ in columns},
@@ -102,14 +104,16 @@ def _write_dates(
 def _definitions_in_force(definitions: DataFrame, dates: Sequence[date]) -> DataFrame:
     """For each of the dates, every form's newest definition that had been fetched by then."""
     snapshots = daily_definitions(definitions.where(F.col("run_date") <= max(dates)))
-    in_force = F.filter(
-        F.lit(list(dates)),
-        lambda day: (day >= F.col("run_date")) & (F.isnull("next_date") | (day < F.col("next_date"))),
-    )
+    until = F.coalesce(F.col("next_date") - 1, F.lit(max(dates)))
+    in_force = F.filter(F.lit(list(dates)), lambda day: day.between(F.col("run_date"), until))
     return snapshots.select(F.explode(in_force).alias("run_date"), "body")
 
 
 def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lead table of every run date that has landed."""
+    """Build the lead table of every run date that has landed.
+
+    One row per run date, email and phone. Days are independent of each other: each has the leads
+    that ``daily_run`` would have built on it, named from the questions known at the time.
+    """
     pages, definitions = load_pages(spark, data_dir), load_definitions(spark, data_dir)
     return backfill(pages, definitions, scratch_folder(spark, "backfill"))

@@ -63,22 +63,39 @@ def describe_silver(silver: Silver) -> DataFrame:
 
 
 def silver_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the answers fact: one row per answer, with one text value."""
+    """Build the answers fact: one row per answer, with one text value.
+
+    The answers of each bronze response are parsed, after a repair if they were quoted twice.
+    Numbers and booleans become text. A response whose answers cannot be read gives no rows and does
+    not stop the job; ``bronze_quarantine`` lists those.
+    """
     return clean_answers(load_responses(spark, data_dir))
 
 
 def silver_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the submissions fact: typed times and campaign tags."""
+    """Build the submissions fact: typed times and campaign tags.
+
+    One row per bronze response, repeats included. The tags are the query parameters of the
+    referring link, exactly as they stood in it. A time or link that cannot be read gives nulls.
+    """
     return clean_submissions(load_responses(spark, data_dir))
 
 
 def silver_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the question dimension: descriptions and short titles."""
+    """Build the question dimension: descriptions and short titles.
+
+    One row per bronze question. Forms word the same question differently, so keyword rules reduce
+    each title to a stable name such as ``email``, which later names the lead table's column.
+    """
     return clean_questions(load_questions(spark, data_dir))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bronze as CSV, run the cleaning job on the files and account for what it wrote."""
+    """Store bronze as CSV, run the cleaning job on the files and account for what it wrote.
+
+    One row per column of the three stored silver tables, with the table's rows and the column's
+    nulls and distinct values.
+    """
     base_dir = scratch_folder(spark, "cleaning")
     bronze_dir, silver_dir = f"{base_dir}/{layout.BRONZE}", f"{base_dir}/{layout.SILVER}"
     write_bronze(load_responses(spark, data_dir), load_questions(spark, data_dir), bronze_dir)
@@ -86,6 +103,10 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bronze responses as CSV and read them back."""
+    """Store the bronze responses as CSV and read them back.
+
+    Every row returns unchanged despite the JSON, quotes and line breaks in it, except that an empty
+    text becomes null.
+    """
     folder = scratch_folder(spark, layout.RESPONSES)
     return write_csv(load_responses(spark, data_dir), folder, BRONZE_RESPONSES)

@@ -25,7 +25,8 @@ from leadlake.operators.gold import (
 )
 from leadlake.operators.joins import lookup
 from leadlake.operators.naming import FACT_COLUMNS, name_questions, with_named_refs
-from leadlake.operators.silver import clean
+from leadlake.operators.silver import Silver, clean_staged
+from leadlake.operators.sizing import shuffle_partitions
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES, INSTANT, TEXT
 from leadlake.sources.scratch import scratch_folder, stage
@@ -35,7 +36,7 @@ TABLES = "tables"
 MANIFEST = "manifest"
 
 _BY_FORM = ["form_id"]
-_LINES = "line STRING, form_id STRING"
+_QUESTION = ["form_id", "question_ref"]
 
 
 def export_forms(pages: DataFrame, definitions: DataFrame, export_dir: str) -> DataFrame:
@@ -46,25 +47,22 @@ def export_forms(pages: DataFrame, definitions: DataFrame, export_dir: str) -> D
     """
     responses = flatten_pages(pages, _BY_FORM)
     questions = flatten_definitions(newest_definitions(definitions), _BY_FORM)
-    silver = clean(
-        stage(as_read_from_csv(responses, BRONZE_RESPONSES)),
+    silver = clean_staged(
+        as_read_from_csv(responses, BRONZE_RESPONSES),
         as_read_from_csv(questions, BRONZE_QUESTIONS),
         _BY_FORM,
     )
-    answers = stage(
-        with_named_refs(silver.answers)
-        .groupBy("form_id", "landing_id", "question_ref")
-        .agg(F.min("answer_value").alias("answer_value"))
-    )
-    names = stage(name_questions(answers, silver.questions, _BY_FORM))
+    names = name_questions(silver.answers, silver.questions, _BY_FORM)
+    names = stage(names.select(*_QUESTION, "stored_name"))
+    leads = stage(_as_lines(_form_leads(silver, names)))
 
-    lines = _as_lines(_form_leads(answers, names, silver.submissions))
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("form_id").text(f"{export_dir}/{TABLES}")
+    # Ranges give a small form one file and a large form many.
+    lines = leads.repartitionByRange(shuffle_partitions(leads), "form_id", "landing_id")
+    writer = lines.drop("landing_id").write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy("form_id").text(f"{export_dir}/{TABLES}")
 
-    written = _stored_lines(pages.sparkSession, export_dir).groupBy("form_id")
-    manifest = written.agg(F.count("*").alias("leads")).join(_form_columns(names), "form_id")
-    return write_parquet(manifest, f"{export_dir}/{MANIFEST}")
+    sizes = leads.groupBy("form_id").agg(F.count("*").alias("leads"))
+    return write_parquet(sizes.join(_form_columns(names), "form_id"), f"{export_dir}/{MANIFEST}")
 
 
 def read_form_export(spark: SparkSession, export_dir: str, form_id: str) -> DataFrame:
@@ -75,28 +73,29 @@ def read_form_export(spark: SparkSession, export_dir: str, form_id: str) -> Data
         raise KeyError(f"No leads were exported for form {form_id}")
     types = {field.name: field.dataType for field in LEAD_SCHEMA}
     schema = StructType([StructField(name, types.get(name, TEXT)) for name in entry.column_names])
-    lines = _stored_lines(spark, export_dir).where(is_wanted)
-    return lines.select(F.inline(F.array(F.from_json("line", schema))))
-
-
-def _stored_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    return spark.read.schema(_LINES).text(f"{export_dir}/{TABLES}")
+    lines = spark.read.schema("line STRING, form_id STRING").text(f"{export_dir}/{TABLES}")
+    return lines.where(is_wanted).select(F.inline(F.array(F.from_json("line", schema))))
 
 
-def _form_leads(answers: DataFrame, names: DataFrame, submissions: DataFrame) -> DataFrame:
-    """One row per form and person. ``answers`` has one entry per question, which bounds the map."""
+def _form_leads(silver: Silver, names: DataFrame) -> DataFrame:
+    """One row per form and person, with a map of ``answers`` that has one entry per question."""
+    smallest = (
+        with_named_refs(silver.answers)
+        .groupBy(*_QUESTION, "landing_id")
+        .agg(F.min("answer_value").alias("answer_value"))
+    )
     wide = (
-        lookup(answers, names.drop("candidates", "short_title"), ["form_id", "question_ref"])
+        lookup(smallest, names, _QUESTION)
         .groupBy("form_id", "landing_id")
-        .agg(F.expr("map_from_entries(collect_list((column_name, answer_value))) AS answers"))
+        .agg(F.expr("map_from_entries(collect_list((stored_name, answer_value))) AS answers"))
     )
     answer = F.col("answers").getItem
     cleaned = wide.withColumns({"email": answer("email"), **cleaned_fields(answer)})
-    return latest_per_person(with_submission_facts(cleaned, submissions, _BY_FORM), _BY_FORM)
+    return latest_per_person(with_submission_facts(cleaned, silver.submissions, _BY_FORM), _BY_FORM)
 
 
 def _as_lines(leads: DataFrame) -> DataFrame:
-    """One JSON object per lead, arranged so that a small form gets one file and a large one many."""
+    """Each lead as a ``line`` of JSON, without the fields that are null."""
     own = ("phone", "city", *FACT_COLUMNS)
     values = [
         F.concat(F.translate(format_stamp(name), " ", "T"), F.lit("Z"))
@@ -109,23 +108,26 @@ def _as_lines(leads: DataFrame) -> DataFrame:
         F.map_filter("answers", lambda name, _: ~name.isin(*own, *COUNTRY_ANSWERS)),
     )
     filled = F.map_filter(fields, lambda _, value: value.isNotNull())
-    arranged = leads.repartitionByRange("form_id", "landing_id")
-    return arranged.select(F.to_json(filled).alias("line"), "form_id")
+    return leads.select("form_id", "landing_id", F.to_json(filled).alias("line"))
 
 
 def _form_columns(names: DataFrame) -> DataFrame:
-    is_kept = ~F.col("column_name").isin(*COUNTRY_ANSWERS)
-    questions = F.collect_list(F.when(is_kept, F.struct("question_ref", "column_name")))
+    is_kept = ~F.col("stored_name").isin(*COUNTRY_ANSWERS)
+    questions = F.collect_list(F.when(is_kept, F.struct("question_ref", "stored_name")))
     columns = F.concat(
         F.lit(list(FACT_COLUMNS[:1])),
-        F.sort_array(questions)["column_name"],
+        F.sort_array(questions)["stored_name"],
         F.lit(list(FACT_COLUMNS[1:])),
     )
     return names.groupBy("form_id").agg(columns.alias("column_names"))
 
 
 def form_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one lead table per form, and list every table with its leads and columns."""
+    """Write one lead table per form, and list every table with its leads and columns.
+
+    One row per form that has answers, with its number of leads and the names of its columns as a
+    JSON array.
+    """
     pages, definitions = load_pages(spark, data_dir), load_definitions(spark, data_dir)
     return export_forms(pages, definitions, scratch_folder(spark, "exports")).selectExpr(
         "form_id",

@@ -1,5 +1,6 @@
 """Extraction: landed API payloads in, bronze CSV out."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,25 @@ from leadlake.session import run_together
 from leadlake.sources.scratch import scratch_folder, stage
 from leadlake.sources.tables import write_csv, write_parquet
 
+log = logging.getLogger(__name__)
+
+_LOGGED_STATUSES = 10
+
+
+def report_failures(requests: DataFrame, path: str) -> None:
+    """Store the unusable requests with status and reason, and log the commonest statuses."""
+    failed = write_parquet(failed_requests(requests), path)
+    statuses = failed.groupBy("http_status").count().orderBy(F.desc("count")).take(_LOGGED_STATUSES)
+    if statuses:
+        log.warning("Unusable requests by HTTP status: %s. See %s", dict(statuses), path)
+
 
 def land_responses(pages: DataFrame, responses: DataFrame, bronze_dir: str) -> None:
     """Replace the bronze responses, and the report of the pages that could not be used."""
     run_together(
         pages.sparkSession,
         lambda: write_csv(responses, f"{bronze_dir}/{layout.RESPONSES}", BRONZE_RESPONSES),
-        lambda: write_parquet(failed_requests(pages), f"{bronze_dir}/{layout.FAILED_PAGES}"),
+        lambda: report_failures(pages, f"{bronze_dir}/{layout.FAILED_PAGES}"),
     )
 
 
@@ -35,17 +48,22 @@ def land_questions(definitions: DataFrame, bronze_dir: str) -> DataFrame:
     Fetches that could not be used are reported beside them.
     """
     questions = flatten_definitions(newest_definitions(definitions), ["form_id"])
-    failed = failed_requests(definitions)
     run_together(
         definitions.sparkSession,
         lambda: write_csv(questions, f"{bronze_dir}/{layout.QUESTIONS}", BRONZE_QUESTIONS),
-        lambda: write_parquet(failed, f"{bronze_dir}/{layout.FAILED_DEFINITIONS}"),
+        lambda: report_failures(definitions, f"{bronze_dir}/{layout.FAILED_DEFINITIONS}"),
     )
     return questions
 
 
 def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all landed response pages into bronze responses."""
+    """Flatten all landed response pages into bronze responses.
+
+    One row per item of every page that came back whole, identified by page and ``item_no``; an item
+    that was fetched twice appears twice. Metadata and answers stay JSON text, and the time of the
+    fetch is the ingestion stamp. The rows are also written as CSV, and the unusable pages as a
+    report beside them.
+    """
     pages = load_pages(spark, data_dir)
     responses = flatten_pages(pages, ["page_id", "run_date"])
     land_responses(pages, responses, scratch_folder(spark, layout.BRONZE))
@@ -53,7 +71,11 @@ def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each form's newest definition into bronze questions."""
+    """Flatten each form's newest definition into bronze questions.
+
+    One row per top-level field of the form's latest usable fetch, with ``[]`` for whatever the
+    field lacks. The rows are also written as CSV, and the unusable fetches as a report beside them.
+    """
     return land_questions(load_definitions(spark, data_dir), scratch_folder(spark, layout.BRONZE))
 
 
@@ -102,5 +124,9 @@ def _members(groups: DataFrame) -> DataFrame:
 
 
 def nested_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions inside groups too, which the bronze questions leave out."""
+    """List the questions inside groups too, which the bronze questions leave out.
+
+    One row per field or group of each form's newest definition, with its position as a dotted
+    ``path``, its ``depth``, the id of the group around it and the number of fields below it.
+    """
     return flatten_groups(newest_definitions(load_definitions(spark, data_dir)))

@@ -54,7 +54,13 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lead table, one cleaned row per person, and return its standard columns."""
+    """Write the lead table, one cleaned row per person, and return its standard columns.
+
+    Answers are pivoted to one column per question and joined to the submission's times and
+    campaign. The phone loses its first character, the city is capitalized, and three ways of giving
+    a country become ``country_final``. Of each email and phone the latest submission is kept. The
+    stored table also has a column for every other question that was answered.
+    """
     leads = write_gold(load_silver(spark, data_dir), scratch_folder(spark, layout.GOLD))
     return leads.select(*LEAD_COLUMNS)
 
@@ -66,7 +72,12 @@ def widen_responses(answers: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def responses_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot the answers and add the submission facts, before any cleaning or deduplication."""
+    """Pivot the answers and add the submission facts, before any cleaning or deduplication.
+
+    The standard questions are columns named by their refs. A submission that was stored several
+    times appears that often, one without answers is left out, and answers without a submission get
+    null facts.
+    """
     return widen_responses(load_answers(spark, data_dir), load_submissions(spark, data_dir))
 
 
@@ -87,5 +98,10 @@ def rank_superseded(candidates: DataFrame) -> DataFrame:
 
 
 def superseded_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the submissions that the lead table drops as duplicates."""
+    """List the submissions that the lead table drops as duplicates.
+
+    One row per dropped landing id, with its rank by recency among those of the same email and
+    phone, and the submission that was kept instead. ``no_contact`` marks the ones without email and
+    phone, which were merged although they may be different people.
+    """
     return rank_superseded(lead_candidates(load_silver(spark, data_dir)))

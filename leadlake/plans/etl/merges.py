@@ -4,17 +4,19 @@ A merge writes only the rows that change, as one atomic layer, and merging a bat
 nothing. Each returns the whole table, with a column that says what the merge did to the row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators.gold import CONTACT, LEAD_COLUMNS, LEAD_SCHEMA, build_leads
 from leadlake.operators.groups import latest_per_key
-from leadlake.operators.joins import join_on, lookup
-from leadlake.operators.silver import clean, clean_answers, clean_submissions
+from leadlake.operators.joins import join_on, lookup, narrow_to
+from leadlake.operators.silver import clean_staged, clean_submissions
 from leadlake.plans.etl import layout
 from leadlake.plans.inputs import (
     load_answers,
-    load_questions,
+    load_bronze,
     load_responses,
     load_silver,
     load_submissions,
@@ -54,41 +56,55 @@ def leads_table(spark: SparkSession, store_dir: str) -> LayeredTable:
     return LayeredTable(spark, f"{store_dir}/{layout.LEAD_TABLE}", CONTACT, LEAD_SCHEMA)
 
 
+def quarantine_table(spark: SparkSession, store_dir: str) -> LayeredTable:
+    """The submissions that could not be merged because they lack a landing id."""
+    return LayeredTable(spark, f"{store_dir}/{QUARANTINE}", schema=SILVER_SUBMISSIONS)
+
+
+def _new_or_newer(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The batch rows to insert or to update. Both sides have one row per key, so none runs hot."""
+    # In a struct a null compares as the smallest value, and differs from a missing row.
+    version = F.struct(*order)
+    versions = narrow_to(stored.select(*keys, version.alias("_stored")), batch, keys)
+    outcome = F.when(F.isnull("_stored"), "inserted").when(version > F.col("_stored"), "updated")
+    compared = join_on(batch, versions, keys, "left", nulls_match=True)
+    return compared.withColumn(OUTCOME, outcome).where(F.isnotnull(OUTCOME)).drop("_stored")
+
+
 def merge_submissions(batch: DataFrame, store_dir: str) -> DataFrame:
     """Keep the latest ingested state of each submission; a stale row never replaces a newer one.
 
-    Rows without a landing id cannot be merged and are added to the store's quarantine.
+    Rows without a landing id cannot be merged and go to the store's quarantine.
     """
     spark = batch.sparkSession
-    table = submissions_table(spark, store_dir)
-    state = F.struct(*_STATE_ORDER)
-    newest = latest_per_key(batch.where("landing_id IS NOT NULL"), ["landing_id"], _STATE_ORDER)
-    stored = table.read().select("landing_id", state.alias("_stored"))
-    outcome = F.when(F.isnull("_stored"), "inserted").when(state > F.col("_stored"), "updated")
-    compared = newest.join(stored, "landing_id", "left").withColumn(OUTCOME, outcome)
-    quarantine = LayeredTable(spark, f"{store_dir}/{QUARANTINE}")
-    run_together(
-        spark,
-        lambda: quarantine.add(batch.where("landing_id IS NULL")),
-        lambda: table.add(compared.dropna(subset=OUTCOME).drop("_stored")),
-    )
+    table, quarantine = submissions_table(spark, store_dir), quarantine_table(spark, store_dir)
+
+    def merge() -> None:
+        newest = latest_per_key(batch.where("landing_id IS NOT NULL"), ["landing_id"], _STATE_ORDER)
+        table.add(_new_or_newer(newest, table.read(), ["landing_id"], _STATE_ORDER))
+
+    def set_aside() -> None:
+        rows, known = batch.where("landing_id IS NULL"), quarantine.read().distinct()
+        quarantine.add(lookup(rows, known, known.columns, "left_anti", nulls_match=True))
+
+    run_together(spark, merge, set_aside)
     return table.read_outcomes("action", "kept")
 
 
-def merge_answers(batch: DataFrame, store_dir: str, newer: DataFrame | None = None) -> DataFrame:
+def merge_answers(batch: DataFrame, store_dir: str, newer: DataFrame) -> DataFrame:
     """Add the answers of new submissions, and replace those of the landing ids in ``newer``.
 
     A submission's answers are replaced as a set, so answers that are no longer given disappear.
     """
     table = answers_table(batch.sparkSession, store_dir)
-    changes = batch.where("landing_id IS NOT NULL")
-    if table.exists():
-        settled = changes.select("landing_id").distinct()
-        settled = settled.join(table.read().select("landing_id").distinct(), "landing_id")
-        if newer is not None:
-            settled = settled.join(newer, "landing_id", "left_anti")
-        changes = lookup(changes, stage(settled), ["landing_id"], "left_anti")
-    table.add(changes.distinct().withColumn(OUTCOME, F.lit("batch")))
+    batch = batch.where("landing_id IS NOT NULL")
+    stored = narrow_to(table.read().select("landing_id"), batch, ["landing_id"]).distinct()
+    not_newer = batch.select("landing_id").distinct().join(newer, "landing_id", "left_anti")
+    stale = stage(not_newer.join(stored, "landing_id"))
+    changes = lookup(batch, stale, ["landing_id"], "left_anti").distinct()
+    table.add(changes.withColumn(OUTCOME, F.lit("batch")))
     return table.read_outcomes("origin", "stored")
 
 
@@ -112,12 +128,7 @@ def merge_leads(batch: DataFrame, store_dir: str) -> DataFrame:
     Question columns that are new in the batch are added to the table, null for older leads.
     """
     table = leads_table(batch.sparkSession, store_dir)
-    # As a struct, a missing time compares as the earliest and differs from a missing lead.
-    submitted = F.struct("submitted_at_ts")
-    stored = table.read().select(*CONTACT, submitted.alias("_stored"))
-    outcome = F.when(F.isnull("_stored"), "inserted").when(submitted > F.col("_stored"), "updated")
-    compared = join_on(batch, stored, CONTACT, "left", nulls_match=True)
-    table.add(compared.withColumn(OUTCOME, outcome).where(F.isnotnull(OUTCOME)).drop("_stored"))
+    table.add(_new_or_newer(batch, table.read(), CONTACT, ["submitted_at_ts"]))
     return table.read_outcomes("action", "kept")
 
 
@@ -127,8 +138,7 @@ def merge_bronze(responses: DataFrame, questions: DataFrame, store_dir: str) ->
     Answers go first, because the stored submissions tell which of them are newer. After a stop
     the same call completes the merge.
     """
-    silver = clean(responses, questions)
-    silver = silver._replace(answers=stage(silver.answers), submissions=stage(silver.submissions))
+    silver = clean_staged(responses, questions)
     stored = submissions_table(responses.sparkSession, store_dir).read()
     merge_answers(silver.answers, store_dir, ingested_later(silver.submissions, stored))
     merge_submissions(silver.submissions, store_dir)
@@ -136,7 +146,11 @@ def merge_bronze(responses: DataFrame, questions: DataFrame, store_dir: str) ->
 
 
 def silver_submissions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the submissions cleaned from bronze into a copy of the stored ones."""
+    """Merge the submissions cleaned from bronze into a copy of the stored ones.
+
+    One row per landing id, in the state that was ingested last. ``action`` says whether the merge
+    inserted, updated or kept it.
+    """
     store_dir = scratch_folder(spark, "store")
     _, batch = run_together(
         spark,
@@ -147,27 +161,32 @@ def silver_submissions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_answers_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the answers cleaned from bronze into a copy of the stored ones."""
+    """Load the answers cleaned from bronze into a copy of the stored ones.
+
+    A submission that was ingested again later gets the batch's answers in place of all its stored
+    ones. The result lists each distinct answer once, with ``origin`` as stored or batch.
+    """
     store_dir = scratch_folder(spark, "store")
-    responses = load_responses(spark, data_dir)
+    stored = load_answers(spark, data_dir).where("landing_id IS NOT NULL")
     _, batch = run_together(
         spark,
-        lambda: merge_answers(load_answers(spark, data_dir), store_dir),
-        lambda: stage(clean_answers(responses)),
+        lambda: answers_table(spark, store_dir).replace(stored),
+        lambda: clean_staged(*load_bronze(spark, data_dir)),
     )
-    newer = ingested_later(clean_submissions(responses), load_submissions(spark, data_dir))
-    return merge_answers(batch, store_dir, newer)
+    newer = ingested_later(batch.submissions, load_submissions(spark, data_dir))
+    return merge_answers(batch.answers, store_dir, newer).distinct()
 
 
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the leads of the bronze data into those of the stored facts."""
-    store_dir = scratch_folder(spark, "store")
-
-    def new_leads() -> DataFrame:
-        silver = clean(load_responses(spark, data_dir), load_questions(spark, data_dir))
-        return stage(build_leads(silver._replace(answers=stage(silver.answers))))
+    """Merge the leads of the bronze data into those of the stored facts.
 
+    One row per email and phone of either side; no lead is ever deleted. A stored lead is replaced
+    only by a later submission, and ``action`` says whether it was inserted, updated or kept.
+    """
+    store_dir = scratch_folder(spark, "store")
     _, batch = run_together(
-        spark, lambda: merge_leads(build_leads(load_silver(spark, data_dir)), store_dir), new_leads
+        spark,
+        lambda: leads_table(spark, store_dir).replace(build_leads(load_silver(spark, data_dir))),
+        lambda: stage(build_leads(clean_staged(*load_bronze(spark, data_dir)))),
     )
     return merge_leads(batch, store_dir).select(*LEAD_COLUMNS, "action")

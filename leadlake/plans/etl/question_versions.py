@@ -76,7 +76,12 @@ def _versions(periods: DataFrame) -> DataFrame:
 
 
 def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of all questions up to the newest run date, then apply that day to it."""
+    """Store the history of all questions up to the newest run date, then apply that day to it.
+
+    One row per form, question and ``version``. A version lasts from ``valid_from`` until the first
+    run date on which the question's title, ref, type or required flag differs, or the question is
+    gone; ``valid_to`` is null while it is current.
+    """
     definitions = load_definitions(spark, data_dir)
     table_dir = scratch_folder(spark, "question-history")
     newest = definitions.agg(F.max("run_date")).first()[0]

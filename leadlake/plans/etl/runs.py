@@ -13,7 +13,7 @@ from leadlake.plans.etl import layout
 from leadlake.plans.etl.cleaning import write_silver
 from leadlake.plans.etl.extraction import land_questions, land_responses
 from leadlake.plans.etl.lead_table import build_gold
-from leadlake.plans.inputs import load_definitions, load_questions, load_responses
+from leadlake.plans.inputs import load_bronze, load_definitions
 from leadlake.sources.ledger import Ledger
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import read_table
@@ -71,16 +71,24 @@ def parse_run_date(text: str) -> date:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver and gold from all bronze data, and return the leads."""
-    bronze = load_responses(spark, data_dir), load_questions(spark, data_dir)
-    return refresh(spark, scratch_folder(spark, "refresh"), bronze).select(*LEAD_COLUMNS)
+    """Rebuild silver and gold from all bronze data, and return the leads.
+
+    The result has the rows and columns that ``gold_build`` would give for the cleaned bronze
+    tables. Gold is built from the stored silver tables once all three are complete.
+    """
+    leads = refresh(spark, scratch_folder(spark, "refresh"), load_bronze(spark, data_dir))
+    return leads.select(*LEAD_COLUMNS)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for the newest run date that has landed, and return its leads."""
+    """Run the daily job for the newest run date that has landed, and return its leads.
+
+    The job extracts the submissions of the UTC day before and the questions known by then, stores
+    bronze, silver and gold, and gives one row per email and phone across all forms.
+    """
     pages = read_table(spark, data_dir, "response_pages")
     definitions = load_definitions(spark, data_dir)
     # Without any pages every date gives the same empty table.
-    day = pages.agg(F.max("run_date")).first()[0] or date.today()
+    day = pages.agg(F.max("run_date")).first()[0] or date(1970, 1, 1)
     leads = run_day(pages, definitions, day.isoformat(), scratch_folder(spark, "daily"))
     return leads.select(F.lit(day).alias("run_date"), *LEAD_COLUMNS)

@@ -54,8 +54,9 @@ def parse_answers_json(spark: SparkSession, data_dir: str) -> DataFrame:
         for field in ANSWER
         for path in _leaves(field)
     ]
+    value = answer_value(F.col("answer")).alias("answer_value")
     answers = load_responses(spark, data_dir).select("landing_id", answer)
-    return answers.select("landing_id", *fields, answer_value(F.col("answer")).alias("answer_value"))
+    return answers.select("landing_id", *fields, value)
 
 
 def _leaves(field: StructField) -> list[tuple[str, ...]]:
@@ -92,7 +93,11 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead table's column for each ref, with clashing names resolved."""
+    """The lead table's column for each ref, with clashing names resolved.
+
+    One row per ref that has answers. Of the ref's ``candidates`` for a short title, the one that
+    most forms use wins. Refs that end up with the same name are numbered, as in email_2.
+    """
     silver = load_silver(spark, data_dir)
     return name_questions(silver.answers, silver.questions).drop("stored_name")
 

@@ -29,6 +29,11 @@ def load_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_questions")
 
 
+def load_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The bronze responses and questions."""
+    return load_responses(spark, data_dir), load_questions(spark, data_dir)
+
+
 def load_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers fact."""
     return read_table(spark, data_dir, "form_answers")

@@ -42,7 +42,11 @@ def count_funnel(visits: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count people through the sales funnel, by the source that first brought them."""
+    """Count people through the sales funnel, by the source that first brought them.
+
+    One row per source, with the people who started the form, finished it, booked a call afterwards
+    and attended one. ``conversion_rate`` sets the last step against the first.
+    """
     visits = person_visits(load_answers(spark, data_dir), load_submissions(spark, data_dir))
     return count_funnel(visits, load_bookings(spark, data_dir))
 
@@ -75,5 +79,10 @@ def booking_curve(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def time_to_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fast leads book a call, allowing for those who have not booked yet."""
+    """Show how fast leads book a call, allowing for those who have not booked yet.
+
+    One row per number of whole days since a person's first submission on which somebody booked or
+    dropped out of observation. ``unbooked_share`` is the Kaplan-Meier estimate of those still
+    without a booking.
+    """
     return booking_curve(load_people(spark, data_dir), load_bookings(spark, data_dir))

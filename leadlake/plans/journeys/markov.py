@@ -1,10 +1,9 @@
 """Attribution by removal effect in a Markov chain whose states are the sources."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.operators.chains import expected_visits
 from leadlake.operators.groups import with_total
 from leadlake.operators.ordered import POSITION, previous
 from leadlake.operators.people import with_invitee
@@ -12,17 +11,12 @@ from leadlake.plans.inputs import load_bookings, load_people
 from leadlake.plans.journeys.paths import source_journeys
 from leadlake.sources.scratch import stage
 
-# Up to this many states the chain is one matrix of at most 8 MB, which is inverted in memory.
-MAX_DENSE_STATES = 1_000
-
 # Sources are lower case, so none can have these names.
 START, BOOKED, LOST = "START", "BOOKED", "LOST"
 
-_NEGLIGIBLE_CHANCE = 1e-15
-
 
 def transition_chances(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The observed ``chance`` of each step from an ``origin`` to a ``target`` state."""
+    """The observed chance, as ``weight``, of each step from an ``origin`` to a ``target`` state."""
     journeys = source_journeys(submissions)
     arrivals = journeys.scan(came_from=previous(F.col("source"))).select(
         F.coalesce("came_from", F.lit(START)).alias("origin"), F.col("source").alias("target")
@@ -36,88 +30,35 @@ def transition_chances(submissions: DataFrame, bookings: DataFrame) -> DataFrame
     )
     steps = stage(arrivals.union(endings).groupBy("origin", "target").count())
     return with_total(steps, ["origin"], "count", "leaving").selectExpr(
-        "origin", "target", "count / leaving AS chance"
+        "origin", "target", "count / leaving AS weight"
     )
 
 
-def removal_effects(chances: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(chances: DataFrame) -> DataFrame:
     """Per source, the chance of a booking if entering the source lost the lead.
 
     The chain is solved once, not once per source. With N the expected visits between states, a
     journey reaches source s with chance N(start, s) / N(s, s). Removing s loses exactly those
-    journeys, times the chance of booking from s.
+    journeys, times the chance of booking from s. Removing the start loses all bookings.
     """
-    moves = chances.where(~F.col("target").isin(BOOKED, LOST))
-    states = [row.origin for row in chances.select("origin").distinct().take(max_dense_states + 1)]
-    if len(states) <= max_dense_states:
-        visits = _visits_by_inversion(moves, states)
-    else:
-        visits = _visits_by_squaring(moves)
-
-    to_booking = chances.where(F.col("target") == BOOKED).selectExpr("origin AS target", "chance")
-    prospects = (
-        visits.join(to_booking, "target", "left")
-        .groupBy(F.col("origin").alias("source"))
-        .agg(
-            F.expr("coalesce(sum(visits * chance), 0) AS books"),
-            F.expr("sum(visits) FILTER (WHERE origin = target) AS returns"),
-        )
-    )
-    arrivals = visits.where(F.col("origin") == START).selectExpr("target AS source", "visits")
-    losses = stage(
-        prospects.join(arrivals, "source").selectExpr("source", "visits / returns * books AS lost")
-    )
-    is_start = F.col("source") == START
-    overall = losses.where(is_start).select("lost").scalar()
-    all_sources = losses.where(~is_start).agg(F.sum("lost")).scalar()
-    return losses.where(~is_start).select(
-        "source",
+    visits = expected_visits(stage(chances.where(F.col("target") != LOST)), START, BOOKED)
+    losses = stage(visits.selectExpr("state", "from_start / from_itself * to_goal AS lost"))
+    sources = losses.where(~F.col("state").isin(START, BOOKED))
+    overall = losses.where(F.col("state") == START).select("lost").scalar()
+    return sources.select(
+        F.col("state").alias("source"),
         F.greatest(overall - F.col("lost"), F.lit(0.0)).alias("probability_without"),
         F.try_divide("lost", overall).alias("removal_effect"),
-        F.try_divide("lost", all_sources).alias("credit_share"),
-    )
-
-
-def _visits_by_inversion(moves: DataFrame, states: list[str]) -> DataFrame:
-    """N as the inverse of I - Q, for a chain whose number of states has been checked."""
-    states = np.array(sorted(states), dtype=object)
-    known = moves.toArrow().to_pydict()
-    ends = [states.searchsorted(np.array(known[end], dtype=object)) for end in ("origin", "target")]
-    system = np.eye(len(states))
-    system[*ends] -= known["chance"]
-    visits = pa.table(
-        {
-            "origin": pa.array(np.repeat(states, len(states)), pa.string()),
-            "target": pa.array(np.tile(states, len(states)), pa.string()),
-            "visits": np.linalg.inv(system).ravel(),
-        }
+        F.try_divide("lost", sources.agg(F.sum("lost")).scalar()).alias("credit_share"),
     )
-    return moves.sparkSession.createDataFrame(visits)
 
 
-def _visits_by_squaring(moves: DataFrame) -> DataFrame:
-    """N as (I + Q)(I + Q^2)(I + Q^4)..., in sparse products on the cluster, for any number of states.
+def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each source by how many bookings would be lost without it.
 
-    Every pass doubles the length of the journeys covered, until no chance is left beyond it.
+    A person's journey runs from the start through the sources of their submissions, and ends as
+    booked or lost. One row per source: the chance of a booking without it, the share of bookings
+    that this loses (``removal_effect``), and that effect as a share of all sources' effects.
     """
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("origin", "via", "a").join(right.toDF("via", "target", "b"), "via")
-        return joined.selectExpr("origin", "target", "a * b AS visits")
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return stage(terms.groupBy("origin", "target").agg(F.sum("visits").alias("visits")))
-
-    power = stage(moves.toDF("origin", "target", "visits"))
-    states = power.selectExpr("explode(array(origin, target)) AS origin").distinct()
-    visits = states.selectExpr("origin", "origin AS target", "1D AS visits")
-    while not power.where(F.col("visits") > _NEGLIGIBLE_CHANCE).isEmpty():
-        visits = summed(visits.union(times(visits, power)))
-        power = summed(times(power, power))
-    return visits
-
-
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each source by how many bookings would be lost without it."""
     submissions, bookings = load_people(spark, data_dir), load_bookings(spark, data_dir)
-    return removal_effects(stage(transition_chances(submissions, bookings)))
+    return removal_effects(transition_chances(submissions, bookings))

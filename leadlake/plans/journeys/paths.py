@@ -49,5 +49,9 @@ def count_paths(submissions: DataFrame) -> DataFrame:
 
 
 def source_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lead journeys."""
+    """Count the lead journeys.
+
+    One row per ``path`` of sources, such as "search > newsletter", with the people who took it,
+    their submissions and the mean hours from their first to their last.
+    """
     return count_paths(load_people(spark, data_dir))

@@ -25,7 +25,7 @@ LOOKBACK_HOURS = 720
 # Kinds of event, in the order they take at the same instant: both ends of a window are inside it.
 _WINDOW_OPENS, _SUBMITTED, _BOOKED = range(3)
 
-# Credit is added and taken away again along the timeline, which only decimals do without a rest.
+# Credit is added and subtracted again along the timeline. Doubles would leave a rounding residue.
 _CREDIT = "decimal(38, 24)"
 
 
@@ -59,7 +59,11 @@ def match_last_touch(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def booking_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every booked call to the latest submission that the same person made before it."""
+    """Link every booked call to the latest submission that the same person made before it.
+
+    One row per booking in its current status, with the submission's landing id and campaign and the
+    seconds between the two. These are null for a booking that no submission precedes.
+    """
     return match_last_touch(load_people(spark, data_dir), load_bookings(spark, data_dir))
 
 
@@ -96,7 +100,9 @@ def credit_touches(
         .where("source IS NOT NULL AND credit > 0")
         .select("source", "credit")
     )
-    outer_touches = windows.selectExpr("stack(2, earliest, 'first', latest, 'last') AS (source, side)")
+    outer_touches = windows.selectExpr(
+        "stack(2, earliest, 'first', latest, 'last') AS (source, side)"
+    )
     return (
         credits.unionByName(outer_touches, allowMissingColumns=True)
         .groupBy("source")
@@ -132,5 +138,9 @@ def _touched_windows(timelines: OrderedGroups) -> DataFrame:
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit booked calls to sources under first-touch, last-touch and even-split rules."""
+    """Credit booked calls to sources under first-touch, last-touch and even-split rules.
+
+    A booking's touches are the person's submissions of the 30 days up to it. One row per source
+    that touched any booking; each of the three rules hands out the same total.
+    """
     return credit_touches(load_people(spark, data_dir), load_bookings(spark, data_dir))

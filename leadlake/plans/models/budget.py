@@ -26,8 +26,9 @@ def estimate_budgets(
     read once, and a few absurd amounts have no pull.
     """
     amount = parse_number(F.col("available_funding"))
+    given = answers_to(answers, *PREDICTORS, "available_funding")
     leads = stage(
-        submissions.join(answers_to(answers, *PREDICTORS, "available_funding"), "landing_id", "left")
+        submissions.join(given, "landing_id", "left")
         .withColumns({name: or_unknown(folded(name)) for name in PREDICTORS})
         .withColumn("stated_budget", F.when(amount > 0, amount))
         .select("landing_id", "submitted_at_ts", "stated_budget", *PREDICTORS)
@@ -42,7 +43,8 @@ def estimate_budgets(
         )
     )
     later = leads.where(~is_earlier)
-    examples, low, high = combinations.selectExpr("sum(examples)", "min(label)", "max(label)").first()
+    summary = combinations.agg(F.sum("examples"), F.min("label"), F.max("label"))
+    examples, low, high = summary.first()
     if low == high:
         # One amount, or none at all, leaves nothing to fit.
         logarithm = F.lit(low or 0.0)
@@ -50,11 +52,16 @@ def estimate_budgets(
         regression = LinearRegression(
             weightCol="examples", regParam=2 / examples, standardization=False, tol=1e-4
         )
-        later = Pipeline(stages=[encoder(PREDICTORS), regression]).fit(combinations).transform(later)
+        model = Pipeline(stages=[encoder(PREDICTORS), regression]).fit(combinations)
+        later = model.transform(later)
         logarithm = F.greatest(F.lit(low), F.least(F.lit(high), "prediction"))
     return later.select("landing_id", "stated_budget", F.exp(logarithm).alias("estimated_budget"))
 
 
 def budget_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the budget of the newer leads, also of those who skipped the question."""
+    """Estimate the budget of the newer leads, also of those who skipped the question.
+
+    One row per finished submission from ``TRAIN_UNTIL`` on. The estimate is learned from the
+    earlier submissions alone, so ``stated_budget`` beside it shows how good it is.
+    """
     return estimate_budgets(load_answers(spark, data_dir), load_finished(spark, data_dir))

@@ -1,6 +1,6 @@
 """Forecasting each source's daily submissions from its trend and its weekday pattern."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.operators.series import daily_source_counts
@@ -11,44 +11,53 @@ HORIZON_DAYS = 14
 # A weekday's factor leans towards 1 as if it had this many more ordinary submissions.
 _WEEKDAY_PRIOR = 10
 
-# A day that is further off the trend than this many Poisson deviations is pulled back to there.
-_OUTLIER_DEVIATIONS = 2
+# A day is a burst or an outage if it is off the median of its weekday, over this many weeks on
+# either side, by more than this many Poisson deviations plus this share of the median.
+_NEARBY_WEEKS = 3
+_OUTLIER_DEVIATIONS = 3
+_OUTLIER_SHARE = 0.25
 
 
 def backtest_forecast(submissions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The ``actual`` count of the last dates, and its ``forecast`` from the dates before them.
 
-    The forecast is a straight line times a factor per weekday. The line is fitted twice, the
-    second time with bursts and outages damped. All sources are fitted at once, by windows over
-    one row per source and day.
+    The forecast is a straight line times a factor per weekday. Bursts and outages are replaced by
+    an ordinary day before either is fitted. All sources are fitted at once, by windows over one
+    row per source and day.
     """
     in_source = Window.partitionBy("source")
     on_weekday = Window.partitionBy("source", F.weekday("submitted_date"))
+    nearby = on_weekday.orderBy("submitted_date").rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS)
     is_held_out = F.col("days_after") < horizon_days
-    usual = F.avg("known").over(in_source) * F.count("known").over(on_weekday)
-    seen = F.zeroifnull(F.sum("known").over(on_weekday))
-
-    def line(level: Column) -> Column:
-        slope = F.zeroifnull(F.regr_slope(level, "days_before").over(in_source))
-        middle = F.regr_avgx(level, "days_before").over(in_source)
-        fitted = F.avg(level).over(in_source) + slope * (F.col("days_before") - middle)
-        return F.greatest(fitted, F.lit(0.0))
-
-    level, rough = F.col("known") / F.col("factor"), F.col("rough")
-    leeway = _OUTLIER_DEVIATIONS * F.sqrt((rough + 1) / F.col("factor"))
-    damped = rough + F.signum(level - rough) * F.least(F.abs(level - rough), leeway)
+
+    known, median = F.col("known"), F.col("median")
+    leeway = _OUTLIER_DEVIATIONS * F.sqrt(median + 1) + _OUTLIER_SHARE * median
+    ordinary = F.when(F.abs(known - median) > leeway, median).otherwise(known)
+
+    seen = F.zeroifnull(F.sum("ordinary").over(on_weekday))
+    usual = F.avg("ordinary").over(in_source) * F.count("ordinary").over(on_weekday)
+
+    level = F.col("ordinary") / F.col("factor")
+    slope = F.zeroifnull(F.regr_slope(level, "days_before").over(in_source))
+    middle = F.regr_avgx(level, "days_before").over(in_source)
+    trend = F.avg(level).over(in_source) + slope * (F.col("days_before") - middle)
     return (
         daily_source_counts(submissions)
         .withColumn("known", F.when(~is_held_out, F.col("submissions")))
-        .withColumn("history", F.sum("known").over(in_source))
+        .withColumn("history", F.sum(known).over(in_source))
+        .withColumn("median", F.percentile(known, 0.5).over(nearby))
+        .withColumn("ordinary", ordinary)
         .withColumn("factor", (seen + _WEEKDAY_PRIOR) / (usual + _WEEKDAY_PRIOR))
-        .withColumn("rough", line(level))
-        .withColumn("forecast", line(damped) * F.col("factor"))
+        .withColumn("forecast", F.greatest(trend, F.lit(0.0)) * F.col("factor"))
         .where(is_held_out & (F.col("history") > 0))
         .selectExpr("source", "submitted_date", "submissions AS actual", "forecast")
     )
 
 
 def submission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last two weeks of daily submissions per source, beside what happened."""
+    """Forecast the last two weeks of daily submissions per source, beside what happened.
+
+    One row per source and held-out day. The forecast uses only the days before, so the difference
+    from ``actual`` is a fair measure of its error.
+    """
     return backtest_forecast(load_finished(spark, data_dir))

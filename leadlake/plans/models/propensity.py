@@ -100,7 +100,7 @@ def score_propensity(submissions: DataFrame, model_dir: str) -> DataFrame:
 def backtest_propensity(
     submissions: DataFrame, bookings: DataFrame, model_dir: str, until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """Train on the submissions before ``until``, and set the later ones' scores against the facts."""
+    """Train on the submissions before ``until``; return the later ones' scores and outcomes."""
     columns = submissions.select("landing_id", "person", "submitted_at_ts", *QUESTIONS, *TAGS)
     labelled = stage(label_booked(columns, bookings))
     is_earlier = F.col("submitted_at_ts") < until
@@ -112,6 +112,11 @@ def backtest_propensity(
 
 
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and keep a model of who books a call, and score the newer leads with it."""
+    """Train and keep a model of who books a call, and score the newer leads with it.
+
+    One row per finished submission from ``TRAIN_UNTIL`` on that names its person. ``score`` is the
+    chance of a booking within two weeks, learned from the earlier submissions alone, and ``booked``
+    says whether one followed.
+    """
     submissions, bookings = load_people(spark, data_dir, *QUESTIONS), load_bookings(spark, data_dir)
     return backtest_propensity(submissions, bookings, scratch_folder(spark, "propensity-model"))

@@ -35,10 +35,16 @@ def segment_leads(answers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         )
         .where("budget > 0 AND hours > 0")
     )
-    if leads.isEmpty():
-        return leads.withColumn("segment", F.lit(1))
+    points = stage(leads.groupBy("budget", "hours").count())
+    pair = F.array("budget", "hours")
+    lowest = [row.pair for row in points.select(pair.alias("pair")).sort("pair").take(segments + 1)]
+    if len(lowest) <= segments:
+        # There is nothing to group, so each point is a segment.
+        number = F.array_position(F.lit(lowest).cast("array<array<double>>"), pair)
+        return leads.withColumn("segment", number.cast("int"))
+
     point = _standardized_point(leads)
-    points = stage(leads.groupBy("budget", "hours").count()).withColumn("features", point)
+    points = points.withColumn("features", point)
     model = _best_clustering(points, segments)
 
     by_budget = (
@@ -74,5 +80,9 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
 
 
 def lead_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group leads into five segments, as a basis for service packages."""
+    """Group leads into five segments, as a basis for service packages.
+
+    One row per submission that states a positive budget and positive weekly hours. Segment 1 has
+    the lowest budgets and segment 5 the highest.
+    """
     return segment_leads(load_answers(spark, data_dir))

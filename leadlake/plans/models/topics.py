@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators.people import answers_to
@@ -22,12 +22,14 @@ VOCABULARY_SIZE = 1_000
 MAX_THEMES = 20
 LABEL_WORDS = 4
 
-# A word in fewer goals is noise, and one in a greater share is phrasing that all themes have.
+# A word in fewer goals is noise.
 MIN_WORD_GOALS = 3
-MAX_WORD_SHARE = 0.11
 
-# A word belongs to no theme if it points at one with less than this share of the strongest's force.
-_MIN_LOADING = 0.1
+# Two words that share this much of their goals are a set phrase, like "want help", and no theme.
+_PHRASE_OVERLAP = 0.8
+
+# A word belongs to a theme only if this much of its weight lies on that one.
+_MIN_PURITY = 0.7
 
 
 def goal_words(answers: DataFrame) -> DataFrame:
@@ -39,14 +41,14 @@ def goal_words(answers: DataFrame) -> DataFrame:
     return remover.transform(tokens).drop("tokens")
 
 
-def discover_themes(goals: DataFrame, max_word_share: float = MAX_WORD_SHARE) -> list[list[str]]:
+def discover_themes(goals: DataFrame) -> list[list[str]]:
     """The words of each theme in staged goals. The commoner theme and word come first."""
     total = goals.count()
     vocabulary = (
         goals.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(MIN_WORD_GOALS, total * max_word_share))
+        .where(F.col("count") >= MIN_WORD_GOALS)
         .orderBy(F.desc("count"), "word")
         .take(VOCABULARY_SIZE)
     )
@@ -66,18 +68,28 @@ def discover_themes(goals: DataFrame, max_word_share: float = MAX_WORD_SHARE) ->
 
 
 def _communities(together: np.ndarray) -> list[np.ndarray]:
-    """Groups of words, as many as there are eigenvalues before the widest gap in the spectrum."""
-    np.fill_diagonal(together, 0)
-    degrees = together.sum(axis=1)
-    if not degrees.any():
+    """Groups of words, given the number of goals that each two words share.
+
+    There are as many groups as eigenvalues before the widest gap in the spectrum. The gap after
+    the first does not count: that eigenvalue only reflects how frequent the words are.
+    """
+    goals = together.diagonal()
+    links = together - np.diag(goals)
+    is_topical = (links < _PHRASE_OVERLAP * np.maximum.outer(goals, goals)).all(axis=1)
+    words = np.flatnonzero(is_topical & links[:, is_topical].any(axis=1))
+    if not words.size:
         return []
+    links = links[np.ix_(words, words)]
+    degrees = links.sum(axis=1)
     scale = (degrees + degrees.mean()) ** -0.5
-    values, vectors = np.linalg.eigh(together * np.outer(scale, scale))
-    leading = values[::-1][: MAX_THEMES + 1].clip(min=0)
-    count = int(np.argmax(-np.diff(leading))) + 1
-    loadings = np.abs(_varimax(vectors[:, -count:]))
-    theme = np.where(loadings.max(axis=1) >= _MIN_LOADING * loadings.max(), loadings.argmax(1), -1)
-    return [np.flatnonzero(theme == number) for number in np.unique(theme[theme >= 0])]
+    values, vectors = np.linalg.eigh(links * np.outer(scale, scale))
+    gaps = -np.diff(values[::-1][: MAX_THEMES + 1].clip(min=0))
+    count = int(np.argmax([0, *gaps[1:]])) + 1
+
+    weights = _varimax(vectors[:, -count:]) ** 2
+    is_pure = weights.max(axis=1) > _MIN_PURITY * weights.sum(axis=1) + 1e-9
+    theme = weights.argmax(axis=1)
+    return [words[is_pure & (theme == number)] for number in np.unique(theme[is_pure])]
 
 
 def _varimax(vectors: np.ndarray, steps: int = 100) -> np.ndarray:
@@ -96,7 +108,7 @@ def tag_goals(goals: DataFrame, themes: Sequence[Sequence[str]]) -> DataFrame:
     A goal without any theme word has neither.
     """
 
-    def mentions(theme: Sequence[str]):
+    def mentions(theme: Sequence[str]) -> Column:
         return F.size(F.filter("words", lambda word: word.isin(*theme)))
 
     labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
@@ -114,6 +126,10 @@ def tag_goals(goals: DataFrame, themes: Sequence[Sequence[str]]) -> DataFrame:
 
 
 def goal_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the themes in the goals, and tag each submission with its main one."""
+    """Discover the themes in the goals, and tag each submission with its main one.
+
+    One row per submission that states a goal, with the theme's number, its leading words and the
+    ``confidence`` of the tag. Themes are numbered by how common they are.
+    """
     goals = stage(goal_words(load_answers(spark, data_dir)))
     return tag_goals(goals, discover_themes(goals))

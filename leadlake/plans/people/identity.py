@@ -55,7 +55,11 @@ def cluster_submissions(
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve submissions into people across changed emails and phones."""
+    """Resolve submissions into people across changed emails and phones.
+
+    One row per landing id. Submissions that share an email or a phone, directly or through others,
+    form a cluster, which is named after its smallest landing id. Placeholder contacts link nobody.
+    """
     return cluster_submissions(load_answers(spark, data_dir))
 
 
@@ -79,5 +83,9 @@ def find_mistyped(answers: DataFrame) -> DataFrame:
 
 
 def mistyped_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find email addresses that are one typo apart."""
+    """Find email addresses that are one typo apart.
+
+    One row per pair that differs by one inserted, deleted or replaced character, which the lead
+    table would count as two people. The address with more submissions is the ``likely_email``.
+    """
     return find_mistyped(load_answers(spark, data_dir))

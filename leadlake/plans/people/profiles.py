@@ -42,7 +42,12 @@ def build_profiles(submissions: DataFrame) -> DataFrame:
 
 
 def lead_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one complete profile per person."""
+    """Write one complete profile per person.
+
+    Unlike the lead table, which keeps one whole submission, a profile takes each field from the
+    latest submission that filled it. It also has the person's number of submissions, their first
+    and last time, and their first and last source.
+    """
     profiles = build_profiles(load_people(spark, data_dir, *PROFILE_QUESTIONS))
     return write_parquet(profiles, scratch_folder(spark, "lead-profiles"))
 
@@ -75,5 +80,10 @@ def track_answers(submissions: DataFrame) -> DataFrame:
 
 
 def lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how each person's employment and income band change, with validity periods."""
+    """Track how each person's employment and income band change, with validity periods.
+
+    One row per person, question and ``version`` of the answer. A version begins with the submission
+    that changed the answer and ends with the next such one; ``valid_to`` is null for the current
+    one.
+    """
     return track_answers(load_people(spark, data_dir, *TRACKED_QUESTIONS))

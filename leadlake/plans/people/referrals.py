@@ -12,7 +12,7 @@ from leadlake.sources.scratch import stage
 
 
 def referrers(answers: DataFrame) -> DataFrame:
-    """Everybody who submitted or was named, with their ``referrer``. Naming oneself counts for nothing."""
+    """Everybody who submitted or was named, with their ``referrer``, who is somebody else."""
     return (
         answers_to(answers, "email", "referrer_email")
         .select(folded("email").alias("own"), folded("referrer_email").alias("named"))
@@ -27,11 +27,12 @@ def referrers(answers: DataFrame) -> DataFrame:
 
 
 def trace_referrals(answers: DataFrame) -> DataFrame:
-    """Each person's ``root``, ``depth`` and ``tree_size``; null where the chain runs in a circle."""
+    """Each person's ``root``, ``depth`` and ``tree_size``; null if the chain is circular."""
     people = stage(referrers(answers))
     referred = tree_roots(people.where("referrer IS NOT NULL").toDF("child", "parent"))
     sizes = referred.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
-    in_trees = lookup(referred, sizes, ["root"]).union(sizes.selectExpr("root", "root", "0", "size"))
+    roots = sizes.selectExpr("root AS child", "root", "0 AS depth", "size")
+    in_trees = lookup(referred, sizes, ["root"]).unionByName(roots)
     return people.join(in_trees.withColumnRenamed("child", "person"), "person", "left").selectExpr(
         "person",
         "referrer",
@@ -42,5 +43,10 @@ def trace_referrals(answers: DataFrame) -> DataFrame:
 
 
 def referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every referred lead back to the person who started the chain."""
+    """Trace every referred lead back to the person who started the chain.
+
+    One row per person who submitted or was named as a referrer, with the ``root`` of their chain,
+    the steps up to it and the size of the root's whole tree. People whose chain runs in a circle
+    have none of the three.
+    """
     return trace_referrals(load_answers(spark, data_dir))

@@ -58,12 +58,17 @@ def find_broken_keys(silver: Silver) -> DataFrame:
 
 
 def silver_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what would vanish, fan out or conflict when the facts are joined."""
+    """List what would vanish, fan out or conflict when the facts are joined.
+
+    One row per problem and landing id or ref: answers without a submission and the reverse,
+    repeated submissions, conflicting answers, unknown questions and null keys. Sound tables give no
+    rows.
+    """
     return find_broken_keys(load_silver(spark, data_dir))
 
 
 def find_missing_answers(silver: Silver) -> DataFrame:
-    """Finished submissions whose answer to a question that every form requires is absent or blank."""
+    """Finished submissions with an absent or blank answer to a question that all forms require."""
     always_required = (
         silver.questions.where("question_ref IS NOT NULL")
         .groupBy("question_ref")
@@ -96,7 +101,11 @@ def find_missing_answers(silver: Silver) -> DataFrame:
 
 
 def required_answers_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List finished submissions that lack a required answer."""
+    """List finished submissions that lack a required answer.
+
+    One row per submission and question that all forms mark as required. ``reason`` is absent if no
+    answer was stored, and blank if it holds nothing but spaces.
+    """
     return find_missing_answers(load_silver(spark, data_dir))
 
 
@@ -122,7 +131,11 @@ def find_unlisted_choices(answers: DataFrame, questions: DataFrame) -> DataFrame
 
 
 def unlisted_choice_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find retired labels and typed-in values among the choice answers."""
+    """Find retired labels and typed-in values among the choice answers.
+
+    One row per question and value that is not among its options, with how often it occurs.
+    ``suggested_label`` is an option that differs from it only in case and punctuation.
+    """
     return find_unlisted_choices(load_answers(spark, data_dir), load_questions(spark, data_dir))
 
 
@@ -136,7 +149,8 @@ def profile_answers(answers: DataFrame) -> DataFrame:
     )
     reach = answers.groupBy("question_ref").agg(F.count_distinct("landing_id").alias("reached"))
     everyone = answers.agg(F.count_distinct("landing_id")).scalar()
-    profile = values.unionByName(reach, allowMissingColumns=True).groupBy("question_ref").agg(
+    counts = values.unionByName(reach, allowMissingColumns=True)
+    profile = counts.groupBy("question_ref").agg(
         F.expr("max(reached) AS submissions"),
         F.expr("sum(if(is_value AND value IS NULL, given, 0)) AS null_values"),
         F.expr("sum(if(value = '', given, 0)) AS empty_values"),
@@ -150,7 +164,11 @@ def profile_answers(answers: DataFrame) -> DataFrame:
 
 
 def question_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the answers to every question."""
+    """Profile the answers to every question.
+
+    One row per ref: the submissions that answered it and their share of all, its null, empty and
+    distinct values, the longest length and the commonest value. Repeated rows count once.
+    """
     return profile_answers(load_answers(spark, data_dir))
 
 
@@ -172,7 +190,11 @@ def measure_reachability(leads: DataFrame) -> DataFrame:
 
 
 def contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per source how many leads can really be reached."""
+    """Measure per source how many leads can really be reached.
+
+    One row per source of the lead table, with the leads that have a well-formed email, a plausible
+    phone number, or neither. Placeholders do not count as contacts.
+    """
     return measure_reachability(load_leads(spark, data_dir))
 
 
@@ -200,5 +222,9 @@ def measure_lag(submissions: DataFrame) -> DataFrame:
 
 
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor how long submissions take to be ingested."""
+    """Monitor how long submissions take to be ingested.
+
+    One row per day of submission, with the mean and longest wait for the first ingestion, the
+    submissions that came two or more days late, and those that were ingested more than once.
+    """
     return measure_lag(load_submissions(spark, data_dir))

@@ -35,7 +35,12 @@ def audit_windows(pages: DataFrame) -> DataFrame:
 
 
 def daily_slice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each run's items against its one-day window."""
+    """Check each run's items against its one-day window.
+
+    One row per run date, with its items split into inside, before and after the day that it asked
+    for, and undated. ``never_loaded`` counts those outside that no other run picks up either, and
+    that are therefore missing from every daily lead table.
+    """
     return audit_windows(load_pages(spark, data_dir))
 
 
@@ -71,5 +76,9 @@ def compare_item_counts(pages: DataFrame) -> DataFrame:
 
 
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the forms and days whose extraction failed or was cut short."""
+    """Find the forms and days whose extraction failed or was cut short.
+
+    One row per form and run date, with its requests and the items announced and received.
+    ``status`` is failed if no page was usable, short if items are missing, and otherwise complete.
+    """
     return compare_item_counts(load_pages(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from leadlake.functions.answers import parse_answers
-from leadlake.functions.links import TRACKED_PARAMETERS, host_name, parse_metadata, query_string
+from leadlake.functions.json_text import unpushable
+from leadlake.functions.links import host_name, parse_metadata, query_string, tracked_parameters
 from leadlake.functions.text import non_empty
 from leadlake.functions.times import parse_instant, parse_stamp, utc_date
 from leadlake.plans.inputs import load_responses
@@ -38,8 +39,7 @@ def with_reasons(responses: DataFrame) -> DataFrame:
         "bad_answers": parse_answers(F.col("answers"), texts("type")).isNull(),
     }
     reasons = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
-    # A filter cannot be pushed below a generator, so filtering on the reasons does not parse again.
-    return responses.withColumn("reasons", F.explode(F.array(reasons)))
+    return responses.withColumn("reasons", unpushable(reasons))
 
 
 def quarantine_responses(responses: DataFrame, accepted_dir: str, quarantine_dir: str) -> DataFrame:
@@ -54,7 +54,11 @@ def quarantine_responses(responses: DataFrame, accepted_dir: str, quarantine_dir
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the bronze responses that would silently lose data, with the reasons."""
+    """Set aside the bronze responses that would silently lose data, with the reasons.
+
+    Sound rows are stored in one table and the others in a second. The result lists the second: rows
+    without an id, with unreadable or reversed times, or with unreadable metadata or answers.
+    """
     folder = scratch_folder(spark, "validated")
     responses = load_responses(spark, data_dir)
     quarantined = quarantine_responses(responses, f"{folder}/accepted", f"{folder}/quarantine")
@@ -62,7 +66,7 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observe_answer_keys(responses: DataFrame) -> DataFrame:
-    """Each key and JSON type in the answer objects, when it was seen, and whether it is declared."""
+    """Each key and JSON type in the answers, when it was seen, and whether it is declared."""
     answers = parse_answers(F.col("answers"), MapType(TEXT, VariantType()))
     found = [F.when(F.col("found").startswith(spark), json) for spark, json in _FOUND_AS.items()]
     declared = F.create_map(
@@ -89,13 +93,19 @@ def observe_answer_keys(responses: DataFrame) -> DataFrame:
 
 
 def answer_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the keys and types that answers really carry with the declared schema."""
+    """Compare the keys and types that answers really carry with the declared schema.
+
+    One row per key and JSON type found in the answer objects, with its count and the first and last
+    day of ingestion. ``status`` is ok, unknown_key or wrong_type; cleaning drops the values of
+    unknown keys.
+    """
     return observe_answer_keys(load_responses(spark, data_dir))
 
 
 def inventory_parameters(responses: DataFrame) -> DataFrame:
     """Every query parameter of the referring links, per host."""
     link = F.col("link")
+    tracked = tracked_parameters(responses.sparkSession).values()
     return (
         responses.select(parse_metadata(F.col("metadata"))["referer"].alias("link"))
         .groupBy(link)
@@ -115,10 +125,14 @@ def inventory_parameters(responses: DataFrame) -> DataFrame:
             F.expr("sum(if(value IS NULL, pieces, 0)) AS empty_values"),
             F.expr("count(value) AS distinct_values"),
         )
-        .withColumn("is_tracked", F.col("parameter").isin(*TRACKED_PARAMETERS.values()))
+        .withColumn("is_tracked", F.col("parameter").isin(*tracked))
     )
 
 
 def referer_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tracking tags in referring links that the submissions fact misses."""
+    """Find the tracking tags in referring links that the submissions fact misses.
+
+    One row per host and query parameter, with its occurrences and its empty and distinct values.
+    ``is_tracked`` marks the parameters that already fill a column.
+    """
     return inventory_parameters(load_responses(spark, data_dir))

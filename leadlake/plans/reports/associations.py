@@ -56,5 +56,10 @@ def associate_answers(answers: DataFrame, min_percent: float = 1) -> DataFrame:
 
 
 def answer_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate all choice and yes/no questions at once."""
+    """Cross-tabulate all choice and yes/no questions at once.
+
+    One row per pair of answers to different questions that at least one percent of the submissions
+    share. ``confidence`` is the share of those with answer a that also gave b, and a ``lift`` above
+    1 means that the two go together more often than chance would have it.
+    """
     return associate_answers(load_answers(spark, data_dir))

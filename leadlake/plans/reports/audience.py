@@ -16,7 +16,10 @@ def roll_up_sources(leads: DataFrame) -> DataFrame:
     counts = stage(
         leads.withColumns({level: campaign_tag(f"utm_{level}") for level in levels})
         .rollup(*levels)
-        .agg(F.expr("count(*) AS leads"), F.expr("count_if(is_referred = 'true') AS referred_leads"))
+        .agg(
+            F.expr("count(*) AS leads"),
+            F.expr("count_if(is_referred = 'true') AS referred_leads"),
+        )
         .withColumn("depth", F.size(F.array_compact(F.array(*levels))))
         .withColumn("parent", F.slice(F.array(*levels), 1, F.expr("greatest(depth - 1, 0)")))
     )
@@ -26,7 +29,11 @@ def roll_up_sources(leads: DataFrame) -> DataFrame:
 
 
 def leads_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where leads come from, with subtotals."""
+    """Show where leads come from, with subtotals.
+
+    One row per source, medium and campaign (``depth`` 3), and subtotals up to all leads (``depth``
+    0). Each has its leads, the referred ones among them, and its share of the row above.
+    """
     return roll_up_sources(load_leads(spark, data_dir))
 
 
@@ -47,7 +54,11 @@ def count_areas(leads: DataFrame) -> DataFrame:
 
 
 def lead_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the geographic distribution of leads."""
+    """Show the geographic distribution of leads.
+
+    One row per country and state or province, in lower case, with the leads, the citizens among
+    them, and their share of the country and of all leads.
+    """
     return count_areas(load_leads(spark, data_dir))
 
 
@@ -65,7 +76,11 @@ def rank_cities(leads: DataFrame, per_country: int = 10) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten cities with the most leads in each country."""
+    """Rank the ten cities with the most leads in each country.
+
+    Leads without a country or city are left out, and ties go to the city that sorts first.
+    ``cumulative_share`` shows how much of the country the ranks so far cover.
+    """
     return rank_cities(load_leads(spark, data_dir))
 
 
@@ -80,7 +95,11 @@ def cube_demographics(leads: DataFrame) -> DataFrame:
 
 
 def income_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count leads by income band, employment and career stage, with all subtotals."""
+    """Count leads by income band, employment and career stage, with all subtotals.
+
+    A null dimension stands for all of its values, so a dashboard finds a ready row for any choice
+    of filters. ``share`` is of all leads.
+    """
     return cube_demographics(load_leads(spark, data_dir))
 
 
@@ -104,5 +123,9 @@ def compare_sources(answers: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def stated_vs_tracked_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare where people say they heard of the service with the source in their link."""
+    """Compare where people say they heard of the service with the source in their link.
+
+    One row per tracked source and stated answer, with the submissions found and those ``expected``
+    if the two had nothing to do with each other.
+    """
     return compare_sources(load_answers(spark, data_dir), load_submissions(spark, data_dir))

@@ -23,7 +23,7 @@ def with_budget(leads: DataFrame) -> DataFrame:
 
 
 def describe_budgets(leads: DataFrame) -> DataFrame:
-    """Per income band the mean budget, exact quartiles, and the number above Tukey's upper fence."""
+    """Per income band the mean budget, exact quartiles, and the number above Tukey's fence."""
     band = ["annual_income"]
     histogram = stage(with_budget(leads).groupBy(*band, "budget").count())
     quartiles = stage(exact_quantiles(histogram, band, "budget", "count", _QUARTILES))
@@ -42,7 +42,12 @@ def describe_budgets(leads: DataFrame) -> DataFrame:
 
 
 def budget_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the budgets of each income band."""
+    """Describe the budgets of each income band.
+
+    One row per income band of the lead table, with the leads that state a budget, its mean and
+    exact quartiles, and the ``outliers`` that lie more than 1.5 interquartile ranges above the
+    third.
+    """
     return describe_budgets(load_leads(spark, data_dir))
 
 
@@ -58,11 +63,16 @@ def demand_curve(leads: DataFrame, prices: Sequence[int] = PRICES) -> DataFrame:
         .agg(F.count("budget").alias("leads"), F.expr(f"map({at_each_price}) AS demand"))
         .where("leads > 0")
         .selectExpr("employment_status", "explode(demand) AS (price, can_afford)", "leads")
-        .selectExpr("* EXCEPT (leads)", "can_afford / leads AS share", "price * can_afford AS revenue")
+        .selectExpr("*", "can_afford / leads AS share", "price * can_afford AS revenue")
+        .drop("leads")
         .withColumn("is_best", F.row_number().over(most_revenue) == 1)
     )
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many leads could afford each price from 250 to 10,000."""
+    """Show how many leads could afford each price from 250 to 10,000.
+
+    One row per employment status and price, with the leads whose budget covers the price and the
+    revenue if they all paid it. ``is_best`` marks each status's most profitable price.
+    """
     return demand_curve(load_leads(spark, data_dir))

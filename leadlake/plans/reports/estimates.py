@@ -22,7 +22,7 @@ _SOURCE_TILES = 16
 
 
 def estimate_reach(submissions: DataFrame, days: int = 28) -> DataFrame:
-    """Per source and day, the people of the last ``days``: a union of daily HyperLogLog sketches."""
+    """Per source and day, the people of the last ``days``: a union of HyperLogLog sketches."""
     recent = Window.partitionBy("source").orderBy(F.unix_date("submitted_date"))
     people = F.hll_union_agg("people").over(recent.rangeBetween(1 - days, 0))
     return (
@@ -37,7 +37,11 @@ def estimate_reach(submissions: DataFrame, days: int = 28) -> DataFrame:
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every day and source how many people submitted in the last 28 days."""
+    """Estimate for every day and source how many people submitted in the last 28 days.
+
+    One row per source and day with submissions. The day's ``submissions`` are exact; ``people_28d``
+    has a standard error below one percent.
+    """
     return estimate_reach(load_people(spark, data_dir))
 
 
@@ -58,7 +62,11 @@ def estimate_durations(submissions: DataFrame) -> DataFrame:
 
 
 def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long people need to fill in the form."""
+    """Estimate how long people need to fill in the form.
+
+    One row per source and one, with a null source, for all: the median and the 90th and 99th
+    percentile of the seconds from landing to submitting.
+    """
     return estimate_durations(load_finished(spark, data_dir))
 
 
@@ -94,7 +102,11 @@ def find_frequent_answers(answers: DataFrame, min_percent: float = 1) -> DataFra
 
 
 def approx_frequent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that dominate typed-in questions, such as placeholders and bot input."""
+    """Find the values that dominate typed-in questions, such as placeholders and bot input.
+
+    One row per question and value, in lower case, that makes up at least one percent of the
+    question's answers, with the rows of the value and of the question.
+    """
     return find_frequent_answers(load_answers(spark, data_dir))
 
 
@@ -123,5 +135,9 @@ def estimate_overlap(submissions: DataFrame) -> DataFrame:
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many people each pair of sources has in common."""
+    """Estimate how many people each pair of sources has in common.
+
+    One row per pair of sources, with the people who came through either and through both. The error
+    is about one percent of the former.
+    """
     return estimate_overlap(load_people(spark, data_dir))

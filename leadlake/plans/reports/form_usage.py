@@ -31,13 +31,20 @@ def count_dropoff(responses: DataFrame) -> DataFrame:
         .selectExpr("if(is_finished, null, try_element_at(refs, -1)) AS stopped_at", "refs")
         .selectExpr("stopped_at", "explode(array_distinct(refs)) AS question_ref")
         .groupBy("question_ref")
-        .agg(F.expr("count(*) AS reached"), F.expr("count_if(question_ref = stopped_at) AS stopped"))
+        .agg(
+            F.expr("count(*) AS reached"),
+            F.expr("count_if(question_ref = stopped_at) AS stopped"),
+        )
         .selectExpr("*", "stopped / reached AS stop_rate")
     )
 
 
 def question_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the questions after which people give up."""
+    """Find the questions after which people give up.
+
+    One row per ref, with the visits that ``reached`` it and the unfinished ones that ``stopped``
+    there. A visit counts once, as it was ingested last.
+    """
     return count_dropoff(load_responses(spark, data_dir))
 
 
@@ -64,5 +71,9 @@ def compare_devices(responses: DataFrame) -> DataFrame:
 
 
 def completion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare completion rate and time to complete across platforms and browsers."""
+    """Compare completion rate and time to complete across platforms and browsers.
+
+    One row per platform and browser of the request metadata, with its visits, the finished ones,
+    and the exact median and 90th percentile of the seconds that they took.
+    """
     return compare_devices(load_responses(spark, data_dir))

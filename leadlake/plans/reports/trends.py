@@ -24,7 +24,10 @@ def daily_acquisition(submissions: DataFrame) -> DataFrame:
     first_day = F.min("day").over(Window.partitionBy("person"))
     in_time = Window.orderBy("submitted_date")
     until_next = F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day")
-    figures = ("submissions", "new_people", "returning_people")
+    zero_on_empty_days = [
+        f"if(submitted_date = day, {name}, 0) AS {name}"
+        for name in ("submissions", "new_people", "returning_people")
+    ]
     return (
         submissions.groupBy("person", utc_date("submitted_at_ts").alias("day"))
         .count()
@@ -37,14 +40,18 @@ def daily_acquisition(submissions: DataFrame) -> DataFrame:
         )
         .withColumn("until", until_next)
         .withColumn("submitted_date", F.explode(F.sequence("day", "until")))
-        .selectExpr("submitted_date", *(f"if(submitted_date = day, {n}, 0) AS {n}" for n in figures))
+        .selectExpr("submitted_date", *zero_on_empty_days)
         .withColumn("total_people", F.sum("new_people").over(in_time))
         .withColumn("mean_7d", F.avg("submissions").over(in_time.rowsBetween(-6, 0)))
     )
 
 
 def acquisition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow client acquisition day by day."""
+    """Follow client acquisition day by day.
+
+    One row per UTC day, empty days included, with its submissions, the people who are new and those
+    who return, the running total of people and the mean submissions of the last seven days.
+    """
     return daily_acquisition(load_people(spark, data_dir))
 
 
@@ -63,7 +70,11 @@ def weekly_cohorts(submissions: DataFrame) -> DataFrame:
 
 
 def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many people of each weekly cohort come back."""
+    """Show how many people of each weekly cohort come back.
+
+    A cohort is the people whose first submission falls in the same week. One row per cohort and
+    later week in which any of them submitted, with their number and share.
+    """
     return weekly_cohorts(load_people(spark, data_dir))
 
 
@@ -94,7 +105,12 @@ def flag_spikes(submissions: DataFrame) -> DataFrame:
 
 
 def source_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a source delivers far more or fewer submissions than usual."""
+    """Flag the days on which a source delivers far more or fewer submissions than usual.
+
+    One row per source and day that has four weeks of history. ``flag`` is spike or drop if the
+    count is more than three standard deviations, and at least five submissions, away from the mean
+    of those weeks.
+    """
     return flag_spikes(load_finished(spark, data_dir))
 
 
@@ -119,5 +135,9 @@ def weekly_cost(ad_spend: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def campaign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set weekly ad spend against finished submissions."""
+    """Set weekly ad spend against finished submissions.
+
+    One row per week, source and campaign that has spend or submissions, with impressions, clicks
+    and the cost per submission. A restated ad report replaces the earlier one.
+    """
     return weekly_cost(read_table(spark, data_dir, "ad_spend"), load_finished(spark, data_dir))

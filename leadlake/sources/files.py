@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in the form that it takes."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file rather than a folder or nothing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
@@ -24,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a file, or None if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -36,7 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a file. A stop can leave it incomplete."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
@@ -48,6 +49,6 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with all of its content, or not at all."""
     draft = f"{path}.draft"
     write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was published by another writer")

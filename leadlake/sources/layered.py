@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from leadlake.operators.joins import lookup
 from leadlake.sources.files import list_names, publish_text, read_text
+from leadlake.sources.scratch import stage
 from leadlake.sources.tables import no_rows
 
 LAYER = "_layer"
@@ -46,6 +47,7 @@ class LayeredTable:
         self._max_layers = max_layers
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return bool(self._live_layers())
 
     def read(self) -> DataFrame:
@@ -55,7 +57,7 @@ class LayeredTable:
         return self._current(self._live_layers()).drop(LAYER, OUTCOME)
 
     def read_outcomes(self, name: str, untouched: str) -> DataFrame:
-        """The current rows and, as column ``name``, the ``OUTCOME`` that the last write gave each."""
+        """The current rows and, as column ``name``, the ``OUTCOME`` of each in the last write."""
         layers = self._live_layers()
         outcome = F.when(F.col(LAYER) == layers[-1], F.col(OUTCOME))
         labelled = self._current(layers).withColumn(name, F.coalesce(outcome, F.lit(untouched)))
@@ -77,7 +79,7 @@ class LayeredTable:
             return
         is_full = is_full or not live
         if not is_full and self._keys and len(live) >= self._max_layers:
-            rows, is_full = self._folded(live, rows, layer), True
+            rows, is_full = self._folded(rows), True
         schema = rows.schema if is_full else _widened(self._schema(live), rows.schema)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._partition_by).parquet(self._path(layer))
@@ -103,25 +105,30 @@ class LayeredTable:
         commit = f"{self._folder}/_commits/{live[-1]}.{'changes' if live[1:] else 'full'}"
         return StructType.fromJson(json.loads(read_text(self._spark, commit)))
 
-    def _stored(self, live: list[int]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema(live).add(LAYER, "long"))
-        return reader.option("basePath", self._folder).parquet(*map(self._path, live))
+    def _scan(self, layers: list[int], schema: StructType) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(schema)).add(LAYER, "long"))
+        return reader.option("basePath", self._folder).parquet(*map(self._path, layers))
 
     def _current(self, live: list[int]) -> DataFrame:
-        rows = self._stored(live)
-        return self._newest_per_key(rows, live[0]) if self._keys and live[1:] else rows
-
-    def _folded(self, live: list[int], changes: DataFrame, layer: int) -> DataFrame:
-        changes = changes.withColumn(LAYER, F.lit(layer))
-        rows = self._stored(live).drop(OUTCOME).unionByName(changes, allowMissingColumns=True)
-        return self._newest_per_key(rows, live[0]).drop(LAYER)
-
-    def _newest_per_key(self, rows: DataFrame, base: int) -> DataFrame:
-        """Only the changed keys are aggregated; while they are few, the base is not shuffled."""
-        changed = rows.where(F.col(LAYER) > base).groupBy(*self._keys)
-        newest = changed.agg(F.max(LAYER).alias("_newest"))
-        marked = lookup(rows, newest, self._keys, nulls_match=True)
-        return marked.where(F.col(LAYER) == F.coalesce("_newest", F.lit(base))).drop("_newest")
+        """The changes are scanned apart from the base: while they are few it is not shuffled."""
+        schema = self._schema(live)
+        if not self._keys or len(live) == 1:
+            return self._scan(live, schema)
+        base, changes = self._scan(live[:1], schema), self._scan(live[1:], schema)
+        unchanged = self._without_keys_of(base, changes)
+        if len(live) > 2:
+            newest = changes.groupBy(*self._keys).agg(F.max(LAYER).alias(LAYER))
+            changes = lookup(changes, newest, newest.columns, "left_semi", nulls_match=True)
+        return unchanged.union(changes)
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        changes = stage(changes)
+        unchanged = self._without_keys_of(self.read(), changes)
+        return unchanged.unionByName(changes, allowMissingColumns=True)
+
+    def _without_keys_of(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(*self._keys).distinct()
+        return lookup(rows, changed, self._keys, "left_anti", nulls_match=True)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -25,12 +25,15 @@ class Ledger:
         self._label = label
 
     def is_finished(self, task: str) -> bool:
+        """Whether the task's output is complete and belongs to a run with this label."""
         return read_text(self._spark, f"{self._folder}/{task}") == f"{self._label}: finished"
 
     def reopen(self, task: str) -> None:
+        """Record that the task's output is about to change."""
         write_text(self._spark, f"{self._folder}/{task}", f"{self._label}: open")
 
     def finish(self, task: str) -> None:
+        """Record that the task's output is complete."""
         write_text(self._spark, f"{self._folder}/{task}", f"{self._label}: finished")
 
     def resume(self, *steps: Mapping[str, Callable[[], object]]) -> None:
@@ -58,3 +61,4 @@ class Ledger:
             log.exception("%s: task %s failed", self._label, name)
             raise
         self.finish(name)
+        log.info("%s: task %s finished", self._label, name)

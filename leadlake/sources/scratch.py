@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlake.sources.files import locate
+
+# The folders that this process has made, in order. Nothing else is ever removed.
+_own_folders: list[str] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,9 +25,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that nothing else uses, below one folder per application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/leadlake-{application}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder that nothing else uses."""
+    folder = f"{_shared_folder(spark)}/leadlake-{purpose}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -33,3 +41,18 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "staged")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that any thread made during it.
+
+    Put it around a whole job, and store the results inside it: they may read staged tables.
+    """
+    earlier = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > earlier:
+            system, location = locate(spark, _own_folders.pop())
+            system.delete(location, True)

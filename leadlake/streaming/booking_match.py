@@ -69,11 +69,16 @@ def start_booking_match(
         touched = lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")
         match_table(new.sparkSession, folder).add(_matches(touched), number)
 
-    return start_stateful_stream(first_sightings(_events(responses, bookings)), write, folder, every)
+    events = first_sightings(_events(responses, bookings))
+    return start_stateful_stream(events, write, folder, every)
 
 
 def stream_booking_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of submissions and bookings, and return matches and unmatched leads."""
+    """Match the streams of submissions and bookings, and return matches and unmatched leads.
+
+    One row per submission and call that its person booked within three days, and one without a
+    booking for each submission that led to none: the leads to follow up.
+    """
     folder = scratch_folder(spark, "match-stream")
     responses = stream_table(spark, data_dir, "bronze_responses")
     bookings = stream_table(spark, data_dir, "call_bookings")

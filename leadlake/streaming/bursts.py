@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlake.functions.json_text import unpushable
 from leadlake.functions.links import parse_metadata
 from leadlake.functions.times import parse_instant, period_number, seconds_between
 from leadlake.sources.layered import LayeredTable
@@ -61,8 +62,7 @@ def start_network_bursts(
         parse_metadata(F.col("metadata"))["network_id"].alias("network_id"),
         parse_instant(F.col("submitted_at")).alias("at"),
     )
-    # A filter cannot be pushed below a generator, so the metadata is parsed once.
-    events = responses.select("landing_id", F.inline(F.array(event)))
+    events = responses.withColumn("event", unpushable(event)).select("landing_id", "event.*")
     events = events.where("network_id != '' AND at IS NOT NULL")
 
     def write(new: DataFrame, number: int) -> None:
@@ -77,7 +77,11 @@ def start_network_bursts(
 
 
 def stream_network_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect bursts in the stream of responses, and return them."""
+    """Detect bursts in the stream of responses, and return them.
+
+    One row per run of three or more submissions from one network that no pause of over 30 minutes
+    interrupts, with its first and last time.
+    """
     folder = scratch_folder(spark, "burst-stream")
     responses = stream_table(spark, data_dir, "bronze_responses")
     start_network_bursts(responses, folder).awaitTermination()

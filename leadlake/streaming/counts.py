@@ -31,7 +31,7 @@ def tally_table(spark: SparkSession, folder: str) -> LayeredTable:
 
 
 def start_answer_tally(answers: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Count the submissions that picked each answer. A repeated answer counts once, however late."""
+    """Count the submissions that picked each answer. A repeat counts once, however late."""
     picks = answers.where(is_picked_answer()).select("landing_id", "question_ref", "answer_value")
 
     def write(new: DataFrame, number: int) -> None:
@@ -54,7 +54,11 @@ def present_tally(tally: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def stream_answer_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tally the choice and yes/no answers as a stream, and return the results."""
+    """Tally the choice and yes/no answers as a stream, and return the results.
+
+    One row per question and answer, with the question's title, the submissions that picked the
+    answer and their share of the question's total.
+    """
     folder = scratch_folder(spark, "tally-stream")
     start_answer_tally(stream_table(spark, data_dir, "form_answers"), folder).awaitTermination()
     return present_tally(tally_table(spark, folder).read(), load_questions(spark, data_dir))
@@ -82,7 +86,11 @@ def start_source_windows(
 
 
 def stream_source_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stream of submissions in sliding windows, and return the counts."""
+    """Count the stream of submissions in sliding windows, and return the counts.
+
+    One row per source and 24-hour window of submission time; a window starts every six hours. A row
+    that is ingested again counts once, and a late one still counts.
+    """
     folder = scratch_folder(spark, "window-stream")
     submissions = stream_table(spark, data_dir, "form_submissions")
     start_source_windows(submissions, folder).awaitTermination()

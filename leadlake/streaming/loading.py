@@ -11,7 +11,7 @@ from leadlake.operators.groups import top_per_key
 from leadlake.operators.silver import answered_submissions, clean_answers, clean_submissions
 from leadlake.operators.sizing import spread
 from leadlake.plans.etl import layout
-from leadlake.schemas import BRONZE_RESPONSES, SILVER_ANSWERS, SILVER_SUBMISSIONS
+from leadlake.schemas import BRONZE_RESPONSES, RESPONSE_PAGES, SILVER_ANSWERS, SILVER_SUBMISSIONS
 from leadlake.session import run_together
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
@@ -35,6 +35,12 @@ def bronze_table(spark: SparkSession, folder: str) -> LayeredTable:
     return LayeredTable(spark, path, schema=schema, partition_by=["landed_date"])
 
 
+def failed_pages_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The unusable pages that ``start_bronze_ingest`` sets aside, with the ``reason``."""
+    schema = f"{RESPONSE_PAGES.toDDL()}, reason STRING"
+    return LayeredTable(spark, f"{folder}/{layout.FAILED_PAGES}", schema=schema)
+
+
 def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each submission to bronze once, and keep the unusable pages beside it.
 
@@ -56,7 +62,7 @@ def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None)
             table.add(arrived.join(known, _SUBMISSION, "left_anti"), number)
 
     def write(batch: DataFrame, number: int) -> None:
-        failed = LayeredTable(batch.sparkSession, f"{folder}/{layout.FAILED_PAGES}")
+        failed = failed_pages_table(batch.sparkSession, folder)
         run_together(
             batch.sparkSession,
             lambda: append_new(batch, number),
@@ -67,7 +73,11 @@ def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the response pages as a stream, and return the bronze table."""
+    """Ingest the response pages as a stream, and return the bronze table.
+
+    One row per form, landing id and pair of times, however often and however far apart the item was
+    fetched. The copy that arrived first is kept.
+    """
     folder = scratch_folder(spark, "bronze-stream")
     start_bronze_ingest(stream_table(spark, data_dir, "response_pages"), folder).awaitTermination()
     return bronze_table(spark, folder).read().drop("landed_date")
@@ -81,8 +91,10 @@ def fact_tables(spark: SparkSession, folder: str) -> tuple[LayeredTable, Layered
     )
 
 
-def start_silver_facts(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Feed both fact tables from one stream. A replayed batch goes only to the table that lacks it."""
+def start_silver_facts(
+    responses: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Feed both fact tables from one stream. A replayed batch goes only where it is missing."""
 
     def write(batch: DataFrame, number: int) -> None:
         answers, submissions = fact_tables(batch.sparkSession, folder)
@@ -112,7 +124,11 @@ def summarize_facts(answers: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def stream_silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bronze responses as a stream, and summarize the two fact tables."""
+    """Clean the bronze responses as a stream, and summarize the two fact tables.
+
+    One row per landing id, with its rows in each table, its answers that have a value, its last
+    time of submission and its source.
+    """
     folder = scratch_folder(spark, "silver-stream")
     start_silver_facts(stream_table(spark, data_dir, "bronze_responses"), folder).awaitTermination()
     return summarize_facts(*(table.read() for table in fact_tables(spark, folder)))
@@ -123,7 +139,9 @@ def latest_lead_table(spark: SparkSession, folder: str) -> LayeredTable:
     return LayeredTable(spark, f"{folder}/leads", CONTACT, _LEAD)
 
 
-def start_latest_lead(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_latest_lead(
+    responses: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the latest submission per email and phone. A late, older one never replaces it."""
     latest = (
         answered_submissions(responses, *CONTACT, *_LEAD_ANSWERS)
@@ -140,7 +158,11 @@ def start_latest_lead(responses: DataFrame, folder: str, every: str | None = Non
 
 
 def stream_latest_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a lead table current from the stream of responses, and return it."""
+    """Keep a lead table current from the stream of responses, and return it.
+
+    One row per email and phone, with the name, income, budget and source of the latest submission.
+    Each response stands for itself: answers are not pooled by landing id.
+    """
     folder = scratch_folder(spark, "lead-stream")
     start_latest_lead(stream_table(spark, data_dir, "bronze_responses"), folder).awaitTermination()
     return latest_lead_table(spark, folder).read()

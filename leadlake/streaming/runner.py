@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches are written to layered tables."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,19 +18,22 @@ STATE_SETTINGS = {
 
 Writer = Callable[[DataFrame, int], None]
 
+_starting = threading.Lock()
+
 
 def first_sightings(events: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them in
-    the map tasks; a row is new if the earliest batch that it was seen in is the current one.
+    the map tasks and emits the row in every batch that holds it. The row is new if that batch is
+    the only one it was seen in, which the batches' timestamps tell even if the clock is set back.
     """
     return (
         events.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*events.columns)
-        .agg(F.min("_batch_time").alias("_first_seen"))
-        .where(F.col("_first_seen") == F.current_timestamp())
-        .drop("_first_seen")
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
@@ -58,7 +62,7 @@ def start_stateful_stream(
             if batch.count():
                 write(batch, number)
 
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
+    with _starting, _defaults(rows.sparkSession, STATE_SETTINGS):
         return start_stream(rows, write_computed, folder, every)
 
 
