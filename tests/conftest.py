@@ -1,19 +1,22 @@
 import pytest
 
-from leadlake.operators import joins
 from leadlake.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import configured, write_tables
+from tests.support import plans_for_large_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The time zone is not UTC on purpose: no result may depend on it.
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.driver.host": "127.0.0.1",
+        "spark.driver.bindAddress": "127.0.0.1",
+        # The jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        # The time zone is not UTC on purpose: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("leadlake tests", settings)
@@ -27,14 +30,6 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths that large tables take: salt instead of broadcasting, and cut many slices."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with configured(spark, settings):
+def as_if_large(spark):
+    with plans_for_large_tables(spark):
         yield

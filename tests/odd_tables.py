@@ -25,13 +25,16 @@ EMAILS = [
     " ",
     None,
 ]
+NAMES = ["Ada", "ada", 'say "hi"', "a\nb", "", None]
+PHONES = ["+9991234567", "999 123-4567", "+99900000000", "+", None]
+DATES = ["2025-03-22", " 2025-03-22T23:59Z", "2025-02-30", "2025-3-2"]
 SOURCES = ["search", "search", " Search", "video", "mail", "start", "a%20b", "", None]
 
 # Ref: titles, answer type and values.
 QUESTIONS = {
-    "q01_who": (["Your name", "Who are you?"], "text", ["Ada", "ada", 'say "hi"', "a\nb", "", None]),
+    "q01_who": (["Your name", "Who are you?"], "text", NAMES),
     "q02_mail": (["EMAIL"], "email", EMAILS),
-    "q03_tel": (["Phone"], "phone_number", ["+9991234567", "999 123-4567", "+99900000000", "+", None]),
+    "q03_tel": (["Phone"], "phone_number", PHONES),
     "q04_papers": (["Citizen?", "Resident?"], "boolean", [True, False, None]),
     "q05_land": (["Country"], "choice", ["Norland", " norland", "Süd", "", None]),
     "q06_land_text": (["Other country"], "text", ["Elsewhere", None]),
@@ -47,7 +50,7 @@ QUESTIONS = {
     "q17_told_by": (["Referrer's email"], "email", EMAILS),
     "q18_heard": (["utm_source"], "choice", ["Search", "search ", "Friend", ""]),
     "q19_topics": (["Topics. Any", "", None], "choices", [["a", "a", None], [""], [], None]),
-    "q21_start": (["Start"], "date", ["2025-03-22", " 2025-03-22T23:59Z", "2025-02-30", "2025-3-2"]),
+    "q21_start": (["Start"], "date", DATES),
     "q22_hours": (["Hours", "hours"], "number", [1, 5, 0.0001, 40, 2e23]),
     "x-new": ([], "url", ["https://site.example"]),
     None: (["Name"], "text", ["no ref"]),
@@ -60,7 +63,7 @@ class _Maker(random.Random):
         return value if self.random() < odds else None
 
     def without_some(self, fields: dict) -> dict:
-        return {key: self.maybe(value, 0.97) for key, value in fields.items() if self.random() < 0.95}
+        return {key: self.maybe(fields[key], 0.97) for key in fields if self.random() < 0.95}
 
     def with_repeats(self, rows: list) -> list:
         return rows + self.sample(rows, len(rows) // 8)
@@ -102,7 +105,8 @@ class _Maker(random.Random):
     def metadata(self) -> dict:
         pieces = [f"utm_source={(self.choice(SOURCES) or '').strip()}", "utm_medium", "", "=x"]
         pieces += ["utm_source=second", "form-source=blog", "UTM_CAMPAIGN=no", "utm_campaign=a=b"]
-        query = "&".join(self.sample(pieces, 4)) + self.choice([""] * 8 + ["#utm_medium=no", "%", "|"])
+        query = "&".join(self.sample(pieces, 4))
+        query += self.choice([""] * 8 + ["#utm_medium=no", "%", "|"])
         host = self.choice(["Forms.example", "my_site.example:8080", "me@forms.example"])
         return self.without_some(
             {
@@ -117,6 +121,7 @@ class _Maker(random.Random):
 
     def bronze_response(self) -> tuple:
         metadata = self.metadata()
+        notations = [repr(metadata), json.dumps(metadata)]
         early = utc("2025-06-02") + timedelta(minutes=30 * self.randrange(40))
         submitted = self.choice([self.instant(), early + timedelta(seconds=self.choice([0, 0, 1]))])
         return (
@@ -124,7 +129,7 @@ class _Maker(random.Random):
             self.time_text(submitted - timedelta(seconds=self.choice([-5, 0, 60, 61, 300]))),
             self.time_text(submitted),
             self.time_text(self.instant(), "%Y-%m-%d %H:%M:%S"),
-            self.choice([repr(metadata), json.dumps(metadata)] * 8 + [None, "[]", repr(metadata)[:-3]]),
+            self.choice(notations * 8 + [None, "[]", repr(metadata)[:-3]]),
             self.answers_text(),
         )
 
@@ -134,7 +139,8 @@ class _Maker(random.Random):
         for ref, (titles, kind, _) in QUESTIONS.items():
             for number, title in enumerate(titles * 2):
                 required = "True" if ref in ("q01_who", "q02_mail") else self.maybe("True", 0.4)
-                yield self.maybe(f"{ref}-{number}"), title, ref, self.choice(properties), required, kind
+                question_id = self.maybe(f"{ref}-{number}")
+                yield question_id, title, ref, self.choice(properties), required, kind
 
     def silver_answers(self):
         odd_numbers = [" 2.5e2 ", "NaN", "1e999", "5d", ".5"]

@@ -1,21 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadlake.operators import chains, graphs, joins
 from leadlake.schemas import TABLES
 
 # Columns of JSON text, whose spacing and escaping mean nothing.
@@ -51,7 +54,10 @@ def write_tables(folder: Path, **tables: Sequence) -> str:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Sequence,
+    kind: str = "string",
 ) -> list:
     """The results of a column function, in the order of the values."""
     inputs = frame(spark, list(enumerate(values)), f"position int, value {kind}").repartition(1)
@@ -119,3 +125,41 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Take the paths that large tables take: salt instead of broadcasting, and cut many slices."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SALT", 3)
+        patch.setattr(graphs, "MAX_REMAINDER_EDGES", 3)
+        patch.setattr(chains, "MAX_BUSY_STATES", 3)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = rows.select(F.spark_partition_id()).toArrow().column(0)
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*args, **kwargs):
+    """Replaces the function at which a test wants a job to crash."""
+    raise Stop

@@ -1,10 +1,19 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadlake.catalog import all_queries
 from leadlake.statements import has_statement, statement
-from tests.support import JSON_COLUMNS, assert_same_rows, data_dir, run_sql, write_tables
+from tests.support import (
+    JSON_COLUMNS,
+    assert_same_rows,
+    data_dir,
+    plans_for_large_tables,
+    run_sql,
+    write_tables,
+)
 
 QUERIES = all_queries()
 STATED = sorted(filter(has_statement, QUERIES))
@@ -13,28 +22,58 @@ STATED = sorted(filter(has_statement, QUERIES))
 WRITE_JSON = ("extract_submissions", "extract_questions", "daily_slice", "stream_bronze_ingest")
 
 
-def check(spark, name, folder):
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The results for a class's selected tests. One small query alone would leave cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def check(name, folder, results):
     expected = run_sql(statement(name), folder)
     assert expected.num_rows > 0
-    json_columns = JSON_COLUMNS if name in WRITE_JSON else ()
-    assert_same_rows(QUERIES[name](spark, folder), expected, json_columns)
+    assert_same_rows(results[name].result(), expected, JSON_COLUMNS if name in WRITE_JSON else ())
+
+
+class TestOnTheSharedData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        return data_dir("sf0.01")
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, name, folder, results):
+        check(name, folder, results)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shared_data(spark, name):
-    check(spark, name, data_dir("sf0.01"))
+class TestOnOddRowsWithThePlansForLargeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(spark, odd_dir):
+        with plans_for_large_tables(spark):
+            yield odd_dir
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, name, folder, results):
+        check(name, folder, results)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, name, odd_dir, as_if_large):
-    check(spark, name, odd_dir)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, name, tmp_path):
-    folder = write_tables(tmp_path)
-    result = QUERIES[name](spark, folder)
-    if name in STATED:
-        assert_same_rows(result, run_sql(statement(name), folder))
-    else:
-        assert result.isEmpty()
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_query(self, name, folder, results):
+        if name in STATED:
+            assert_same_rows(results[name].result(), run_sql(statement(name), folder))
+        else:
+            assert results[name].result().num_rows == 0
