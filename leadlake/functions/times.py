@@ -53,6 +53,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Whole periods of 24 hours from start to end, rounded down."""
+    return F.floor(seconds_between(start, end) / DAY).cast("int")
+
+
 def plus_seconds(instant: Column | str, seconds: int) -> Column:
     """The instant that many seconds later, or earlier if negative."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS)

@@ -49,6 +49,11 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_bookings")
 
 
+def load_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily reports of the ads."""
+    return read_table(spark, data_dir, "ad_spend")
+
+
 def load_silver(spark: SparkSession, data_dir: str) -> Silver:
     """The stored facts, with the question dimension cleaned from bronze."""
     questions = clean_questions(load_questions(spark, data_dir))

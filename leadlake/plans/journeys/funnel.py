@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlake.functions.times import DAY, seconds_between
+from leadlake.functions.times import days_between
 from leadlake.operators.joins import lookup
 from leadlake.operators.people import current_bookings, person_visits, with_invitee
 from leadlake.plans.inputs import load_answers, load_bookings, load_people, load_submissions
@@ -66,7 +66,7 @@ def booking_curve(submissions: DataFrame, bookings: DataFrame) -> DataFrame:
     end = F.coalesce("first_booked", F.greatest("start", bookings.agg(F.max("booked_at")).scalar()))
     endings = (
         starts.join(first_bookings, "person", "left")
-        .withColumn("days", F.floor(seconds_between("start", end) / DAY).cast("int"))
+        .withColumn("days", days_between("start", end))
         .groupBy("days")
         .agg(F.count("*").alias("ended"), F.count("first_booked").alias("booked"))
     )

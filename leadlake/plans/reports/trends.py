@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.text import campaign_tag
 from leadlake.functions.times import utc_date, week_start
-from leadlake.operators.groups import latest_per_key
 from leadlake.operators.series import daily_source_counts
-from leadlake.plans.inputs import load_finished, load_people
-from leadlake.sources.tables import read_table
+from leadlake.operators.spend import current_spend
+from leadlake.plans.inputs import load_ad_spend, load_finished, load_people
 
 BASELINE_DAYS = 28
 SPIKE_DEVIATIONS = 3
@@ -117,7 +116,7 @@ def source_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_cost(ad_spend: DataFrame, submissions: DataFrame) -> DataFrame:
     """Spend and submissions per week, source and campaign. An ad's last report of a day counts."""
     tags = [campaign_tag(f"utm_{name}").alias(name) for name in ("source", "campaign")]
-    spent = latest_per_key(ad_spend, ["ad_id", "spend_date"], ["reported_at"]).select(
+    spent = current_spend(ad_spend).select(
         week_start("spend_date").alias("week_start"), *tags, "spend", "impressions", "link_clicks"
     )
     gained = submissions.select(
@@ -140,4 +139,4 @@ def campaign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per week, source and campaign that has spend or submissions, with impressions, clicks
     and the cost per submission. A restated ad report replaces the earlier one.
     """
-    return weekly_cost(read_table(spark, data_dir, "ad_spend"), load_finished(spark, data_dir))
+    return weekly_cost(load_ad_spend(spark, data_dir), load_finished(spark, data_dir))

@@ -4,10 +4,11 @@ import pytest
 
 from leadlake.operators.gold import LEAD_COLUMNS, build_leads
 from leadlake.operators.silver import Silver, clean_questions, clean_submissions
-from leadlake.plans.etl import layout
+from leadlake.plans.etl import layout, steps
 from leadlake.plans.etl.lead_table import build_gold, write_gold
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES, SILVER_ANSWERS, SILVER_SUBMISSIONS
-from tests.support import configured, frame, tuples, utc
+from leadlake.statements import statement
+from tests.support import configured, frame, run_sql, tuples, utc
 
 CONTACT_TITLES = [("e", "Email"), ("p", "Phone")]
 MONDAY, TUESDAY = utc("2025-03-24"), utc("2025-03-25")
@@ -71,6 +72,18 @@ def test_the_title_that_most_forms_use_names_the_column(spark):
     assert tuples(leads.select("name")) == [("Ada",)]
 
 
+@pytest.mark.parametrize("query", [steps.pivot_wide, steps.rename_from_dim])
+def test_a_pivot_holds_exactly_the_smallest_answers(spark, odd_dir, query):
+    naming = tuples(run_sql(statement("gold_column_names"), odd_dir))
+    names = {ref: ref if query is steps.pivot_wide else name for ref, _, _, name in naming}
+    expected = {}
+    for key, ref, value in tuples(run_sql(statement("smallest_answers"), odd_dir)):
+        expected.setdefault(key, dict.fromkeys(names))[ref or "null"] = value
+    wide = query(spark, odd_dir)
+    assert wide.columns == ["landing_id", *names.values()]
+    assert {key: dict(zip(names, values)) for key, *values in tuples(wide)} == expected
+
+
 def test_too_many_questions_fail_the_job_instead_of_being_cut_off(spark, tmp_path, caplog):
     tables = silver(spark, [], [("1", ref, "x") for ref in "abc"])
     with configured(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError):
