@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlake.catalog import all_queries
 from leadlake.operators.gold import LEAD_COLUMNS
 from leadlake.plans.etl import layout
-from leadlake.plans.etl.backfill import backfill
+from leadlake.plans.etl.backfill import DATES_PER_PASS, backfill
 from leadlake.plans.etl.cleaning import build_silver
 from leadlake.plans.etl.exports import export_forms
 from leadlake.plans.etl.lead_table import build_gold
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--first", type=parse_run_date, help="default: the first that has landed")
     catch_up.add_argument("--last", type=parse_run_date, help="default: the last that has landed")
     catch_up.add_argument("--redo", action="store_true", help="rebuild finished dates too")
+    catch_up.add_argument("--per-pass", type=int, default=DATES_PER_PASS, help="dates at a time")
 
     command("silver", "clean bronze CSV into the silver tables", "bronze_dir", "silver_dir")
     command("gold", "build the lead table from the silver tables", "silver_dir", "gold_dir")
@@ -110,7 +111,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             run_day(*_landed(spark, args.data_dir), args.date.isoformat(), args.base_dir)
         case "backfill":
             landed = _landed(spark, args.data_dir)
-            backfill(*landed, args.table_dir, args.first, args.last, args.redo)
+            backfill(*landed, args.table_dir, args.first, args.last, args.redo, args.per_pass)
         case "silver":
             build_silver(spark, args.bronze_dir, args.silver_dir)
         case "gold":

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from leadlake.operators.sizing import shuffle_partitions
 from leadlake.sources.scratch import stage
 
 SLICE = "_slice"
@@ -105,6 +106,7 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
+        self._slices = shuffle_partitions(rows)
         sliced = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         numbering = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
         self.rows = stage(sliced.withColumns(numbering))
@@ -117,7 +119,9 @@ class OrderedGroups:
         """
         rows = self.rows if rows is None else rows
         in_slice = Window.partitionBy(SLICE, *self._keys)
-        within = rows.withColumns(
+        # Hashing would put several slices of a large group in one task, and none in others.
+        one_per_task = rows.repartitionById(self._slices, SLICE)
+        within = one_per_task.withColumns(
             {
                 f"_within_{name}": scan.window(scan.value, in_slice, F.col(POSITION))
                 for name, scan in scans.items()

@@ -23,7 +23,8 @@ from leadlake.sources.ledger import Ledger
 from leadlake.sources.scratch import scratch_folder, stage
 from leadlake.sources.tables import no_rows, write_parquet
 
-DATES_PER_PASS = 31
+# More dates in a pass mean fewer scans of the definitions, but more work to redo after a stop.
+DATES_PER_PASS = 7
 
 _BY_DATE = ["run_date"]
 
@@ -41,7 +42,8 @@ def backfill(
 
     Each date gets the rows that the daily job would give it, in its own partition of the table.
     Many dates share one pass over the data. They are recorded as finished after their pass, so a
-    restart skips them and redoes the rest; ``redo`` rebuilds finished dates too.
+    restart skips them and redoes the rest; ``redo`` rebuilds finished dates too. Dates can differ
+    in their questions, so read the table with ``mergeSchema`` to get the other columns.
     """
     spark = pages.sparkSession
     ledger = Ledger(spark, table_dir, "backfill")

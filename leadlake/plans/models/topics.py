@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,6 @@ def goal_words(answers: DataFrame) -> DataFrame:
 
 def discover_themes(goals: DataFrame) -> list[list[str]]:
     """The words of each theme in staged goals. The commoner theme and word come first."""
-    total = goals.count()
     vocabulary = (
         goals.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -55,15 +55,14 @@ def discover_themes(goals: DataFrame) -> list[list[str]]:
     words = [word for word, _ in vocabulary]
     if len(words) < 2:
         return [words] if words else []
-    shares = np.array([count / total for _, count in vocabulary])
 
+    # The Gram matrix of the goals' word vectors counts the goals that each two words share.
     vectors = CountVectorizerModel.from_vocabulary(words, "words", "occurs").transform(goals)
-    correlation = np.nan_to_num(Correlation.corr(vectors, "occurs").first()[0].toArray())
-    deviations = np.sqrt(shares * (1 - shares))
-    together = correlation * np.outer(deviations, deviations) + np.outer(shares, shares)
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select("occurs")))
+    together = matrix.computeGramianMatrix().toArray()
 
-    communities = _communities(np.rint(together * total))
-    communities.sort(key=lambda members: -shares[members].sum())
+    communities = _communities(together)
+    communities.sort(key=lambda members: -together.diagonal()[members].sum())
     return [[words[member] for member in members] for members in communities]
 
 

@@ -18,7 +18,8 @@ _VISIT_ORDER = ("ingested_at", "submitted_at", "landed_at", "metadata", "answers
 
 def latest_visits(responses: DataFrame) -> DataFrame:
     """Each visit as it was ingested last, and whether it ``is_finished``."""
-    visits = latest_per_key(responses.where("landing_id IS NOT NULL"), ["landing_id"], _VISIT_ORDER)
+    order = [name for name in _VISIT_ORDER if name in responses.columns]
+    visits = latest_per_key(responses.where("landing_id IS NOT NULL"), ["landing_id"], order)
     return visits.withColumn("is_finished", non_empty("submitted_at").isNotNull())
 
 
@@ -52,8 +53,9 @@ def compare_devices(responses: DataFrame) -> DataFrame:
     """Per platform and browser, the completion rate and exact quantiles of the time it took."""
     device = ["platform", "browser"]
     took = seconds_between(parse_instant(F.col("landed_at")), parse_instant(F.col("submitted_at")))
+    # The answers are most of the bytes, and only break ties between rows that are otherwise equal.
     histogram = stage(
-        latest_visits(responses)
+        latest_visits(responses.drop("answers"))
         .withColumns({"request": parse_metadata(F.col("metadata")), "took": took})
         .groupBy(
             *(or_unknown(f"request.{name}").alias(name) for name in device),

@@ -49,8 +49,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Bronze CSV from a file or folder. Fields may span lines; an empty field is null."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True).csv(path)
+    """Bronze CSV from a file or folder. Fields may span lines; an empty field is null.
+
+    A file with another header fails the job, instead of losing a row or mixing up its columns.
+    """
+    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    return reader.csv(path, multiLine=True, enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str, schema: StructType) -> DataFrame:

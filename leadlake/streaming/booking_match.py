@@ -64,8 +64,8 @@ def start_booking_match(
     def write(new: DataFrame, number: int) -> None:
         history = LayeredTable(new.sparkSession, f"{folder}/events")
         history.add(new, number)
-        first, last = new.agg(F.min("period"), F.max("period")).first()
-        recent = history.read().where(F.col("period").between(first, last))
+        periods = new.agg(F.collect_set("period")).first()[0]
+        recent = history.read().where(F.col("period").isin(periods))
         touched = lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")
         match_table(new.sparkSession, folder).add(_matches(touched), number)
 

@@ -5,13 +5,21 @@ one task. Here events are summed into slots of time as long as the gap. No sessi
 slot, so sessions are put together from slots, of which even a bot has only 48 a day.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.json_text import unpushable
 from leadlake.functions.links import parse_metadata
-from leadlake.functions.times import parse_instant, period_number, seconds_between
+from leadlake.functions.times import (
+    parse_instant,
+    period_number,
+    plus_seconds,
+    seconds_between,
+    utc_date,
+)
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import stream_table
@@ -20,6 +28,9 @@ from leadlake.streaming.runner import first_sightings, start_stateful_stream
 GAP_SECONDS = 30 * 60
 MIN_BURST = 3
 
+# A session too short to be a burst lies wholly within this time of an event that joins it.
+_REACH_SECONDS = (MIN_BURST - 1) * GAP_SECONDS
+
 _SPAN = "network_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, submissions LONG"
 
 
@@ -40,15 +51,36 @@ def _merged(spans: DataFrame, part: str) -> DataFrame:
     )
 
 
-def _slots(spans: DataFrame) -> DataFrame:
-    return _merged(spans.withColumn("slot", period_number("first_at", GAP_SECONDS)), "slot")
+def _slots(events: DataFrame) -> DataFrame:
+    spans = events.selectExpr("network_id", "at AS first_at", "at AS last_at", "1 AS submissions")
+    slots = _merged(spans.withColumn("slot", period_number("first_at", GAP_SECONDS)), "slot")
+    return slots.withColumn("day", utc_date("first_at"))
+
 
+def _days_within_reach(events: DataFrame) -> list[date]:
+    ends = [utc_date(plus_seconds("at", sign * _REACH_SECONDS)) for sign in (-1, 1)]
+    days = events.select(F.explode(F.sequence(*ends)).alias("day"))
+    return days.agg(F.collect_set("day")).first()[0]
 
-def _sessions(slots: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("network_id").orderBy("first_at")
-    pause = seconds_between(F.lag("last_at").over(in_time), "first_at")
-    numbered = slots.withColumn("is_new", pause > GAP_SECONDS)
-    return _merged(numbered.withColumn("session", F.count_if("is_new").over(in_time)), "session")
+
+def _sessions(bursts: DataFrame, old_slots: DataFrame, new_slots: DataFrame) -> DataFrame:
+    """The sessions that all three make. An old slot inside a burst is already counted in it."""
+    spans = (
+        old_slots.withColumn("kind", F.lit("old"))
+        .union(new_slots.withColumn("kind", F.lit("new")))
+        .unionByName(bursts.withColumn("kind", F.lit("burst")), allowMissingColumns=True)
+    )
+    in_time = Window.partitionBy("network_id").orderBy("first_at", "kind")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    burst_until = F.max(F.when(F.col("kind") == "burst", F.col("last_at"))).over(earlier)
+    is_counted = (F.col("kind") == "old") & (F.col("first_at") <= burst_until)
+    marked = spans.withColumns(
+        {
+            "submissions": F.when(is_counted, 0).otherwise(F.col("submissions")),
+            "opens": seconds_between(F.max("last_at").over(earlier), "first_at") > GAP_SECONDS,
+        }
+    )
+    return _merged(marked.withColumn("session", F.count_if("opens").over(in_time)), "session")
 
 
 def start_network_bursts(
@@ -56,7 +88,8 @@ def start_network_bursts(
 ) -> StreamingQuery:
     """Keep each network's sessions of at least ``MIN_BURST`` submissions.
 
-    A batch works out the bursts of its networks anew, so a late event can join two sessions.
+    A batch is merged with the stored bursts of its networks and with the slots of the days around
+    its events. So a late event can join two sessions, and the rest of the history is not read.
     """
     event = F.struct(
         parse_metadata(F.col("metadata"))["network_id"].alias("network_id"),
@@ -66,12 +99,15 @@ def start_network_bursts(
     events = events.where("network_id != '' AND at IS NOT NULL")
 
     def write(new: DataFrame, number: int) -> None:
-        slots = LayeredTable(new.sparkSession, f"{folder}/slots")
-        spans = new.selectExpr("network_id", "at AS first_at", "at AS last_at", "1 AS submissions")
-        slots.add(_slots(spans), number)
-        touched = slots.read().join(new.select("network_id").distinct(), "network_id", "left_semi")
-        bursts = _sessions(_slots(touched)).where(F.col("submissions") >= MIN_BURST)
-        burst_table(new.sparkSession, folder).add(bursts, number)
+        bursts = burst_table(new.sparkSession, folder)
+        slots = LayeredTable(new.sparkSession, f"{folder}/slots", schema=f"{_SPAN}, day DATE")
+        nearby = slots.read().where(F.col("day").isin(_days_within_reach(new)))
+        networks = new.select("network_id").distinct()
+        touched = [old.join(networks, "network_id", "left_semi") for old in (bursts.read(), nearby)]
+        sessions = _sessions(*touched, _slots(new))
+        # The bursts go first, so that a replay never finds its own slots among the old ones.
+        bursts.add(sessions.where(F.col("submissions") >= MIN_BURST), number)
+        slots.add(_slots(new), number)
 
     return start_stateful_stream(first_sightings(events), write, folder, every)
 

@@ -1,4 +1,4 @@
-"""Column functions on edge values. The broken texts are made up for these tests."""
+"""Column functions on edge values. Contacts and broken texts are made up for these tests."""
 
 import json
 import random

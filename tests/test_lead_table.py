@@ -1,4 +1,4 @@
-"""The rules of the lead table, each on a few hand-made rows."""
+"""The rules of the lead table, each on a few rows about made-up people."""
 
 import pytest
 

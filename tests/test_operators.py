@@ -78,8 +78,11 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, skewed):
 
 
 def test_a_hot_group_is_cut_into_slices_of_ordinary_size(skewed):
-    slices = ordered.OrderedGroups(skewed, ["key"], ["id"]).rows.groupBy(ordered.SLICE).count()
+    groups = ordered.OrderedGroups(skewed, ["key"], ["id"])
+    slices = groups.rows.groupBy(ordered.SLICE).count()
     assert max(size for _, size in tuples(slices)) < 0.12 * 600_000
+    scanned = groups.scan(earlier=ordered.sum_before(F.lit(1)))
+    assert largest_task_share(scanned.where("earlier >= 0")) < 0.12
 
 
 def test_a_large_table_is_narrowed_to_a_small_batch(spark):

@@ -42,6 +42,12 @@ def test_csv_from_pythons_own_writer_is_read(spark, tmp_path):
     assert tuples(read) == [tuple(value or None for value in row)]
 
 
+def test_csv_without_a_header_fails_instead_of_losing_its_first_row(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("a,1\nb,2\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        tables.read_csv(spark, str(tmp_path), PAIR).collect()
+
+
 def test_layers_replace_all_rows_of_their_keys_also_across_a_fold(spark, tmp_path):
     table = LayeredTable(spark, str(tmp_path), ["key"], PAIR, max_layers=3)
     expected = {}

@@ -1,7 +1,11 @@
-"""Streams end with the same tables whatever the arrival order, batch boundaries and crashes."""
+"""Streams end with the same tables whatever the arrival order, batch boundaries and crashes.
+
+All people and networks are made up for these tests.
+"""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -136,6 +140,26 @@ def test_a_late_event_joins_two_sessions_of_a_running_stream(spark, tmp_path):
         query.stop()
 
 
+def test_bursts_across_many_days_are_built_up_from_local_batches(spark, tmp_path):
+    def minutes(network, *numbers):
+        times = (utc("2025-03-22") + timedelta(minutes=number) for number in numbers)
+        metadata = repr({"network_id": network})
+        return [{"submitted_at": f"{time:%FT%TZ}", "metadata": metadata} for time in times]
+
+    # A bot's burst lasts four days with one hole, and a pair ends just before midnight.
+    bot = [minute for minute in range(0, 4 * 1440, 30) if minute != 3000]
+    batches = [
+        minutes("bot", *bot, 9000, 9001, 9002) + minutes("pair", 7150, 7180),
+        minutes("bot", 3000) + minutes("pair", 7210),
+    ]
+    for rows in batches:
+        deliver(tmp_path, "bronze_responses", rows)
+        start(spark, "network-bursts", tmp_path).awaitTermination()
+    stored = bursts.burst_table(spark, f"{tmp_path}/stream").read()
+    sizes = tuples(stored.select("network_id", "submissions"))
+    assert sizes == [("bot", 3), ("bot", 4 * 48), ("pair", 3)]
+
+
 def test_a_late_booking_replaces_the_row_of_an_unmatched_lead(spark, tmp_path):
     def bookings_after(*times):
         rows = [(number, " A@mail.example", utc(time)) for number, time in enumerate(times)]
