@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.json_text import parse_loose_object
 from leadlake.functions.text import non_empty
-from leadlake.schemas import METADATA
+from leadlake.schemas import METADATA, texts
 
 # Campaign columns of the submissions fact, and the query parameter that fills each.
 TRACKED_PARAMETERS = {
@@ -28,9 +28,14 @@ def tracked_parameters(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def parse_metadata(text: Column) -> Column:
-    """Platform, referer, network and browser of a request; null if the text is no object."""
-    return parse_loose_object(text, METADATA)
+def parse_metadata(text: Column, *fields: str) -> Column:
+    """The named fields of a request's metadata, or else all; null if the text is no object."""
+    return parse_loose_object(text, texts(*fields) if fields else METADATA)
+
+
+def metadata_field(text: Column, field: str) -> Column:
+    """One field of a request's metadata, such as the ``referer``."""
+    return parse_metadata(text, field)[field]
 
 
 def query_string(url: Column) -> Column:

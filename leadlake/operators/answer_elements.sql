@@ -1,4 +1,5 @@
--- One row per answer of the bronze responses, with its value. response_no tells the responses apart.
+-- One row per answer of the bronze responses, with its value.
+-- response_no tells the responses apart.
 WITH elements AS (
     SELECT * EXCLUDE (elements, answers, metadata),
         unnest(elements) AS answer, generate_subscripts(elements, 1) AS answer_no

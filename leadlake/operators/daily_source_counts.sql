@@ -2,7 +2,8 @@
 WITH finished AS (SELECT * FROM {{distinct_submissions}} WHERE submitted_date IS NOT NULL),
 grid AS (
     SELECT source, unnest((
-        SELECT generate_series(min(submitted_date), max(submitted_date), INTERVAL 1 DAY) FROM finished
+        SELECT generate_series(min(submitted_date), max(submitted_date), INTERVAL 1 DAY)
+        FROM finished
     ))::DATE AS submitted_date
     FROM (SELECT DISTINCT source FROM finished)
 )

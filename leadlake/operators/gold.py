@@ -65,8 +65,9 @@ def names_by_ref(columns: Sequence[Row]) -> dict[str, str]:
 
 def standard_names(silver: Silver) -> dict[str, str]:
     """Only the question columns behind ``LEAD_COLUMNS``, for readers that need no others."""
-    names = names_by_ref(question_columns(silver))
-    return {ref: name for ref, name in names.items() if name in STANDARD_ANSWERS + COUNTRY_ANSWERS}
+    is_standard = F.col("stored_name").isin(*STANDARD_ANSWERS, *COUNTRY_ANSWERS)
+    names = name_questions(silver.answers, silver.questions).where(is_standard)
+    return names_by_ref(collect_columns(names))
 
 
 def pivot_answers(

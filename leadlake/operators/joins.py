@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators.sizing import fits_broadcast, shuffle_partitions
 
+# A key with more rows than this is hot, and gets one salt for every so many.
 ROWS_PER_SALT = 10_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list joins unsalted, with the same
@@ -25,7 +26,7 @@ def lookup(
     """Join facts, among which a key may be very frequent, to a table with few rows per key.
 
     A dimension within the broadcast threshold is broadcast, and the facts are not shuffled. Beyond
-    it the facts of each hot key are dealt over several tasks, and only the dimension rows of these
+    it the facts of each hot key are spread over several tasks, and only the dimension rows of these
     keys are copied to meet them. ``how`` is left, inner, left_semi or left_anti; ``condition`` is
     a further requirement for a match.
     """
@@ -45,6 +46,21 @@ def fan_out(parents: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.where("_matched OR _salts IS NULL").drop("_salt", "_salts", "_matched")
 
 
+def many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """Inner join in which a key may be hot on either side, or on both.
+
+    The right side's rows of a hot key are cut into chunks, and the left side looks up each chunk.
+    """
+    if fits_broadcast(right):
+        return lookup(left, right, keys, "inner", condition=condition)
+    sides = _salt(right, left, keys)
+    chunks, copies = (side.withColumnRenamed("_salt", "_chunk") for side in sides)
+    joined = lookup(copies.drop("_salts"), chunks, [*keys, "_chunk"], "inner", condition=condition)
+    return joined.drop("_chunk")
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a large table down to the keys of a small batch, so that a join does not shuffle it all.
 

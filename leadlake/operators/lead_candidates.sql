@@ -21,7 +21,8 @@ WITH wide AS (
             min(answer_value) FILTER (column_name = 'country_other'),
             min(answer_value) FILTER (column_name = 'region')) AS country_final
     FROM form_answers
-    JOIN {{gold_column_names}} names ON names.question_ref = coalesce(form_answers.question_ref, 'null')
+    JOIN {{gold_column_names}} names
+        ON names.question_ref = coalesce(form_answers.question_ref, 'null')
     GROUP BY landing_id
 )
 SELECT wide.* EXCLUDE (country_final), form_submissions.* EXCLUDE (landing_id), country_final

@@ -58,20 +58,20 @@ def _vote_on_titles(answers: DataFrame, questions: DataFrame, scope: Sequence[st
     """Each answered ref's number of ``candidates`` for a title, and the ``short_title`` that wins.
 
     Forms word a question differently. The title that most question ids give the ref wins. The
-    answers take part as rows without a title, which spares a join.
+    answers take part as rows with an empty title, which spares a join.
     """
     ref = [*scope, "question_ref"]
     titled = questions.selectExpr(*ref, "question_id", "question_title_short AS title")
     return (
         titled.where("title != ''")
-        .unionByName(with_named_refs(answers).select(*ref), allowMissingColumns=True)
+        .union(with_named_refs(answers).selectExpr(*ref, "''", "''"))
         .groupBy(*ref, "title")
         .agg(F.expr("count(DISTINCT question_id) AS votes"))
         .groupBy(*ref)
         .agg(
-            F.expr("int(count(title)) AS candidates"),
-            F.expr("min_by(title, (title IS NULL, -votes, title)) AS short_title"),
-            F.expr("any(title IS NULL) AS is_answered"),
+            F.expr("int(count_if(title != '')) AS candidates"),
+            F.expr("min_by(title, (-votes, title)) FILTER (WHERE title != '') AS short_title"),
+            F.expr("any(title = '') AS is_answered"),
         )
         .where("is_answered")
         .drop("is_answered")

@@ -1,4 +1,4 @@
-"""Submissions, persons and bookings as reports count them: each once, however often it was loaded.
+"""Submissions and persons as reports count them: each once, however often it was loaded.
 
 Every table is reduced to one row per key before it is joined. A replayed landing id therefore
 shrinks in the map tasks and cannot skew a join.
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from leadlake.functions.answers import QUESTION_REFS
 from leadlake.functions.text import campaign_tag, folded
 from leadlake.operators.gold import pivot_answers
-from leadlake.operators.groups import latest_per_key
 from leadlake.schemas import SILVER_SUBMISSIONS
 
 SUBMISSION_ORDER = ("submitted_at_ts", "landing_id")
@@ -40,13 +39,3 @@ def person_visits(answers: DataFrame, submissions: DataFrame, *questions: str) -
 def person_submissions(answers: DataFrame, submissions: DataFrame, *questions: str) -> DataFrame:
     """The finished ones among ``person_visits``."""
     return person_visits(answers, submissions, *questions).where("submitted_at_ts IS NOT NULL")
-
-
-def with_invitee(bookings: DataFrame) -> DataFrame:
-    """Add the ``person`` who booked, spelled as in ``person_visits``."""
-    return bookings.withColumn("person", folded("invitee_email"))
-
-
-def current_bookings(bookings: DataFrame) -> DataFrame:
-    """Each booking in its latest state, with its ``person``."""
-    return with_invitee(latest_per_key(bookings, ["booking_id"], ["updated_at"]))

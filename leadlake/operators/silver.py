@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.answers import QUESTION_REFS, answer_value, parse_answers
 from leadlake.functions.json_text import parse_array, parse_json, unpushable
 from leadlake.functions.links import (
-    parse_metadata,
+    metadata_field,
     query_parameter,
     query_string,
     tracked_parameters,
@@ -83,7 +83,7 @@ def clean_answers(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def clean_submissions(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per response, with typed times and the campaign tags of the referring link."""
     parameters = tracked_parameters(responses.sparkSession)
-    query = query_string(parse_metadata(F.col("metadata"))["referer"])
+    query = query_string(metadata_field(F.col("metadata"), "referer"))
     return responses.withColumn("_query", query).select(
         *keep,
         "landing_id",

@@ -15,5 +15,6 @@ WITH votes AS (
             'form_source', 'utm_source', 'utm_medium', 'utm_campaign'))::INT AS number
     FROM titled
 )
-SELECT question_ref, candidates, short_title, if(number = 1, base, base || '_' || number) AS column_name
+SELECT question_ref, candidates, short_title,
+    if(number = 1, base, base || '_' || number) AS column_name
 FROM numbered

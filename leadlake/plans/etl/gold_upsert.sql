@@ -7,4 +7,5 @@ SELECT * EXCLUDE (is_stored),
          WHEN count(*) OVER (PARTITION BY email, phone) = 2 THEN 'updated'
          ELSE 'inserted' END AS action
 FROM both_sides
-QUALIFY row_number() OVER (PARTITION BY email, phone ORDER BY submitted_at_ts DESC, is_stored DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY email, phone
+    ORDER BY submitted_at_ts DESC, is_stored DESC) = 1

@@ -10,7 +10,6 @@ from leadlake.operators.gold import (
     CONTACT,
     LEAD_COLUMNS,
     build_leads,
-    lead_candidates,
     names_by_ref,
     pivot_answers,
     question_columns,
@@ -20,7 +19,7 @@ from leadlake.operators.naming import naming_problems
 from leadlake.operators.ordered import OrderedGroups, group_first, sum_before
 from leadlake.operators.silver import Silver
 from leadlake.plans.etl import layout
-from leadlake.plans.inputs import load_answers, load_silver, load_submissions
+from leadlake.plans.inputs import load_answers, load_candidates, load_silver, load_submissions
 from leadlake.sources.files import write_text
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import write_parquet
@@ -104,4 +103,4 @@ def superseded_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     phone, and the submission that was kept instead. ``no_contact`` marks the ones without email and
     phone, which were merged although they may be different people.
     """
-    return rank_superseded(lead_candidates(load_silver(spark, data_dir)))
+    return rank_superseded(load_candidates(spark, data_dir))

@@ -103,7 +103,7 @@ def merge_answers(batch: DataFrame, store_dir: str, newer: DataFrame) -> DataFra
     stored = narrow_to(table.read().select("landing_id"), batch, ["landing_id"]).distinct()
     not_newer = batch.select("landing_id").distinct().join(newer, "landing_id", "left_anti")
     stale = stage(not_newer.join(stored, "landing_id"))
-    changes = lookup(batch, stale, ["landing_id"], "left_anti").distinct()
+    changes = lookup(batch, stale, ["landing_id"], "left_anti")
     table.add(changes.withColumn(OUTCOME, F.lit("batch")))
     return table.read_outcomes("origin", "stored")
 

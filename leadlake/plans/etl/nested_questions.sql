@@ -13,5 +13,6 @@ SELECT form_id, path, depth,
     field ->> '$.type' AS question_type,
     parent_id,
     (SELECT count(*)::INT FROM tree below
-     WHERE below.form_id = tree.form_id AND starts_with(below.path, tree.path || '.')) AS descendants
+     WHERE below.form_id = tree.form_id
+         AND starts_with(below.path, tree.path || '.')) AS descendants
 FROM tree

@@ -2,7 +2,8 @@ SELECT landing_id, question_id AS field_id, question_ref AS field_ref, answer_ty
     answer ->> '$.text' AS text,
     answer ->> '$.email' AS email,
     number,
-    CASE (answer -> '$.boolean')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS boolean,
+    CASE (answer -> '$.boolean')::VARCHAR WHEN 'true' THEN true
+        WHEN 'false' THEN false END AS boolean,
     answer ->> '$.date' AS date,
     answer ->> '$.phone_number' AS phone_number,
     answer ->> '$.file_url' AS file_url,

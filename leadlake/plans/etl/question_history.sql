@@ -1,6 +1,7 @@
 WITH fetches AS (
     SELECT form_id, run_date, json_extract(body, '$.fields[*]') AS fields FROM {{good_definitions}}
-    QUALIFY row_number() OVER (PARTITION BY form_id, run_date ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY form_id, run_date
+        ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), snapshots AS (
     SELECT *, row_number() OVER (PARTITION BY form_id ORDER BY run_date) AS snapshot_no FROM fetches
 ), states AS (
@@ -10,7 +11,8 @@ WITH fetches AS (
         field ->> '$.ref' AS question_ref,
         field ->> '$.type' AS question_type,
         coalesce((field -> '$.validations.required')::VARCHAR = 'true', false) AS is_required
-    FROM (SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1) AS field_no FROM snapshots)
+    FROM (SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1) AS field_no
+        FROM snapshots)
     WHERE question_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY form_id, run_date, question_id ORDER BY field_no) = 1
 ), islands AS (

@@ -8,16 +8,16 @@ from leadlake.functions.answers import answer_value, parse_answers
 from leadlake.functions.json_text import strip_outer_quotes, undouble_quotes
 from leadlake.functions.links import parse_metadata
 from leadlake.operators.bronze import flatten_pages, in_daily_window
-from leadlake.operators.gold import (
-    LEAD_COLUMNS,
-    lead_candidates,
-    names_by_ref,
-    pivot_answers,
-    question_columns,
-)
+from leadlake.operators.gold import names_by_ref, pivot_answers, question_columns
 from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
 from leadlake.operators.silver import numbered_answers
-from leadlake.plans.inputs import load_answers, load_pages, load_responses, load_silver
+from leadlake.plans.inputs import (
+    load_answers,
+    load_candidates,
+    load_pages,
+    load_responses,
+    load_silver,
+)
 from leadlake.schemas import ANSWER, BRONZE_RESPONSES
 
 
@@ -110,4 +110,4 @@ def rename_from_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission as a cleaned lead, before only each person's latest is kept."""
-    return lead_candidates(load_silver(spark, data_dir)).select(*LEAD_COLUMNS)
+    return load_candidates(spark, data_dir)

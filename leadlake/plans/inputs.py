@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlake.operators.gold import LEAD_COLUMNS, build_leads, standard_names
+from leadlake.operators.gold import LEAD_COLUMNS, latest_per_person, lead_candidates, standard_names
 from leadlake.operators.people import distinct_submissions, person_submissions
 from leadlake.operators.silver import Silver, clean_questions
 from leadlake.operators.sizing import spread
@@ -60,10 +60,15 @@ def load_silver(spark: SparkSession, data_dir: str) -> Silver:
     return Silver(load_answers(spark, data_dir), load_submissions(spark, data_dir), questions)
 
 
+def load_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answered landing id of the stored facts as a lead, with the standard columns."""
+    silver = load_silver(spark, data_dir)
+    return lead_candidates(silver, standard_names(silver)).select(*LEAD_COLUMNS)
+
+
 def load_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead table of the stored facts. Spark pivots only the columns that a report uses."""
-    silver = load_silver(spark, data_dir)
-    return build_leads(silver, standard_names(silver)).select(*LEAD_COLUMNS)
+    return latest_per_person(load_candidates(spark, data_dir))
 
 
 def load_finished(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.text import campaign_tag
 from leadlake.functions.times import days_between
-from leadlake.operators.people import current_bookings
+from leadlake.operators.bookings import current_bookings
 from leadlake.operators.spend import current_spend
 from leadlake.plans.inputs import load_ad_spend, load_bookings, load_people
 from leadlake.plans.journeys.touches import match_last_touch

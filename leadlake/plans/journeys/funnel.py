@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.times import days_between
+from leadlake.operators.bookings import current_bookings, with_invitee
 from leadlake.operators.joins import lookup
-from leadlake.operators.people import current_bookings, person_visits, with_invitee
+from leadlake.operators.people import person_visits
 from leadlake.plans.inputs import load_answers, load_bookings, load_people, load_submissions
 from leadlake.sources.scratch import stage
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.operators.bookings import with_invitee
 from leadlake.operators.chains import expected_visits
 from leadlake.operators.groups import with_total
 from leadlake.operators.ordered import POSITION, previous
-from leadlake.operators.people import with_invitee
 from leadlake.plans.inputs import load_bookings, load_people
 from leadlake.plans.journeys.paths import source_journeys
 from leadlake.sources.scratch import stage

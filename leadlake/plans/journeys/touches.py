@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.times import HOUR, plus_seconds, seconds_between
+from leadlake.operators.bookings import current_bookings
 from leadlake.operators.ordered import (
     POSITION,
     SLICE,
@@ -16,7 +17,6 @@ from leadlake.operators.ordered import (
     previous,
     sum_before,
 )
-from leadlake.operators.people import current_bookings
 from leadlake.plans.inputs import load_bookings, load_people
 from leadlake.sources.scratch import stage
 

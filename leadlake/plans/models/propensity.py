@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions.text import folded, or_unknown, parse_number
-from leadlake.functions.times import HOUR, period_number, plus_seconds
-from leadlake.operators.joins import lookup
-from leadlake.operators.people import with_invitee
+from leadlake.functions.times import HOUR
+from leadlake.operators.bookings import label_booked, with_invitee
 from leadlake.plans.inputs import load_bookings, load_people
 from leadlake.plans.models.training import TRAIN_UNTIL, encoder
 from leadlake.sources.scratch import scratch_folder, stage
@@ -38,33 +37,6 @@ QUESTIONS = (*CHOICES, *OPTIONAL, *AMOUNTS)
 _MAX_LOG_RATIO = 3.0
 
 
-def label_booked(
-    submissions: DataFrame, bookings: DataFrame, hours: int = BOOKING_HOURS
-) -> DataFrame:
-    """Add whether the person ``booked`` within that many hours of the submission.
-
-    Time is cut into periods of that length. Only the last booking of the submission's own period
-    and the first of the next can matter, so a submission meets one row, not every booking.
-    """
-    window = hours * HOUR
-    nearest = (
-        with_invitee(bookings)
-        .select("person", "booked_at", period_number("booked_at", window).alias("own"))
-        .selectExpr("*", "explode(array(own, own - 1)) AS period")
-        .groupBy("person", "period")
-        .agg(
-            F.expr("max(booked_at) FILTER (WHERE own = period) AS last_here"),
-            F.expr("min(booked_at) FILTER (WHERE own > period) AS first_next"),
-        )
-    )
-    at = F.col("submitted_at_ts")
-    booked = (F.col("last_here") >= at) | (F.col("first_next") <= plus_seconds(at, window))
-    placed = submissions.withColumn("period", period_number(at, window))
-    return lookup(placed, nearest, ["person", "period"]).select(
-        *submissions.columns, booked.eqNullSafe(True).alias("booked")
-    )
-
-
 def _features() -> dict[str, Column]:
     features = {name: or_unknown(folded(name)) for name in (*CHOICES, *TAGS)}
     for name in (*OPTIONAL, *AMOUNTS):
@@ -102,7 +74,7 @@ def backtest_propensity(
 ) -> DataFrame:
     """Train on the submissions before ``until``; return the later ones' scores and outcomes."""
     columns = submissions.select("landing_id", "person", "submitted_at_ts", *QUESTIONS, *TAGS)
-    labelled = stage(label_booked(columns, bookings))
+    labelled = stage(label_booked(columns, with_invitee(bookings), BOOKING_HOURS * HOUR))
     is_earlier = F.col("submitted_at_ts") < until
     earlier, later = labelled.where(is_earlier), labelled.where(~is_earlier)
     if earlier.isEmpty():

@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY person, question_ref ORDER BY step)
-        - row_number() OVER (PARTITION BY person, question_ref, answer_value ORDER BY step) AS island
+        - row_number() OVER (PARTITION BY person, question_ref, answer_value
+            ORDER BY step) AS island
     FROM {{person_submissions}} JOIN {{smallest_answers}} USING (landing_id)
     WHERE question_ref IN ('q13_work', 'q14_earnings') AND answer_value IS NOT NULL
 ), runs AS (

@@ -14,5 +14,6 @@ WITH addresses AS (
     FROM deletions WHERE rest IN (SELECT email FROM addresses)
 )
 SELECT email_a, email_b, a.submissions AS submissions_a, b.submissions AS submissions_b,
-    CASE sign(submissions_a - submissions_b) WHEN 1 THEN email_a WHEN -1 THEN email_b END AS likely_email
+    CASE sign(submissions_a - submissions_b) WHEN 1 THEN email_a
+        WHEN -1 THEN email_b END AS likely_email
 FROM pairs JOIN addresses a ON a.email = email_a JOIN addresses b ON b.email = email_b

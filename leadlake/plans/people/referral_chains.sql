@@ -7,7 +7,8 @@ WITH RECURSIVE mentions AS (
     FROM mentions GROUP BY person
 ), people AS (
     SELECT * FROM submitters
-    UNION SELECT referrer, NULL FROM submitters WHERE referrer NOT IN (SELECT person FROM submitters)
+    UNION SELECT referrer, NULL
+    FROM submitters WHERE referrer NOT IN (SELECT person FROM submitters)
 ), trees(person, root, depth) AS (
     SELECT person, person, 0 FROM people WHERE referrer IS NULL
     UNION ALL

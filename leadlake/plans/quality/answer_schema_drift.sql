@@ -5,7 +5,8 @@ WITH entries AS (
 )
 SELECT key_name,
     CASE WHEN found = 'VARCHAR' THEN 'string'
-         WHEN found IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(found) END AS json_type,
+         WHEN found IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+         ELSE lower(found) END AS json_type,
     count(*) AS occurrences, min(seen) AS first_seen, max(seen) AS last_seen,
     CASE WHEN declared IS NULL THEN 'unknown_key'
          WHEN json_type IN (declared, 'null') THEN 'ok' ELSE 'wrong_type' END AS status

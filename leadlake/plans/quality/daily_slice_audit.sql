@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT run_date, item ->> '$.landing_id' AS landing_id, item ->> '$.submitted_at' AS submitted_at,
+    SELECT run_date, item ->> '$.landing_id' AS landing_id,
+        item ->> '$.submitted_at' AS submitted_at,
         if(regexp_full_match(submitted_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\dZ'),
             TRY_CAST(submitted_at AS TIMESTAMP)::DATE, NULL) AS day
     FROM {{page_items}}

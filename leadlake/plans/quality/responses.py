@@ -6,7 +6,13 @@ from pyspark.sql.types import MapType, VariantType
 
 from leadlake.functions.answers import parse_answers
 from leadlake.functions.json_text import unpushable
-from leadlake.functions.links import host_name, parse_metadata, query_string, tracked_parameters
+from leadlake.functions.links import (
+    host_name,
+    metadata_field,
+    parse_metadata,
+    query_string,
+    tracked_parameters,
+)
 from leadlake.functions.text import non_empty
 from leadlake.functions.times import parse_instant, parse_stamp, utc_date
 from leadlake.plans.inputs import load_responses
@@ -107,7 +113,7 @@ def inventory_parameters(responses: DataFrame) -> DataFrame:
     link = F.col("link")
     tracked = tracked_parameters(responses.sparkSession).values()
     return (
-        responses.select(parse_metadata(F.col("metadata"))["referer"].alias("link"))
+        responses.select(metadata_field(F.col("metadata"), "referer").alias("link"))
         .groupBy(link)
         .count()
         .select("count", host_name(link).alias("host"), query_string(link).alias("query"))

@@ -21,6 +21,7 @@ SELECT * FROM (
     UNION ALL
     SELECT 'null_key', 'form_answers.question_ref', count(*) - count(question_ref) FROM form_answers
     UNION ALL
-    SELECT 'null_key', 'form_submissions.landing_id', count(*) - count(landing_id) FROM form_submissions
+    SELECT 'null_key', 'form_submissions.landing_id', count(*) - count(landing_id)
+    FROM form_submissions
 )
 WHERE subject IS NOT NULL AND amount > 0

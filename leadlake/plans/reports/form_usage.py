@@ -56,7 +56,7 @@ def compare_devices(responses: DataFrame) -> DataFrame:
     # The answers are most of the bytes, and only break ties between rows that are otherwise equal.
     histogram = stage(
         latest_visits(responses.drop("answers"))
-        .withColumns({"request": parse_metadata(F.col("metadata")), "took": took})
+        .withColumns({"request": parse_metadata(F.col("metadata"), *device), "took": took})
         .groupBy(
             *(or_unknown(f"request.{name}").alias(name) for name in device),
             F.expr("if(took >= 0, took, null) AS seconds"),

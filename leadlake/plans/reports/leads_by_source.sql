@@ -12,5 +12,6 @@ WITH tagged AS (
 )
 SELECT *,
     leads / sum(leads) OVER (
-        PARTITION BY depth, if(depth > 1, source, NULL), if(depth > 2, medium, NULL)) AS share_of_parent
+        PARTITION BY depth, if(depth > 1, source, NULL),
+            if(depth > 2, medium, NULL)) AS share_of_parent
 FROM counts

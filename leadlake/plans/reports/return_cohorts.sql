@@ -3,7 +3,8 @@ WITH weeks AS (
         min(week) OVER (PARTITION BY person) AS cohort_week
     FROM {{person_submissions}}
 )
-SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(DISTINCT person) AS people,
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later,
+    count(DISTINCT person) AS people,
     cohort_size, people / cohort_size AS share
 FROM weeks
 JOIN (SELECT cohort_week, count(DISTINCT person) AS cohort_size FROM weeks GROUP BY ALL)

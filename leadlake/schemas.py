@@ -138,5 +138,5 @@ ANSWER = record(
 MULTI_CHOICE_ANSWER = record(
     field=texts("ref"), type=TEXT, choices=record(labels=ArrayType(TEXT), other=TEXT)
 )
-METADATA = texts("platform", "referer", "network_id", "browser")
+METADATA = texts("user_agent", "platform", "referer", "network_id", "browser")
 CHOICE_OPTION = texts("id", "ref", "label")

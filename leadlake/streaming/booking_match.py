@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.text import folded
 from leadlake.functions.times import HOUR, period_number, plus_seconds
-from leadlake.operators.joins import lookup
-from leadlake.operators.people import with_invitee
+from leadlake.operators.bookings import label_booked, with_invitee
+from leadlake.operators.joins import lookup, many_to_many
 from leadlake.operators.silver import answered_submissions
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import first_sightings, start_stateful_stream
+from leadlake.streaming.runner import cached, first_sightings, start_stateful_stream
 
 MATCH_SECONDS = 72 * HOUR
 
@@ -53,7 +53,9 @@ def _matches(events: DataFrame) -> DataFrame:
     calls = events.where("booking_id IS NOT NULL").select(*_NEAR, "booking_id", "booked_at")
     submitted = F.col("submitted_at_ts")
     in_time = F.col("booked_at").between(submitted, plus_seconds(submitted, MATCH_SECONDS))
-    return lookup(leads, calls, _NEAR, condition=in_time).drop("period")
+    pairs = many_to_many(leads, calls, _NEAR, in_time).drop("period")
+    unmatched = label_booked(leads, calls, MATCH_SECONDS).where("NOT booked").select(*_LEAD)
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
 def start_booking_match(
@@ -66,8 +68,8 @@ def start_booking_match(
         history.add(new, number)
         periods = new.agg(F.collect_set("period")).first()[0]
         recent = history.read().where(F.col("period").isin(periods))
-        touched = lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")
-        match_table(new.sparkSession, folder).add(_matches(touched), number)
+        with cached(lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")) as touched:
+            match_table(new.sparkSession, folder).add(_matches(touched), number)
 
     events = first_sightings(_events(responses, bookings))
     return start_stateful_stream(events, write, folder, every)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.json_text import unpushable
-from leadlake.functions.links import parse_metadata
+from leadlake.functions.links import metadata_field
 from leadlake.functions.times import (
     parse_instant,
     period_number,
@@ -92,7 +92,7 @@ def start_network_bursts(
     its events. So a late event can join two sessions, and the rest of the history is not read.
     """
     event = F.struct(
-        parse_metadata(F.col("metadata"))["network_id"].alias("network_id"),
+        metadata_field(F.col("metadata"), "network_id").alias("network_id"),
         parse_instant(F.col("submitted_at")).alias("at"),
     )
     events = responses.withColumn("event", unpushable(event)).select("landing_id", "event.*")

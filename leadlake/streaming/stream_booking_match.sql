@@ -5,7 +5,8 @@ WITH leads AS (
     GROUP BY response_no, landing_id, submitted_at_ts
     HAVING person <> ''
 ), calls AS (
-    SELECT DISTINCT booking_id, booked_at, lower(trim(invitee_email, ' ')) AS invitee FROM call_bookings
+    SELECT DISTINCT booking_id, booked_at, lower(trim(invitee_email, ' ')) AS invitee
+    FROM call_bookings
 )
 SELECT leads.*, booking_id, booked_at
 FROM leads LEFT JOIN calls

@@ -7,7 +7,8 @@ WITH events AS (
     FROM events
 ), sessions AS (
     SELECT *,
-        count(*) FILTER (gap > 1800) OVER (PARTITION BY network_id ORDER BY submitted_at_ts) AS session
+        count(*) FILTER (gap > 1800) OVER (PARTITION BY network_id
+            ORDER BY submitted_at_ts) AS session
     FROM gaps
 )
 SELECT network_id, min(submitted_at_ts) AS first_at, max(submitted_at_ts) AS last_at,

@@ -6,6 +6,7 @@ WITH events AS (
 SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, source, count(*) AS submissions
 FROM (
     SELECT source,
-        to_timestamp((floor(epoch(submitted_at_ts) / 21600) - unnest(range(4))) * 21600) AS window_start
+        to_timestamp((floor(epoch(submitted_at_ts) / 21600) - unnest(range(4))) * 21600)
+            AS window_start
     FROM events)
 GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import chains, graphs, ordered
 from leadlake.operators.groups import latest_per_key, with_total
-from leadlake.operators.joins import fan_out, lookup, narrow_to
+from leadlake.operators.joins import fan_out, lookup, many_to_many, narrow_to
 from leadlake.operators.quantiles import exact_quantiles
 from leadlake.operators.typos import one_edit_apart
 from leadlake.sources.scratch import stage
@@ -70,11 +70,19 @@ def test_fanning_out_keeps_a_parent_without_facts_once(facts, labels, as_if_larg
     assert_same_rows(fan_out(labels, facts, ["key"]), labels.join(facts, "key", "left"))
 
 
+def test_a_join_with_hot_keys_on_both_sides_gives_each_pair_once(facts, as_if_large):
+    others, condition = facts.toDF("key", "other"), F.expr("other - number IN (0, 1)")
+    expected = facts.join(others, "key").where(condition)
+    assert_same_rows(many_to_many(facts, others, ["key"], condition), expected)
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, skewed):
     dimension = spark.range(60_000).selectExpr("id AS key", "-id AS label")
     assert largest_task_share(skewed.join(dimension, "key")) > 0.33
     assert largest_task_share(lookup(skewed, dimension, ["key"], "inner")) < 0.12
     assert largest_task_share(fan_out(dimension, skewed, ["key"])) < 0.12
+    for sides in itertools.permutations([skewed, dimension]):
+        assert largest_task_share(many_to_many(*sides, ["key"])) < 0.12
 
 
 def test_a_hot_group_is_cut_into_slices_of_ordinary_size(skewed):
