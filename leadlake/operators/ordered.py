@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadlake.operators.sizing import shuffle_partitions
 from leadlake.sources.scratch import stage
 
 SLICE = "_slice"
@@ -106,10 +105,10 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
-        self._slices = shuffle_partitions(rows)
         sliced = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         numbering = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
         self.rows = stage(sliced.withColumns(numbering))
+        self._slices = max(len(self.rows.inputFiles()), 1)
 
     def scan(self, rows: DataFrame | None = None, /, **scans: Scan) -> DataFrame:
         """Add one column per scan.

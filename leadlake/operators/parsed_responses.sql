@@ -10,8 +10,8 @@ WITH candidates AS (
                 WHEN token LIKE '"%' THEN token
                 WHEN token LIKE '''%''' THEN
                     '"' || replace(replace(token[2:-2], '\''', ''''), '"', '\"') || '"'
-                ELSE replace(replace(replace(token, 'None', 'null'), 'True', 'true'), 'False',
-                    'false')
+                ELSE replace(replace(replace(
+                    token, 'None', 'null'), 'True', 'true'), 'False', 'false')
             END), '') AS JSON) AS metadata_json
     FROM bronze_responses
 ), parsed AS (

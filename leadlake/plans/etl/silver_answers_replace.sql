@@ -4,8 +4,8 @@ newer AS (
     SELECT landing_id
     FROM {{silver_submissions}} incoming LEFT JOIN form_submissions USING (landing_id)
     GROUP BY landing_id
-    HAVING max(incoming.ingested_at_ts) > coalesce(max(form_submissions.ingested_at_ts),
-        '-infinity')
+    HAVING max(incoming.ingested_at_ts)
+        > coalesce(max(form_submissions.ingested_at_ts), '-infinity')
 ), taken AS (
     SELECT * FROM batch
     WHERE landing_id IN (FROM newer) OR landing_id NOT IN (SELECT landing_id FROM stored)

@@ -1,6 +1,6 @@
 WITH journeys AS (
-    SELECT string_agg(source, ' > ' ORDER BY step) FILTER (source IS DISTINCT
-        FROM came_from) AS path,
+    SELECT string_agg(source, ' > ' ORDER BY step)
+        FILTER (source IS DISTINCT FROM came_from) AS path,
         count(*) AS steps,
         (epoch_us(max(submitted_at_ts)) - epoch_us(min(submitted_at_ts))) / 3.6e9 AS hours
     FROM (

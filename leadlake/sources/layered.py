@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from leadlake.operators.joins import lookup
 from leadlake.sources.files import list_names, publish_text, read_text
-from leadlake.sources.scratch import stage
+from leadlake.sources.scratch import staged
 from leadlake.sources.tables import no_rows
 
 LAYER = "_layer"
@@ -77,14 +77,21 @@ class LayeredTable:
         layer = following if layer is None else layer
         if layer < following:
             return
-        is_full = is_full or not live
-        if not is_full and self._keys and len(live) >= self._max_layers:
-            rows, is_full = self._folded(rows), True
-        schema = rows.schema if is_full else _widened(self._schema(live), rows.schema)
+        if is_full or not live:
+            self._commit(rows, layer, "full", rows.schema)
+        elif self._keys and len(live) >= self._max_layers:
+            with staged(rows) as changes:
+                unchanged = self._without_keys_of(self.read(), changes)
+                folded = unchanged.unionByName(changes, allowMissingColumns=True)
+                self._commit(folded, layer, "full", folded.schema)
+        else:
+            self._commit(rows, layer, "changes", _widened(self._schema(live), rows.schema))
+
+    def _commit(self, rows: DataFrame, layer: int, kind: str, schema: StructType) -> None:
+        """Write the layer, over what a stopped attempt left, and then the file that shows it."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._partition_by).parquet(self._path(layer))
-        commit = f"{self._folder}/_commits/{layer}.{'full' if is_full else 'changes'}"
-        publish_text(self._spark, commit, schema.json())
+        publish_text(self._spark, f"{self._folder}/_commits/{layer}.{kind}", schema.json())
 
     def _commits(self) -> dict[int, str]:
         names = list_names(self._spark, f"{self._folder}/_commits")
@@ -121,11 +128,6 @@ class LayeredTable:
             changes = lookup(changes, newest, newest.columns, "left_semi", nulls_match=True)
         return unchanged.union(changes)
 
-    def _folded(self, changes: DataFrame) -> DataFrame:
-        changes = stage(changes)
-        unchanged = self._without_keys_of(self.read(), changes)
-        return unchanged.unionByName(changes, allowMissingColumns=True)
-
     def _without_keys_of(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.select(*self._keys).distinct()
         return lookup(rows, changed, self._keys, "left_anti", nulls_match=True)

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlake.session import is_local
 from leadlake.sources.files import locate
 
-# The folders that this process has made, in order. Nothing else is ever removed.
-_own_folders: list[str] = []
+# The folders that this process has made, under new random names. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="leadlake-"))
     return context.getCheckpointDir()
@@ -27,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that nothing else uses."""
     folder = f"{_shared_folder(spark)}/leadlake-{purpose}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _own_folders.add(folder)
     return folder
 
 
@@ -37,10 +38,17 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives later steps
     column pruning and the true size of the rows for their choice of join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a stream leaves nothing behind per batch."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _written(rows, folder)
+    finally:
+        _remove_own(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -49,10 +57,20 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     Put it around a whole job, and store the results inside it: they may read staged tables.
     """
-    earlier = len(_own_folders)
+    earlier = set(_own_folders)
     try:
         yield
     finally:
-        while len(_own_folders) > earlier:
-            system, location = locate(spark, _own_folders.pop())
-            system.delete(location, True)
+        for folder in _own_folders - earlier:
+            _remove_own(spark, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    _own_folders.remove(folder)
+    system, location = locate(spark, folder)
+    system.delete(location, True)

@@ -15,9 +15,9 @@ from leadlake.operators.bookings import label_booked, with_invitee
 from leadlake.operators.joins import lookup, many_to_many
 from leadlake.operators.silver import answered_submissions
 from leadlake.sources.layered import LayeredTable
-from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.scratch import scratch_folder, staged
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import cached, first_sightings, start_stateful_stream
+from leadlake.streaming.runner import first_sightings, start_stateful_stream
 
 MATCH_SECONDS = 72 * HOUR
 
@@ -65,10 +65,10 @@ def start_booking_match(
 
     def write(new: DataFrame, number: int) -> None:
         history = LayeredTable(new.sparkSession, f"{folder}/events")
-        history.add(new, number)
+        history.add(new.hint("rebalance", "period"), number)
         periods = new.agg(F.collect_set("period")).first()[0]
         recent = history.read().where(F.col("period").isin(periods))
-        with cached(lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")) as touched:
+        with staged(lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")) as touched:
             match_table(new.sparkSession, folder).add(_matches(touched), number)
 
     events = first_sightings(_events(responses, bookings))

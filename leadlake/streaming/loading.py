@@ -16,7 +16,7 @@ from leadlake.session import run_together
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import cached, start_stateful_stream, start_stream
+from leadlake.streaming.runner import start_stateful_stream, start_stream
 
 _SUBMISSION = ["form_id", "landing_id", "landed_at", "submitted_at"]
 
@@ -55,11 +55,14 @@ def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None)
             top_per_key(items, _SUBMISSION, ["ingested_at", "page_id", "item_no"], 1, "copy")
             .select("form_id", *BRONZE_RESPONSES.names)
             .withColumn("landed_date", utc_date(parse_instant(F.col("landed_at"))))
+            .persist()
         )
-        with cached(arrived):
+        try:
             days = arrived.agg(F.collect_set("landed_date")).first()[0]
             known = table.read().where(F.col("landed_date").isin(days) | F.isnull("landed_date"))
             table.add(arrived.join(known, _SUBMISSION, "left_anti"), number)
+        finally:
+            arrived.unpersist()
 
     def write(batch: DataFrame, number: int) -> None:
         failed = failed_pages_table(batch.sparkSession, folder)
@@ -152,7 +155,7 @@ def start_latest_lead(
     )
 
     def write(changed: DataFrame, number: int) -> None:
-        latest_lead_table(changed.sparkSession, folder).add(changed, number)
+        latest_lead_table(changed.sparkSession, folder).add(changed.hint("rebalance"), number)
 
     return start_stateful_stream(latest, write, folder, every)
 

@@ -1,20 +1,26 @@
 """Starting a stream whose micro-batches are written to layered tables."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
-STATE_SETTINGS = {
+from leadlake.session import is_local
+from leadlake.sources.scratch import staged
+
+# A stream runs with these settings unless the session has its own.
+STREAM_SETTINGS = {
+    # Without a watermark state only grows, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Rows that a small batch caches get few partitions, and so are written to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 Writer = Callable[[DataFrame, int], None]
@@ -46,7 +52,8 @@ def start_stream(rows: DataFrame, write: Writer, folder: str, every: str | None)
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with _starting, _defaults(rows.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def start_stateful_stream(
@@ -54,31 +61,25 @@ def start_stateful_stream(
 ) -> StreamingQuery:
     """The same for an aggregation, of which ``write`` gets the groups that a batch has changed.
 
-    A batch is computed once and in full first. Its state is then saved however often ``write``
-    reads it, even if that is never because a replayed batch is already stored.
+    The batch is staged first. So the state is updated exactly once however often ``write`` reads
+    the batch, even if that is never because a replayed batch is already stored.
     """
 
-    def write_computed(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            if batch.count():
-                write(batch, number)
-
-    with _starting, _defaults(rows.sparkSession, STATE_SETTINGS):
-        return start_stream(rows, write_computed, folder, every)
-
+    def write_staged(batch: DataFrame, number: int) -> None:
+        with staged(batch) as changed:
+            if not changed.isEmpty():
+                write(changed, number)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of a block. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return start_stream(rows, write_staged, folder, every)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment; a query copies the session's when it starts."""
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Every partition is a state store to open and commit, and one machine needs few.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

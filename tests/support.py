@@ -46,10 +46,11 @@ def frame(spark: SparkSession, rows: Sequence, schema: StructType | str) -> Data
 
 
 def write_tables(folder: Path, **tables: Sequence) -> str:
-    """A data folder with all input tables; those not given are empty."""
+    """A data folder with all input tables, in several row groups; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = arrow_table(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=len(table) // 4 + 1)
     return str(folder)
 
 

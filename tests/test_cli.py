@@ -7,7 +7,7 @@ import pytest
 
 from leadlake.catalog import all_queries
 from leadlake.cli import main
-from leadlake.plans.etl import layout
+from leadlake.plans.etl import exports, layout
 from leadlake.plans.reports.publishing import LEAD_REPORTS
 from leadlake.statements import statement
 from tests.support import assert_same_rows, run_sql, tuples, utc
@@ -36,15 +36,18 @@ def save_replies(folder: Path) -> None:
         file.write_text(json.dumps(reply, indent=2))
 
 
-def test_from_saved_replies_to_reports(spark, tmp_path):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    save_replies(tmp_path / "replies")
-    main(["land", f"{tmp_path}/replies", f"{tmp_path}/data"])
-    main(["daily", f"{tmp_path}/data", f"{tmp_path}/lake", "--date", "2025-03-23"])
-    main(["reports", f"{tmp_path}/lake/gold", f"{tmp_path}/reports"])
+@pytest.fixture(scope="module")
+def base(spark, tmp_path_factory) -> Path:
+    """A folder in which the replies have been landed in data/ and built into lake/."""
+    folder = tmp_path_factory.mktemp("commands")
+    save_replies(folder / "replies")
+    main(["land", f"{folder}/replies", f"{folder}/data"])
+    main(["daily", f"{folder}/data", f"{folder}/lake", "--date", "2025-03-23"])
+    return folder
+
 
-    (lead,) = layout.read_gold(spark, f"{tmp_path}/lake/gold").toArrow().to_pylist()
+def test_saved_replies_become_a_lead(spark, base):
+    (lead,) = layout.read_gold(spark, f"{base}/lake/gold").toArrow().to_pylist()
     assert lead.pop("ingested_at_ts")
     assert {name: value for name, value in lead.items() if value is not None} == {
         "landing_id": "2025-03-22T23:59:59",
@@ -57,12 +60,35 @@ def test_from_saved_replies_to_reports(spark, tmp_path):
         "Any pets?": "true",
         "utm_source": "video",
     }
-    assert {report.name for report in (tmp_path / "reports").iterdir()} == set(LEAD_REPORTS)
-    cities = spark.read.parquet(f"{tmp_path}/reports/top_cities")
+
+
+def test_reports_are_written_and_no_scratch_is_left(spark, base, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    main(["reports", f"{base}/lake/gold", str(tmp_path)])
+    assert {report.name for report in tmp_path.iterdir()} == set(LEAD_REPORTS)
+    cities = spark.read.parquet(f"{tmp_path}/top_cities")
     assert tuples(cities) == [("norland", "Port Elm", 1, 1, 1.0)]
     assert set(shared.iterdir()) == before
 
 
+@pytest.mark.parametrize(
+    "command, source, table, rows",
+    [
+        ("silver", "lake/bronze", layout.ANSWERS_FACT, 2 * len(ANSWERS)),
+        ("gold", "lake/silver", layout.LEAD_TABLE, 1),
+        ("merge", "lake/bronze", layout.SUBMISSIONS_FACT, 2),
+        ("backfill", "data", "run_date=2025-03-23", 1),
+        ("history", "data", "", len(ANSWERS)),
+        ("export", "data", exports.MANIFEST, 1),
+        ("stream bronze-ingest", "data", layout.RESPONSES, 3),
+    ],
+)
+def test_a_command_writes_its_table(spark, base, tmp_path, command, source, table, rows):
+    main([*command.split(), f"{base}/{source}", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
+
+
 def test_a_query_result_is_stored_but_never_over_existing_files(spark, odd_dir, tmp_path):
     command = ["query", "source_spikes", odd_dir, "--output", f"{tmp_path}/spikes"]
     main(command)
