@@ -52,13 +52,17 @@ def _inverse(moves: DataFrame, states: list[str]) -> DataFrame:
     """All of N for moves among the given sorted states, of which each pair occurs once."""
     names = np.array(states, dtype=object)
     known = moves.toArrow()
-    system = np.eye(len(names))
+    paths = np.zeros((len(names), len(names)))
     origins, targets = (names.searchsorted(known[end].to_numpy()) for end in ("origin", "target"))
-    system[origins, targets] -= known["weight"].to_numpy()
+    paths[origins, targets] = known["weight"].to_numpy()
+    # Each step adds the paths through one more state. numpy.linalg.inv would do as well, but its
+    # threaded solver can deadlock in a process that has forked, as PySpark does to start the JVM.
+    for via in range(len(names)):
+        paths += np.outer(paths[:, via], paths[via]) / (1 - paths[via, via])
     visits = {
         "origin": np.repeat(names, len(names)),
         "target": np.tile(names, len(names)),
-        "weight": np.linalg.inv(system).ravel(),
+        "weight": (np.eye(len(names)) + paths).ravel(),
     }
     return moves.sparkSession.createDataFrame(pa.table(visits))
 

@@ -75,8 +75,10 @@ class LayeredTable:
         live = self._live_layers()
         following = live[-1] + 1 if live else 0
         layer = following if layer is None else layer
-        if layer < following:
+        if layer == following - 1:
             return
+        if layer < following:
+            raise ValueError(f"{self._folder} is past batch {layer}. Was the checkpoint reset?")
         if is_full or not live:
             self._commit(rows, layer, "full", rows.schema)
         elif self._keys and len(live) >= self._max_layers:

@@ -89,7 +89,7 @@ def start_network_bursts(
     """Keep each network's sessions of at least ``MIN_BURST`` submissions.
 
     A batch is merged with the stored bursts of its networks and with the slots of the days around
-    its events. So a late event can join two sessions, and the rest of the history is not read.
+    its events. So a late event can join two sessions, and the slots of other days are not read.
     """
     event = F.struct(
         metadata_field(F.col("metadata"), "network_id").alias("network_id"),

@@ -203,3 +203,10 @@ def test_expected_visits_are_those_of_the_full_inverse(spark, monkeypatch, busy)
     visits = np.linalg.inv(np.eye(30) - chances)
     found = np.array([row[1:] for row in tuples(chains.expected_visits(table, "s00", "s29"))])
     assert found.T == pytest.approx(np.array([visits[0], visits.diagonal(), visits[:, -1]]))
+
+
+def test_expected_visits_along_a_line_of_hundreds_of_states(spark):
+    moves = [(f"s{number:03}", f"s{number + 1:03}", 0.99) for number in range(300)]
+    table = frame(spark, moves, "origin string, target string, weight double")
+    found = tuples(chains.expected_visits(table, "s000", "s300"))
+    assert [row[1] for row in found] == pytest.approx([0.99**steps for steps in range(301)])

@@ -84,6 +84,8 @@ def test_a_replayed_layer_is_not_added_twice(spark, tmp_path):
     for number in (0, 2, 2):
         table.add(pairs(spark, ("a", str(number))), number)
     assert tuples(table.read()) == [("a", "0"), ("a", "2")]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.add(pairs(spark, ("a", "from a new stream")), 0)
 
 
 def test_a_commit_is_never_overwritten(spark, tmp_path):
