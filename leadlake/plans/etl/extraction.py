@@ -1,9 +1,8 @@
 """Extraction: landed API payloads in, bronze CSV out."""
 
 import logging
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators.bronze import (
@@ -17,13 +16,19 @@ from leadlake.plans.etl import layout
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
 from leadlake.session import run_together
-from leadlake.sources.scratch import scratch_folder, stage
+from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
 _LOGGED_STATUSES = 10
 
+_FIELDS_KEY = '"fields"'
+_NODE = (
+    "STRUCT<path STRING, depth INT, question_id STRING, question_ref STRING, "
+    "question_title STRING, question_type STRING, parent_id STRING, inside STRING>"
+)
+
 
 def report_failures(requests: DataFrame, path: str) -> None:
     """Store the unusable requests with status and reason, and log the commonest statuses."""
@@ -82,45 +87,41 @@ def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_groups(definitions: DataFrame) -> DataFrame:
     """Every question and group of the definitions, at any depth, with its ``path`` like 24.2.1.
 
-    Each pass opens the groups of one level, so only a group's own text is parsed again.
+    A form's tree lies within its one row, so it is opened level by level there, without a shuffle.
     """
-    groups = definitions.selectExpr(
-        "form_id", "string(null) AS path", "string(null) AS question_id", "body AS inside"
-    )
-    levels = []
-    while not levels or not groups.isEmpty():
-        levels.append(stage(_members(groups)))
-        groups = levels[-1].where("inside IS NOT NULL")
-    questions = reduce(DataFrame.union, levels).withColumn("depth", F.size(F.split("path", r"\.")))
-
-    path_and_ancestors = "transform(sequence(1, depth), level -> substring_index(path, '.', level))"
-    family_sizes = (
-        questions.selectExpr("form_id", f"explode({path_and_ancestors}) AS path")
-        .groupBy("form_id", "path")
-        .agg(F.expr("int(count(*) - 1) AS descendants"))
-    )
-    return questions.join(family_sizes, ["form_id", "path"]).select(
-        "form_id",
-        "path",
-        "depth",
-        "question_id",
-        "question_ref",
-        "question_title",
-        "question_type",
-        "parent_id",
-        "descendants",
+
+    def open_level(found: Column, depth: Column) -> Column:
+        groups = F.filter(found, lambda node: (node.depth == depth) & node.inside.isNotNull())
+        return F.concat(found, F.flatten(F.array_compact(F.transform(groups, _members))))
+
+    def with_descendants(node: Column) -> Column:
+        below = F.filter("tree.path", lambda path: path.startswith(F.concat(node.path, F.lit("."))))
+        count = F.when(node.inside.isNull(), 0).otherwise(F.size(below))
+        return node.dropFields("inside").withField("descendants", count)
+
+    root = F.expr("(null, 0, null, null, null, null, null, body)").cast(_NODE)
+    # There cannot be more levels than lists of fields.
+    depths = F.sequence(F.lit(0), F.regexp_count("body", F.lit(_FIELDS_KEY)))
+    return (
+        definitions.withColumn("tree", F.aggregate(depths, F.array(root), open_level))
+        .select("form_id", F.inline(F.transform("tree", with_descendants)))
+        .where("depth > 0")
     )
 
 
-def _members(groups: DataFrame) -> DataFrame:
-    fields = F.posexplode(form_fields(F.col("inside"))).alias("index", "field")
-    return groups.select("form_id", "path", "question_id", fields).selectExpr(
-        "form_id",
-        "concat_ws('.', path, string(index + 1)) AS path",
-        "question_id AS parent_id",
-        *(f"field.{key} AS question_{key}" for key in ("id", "ref", "title", "type")),
-        """if(contains(field.properties, '"fields"'), field.properties, null) AS inside""",
-    )
+def _members(group: Column) -> Column:
+    """The nodes directly inside a node. ``inside`` is the text of their own members, if any."""
+
+    def as_node(field: Column, index: Column) -> Column:
+        return F.struct(
+            F.concat_ws(".", group.path, (index + 1).cast("string")),
+            group.depth + 1,
+            *(field[key] for key in ("id", "ref", "title", "type")),
+            group.question_id,
+            F.when(field.properties.contains(_FIELDS_KEY), field.properties),
+        ).cast(_NODE)
+
+    return F.transform(form_fields(group.inside), as_node)
 
 
 def nested_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadlake.operators.gold import LEAD_COLUMNS
 from leadlake.plans.etl import backfill, layout, merges, runs
 from leadlake.plans.etl.exports import export_forms, read_form_export
+from leadlake.plans.etl.extraction import flatten_groups
 from leadlake.plans.etl.question_versions import update_history
 from leadlake.plans.inputs import load_bronze, load_definitions, load_pages, load_responses
 from leadlake.plans.quality.responses import quarantine_responses
@@ -150,6 +151,17 @@ def test_each_export_has_only_its_own_questions_even_if_their_names_clash(spark,
     assert pets.Pet == "r0" and "Hours" not in pets.asDict()
 
 
+def test_groups_are_flattened_to_any_depth(spark):
+    field = {"id": "deepest"}
+    for _ in range(60):
+        field = {"id": "group", "properties": {"fields": [{}, field]}}
+    form = frame(spark, [("F", json.dumps({"fields": [field]}))], "form_id string, body string")
+    found = {row.path: row for row in flatten_groups(form).collect()}
+    assert len(found) == 121 and found["1"].descendants == 120
+    deepest = found["1" + ".2" * 60]
+    assert (deepest.depth, deepest.question_id, deepest.parent_id) == (61, "deepest", "group")
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):
     responses = load_responses(spark, odd_dir)
     for _ in range(2):
