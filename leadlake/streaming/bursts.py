@@ -5,8 +5,6 @@ one task. Here events are summed into slots of time as long as the gap. No sessi
 slot, so sessions are put together from slots, of which even a bot has only 48 a day.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.functions.json_text import unpushable
 from leadlake.functions.links import metadata_field
 from leadlake.functions.times import (
+    DAY,
     parse_instant,
     period_number,
     plus_seconds,
     seconds_between,
-    utc_date,
 )
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
@@ -54,11 +52,11 @@ def _merged(spans: DataFrame, part: str) -> DataFrame:
 def _slots(events: DataFrame) -> DataFrame:
     spans = events.selectExpr("network_id", "at AS first_at", "at AS last_at", "1 AS submissions")
     slots = _merged(spans.withColumn("slot", period_number("first_at", GAP_SECONDS)), "slot")
-    return slots.withColumn("day", utc_date("first_at"))
+    return slots.withColumn("day", period_number("first_at", DAY))
 
 
-def _days_within_reach(events: DataFrame) -> list[date]:
-    ends = [utc_date(plus_seconds("at", sign * _REACH_SECONDS)) for sign in (-1, 1)]
+def _days_within_reach(events: DataFrame) -> list[int]:
+    ends = [period_number(plus_seconds("at", sign * _REACH_SECONDS), DAY) for sign in (-1, 1)]
     days = events.select(F.explode(F.sequence(*ends)).alias("day"))
     return days.agg(F.collect_set("day")).first()[0]
 
@@ -100,7 +98,7 @@ def start_network_bursts(
 
     def write(new: DataFrame, number: int) -> None:
         bursts = burst_table(new.sparkSession, folder)
-        slots = LayeredTable(new.sparkSession, f"{folder}/slots", schema=f"{_SPAN}, day DATE")
+        slots = LayeredTable(new.sparkSession, f"{folder}/slots", schema=f"{_SPAN}, day LONG")
         nearby = slots.read().where(F.col("day").isin(_days_within_reach(new)))
         networks = new.select("network_id").distinct()
         touched = [old.join(networks, "network_id", "left_semi") for old in (bursts.read(), nearby)]

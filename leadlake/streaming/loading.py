@@ -58,8 +58,10 @@ def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None)
             .persist()
         )
         try:
-            days = arrived.agg(F.collect_set("landed_date")).first()[0]
-            known = table.read().where(F.col("landed_date").isin(days) | F.isnull("landed_date"))
+            # As numbers, because Python has no date for the year 0 that an item may claim.
+            day = F.unix_date("landed_date")
+            days = arrived.agg(F.collect_set(day)).first()[0]
+            known = table.read().where(day.isin(days) | day.isNull())
             table.add(arrived.join(known, _SUBMISSION, "left_anti"), number)
         finally:
             arrived.unpersist()

@@ -111,6 +111,14 @@ def test_metadata_is_read_in_both_notations(spark):
     assert_maps(spark, lambda metadata: links.parse_metadata(metadata)["referer"], cases)
 
 
+def test_very_long_texts_are_read_to_their_end(spark):
+    long = "it's \"long\" \\ " * 50_000
+    many_keys = dict.fromkeys(map(str, range(20_000)), "")
+    metadata = repr({**many_keys, "user_agent": long, "browser": None, "referer": "last"})
+    assert evaluate(spark, lambda c: links.metadata_field(c, "referer"), [metadata]) == ["last"]
+    assert evaluate(spark, values_of, [json.dumps([{"text": long}])]) == [[long]]
+
+
 def test_query_parameters_are_taken_as_they_stand(spark):
     cases = {
         "?utm_source=ig%20x+y": "ig%20x+y",

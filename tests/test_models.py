@@ -79,6 +79,15 @@ def test_few_distinct_points_get_a_segment_each(spark, budgets):
     assert tuples(found.distinct()) == [(amount, n) for n, amount in enumerate(budgets, 1)]
 
 
+def test_all_segments_are_used_despite_a_hot_point_and_an_absurd_one(spark):
+    given = ["100"] * 500 + ["101", "102", "103", "104", "1e300"]
+    rows = [(str(key), None, "q15_budget", None, value) for key, value in enumerate(given)]
+    rows += [(str(key), None, "q22_hours", None, "7") for key in range(len(given))]
+    found = segments.segment_leads(frame(spark, rows, SILVER_ANSWERS)).select("budget", "segment")
+    numbers = [segment for _, segment in tuples(found.distinct())]
+    assert len(numbers) == 6 and numbers == sorted(numbers) and set(numbers) == {1, 2, 3, 4, 5}
+
+
 def test_the_forecast_beats_each_sources_mean(spark):
     folder = data_dir("sf0.1")
     found = as_pandas(forecast.submission_forecast(spark, folder))

@@ -3,9 +3,10 @@
 All people and networks are made up for these tests.
 """
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -160,6 +161,21 @@ def test_bursts_across_many_days_are_built_up_from_local_batches(spark, tmp_path
     assert sizes == [("bot", 3), ("bot", 4 * 48), ("pair", 3)]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path):
+    times = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    body = json.dumps({"items": [{"landed_at": time} for time in times]})
+    page = (1, "F", date(2025, 3, 23), 1, utc("2025-03-23"), 200, body)
+    for _ in range(2):
+        deliver(tmp_path / "pages", "response_pages", [page])
+        start(spark, "bronze-ingest", tmp_path / "pages").awaitTermination()
+    assert loading.bronze_table(spark, f"{tmp_path}/pages/stream").read().count() == 3
+
+    rows = [(key, None, time, None, "{'network_id': 'n'}") for key in "abc" for time in times]
+    deliver(tmp_path, "bronze_responses", rows)
+    start(spark, "network-bursts", tmp_path).awaitTermination()
+    assert bursts.burst_table(spark, f"{tmp_path}/stream").read().count() == 3
+
+
 def test_a_late_booking_replaces_the_row_of_an_unmatched_lead(spark, tmp_path):
     def bookings_after(*times):
         rows = [(number, " A@mail.example", utc(time)) for number, time in enumerate(times)]
