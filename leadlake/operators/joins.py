@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from leadlake.operators.sizing import fits_broadcast, shuffle_partitions
 
-# A key with more rows than this is hot, and gets one salt for every so many.
-ROWS_PER_SALT = 10_000
+# A key with more rows than this is hot.
+HOT_KEY_ROWS = 10_000
+
+# Salts are hashed to tasks. Many small ones even out, where a few large ones would collide.
+ROWS_PER_SALT = 1_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list joins unsalted, with the same
 # result, and holds less than one in this many rows.
@@ -78,7 +81,7 @@ def _salt(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[Data
     hot = F.broadcast(
         facts.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SALT)
+        .where(F.col("_rows") > HOT_KEY_ROWS)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, salts.cast("int").alias("_salts"))

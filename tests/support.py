@@ -138,6 +138,7 @@ def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "5",
     }
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_ROWS", 3)
         patch.setattr(joins, "ROWS_PER_SALT", 3)
         patch.setattr(graphs, "MAX_REMAINDER_EDGES", 3)
         patch.setattr(chains, "MAX_BUSY_STATES", 3)
