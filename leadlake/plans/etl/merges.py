@@ -125,7 +125,9 @@ def ingested_later(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_leads(batch: DataFrame, store_dir: str) -> DataFrame:
     """Add new people, and replace the whole row of those who have submitted again since.
 
-    Question columns that are new in the batch are added to the table, null for older leads.
+    Question columns that are new in the batch are added to the table, null for older leads. Columns
+    are matched by name, and each batch names its own: a numbered one such as email_2 can stand for
+    another question if a batch lacks answers to one of the clashing refs.
     """
     table = leads_table(batch.sparkSession, store_dir)
     table.add(_new_or_newer(batch, table.read(), CONTACT, ["submitted_at_ts"]))
