@@ -25,6 +25,8 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     condition: Column | None = None,
+    counts: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join facts, among which a key may be very frequent, to a table with few rows per key.
 
@@ -32,10 +34,14 @@ def lookup(
     it the facts of each hot key are spread over several tasks, and only the dimension rows of these
     keys are copied to meet them. ``how`` is left, inner, left_semi or left_anti; ``condition`` is
     a further requirement for a match.
+
+    Finding the hot keys takes a pass over the facts, unless ``counts`` already has the ``count`` of
+    each key. A hot key is split by the partitions that its facts come from, and within a partition
+    by the ``spread_by`` columns. No other column is read for it.
     """
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match, condition)
-    salted, copies = _salt(facts, dimension, keys)
+    salted, copies = _salt(facts, dimension, keys, counts, spread_by)
     joined = join_on(salted, copies.drop("_salts"), [*keys, "_salt"], how, nulls_match, condition)
     return joined.drop("_salt")
 
@@ -58,9 +64,10 @@ def many_to_many(
     """
     if fits_broadcast(right):
         return lookup(left, right, keys, "inner", condition=condition)
-    sides = _salt(right, left, keys)
-    chunks, copies = (side.withColumnRenamed("_salt", "_chunk") for side in sides)
-    joined = lookup(copies.drop("_salts"), chunks, [*keys, "_chunk"], "inner", condition=condition)
+    sides = _salt(right, left, keys, spread_by=right.columns)
+    chunks, copies = (side.withColumnRenamed("_salt", "_chunk").drop("_salts") for side in sides)
+    chunk = [*keys, "_chunk"]
+    joined = lookup(copies, chunks, chunk, "inner", condition=condition, spread_by=left.columns)
     return joined.drop("_chunk")
 
 
@@ -75,20 +82,25 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(stored, F.broadcast(wanted), keys, "left_semi", nulls_match=True)
 
 
-def _salt(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """The facts with one salt each, and the other side with a copy for every salt of its key."""
+    counts = facts.groupBy(*keys).count() if counts is None else counts
     salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(facts)))
     hot = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
+        counts.select(*keys, F.col("count").alias("_rows"))
         .where(F.col("_rows") > HOT_KEY_ROWS)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, salts.cast("int").alias("_salts"))
     )
-    # Unlike a random salt this one is the same when a lost task is run again. The partition
-    # number separates exact copies of a row.
-    salt = F.pmod(F.hash(F.struct("*"), F.spark_partition_id()), F.col("_salts"))
+    # Unlike a random salt this one is the same when a lost task is run again.
+    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     salted = join_on(facts, hot, keys, "left", True).withColumn("_salt", F.coalesce(salt, F.lit(0)))
     copies = join_on(other, hot, keys, "left", True).withColumn("_salt", every_salt)

@@ -30,13 +30,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, row_group_bytes: int = 1) -> DataFrame:
     """Repartition a table that is too small to be split by its scan, ahead of costly parsing.
 
-    JSON compresses so well that a few megabytes of Parquet can keep one task busy while the other
-    cores idle. A table that yields enough splits by itself is not shuffled.
+    Text compresses so well that a few megabytes of Parquet can keep one task busy while the other
+    cores idle. A table that yields enough splits by itself is not shuffled. No split is smaller
+    than a row group, so name their size for tables that have large ones.
     """
     size = _size_in_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    splits = math.ceil(size / max(_settings(rows).filesOpenCostInBytes(), 1))
+    splits = math.ceil(size / max(_settings(rows).filesOpenCostInBytes(), row_group_bytes))
     return rows.repartition(tasks) if tasks > 2 * splits else rows

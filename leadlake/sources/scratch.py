@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from leadlake.sources.files import locate
 
 # The folders that this process has made, under new random names. Nothing else is ever removed.
 _own_folders: set[str] = set()
+_staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,7 +40,25 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives later steps
     column pruning and the true size of the rows for their choice of join.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "staged"))
+    folder = scratch_folder(rows.sparkSession, "staged")
+    table = _written(rows, folder)
+    _staged_in[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned, once nothing will read them again."""
+    for table in tables:
+        _remove_own(table.sparkSession, _staged_in.pop(table))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind finished steps, before the next large one starts.
+
+    Spark notices that a shuffle is unused only when its JVM collects garbage, which it otherwise
+    asks for every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 @contextmanager
@@ -71,6 +91,6 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:
-    _own_folders.remove(folder)
+    _own_folders.discard(folder)
     system, location = locate(spark, folder)
     system.delete(location, True)

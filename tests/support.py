@@ -27,6 +27,8 @@ JSON_COLUMNS = ("metadata", "answers", "question_properties")
 
 def data_dir(scale: str) -> str:
     """The folder of one of the shared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

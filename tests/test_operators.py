@@ -34,14 +34,14 @@ def labels(spark):
 
 @pytest.fixture
 def skewed(spark):
-    """600,000 rows, of which a third have key 0, shuffled into 16 partitions."""
+    """600,000 rows in 64 splits, of which a third have key 0, shuffled into 16 partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
     }
     with configured(spark, settings):
-        yield spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id DIV 10) AS key", "id")
+        yield spark.range(0, 600_000, 1, 64).selectExpr("if(id % 3 = 0, 0, id DIV 10) AS key", "id")
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -85,6 +85,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, skewed):
         assert largest_task_share(many_to_many(*sides, ["key"])) < 0.12
 
 
+def test_a_hot_key_within_one_split_is_spread_by_the_named_columns(spark, skewed):
+    dimension = spark.range(60_000).selectExpr("id AS key", "-id AS label")
+    counts = skewed.groupBy("key").count()
+    joined = lookup(skewed.coalesce(1), dimension, ["key"], counts=counts, spread_by=["id"])
+    assert largest_task_share(joined.where("label <= 0")) < 0.12
+
+
 def test_a_hot_group_is_cut_into_slices_of_ordinary_size(skewed):
     groups = ordered.OrderedGroups(skewed, ["key"], ["id"])
     slices = groups.rows.groupBy(ordered.SLICE).count()

@@ -6,6 +6,7 @@ import pytest
 
 from leadlake.catalog import all_queries
 from leadlake.operators.gold import build_leads
+from leadlake.operators.joins import lookup
 from leadlake.operators.silver import answered_submissions
 from leadlake.plans.inputs import load_people, load_responses, load_silver
 from leadlake.plans.quality.responses import with_reasons
@@ -52,3 +53,11 @@ def test_filters_do_not_parse_the_json_again(spark, odd_dir):
     for rows in (with_reasons(responses).where("reasons = ''"), answered_submissions(responses)):
         conditions = re.findall(r"Condition : .*", plan_of(rows))
         assert conditions and not any("from_json" in condition for condition in conditions)
+
+
+def test_columns_are_pruned_through_a_salted_join(spark, odd_dir, as_if_large):
+    silver = load_silver(spark, odd_dir)
+    joined = lookup(silver.answers, silver.submissions, ["landing_id"], "left_anti")
+    plan = plan_of(joined.select("landing_id"))
+    assert "_salt" in plan
+    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<landing_id:string>"}
