@@ -42,7 +42,9 @@ def find_pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[n
         anchor = (lowest[first] & _POSITION_BITS).astype(np.int64)
         text = np.searchsorted(bounds, base + first, side="right") - 1
         windows = np.diff(first, append=len(begins))
-        pieces = np.stack([text, hashes[anchor].view(np.int64), base + first, windows, anchor - first])
+        pieces = np.stack(
+            [text, hashes[anchor].view(np.int64), base + first, windows, anchor - first]
+        )
         yield pieces[:, base + first + length <= bounds[text + 1]]
 
 

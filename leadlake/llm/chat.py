@@ -39,8 +39,10 @@ class Template:
 
     def __post_init__(self) -> None:
         controls = self.controls
-        if len(set(controls)) < len(controls) or any(len(it) < 2 or ESCAPE in it for it in controls):
-            raise ValueError("Control strings must differ, be two characters long and lack backslashes.")
+        if len(set(controls)) < len(controls):
+            raise ValueError("The control strings must differ.")
+        if any(len(control) < 2 or ESCAPE in control for control in controls):
+            raise ValueError("A control string has two or more characters and no backslash.")
         for one in controls:
             for other in controls:
                 tails = [one[at:] for at in range(one == other, len(one))]
@@ -75,14 +77,14 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
-    The result has ``conv_id``, ``part``, the ``formatted`` text, and ``loss_spans``: the ``start`` and
-    exclusive ``end``, in code points, of each trained role's text. A conversation gets a further
-    ``part`` for every ``turns_per_part`` turn numbers, so that an endless one is spread over tasks.
-    Its parts, in order and end to end, are the whole.
+    The result has ``conv_id``, ``part``, the ``formatted`` text, and ``loss_spans``: the ``start``
+    and exclusive ``end``, in code points, of each trained role's text. A conversation gets a
+    further ``part`` for every ``turns_per_part`` turn numbers, so that an endless one is spread
+    over tasks. Its parts, in order and end to end, are the whole.
 
-    A null text or role is empty. Turns without a number come last, in a null part. Turns with the same
-    number, repeated rows too, are all kept and ordered by role and text. Rows without an id form one
-    conversation. No rows give no rows, and other columns are ignored.
+    A null text or role is empty. Turns without a number come last, in a null part. Turns with the
+    same number, repeated rows too, are all kept and ordered by role and text. Rows without an id
+    form one conversation. No rows give no rows, and other columns are ignored.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     part = F.expr(f"turn DIV {turns_per_part}")
@@ -115,8 +117,9 @@ def _assembled(chats: pa.Array, template: Template) -> pa.Array:
         pa.repeat(template.closing, len(turns)),
     ]
     trained = pc.is_in(turns.field("role"), pa.array(template.trained_roles, pa.string()))
-    spans = _text_spans(segments, first_turns, np.flatnonzero(trained.to_numpy(zero_copy_only=False)))
-    return pa.StructArray.from_arrays([_scattered(segments, first_turns), spans], ["formatted", "loss_spans"])
+    formatted = _scattered(segments, first_turns)
+    spans = _text_spans(segments, first_turns, np.flatnonzero(trained))
+    return pa.StructArray.from_arrays([formatted, spans], ["formatted", "loss_spans"])
 
 
 def _scattered(segments: Sequence[pa.Array], first_turns: np.ndarray) -> pa.Array:
@@ -132,8 +135,10 @@ def _scattered(segments: Sequence[pa.Array], first_turns: np.ndarray) -> pa.Arra
     return pa.LargeStringArray.from_buffers(len(first_turns) - 1, bounds, buffer).cast(pa.string())
 
 
-def _text_spans(segments: Sequence[pa.Array], first_turns: np.ndarray, turns: np.ndarray) -> pa.Array:
-    """Per conversation, where the texts of the given turns lie. A text is its turn's fourth segment."""
+def _text_spans(
+    segments: Sequence[pa.Array], first_turns: np.ndarray, turns: np.ndarray
+) -> pa.Array:
+    """Per conversation, where the given turns have their text, which is the fourth segment."""
     lengths = np.stack([pc.utf8_length(segment).to_numpy() for segment in segments], axis=1)
     starts = offsets_of(lengths.ravel())[:-1].reshape(lengths.shape)
     chat = np.searchsorted(first_turns, turns, side="right") - 1
@@ -145,9 +150,10 @@ def _text_spans(segments: Sequence[pa.Array], first_turns: np.ndarray, turns: np
 def digest_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     """Read formatted conversations back, for comparison with the turns that went in.
 
-    One row per ``conv_id`` with ``n_turns``; ``turns_sha256``, over each turn's role and text with a
-    line break after both; ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss
-    mask; and ``formatted_chars``. The parts of a conversation stream through the digests in order.
+    One row per ``conv_id`` with ``n_turns``; ``turns_sha256``, over each turn's role and text with
+    a line break after both; ``loss_chars`` and ``loss_sha256``, over the unescaped text under the
+    loss mask; and ``formatted_chars``. The parts of a conversation stream through the digests in
+    order.
     """
     count = LongType()
     schema = record(

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., SoCC 2014).
 
 Edges point from a ``high`` vertex to a ``low`` one. Both steps keep the components and never add an
-edge, and after few rounds every component is a star around its smallest vertex. Each step is one
+edge, and after few passes every component is a star around its smallest vertex. Each step is one
 minimum per vertex and one join, so no neighbourhood is ever gathered.
 """
 

@@ -60,7 +60,8 @@ def size_meter(dictionaries: Sequence[bytes]) -> Callable[[pa.Array], np.ndarray
         for row, text in enumerate(texts):
             data = memoryview(text.as_buffer())
             blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
-            sizes[row] = [sum(len(each.compress(block)) for block in blocks) for each in compressors]
+            for column, compressor in enumerate(compressors):
+                sizes[row, column] = sum(len(compressor.compress(block)) for block in blocks)
         return sizes
 
     return measure

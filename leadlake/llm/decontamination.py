@@ -61,13 +61,14 @@ def find_contamination(
     counts as differing, so by default 11 equal words in a row are enough and fewer never are.
 
     - ``contaminated``: whether there is an overlap.
-    - ``item_id``: the smallest id among the overlapping items; null if there is none, or none has one.
+    - ``item_id``: the smallest id among the overlapping items; null if there is none, or none has
+      one.
     - ``matched_words``: the most equal words in one overlap, else 0.
     - ``first_word``: where the first seed of an overlap stands, counted from 0, else null.
 
-    Null and empty texts on either side match nothing, and so does an empty benchmark. Repeated items
-    count once. Ids may be null or repeated, repeated rows stay, no rows give no rows, and other
-    columns pass through unless a result has their name.
+    Null and empty texts on either side match nothing, and so does an empty benchmark. Repeated
+    items count once. Ids may be null or repeated, repeated rows stay, no rows give no rows, and
+    other columns pass through unless a result has their name.
     """
     items = benchmark.select("item_id", whole_text().alias("text"))
     known = stage(

@@ -30,8 +30,8 @@ def words(text: Column) -> Column:
 def gaps_between(spans: Column, length: Column) -> Column:
     """The stretches (``start``, ``end``) before, between and after spans that may overlap.
 
-    Only the first and the last can be empty. Starts and ends are sorted apart from each other: there
-    is a gap wherever the n-th end comes before the next start.
+    Only the first and the last can be empty. Starts and ends are sorted apart from each other:
+    there is a gap wherever the n-th end comes before the next start.
     """
 
     def gap(start: Column, end: Column) -> Column:

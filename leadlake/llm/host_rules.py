@@ -1,4 +1,4 @@
-"""Quality rules for single texts, and a verdict on each host from how often its texts break them."""
+"""Quality rules for single texts, and a verdict on each host by how often its texts fail."""
 
 from dataclasses import dataclass
 
@@ -42,9 +42,9 @@ def apply_host_rules(docs: DataFrame, origin: str = "source", rules: Rules = Rul
       beta prior fitted to them, so that a few bad texts do not condemn a small host.
     - ``kept``: the base rules are met and the host's rate is not over the limit.
 
-    A null or empty text has no words and fails. Rows without an origin have no host and no rate, and
-    the base rules alone decide. Ids may be null or repeated. Repeated rows stay and each counts, no
-    rows give no rows, and other columns pass through unless a result has their name.
+    A null or empty text has no words and fails. Rows without an origin have no host and no rate,
+    and the base rules alone decide. Ids may be null or repeated. Repeated rows stay and each
+    counts, no rows give no rows, and other columns pass through unless a result has their name.
     """
     domain = F.regexp_replace(F.coalesce(host_name(F.col(origin)), F.lower(origin)), r"^www\.", "")
     checked = stage(_checked(keyed(docs, domain.alias("host")), rules))
@@ -70,7 +70,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     chance explains at the hosts' sizes. Every host has the same say, however large it is.
     """
     rate = F.col("failures") / F.col("count")
-    mean, variance, by_chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("count"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("count")))
+    mean, variance, by_chance = moments.first()
     least, most = PRIOR_DOCUMENTS
     mean, weight = mean or 0.0, most
     if variance and by_chance < 1:

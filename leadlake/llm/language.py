@@ -37,7 +37,8 @@ def identify_languages(
     """Add the language of each whole text, without a shuffle.
 
     - ``lang_pred``: the language that compresses the text best, the first by name in a tie.
-    - ``score``: its share of the evidence from 0 to 1, where a byte more halves a language's weight.
+    - ``score``: its share of the evidence from 0 to 1, where a byte more halves a language's
+      weight.
     - ``margin``: the share of the runner-up's size that it saves; 1 if there is no other language.
     - ``lang_accepted``: ``lang_pred``, or ``und`` if the margin is under ``min_margin``, as it is
       for mixed texts and for languages that were not learned.

@@ -26,18 +26,21 @@ def open_vocabulary(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _text_pieces(pieces: sentencepiece.SentencePieceProcessor) -> list[int]:
+    special = (pieces.is_control, pieces.is_unknown, pieces.is_byte)
+    return [number for number in range(len(pieces)) if not any(test(number) for test in special)]
+
+
 def piece_weights(model: bytes, counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of the pieces and, last, of the end of a text, given how often each was seen.
+    """Log probabilities of the pieces and, last, of the end of a text, from their counts.
 
     The vocabulary's scores are the prior. A unigram vocabulary scores by log probability. A merge
     vocabulary scores by whole numbers that only rank its pieces, and Zipf's law makes probabilities
     of those. Pieces without a score get the lowest.
     """
     pieces = open_vocabulary(model)
-    ids = np.arange(len(pieces))
-    special = (pieces.is_control, pieces.is_unknown, pieces.is_byte)
-    scored = ids[~np.any([test(ids.tolist()) for test in special], axis=0)]
-    scores = np.array(pieces.get_score(scored.tolist()))
+    scored = _text_pieces(pieces)
+    scores = np.array(pieces.get_score(scored))
     if (scores == scores.round()).all():
         scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
     prior = np.full(len(counts), np.exp(scores.min()))
@@ -61,11 +64,7 @@ class Lattice:
     def of(cls, model: bytes, weights: np.ndarray) -> "Lattice":
         """The lattice of a SentencePiece model whose pieces have these weights."""
         pieces, weights = open_vocabulary(model), weights.tolist()
-        spelled = (
-            (pieces.id_to_piece(number), weights[number])
-            for number in range(len(pieces))
-            if not (pieces.is_control(number) or pieces.is_unknown(number) or pieces.is_byte(number))
-        )
+        spelled = ((pieces.id_to_piece(number), weights[number]) for number in _text_pieces(pieces))
         return cls(spelled, [weights[pieces.piece_to_id(f"<0x{byte:02X}>")] for byte in range(256)])
 
     def log_probability(self, word: str) -> float:

@@ -35,10 +35,10 @@ def score_likelihood(
     vocabulary: str | None = None,
     common_words: int = 300_000,
 ) -> DataFrame:
-    """Add the log10 probability of each whole text, learning from the rows where ``training`` holds.
+    """Add the log10 probability of each whole text, learning from the ``training`` rows.
 
-    A text's tokens are its words, with A-Z in lower case, and one end. ``vocabulary`` is the path of
-    a SentencePiece model, whose pieces are taken as they are.
+    A text's tokens are its words, with A-Z in lower case, and one end. ``vocabulary`` is the path
+    of a SentencePiece model, whose pieces are taken as they are.
 
     - ``n_tokens``, and ``n_known``: those of them that occur in training.
     - ``train_tokens``: all tokens of training.
@@ -48,10 +48,10 @@ def score_likelihood(
     The scores of up to ``common_words`` words travel to the texts, and only the other words are
     shuffled to their scores. This splits the work and changes no result.
 
-    A null or empty text is only the end. A null in ``training`` is false; by default all rows train,
-    and if none does the vocabulary's own scores decide. Ids may be null or repeated. Repeated rows
-    stay and each trains, no rows give no rows, and other columns pass through unless a result has
-    their name.
+    A null or empty text is only the end. A null in ``training`` is false; by default all rows
+    train, and if none does the vocabulary's own scores decide. Ids may be null or repeated.
+    Repeated rows stay and each trains, no rows give no rows, and other columns pass through unless
+    a result has their name.
     """
     model = Path(vocabulary or default_vocabulary()).read_bytes()
     trains = F.lit(True) if training is None else training.eqNullSafe(True)
@@ -70,8 +70,11 @@ def score_likelihood(
             yield pa.array(map(lattice.log_probability, words.to_pylist()), pa.float64())
 
     def sums(trained: Column, natural_log: Column) -> list[Column]:
-        values = (trained > 0).cast("long"), F.log10((trained + 1) / slots), natural_log / math.log(10)
-        return [value.alias(name) for name, value in zip(_SUMS, values)]
+        return [
+            (trained > 0).cast("long").alias("n_known"),
+            F.log10((trained + 1) / slots).alias("base_score"),
+            (natural_log / math.log(10)).alias("score"),
+        ]
 
     # Words are small and costly to score, so they get more tasks than their size would give them.
     dealt = counts.repartition(shuffle_partitions(counts), "word")
@@ -100,7 +103,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                 totals = (np.bincount(some, minlength=size) for some in (numbers, numbers[trains]))
                 yield pa.record_batch([encoded.dictionary, *totals], ["word", "count", "trained"])
 
-    partial = texts.select("text", "trains").mapInArrow(count, "word string, count long, trained long")
+    schema = "word string, count long, trained long"
+    partial = texts.select("text", "trains").mapInArrow(count, schema)
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("count", "trained")))
 
 
@@ -125,12 +129,12 @@ def _piece_counts(counts: DataFrame, model: bytes) -> np.ndarray:
 
 
 def _is_common(scores: DataFrame, limit: int) -> Column:
-    """A condition that the most frequent words meet, at most ``limit`` of them, found without a sort."""
+    """A condition that at most ``limit`` of the most frequent words meet, found without a sort."""
     magnitude = F.floor(4 * F.log2("count"))
     histogram = sorted(scores.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
     reached = accumulate(words for _, words in histogram)
-    excluded = max((level for (level, _), words in zip(histogram, reached) if words > limit), default=-1)
-    return (magnitude > excluded) & (F.octet_length("word") <= MAX_COMMON_BYTES)
+    excluded = [level for (level, _), words in zip(histogram, reached) if words > limit]
+    return (magnitude > max(excluded, default=-1)) & (F.octet_length("word") <= MAX_COMMON_BYTES)
 
 
 def _document_sums(texts: DataFrame, scores: DataFrame, common_words: int) -> DataFrame:
@@ -138,7 +142,9 @@ def _document_sums(texts: DataFrame, scores: DataFrame, common_words: int) -> Da
     is_common = _is_common(scores, common_words)
     common = scores.where(is_common).select("word", *_SUMS).toArrow().combine_chunks()
 
-    @F.arrow_udf("n_words long, n_known double, base_score double, score double, rare array<string>")
+    @F.arrow_udf(
+        "n_words long, n_known double, base_score double, score double, rare array<string>"
+    )
     def sum_common(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sum_common(batch[rows], common) for rows in text_portions(batch)])
 
@@ -166,7 +172,8 @@ def _sum_common(texts: pa.Array, common: pa.Table) -> pa.Array:
 
     columns = {"n_words": per_text(owners)}
     for name in _SUMS:
-        columns[name] = per_text(owners[found], common[name].to_numpy()[places[found]]).astype(float)
+        values = common[name].to_numpy()[places[found]]
+        columns[name] = per_text(owners[found], values).astype(float)
     offsets = offsets_of(per_text(owners[~found])).astype(np.int32)
     columns["rare"] = pa.ListArray.from_arrays(offsets, words.filter(~found))
     return pa.record_batch(columns).to_struct_array()

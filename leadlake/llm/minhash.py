@@ -1,9 +1,9 @@
 """Near-duplicate groups by MinHash with banding, confirmed on full shingle sets.
 
-Texts with the same set become one vertex, and vertices that share a band form a bucket. The pairs of
-a bucket are never listed. Each member is first compared with the bucket's leader, which joins most
-groups of near copies in linear time. Only where a bucket still holds several components after that
-are these compared with each other, in blocks of bounded size.
+Texts with the same set become one vertex, and vertices that share a band form a bucket. The pairs
+of a bucket are never listed. Each member is first compared with the bucket's leader, which joins
+most groups of near copies in linear time. Only where a bucket still holds several components after
+that are these compared with each other, in blocks of bounded size.
 """
 
 import pyarrow as pa
@@ -127,8 +127,11 @@ def _followers(vertices: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     members = vertices.select("vertex", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
     shared = stage(members.groupBy("bucket").count().where("count > 1"))
-    sharing = stage(lookup(members, shared, ["bucket"], "left_semi", counts=shared, spread_by=["vertex"]))
-    leaders = sharing.groupBy("bucket").agg(F.min(F.struct("n_shingles", "vertex")).vertex.alias("leader"))
+    sharing = stage(
+        lookup(members, shared, ["bucket"], "left_semi", counts=shared, spread_by=["vertex"])
+    )
+    smallest = F.min(F.struct("n_shingles", "vertex"))
+    leaders = sharing.groupBy("bucket").agg(smallest.vertex.alias("leader"))
     led = lookup(sharing, leaders, ["bucket"], "inner", counts=shared, spread_by=["vertex"])
     return led.where("vertex != leader")
 
@@ -140,8 +143,8 @@ def _with_shingles(vertices: DataFrame, texts: DataFrame, similarity: Similarity
     def shingles(batch: pa.Array) -> pa.Array:
         return shingle_lists(batch, similarity.words)
 
-    found = join_on(texts, vertices.select(*KEY, "vertex", "signature"), KEY, "inner", nulls_match=True)
-    return found.dropDuplicates(["vertex"]).select("vertex", "signature", shingles("text").alias("shingles"))
+    found = _by_key(texts, vertices, "inner").dropDuplicates(["vertex"])
+    return found.select("vertex", "signature", shingles("text").alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,11 +154,20 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
         values = profiles.select("vertex", column)
         with_own = candidates.join(values.toDF("vertex", "ours"), "vertex")
         leading, counts = values.toDF("leader", "theirs"), pairs.groupBy("leader").count()
-        passed = lookup(with_own, leading, ["leader"], "left_semi", condition=test, counts=counts, spread_by=["vertex"])
+        passed = lookup(
+            with_own,
+            leading,
+            ["leader"],
+            "left_semi",
+            condition=test,
+            counts=counts,
+            spread_by=["vertex"],
+        )
         return passed.select("vertex", "leader")
 
     agreement = F.size(F.array_remove(F.zip_with("ours", "theirs", lambda a, b: a == b), False))
-    sizes = (F.size(values).cast("long") for values in (F.array_intersect("ours", "theirs"), "ours", "theirs"))
+    shared = F.array_intersect("ours", "theirs")
+    sizes = (F.size(values).cast("long") for values in (shared, "ours", "theirs"))
     close = passing(pairs, "signature", agreement >= similarity.min_agreement)
     return passing(close, "shingles", similarity.links(*sizes))
 
@@ -176,7 +188,9 @@ def _sharing_enough(members: DataFrame, profiles: DataFrame, similarity: Similar
     This takes linear time, and clears the buckets of texts that merely share some boilerplate.
     """
     vertices = members.select("vertex", "component", "n_shingles").distinct()
-    shingles = vertices.join(profiles, "vertex").select(*vertices.columns, F.explode("shingles").alias("shingle"))
+    shingles = vertices.join(profiles, "vertex").select(
+        *vertices.columns, F.explode("shingles").alias("shingle")
+    )
     shared = _in_several_components(shingles, "shingle").groupBy("vertex", "n_shingles").count()
     at_best = similarity.links(F.col("count"), F.col("n_shingles"), F.col("count"))
     return members.join(shared.where(at_best), "vertex", "left_semi")

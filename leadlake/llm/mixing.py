@@ -1,4 +1,4 @@
-"""Mixing sources to target weights: a token budget handed down a domain, language and source tree."""
+"""Mixing sources to target weights: a token budget handed down by domain, language and source."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -52,16 +52,16 @@ def _mapped(name: str, values: Mapping, default: object) -> Column:
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``quota`` of each leaf that has a weight, given its ``tokens``.
 
-    A node can supply ``max_epochs`` times the tokens below it. It passes its quota to its children by
-    weight, and what one of them cannot supply goes to its siblings. Only what they cannot supply
+    A node can supply ``max_epochs`` times the tokens below it. It passes its quota to its children
+    by weight, and what one of them cannot supply goes to its siblings. Only what they cannot supply
     together moves to the parent's siblings. The quotas add up to the budget or to all there is.
     """
     budget = recipe.tokens if recipe.tokens is not None else leaves.agg(F.sum("tokens")).first()[0]
     weighted = leaves.where(F.least(*map(recipe.weight, LEAF)) > 0)
-    quotas = None
+    supply, quotas = F.sum("tokens") * recipe.max_epochs, None
     for depth, level in enumerate(LEAF):
         above = LEAF[:depth]
-        nodes = weighted.groupBy(*above, level).agg((F.sum("tokens") * recipe.max_epochs).alias("supply"))
+        nodes = weighted.groupBy(*above, level).agg(supply.alias("supply"))
         if above:
             nodes = join_on(nodes, quotas, above, "inner", nulls_match=True)
         else:
@@ -94,31 +94,35 @@ def _shared_out(nodes: DataFrame, parent: list[str], level: str) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix: one row for each use of a document, which needs a ``lang`` and a ``source``.
 
-    Tokens are words. Every epoch orders a leaf's documents anew by a seeded hash, and the leaf takes
-    from these epochs, one after the other, the documents that begin within its quota. The last one is
-    taken whole. Added are ``domain``, ``n_tokens``, the ``epoch`` from 0, and ``shuffle_key``, the
-    order within it. Texts are not shuffled unless there are too many leaves to broadcast.
+    Tokens are words. Every epoch orders a leaf's documents anew by a seeded hash, and the leaf
+    takes from these epochs, one after the other, the documents that begin within its quota. The
+    last one is taken whole. Added are ``domain``, ``n_tokens``, the ``epoch`` from 0, and
+    ``shuffle_key``, the order within it. Texts are not shuffled unless there are too many leaves to
+    broadcast.
 
-    A null language or source is a node of its own. Null and empty texts have no tokens and are never
-    used. Ids may be null or repeated; rows of a leaf with the same id and text tie in every order and
-    are taken or left together. No rows give no rows, and other columns pass through unless a result
-    has their name.
+    A null language or source is a node of its own. Null and empty texts have no tokens and are
+    never used. Ids may be null or repeated; rows of a leaf with the same id and text tie in every
+    order and are taken or left together. No rows give no rows, and other columns pass through
+    unless a result has their name.
     """
     added = ["domain", "n_tokens", "epoch", "shuffle_key"]
-    placed = docs.drop(*added).select(
+    with_words = docs.drop(*added).where(F.col("text").rlike(WORD))
+    placed = with_words.select(
         F.struct("*").alias("row"),
         _mapped("source", recipe.domain_of_source, recipe.other_domain).alias("domain"),
         "lang",
         "source",
         F.xxhash64("doc_id", "text").alias("identity"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_tokens"),
-    ).where(F.col("row.text").rlike(WORD))
+    )
 
     def order_in(epoch: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), epoch, "identity"), 1)
 
     sizes = stage(placed.drop("row"))
-    leaves = stage(sizes.groupBy(*LEAF).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("count")))
+    leaves = stage(
+        sizes.groupBy(*LEAF).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("count"))
+    )
     quotas = stage(
         allocate(leaves, recipe).selectExpr(
             *LEAF, "count", "int(quota DIV tokens) AS whole_epochs", "quota % tokens AS rest"

@@ -71,7 +71,8 @@ def learn_quality(
         return QualityModel(bad, good, 0.0, np.zeros(1), np.array([float(label.all())]))
     weight = class_size / np.bincount(label)[label]
     typical = float(np.average(saved / np.maximum(length, 1), weights=weight))
-    return QualityModel(bad, good, typical, *isotonic(_saving(saved, length, typical), label, weight))
+    curve = isotonic(_saving(saved, length, typical), label, weight)
+    return QualityModel(bad, good, typical, *curve)
 
 
 def _saving(saved: np.ndarray, length: np.ndarray, typical: float) -> np.ndarray:
@@ -85,8 +86,9 @@ def isotonic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.n
     still rank the texts on either side of the uncertain range.
     """
     points, point = np.unique(x, return_inverse=True)
+    goods, totals = np.bincount(point, weight * label), np.bincount(point, weight)
     pools = []
-    for at, good, total in zip(points, np.bincount(point, weight * label), np.bincount(point, weight)):
+    for at, good, total in zip(points, goods, totals):
         first = at
         while pools and pools[-1][2] / pools[-1][3] >= good / total:
             first, _, pooled_good, pooled_total = pools.pop()
@@ -103,9 +105,9 @@ def isotonic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.n
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``predicted``, 1 or 0.
 
-    A score equal to the threshold predicts 1. A null or empty text gives no evidence and scores like
-    a typical text. Nothing is shuffled. Repeated rows stay, no rows give no rows, and other columns
-    pass through unless a result has their name.
+    A score equal to the threshold predicts 1. A null or empty text gives no evidence and scores
+    like a typical text. Nothing is shuffled. Repeated rows stay, no rows give no rows, and other
+    columns pass through unless a result has their name.
     """
 
     @F.arrow_udf("double")

@@ -40,7 +40,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each document whether it holds a benchmark passage, even with some words replaced."""
-    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    docs = load(spark, data_dir, "documents")
+    found = find_contamination(docs, load(spark, data_dir, "benchmark"))
     return found.select("doc_id", "contaminated", "item_id", "matched_words", "first_word")
 
 
@@ -64,7 +65,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's log10 probability, learning from the six sevenths that are not held out."""
+    """Give each document's log10 probability, learning from the six sevenths not held out."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", held_out(7))
     scores = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return score_likelihood(docs, ~F.col("held_out")).select("doc_id", "held_out", *scores)
@@ -77,7 +78,7 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    """Group the documents that share 80% of their four-word shingles, and keep each first."""
     grouped = group_near_duplicates(load(spark, data_dir, "documents"), Similarity(words=4))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -102,7 +103,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     patterns = ("assign", "access", "hex")
     return find_secrets(docs, learn_secrets(example_strings(docs))).select(

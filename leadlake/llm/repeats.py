@@ -2,8 +2,8 @@
 
 A window of bytes is repeated if its suffix ties with another in the suffix array, cut off at the
 window's length. That array is built bucket by bucket. Suffixes are dealt into buckets by the anchor
-of their window, and travel as the pieces of text that hold them. A bucket with one piece has nothing
-to sort, so anchors are counted first and only text around a recurring anchor is moved.
+of their window, and travel as the pieces of text that hold them. A bucket with one piece has
+nothing to sort, so anchors are counted first and only text around a recurring anchor is moved.
 """
 
 import math
@@ -35,16 +35,16 @@ _PIECES_AT_ONCE = 1000
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Add what is left of each whole text without the passages that the corpus repeats.
 
-    A byte of UTF-8 goes if a string of ``length`` bytes covers it that also starts anywhere else, in
-    the same text too. All occurrences go, overlapping ones count, and no string spans two texts.
+    A byte of UTF-8 goes if a string of ``length`` bytes covers it that also starts anywhere else,
+    in the same text too. All occurrences go, overlapping ones count, and no string spans two texts.
 
     - ``removed``: the maximal runs that go, as byte offsets ``start`` and exclusive ``end``.
     - ``kept_bytes``: exactly the remaining bytes.
     - ``kept_text``: the same as text, without the halves of characters that a cut went through.
 
-    A null text is empty, and a text under ``length`` bytes stays whole. Ids may be null or repeated.
-    Repeated rows stay, and are copies of each other like any others. No rows give no rows, and other
-    columns pass through unless a result has their name.
+    A null text is empty, and a text under ``length`` bytes stays whole. Ids may be null or
+    repeated. Repeated rows stay, and are copies of each other like any others. No rows give no
+    rows, and other columns pass through unless a result has their name.
     """
     data = whole_text().cast("binary")
     marked = attach(docs, repeated_spans(docs, length))
@@ -52,7 +52,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def remaining(raw: Column) -> Column:
         gaps = gaps_between(F.col("removed"), F.length(raw))
-        return F.transform(gaps, lambda gap: raw.substr(gap.start + 1, gap.end - gap.start).cast("string"))
+        return F.transform(
+            gaps, lambda gap: raw.substr(gap.start + 1, gap.end - gap.start).cast("string")
+        )
 
     def in_whole_characters(stretch: Column) -> Column:
         repaired = F.btrim(F.make_valid_utf8(stretch), F.lit("\N{REPLACEMENT CHARACTER}"))
@@ -80,8 +82,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     occurrences = pieces.select(*KEY, "start", "echo", _piece_id())
     repeated = stage(_repeated_windows(pieces, length))
-    start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + F.col("echo") + length
-    span = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+    span = F.expr(f"(int(start + first) AS start, int(start + last + echo + {length}) AS `end`)")
     spans = stage(
         lookup(occurrences, repeated, ["piece_id"], "inner", counts=repeated, spread_by=KEY)
         .groupBy(*KEY)
@@ -110,7 +111,7 @@ def _pieces_by_portion(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
 
 
 def _recurring_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Per ``KEY``, those ``anchors`` of the text that belong to more than one piece of the corpus."""
+    """Per ``KEY``, those ``anchors`` of the text that more than one piece of the corpus has."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _, found in _pieces_by_portion(batches, length):
@@ -119,12 +120,22 @@ def _recurring_anchors(texts: DataFrame, length: int) -> DataFrame:
                 first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(anchor, prepend=0))
                 runs.append([text[first], anchor[first], np.diff(first, append=len(text))])
             text, anchor, times = np.concatenate(runs, axis=1)
-            yield rows.select(KEY).take(text).append_column("anchor", anchor).append_column("times", times)
+            keys = rows.select(KEY).take(text)
+            yield keys.append_column("anchor", anchor).append_column("times", times)
 
     anchors = stage(texts.mapInArrow(find, _after_key(texts, "anchor long, times long")))
-    recurring = stage(anchors.groupBy("anchor").agg(F.sum("times").alias("count")).where("count > 1"))
+    recurring = stage(
+        anchors.groupBy("anchor").agg(F.sum("times").alias("count")).where("count > 1")
+    )
     wanted = stage(
-        lookup(anchors, recurring.select("anchor"), ["anchor"], "left_semi", counts=recurring, spread_by=KEY)
+        lookup(
+            anchors,
+            recurring.select("anchor"),
+            ["anchor"],
+            "left_semi",
+            counts=recurring,
+            spread_by=KEY,
+        )
         .groupBy(*KEY)
         .agg(F.collect_set("anchor").alias("anchors"))
     )
@@ -139,31 +150,39 @@ def _cut_pieces(texts: DataFrame, length: int) -> DataFrame:
     ``lead`` is the anchor's place in the piece. In periodic text a piece follows itself many times.
     That gives one row, whose ``echo`` is the distance from the first copy to the last.
     """
+    schema = _after_key(texts, "start long, echo long, bucket long, lead long, piece binary")
+    names = schema.names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds, found in _pieces_by_portion(batches, length):
-            wanted, raw = set(rows["anchors"].flatten().to_numpy().tolist()), data.tobytes()
-            pieces = (piece for some in found for piece in some.T.tolist())
-            described = (
-                (text, anchor, lead, raw[at : at + windows + length - 1] if anchor in wanted else None, at)
-                for text, anchor, at, windows, lead in pieces
-            )
-            cuts = []
-            for (text, anchor, lead, piece), run in groupby(described, lambda it: it[:4]):
-                if piece:
-                    first, *others = (it[4] for it in run)
-                    cuts.append((text, first - int(bounds[text]), max(others, default=first) - first, anchor, lead, piece))
-            if cuts:
-                text, *columns = map(pa.array, zip(*cuts))
-                yield pa.record_batch([*rows.select(KEY).take(text).columns, *columns], names)
+            wanted = set(rows["anchors"].flatten().to_numpy().tolist())
+            if cuts := list(_wanted_pieces(data.tobytes(), found, wanted, length)):
+                text, position, *others = map(pa.array, zip(*cuts))
+                start = position.to_numpy() - bounds[text]
+                yield pa.record_batch([*rows.select(KEY).take(text).columns, start, *others], names)
 
-    schema = _after_key(texts, "start long, echo long, bucket long, lead long, piece binary")
-    names = schema.names
     return texts.mapInArrow(cut, schema)
 
 
+def _wanted_pieces(
+    data: bytes, found: Iterator[np.ndarray], wanted: set[int], length: int
+) -> Iterator[tuple]:
+    def content(piece: list[int]) -> tuple | None:
+        text, anchor, position, windows, lead = piece
+        if anchor not in wanted:
+            return None
+        return text, anchor, lead, data[position : position + windows + length - 1]
+
+    for same, run in groupby((piece for some in found for piece in some.T.tolist()), content):
+        if same:
+            text, anchor, lead, piece = same
+            first = next(run)[2]
+            last = max((position for _, _, position, _, _ in run), default=first)
+            yield text, first, last - first, anchor, lead, piece
+
+
 def _in_small_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    """Split the buckets of anchors that stand in very many surroundings, as at the edge of boilerplate.
+    """Split the buckets of anchors with very many surroundings, as at the edge of boilerplate.
 
     After the last split a bucket is one window, which leaves it a single distinct piece.
     """
@@ -186,8 +205,8 @@ def _in_small_buckets(pieces: DataFrame, length: int) -> DataFrame:
 def _split(pieces: DataFrame, crowded: Column, windows: int, length: int) -> DataFrame:
     """Cut crowded pieces into parts of so many windows, counted from the anchor.
 
-    The new bucket hashes the bytes that all windows of a full part have in common. Equal windows lie
-    equally far from their anchor, so they stay together.
+    The new bucket hashes the bytes that all windows of a full part have in common. Equal windows
+    lie equally far from their anchor, so they stay together.
     """
     piece, lead = F.col("piece"), F.col("lead")
     last_lead = lead - (F.length(piece) - length)
@@ -212,7 +231,7 @@ def _split(pieces: DataFrame, crowded: Column, windows: int, length: int) -> Dat
 
 
 def _repeated_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """The ``first`` and ``last`` repeated window of each distinct piece that has any, and its ``count``.
+    """The ``count`` of each distinct piece with repeated windows, and the ``first`` and ``last``.
 
     The windows of a piece all overlap, so these two cover whatever lies between them.
     """
@@ -232,7 +251,9 @@ def _repeated_windows(pieces: DataFrame, length: int) -> DataFrame:
             for rows in portions(lists.value_lengths().to_numpy(), _PIECES_AT_ONCE):
                 yield _sort_buckets(lists[rows], length)
 
-    return buckets.select("pieces").mapInArrow(sort, "piece_id binary, count long, first long, last long")
+    return buckets.select("pieces").mapInArrow(
+        sort, "piece_id binary, count long, first long, last long"
+    )
 
 
 def _sort_buckets(buckets: pa.Array, length: int) -> pa.RecordBatch:
@@ -252,8 +273,8 @@ def _sort_buckets(buckets: pa.Array, length: int) -> pa.RecordBatch:
     firsts = offsets_of(windows)[:-1]
     first = np.minimum.reduceat(np.where(repeated, number, length), firsts)
     last = np.maximum.reduceat(np.where(repeated, number, -1), firsts)
-    found = pieces.select(["piece_id", "count"]).append_column("first", first).append_column("last", last)
-    return found.filter(last >= 0)
+    found = {"piece_id": pieces["piece_id"], "count": pieces["count"], "first": first, "last": last}
+    return pa.record_batch(found).filter(last >= 0)
 
 
 def _merged(spans: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Secret scanning: fixed patterns, and character Markov models that tell random strings from names."""
+"""Secret scanning: fixed patterns, and Markov models that tell random strings from names."""
 
 import math
 import string
@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from leadlake.functions.json_text import once
 from leadlake.llm.frames import gaps_between, sample_per_label, whole_text
 from leadlake.sources.scratch import stage
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
@@ -33,25 +36,26 @@ CLASS_WEIGHT = 0.3
 CODE_WORDS = """
     account address application array async buffer build cache callback check class client column
     config connection context count create database default delete description error event exception
-    factory field file format function get handler helper http image index input item json key length
-    library list manager max message method module name number object option output package parse path
-    process project query request response result service session set size source status string system
-    table test type update user util value version view window worker write
+    factory field file format function get handler helper http image index input item json key
+    length library list manager max message method module name number object option output package
+    parse path process project query request response result service session set size source status
+    string system table test type update user util value version view window worker write
 """.split()
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Per pair of ``ALPHABET`` characters, the log of how much likelier it is in a random string."""
+    """Per pair of ``ALPHABET`` characters, the log of how much likelier random strings make it."""
 
     log_ratios: tuple[float, ...]
 
 
 def example_strings(docs: DataFrame, sample_rows: int = 2000, examples: int = 20_000) -> DataFrame:
-    """Labelled strings (``token``, ``secret``) for a corpus that has none, about ``examples`` of each.
+    """Labelled strings (``token``, ``secret``) for a corpus without any, ``examples`` per label.
 
-    The ordinary ones are names, paths and numbers, put together from ``CODE_WORDS`` and the words of
-    at most ``sample_rows`` texts. The secret ones are digests, spelled as keys usually are.
+    The ordinary ones are names, paths, rulers and numbers, put together from ``CODE_WORDS`` and the
+    words of at most ``sample_rows`` texts. The secret ones are digests, spelled as keys usually
+    are.
     """
     sample = stage(sample_per_label(docs.select(F.lit(0).alias("label"), "text"), sample_rows))
     per_text = math.ceil(examples / max(sample.count(), 1))
@@ -68,14 +72,19 @@ def example_strings(docs: DataFrame, sample_rows: int = 2000, examples: int = 20
 
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     from_text = (F.col("number") % 2 == 0) & (F.size("words") > 0)
-    parts = [any_of(throw, F.when(from_text, F.col("words")).otherwise(code_words)) for throw in (1, 2, 3)]
-    digest = F.sha2(F.concat_ws(":", "draw", "number"), 512)
+    vocabulary = F.when(from_text, F.col("words")).otherwise(code_words)
     drawn = draws.select(
-        "draw", "number", F.array(*parts).alias("parts"), digest.alias("digest"), dice(4, F.lit(10**16)).cast("string").alias("digits")
+        "draw",
+        "number",
+        F.array(*(any_of(throw, vocabulary) for throw in (1, 2, 3))).alias("parts"),
+        dice(4, F.lit(10**16)).cast("string").alias("digits"),
+        F.sha2(F.concat_ws(":", "draw", "number"), 512).alias("digest"),
     )
     ordinary = any_of(5, F.array(*_names(F.col("parts"), F.col("digits"))))
     secret = any_of(6, F.array(*_keys(F.col("digest"))))
-    return drawn.select(F.stack(F.lit(2), ordinary, F.lit(False), secret, F.lit(True)).alias("token", "secret"))
+    return drawn.select(
+        F.stack(F.lit(2), ordinary, F.lit(False), secret, F.lit(True)).alias("token", "secret")
+    )
 
 
 def _names(parts: Column, digits: Column) -> list[Column]:
@@ -87,6 +96,8 @@ def _names(parts: Column, digits: Column) -> list[Column]:
         F.concat(capitalized, F.left(digits, F.lit(2))),
         F.concat_ws("-", parts[0], F.left(digits, F.lit(4)), F.right(digits, F.lit(2))),
         F.concat_ws("_", parts[0], F.left(digits, F.lit(4)), parts[1]),
+        F.concat_ws("=", parts[0], parts[1]),
+        F.concat_ws("", *(F.repeat(F.lit(sign), 8) for sign in CHARACTER_CLASSES[-1]), parts[0]),
         digits,
     ]
 
@@ -131,7 +142,7 @@ def learn_secrets(examples: DataFrame) -> SecretModel:
 
 
 def _transitions(counts: Counter) -> list[float]:
-    """The probability of each character after each, mixed with that of its class after the class."""
+    """The probability of each character after each, mixed with that of class after class."""
 
     def seen(firsts: str, seconds: str) -> int:
         return sum(counts[first + second] for first in firsts for second in seconds)
@@ -152,30 +163,30 @@ def _transitions(counts: Counter) -> list[float]:
 
 def log_likelihood_ratio(token: Column, model: SecretModel) -> Column:
     """How much likelier a string of ``ALPHABET`` characters is to be random, as a natural log."""
-    # One literal that the optimizer unpacks is far cheaper to plan than thousands of them.
-    ratios = F.split(F.lit(" ".join(f"{ratio:.3f}" for ratio in model.log_ratios)), " ")
+    ratios = F.lit(np.array(model.log_ratios))
 
     def step(so_far: Column, character: Column) -> Column:
         code = F.position(character, F.lit(ALPHABET)) - 1
-        ratio = F.get(ratios.cast("array<double>"), so_far.code * len(ALPHABET) + code)
-        return F.struct((so_far.total + F.coalesce(ratio, F.lit(0.0))).alias("total"), code.alias("code"))
+        ratio = F.get(ratios, so_far.code * len(ALPHABET) + code)
+        return F.struct((so_far.total + F.nvl(ratio, F.lit(0))).alias("total"), code.alias("code"))
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("code"))
     return F.aggregate(F.split(token, ""), start, step).total
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = 8.0) -> DataFrame:
-    """Add ``secrets``: the spans (``kind``, ``start``, ``end``) in each whole text, by start and kind.
+    """Add ``secrets``: the spans (``kind``, ``start``, ``end``) in each whole text, in order.
 
     Offsets count code points from 0, and the end is exclusive. Spans of one kind never overlap.
 
-    - ``assign``: a word such as password or token, and a value of six or more characters given to it.
+    - ``assign``: a word such as password or token, and a value of six or more characters given to
+      it.
     - ``access``: a cloud access key id.
     - ``hex``: 24 or more lower-case hexadecimal digits.
     - ``random``: 16 or more key characters whose log-likelihood ratio reaches ``min_log_ratio``.
 
-    A null or empty text has no spans. Nothing is shuffled. Repeated rows stay, no rows give no rows,
-    and other columns pass through unless one is called ``secrets``.
+    A null or empty text has no spans. Nothing is shuffled. Repeated rows stay, no rows give no
+    rows, and other columns pass through unless one is called ``secrets``.
     """
     text = whole_text()
 
@@ -202,16 +213,21 @@ def _struct(source: Column, names: Sequence[str]) -> Column:
 def _spans(
     text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] = F.isnotnull
 ) -> Column:
-    """Where the accepted matches lie, from the lengths of all matches and of the gaps before them."""
+    """Where the accepted matches lie, from the lengths of all matches and the gaps before them."""
 
     def span(found: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(found), "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
-        return F.when(accept(found), F.struct(*(value.alias(name) for name, value in fields.items())))
+        fields = F.struct(
+            (end - F.length(found)).alias("start"),
+            F.lit(KINDS.index(kind)).alias("rank"),
+            end.alias("end"),
+            F.lit(kind).alias("kind"),
+        )
+        return F.when(accept(found), fields)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, found: F.length(gap) + F.length(found))
-        spans = F.filter(F.zip_with(matches, _running_sums(strides), span), lambda it: it.isNotNull())
+        spans = F.array_compact(F.zip_with(matches, _running_sums(strides), span))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return once(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -222,7 +238,9 @@ def _running_sums(numbers: Column) -> Column:
 
     def add_from_behind(sums: Column, level: Column) -> Column:
         distance = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - distance), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
@@ -232,7 +250,7 @@ def _running_sums(numbers: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with one mark for each run of spans that overlap or touch; as it is without spans."""
+    """The text with one mark for each run of spans that overlap or touch."""
 
     def without(characters: Column) -> Column:
         def cut_out(gap: Column) -> Column:

@@ -40,7 +40,8 @@ class Similarity:
     def min_agreement(self) -> int:
         """In how many minima two signatures must agree for their sets to be compared."""
         share, minima = self.percent / 100, self.bands * self.rows
-        return math.floor(minima * share - SIGNATURE_SLACK * math.sqrt(minima * share * (1 - share)))
+        deviation = math.sqrt(minima * share * (1 - share))
+        return math.floor(minima * share - SIGNATURE_SLACK * deviation)
 
     def links(self, shared, size, other_size):
         """Whether sets with so many shingles in common are linked, for arrays or Spark columns."""
@@ -49,11 +50,13 @@ class Similarity:
 
 def _odd_numbers(count: int, seed: int) -> np.ndarray:
     """Fixed numbers that look random, the same in every process and version."""
-    return np.array([xxhash.xxh64_intdigest(b"%d" % at, seed) | 1 for at in range(count)], np.uint64)
+    return np.array(
+        [xxhash.xxh64_intdigest(b"%d" % at, seed) | 1 for at in range(count)], np.uint64
+    )
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than ``size`` are one shingle."""
+    """Each text's distinct shingles as sorted 64-bit hashes. Too few words are one shingle."""
     factors = _odd_numbers(size, seed=1)
     for rows in text_portions(texts):
         words, owners = lower_words(texts[rows])
@@ -61,7 +64,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         hashes = hashes[encoded.indices.to_numpy()]
-        for first, end in pairwise(offsets_of(np.bincount(owners, minlength=rows.stop - rows.start))):
+        word_counts = np.bincount(owners, minlength=rows.stop - rows.start)
+        for first, end in pairwise(offsets_of(word_counts)):
             own = hashes[first:end]
             if len(own):
                 own = np.sort(np.correlate(own, factors[: len(own)]))
@@ -116,7 +120,8 @@ def joining_links(block: pa.Table, similarity: Similarity) -> pa.Table:
     pairs = []
     for row in range(1, len(block)):
         others = np.flatnonzero(component[:row] != component[row])
-        others = others[(signatures[others] == signatures[row]).sum(axis=1) >= similarity.min_agreement]
+        agreement = (signatures[others] == signatures[row]).sum(axis=1)
+        others = others[agreement >= similarity.min_agreement]
         if not len(others):
             continue
         holder[shingles[bounds[row] : bounds[row + 1]]] = row

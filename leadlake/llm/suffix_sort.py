@@ -18,11 +18,13 @@ _KEY_BYTES = 8
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
 
-def suffix_ranks(text: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
+def suffix_ranks(
+    text: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> np.ndarray:
     """For each suffix, how many come before it in the order of bucket and first ``depth`` bytes.
 
-    Suffixes that agree in both share their rank, and sorting by rank gives the suffix array. The text
-    must have ``depth`` bytes from every start on.
+    Suffixes that agree in both share their rank, and sorting by rank gives the suffix array. The
+    text must have ``depth`` bytes from every start on.
     """
     order = np.argsort(buckets, kind="stable")
     _, first, size = np.unique(buckets[order], return_index=True, return_counts=True)
@@ -38,7 +40,12 @@ def suffix_ranks(text: np.ndarray, starts: np.ndarray, buckets: np.ndarray, dept
 
 
 def _multikey_quicksort(
-    text: np.ndarray, starts: np.ndarray, order: np.ndarray, first: np.ndarray, size: np.ndarray, limit: int
+    text: np.ndarray,
+    starts: np.ndarray,
+    order: np.ndarray,
+    first: np.ndarray,
+    size: np.ndarray,
+    limit: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort stretches of ``order`` in place, and return those that agree in ``limit`` bytes."""
     padded = np.append(text, np.zeros(_KEY_BYTES, np.uint8))
@@ -69,11 +76,13 @@ class _BlindTries:
     """One binary trie per group of strings, whose nodes store only the bit at which they branch.
 
     A string walks down by those bits alone, is compared in full with the one leaf that it reaches,
-    and is inserted where the two first differ. String i brings node i. ``_links`` has two children per
-    node and then the root of each trie; a leaf is written as the complement of its string.
+    and is inserted where the two first differ. String i brings node i. ``_links`` has two children
+    per node and then the root of each trie; a leaf is written as the complement of its string.
     """
 
-    def __init__(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> None:
+    def __init__(
+        self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
+    ) -> None:
         count, firsts = len(starts), offsets_of(sizes)[:-1]
         self._text, self._starts, self._end = text, starts, 8 * length
         self._strings = sliding_window_view(text, length)
@@ -81,7 +90,7 @@ class _BlindTries:
         self._links = np.concatenate([np.zeros(2 * count, np.int64), ~firsts])
         self._branch = np.zeros(count, np.int64)
 
-        # An edge takes one new string per round, so a trie is offered about as many as it has edges.
+        # An edge takes one new string per pass, so a trie gets about as many as it has edges.
         place = np.arange(count) - np.repeat(firsts, sizes)
         waiting, admitted = np.flatnonzero(place), 1
         while len(waiting):
