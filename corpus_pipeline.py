@@ -60,8 +60,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until domains, languages and sources have their shares.
 
-    Null and empty texts are left out, a null language or source is a branch of its own, and repeated
-    rows are taken or left together.
+    Null and empty texts are left out, a null language or source is a branch of its own, and
+    repeated rows are taken or left together.
     """
     return mix_sources(docs.select(*DOCUMENT), TRAINING_MIX)
 
@@ -76,7 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each result as Parquet in the shared folder."""
+    """Take ``documents`` through all stages, with each result as Parquet in the shared folder."""
     docs, stored = load(spark, sf_dir, "documents"), []
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
