@@ -2,17 +2,18 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType
 
 from leadlake.functions.json_text import (
     once,
+    outline,
     parse_array,
     parse_json,
     strip_outer_quotes,
     undouble_quotes,
 )
 from leadlake.functions.text import number_text
-from leadlake.schemas import ANSWER
+from leadlake.schemas import ANSWER, TEXT, texts
 
 # Refs of the standard lead form's questions, by the name under which reports use the answer.
 QUESTION_REFS = {
@@ -48,12 +49,28 @@ def parse_answers(text: Column, element: DataType = ANSWER) -> Column:
     A lone object is one answer. Text that went through CSV quoting once too often is repaired,
     but only after it failed to parse: the repair would break an empty string in sound JSON.
     """
+    return F.coalesce(*(_read(candidate, element) for candidate in _candidates(text)))
+
+
+def outline_answers(text: Column) -> Column:
+    """The same answers as maps from each key to its value's ``outline``, which tells its type."""
 
     def read(candidate: Column) -> Column:
-        lone = once(parse_json(candidate, element), lambda it: F.when(it.isNotNull(), F.array(it)))
-        return F.coalesce(parse_array(candidate, element), lone)
+        is_readable = _read(candidate, texts("type")).isNotNull()
+        return F.when(
+            is_readable, once(outline(candidate), lambda it: _read(it, MapType(TEXT, TEXT)))
+        )
+
+    return F.coalesce(*map(read, _candidates(text)))
+
+
+def _candidates(text: Column) -> tuple[Column, Column]:
+    return text, strip_outer_quotes(undouble_quotes(text))
+
 
-    return F.coalesce(read(text), read(strip_outer_quotes(undouble_quotes(text))))
+def _read(text: Column, element: DataType) -> Column:
+    lone = once(parse_json(text, element), lambda it: F.when(it.isNotNull(), F.array(it)))
+    return F.coalesce(parse_array(text, element), lone)
 
 
 def answer_value(answer: Column) -> Column:

@@ -1,16 +1,25 @@
 """Parsing of untrusted JSON text: valid documents are read in full, anything else gives null."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType
 
-from leadlake.schemas import TEXT, record
+from leadlake.schemas import TEXT, record, texts
 
 PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# Spark's parser stops at 1,000 levels of brackets, of which the envelope below takes two.
+MAX_NESTING = 998
+
+# No input can hold this, so it marks what the functions here have added to a text.
+_MARK = f"m{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_QUOTED = rf"'(?:[^'\\]++|\\.)*+'|{_STRING}"
+_FRACTION = r"-?\d++[.eE][\d.eE+-]*+"
 _PAIRED_BACKSLASHES = r"(?<!\\)((?:\\\\)*+)"
 
 
@@ -32,11 +41,14 @@ def parse_json(text: Column, data_type: DataType, single_quotes: bool = False) -
     """The value in ``text``; null unless all of the text is one JSON value of that shape.
 
     A field of the wrong type is null and harms nothing else. On its own ``from_json`` ignores
-    whatever follows the first value, so the text is put in an envelope whose end must be reached.
-    It also reads on after some syntax errors as it does after a mistyped field, so text that it
-    stumbled over is checked again without any types.
+    whatever follows the first value. So the text becomes the first entry of a map, and is one value
+    exactly if the entry after it has the key that no text can know. The parser also reads on after
+    some syntax errors as it does after a mistyped field, so text that it stumbled over is checked
+    again without any types.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    envelope = F.concat(
+        F.lit(f'{{"{_MARK}":{{"":'), text, F.lit(f',"{_MARK}":null}},"ended":true}}')
+    )
     options = {
         "allowSingleQuotes": str(single_quotes),
         "allowNonNumericNumbers": "false",
@@ -47,9 +59,11 @@ def parse_json(text: Column, data_type: DataType, single_quotes: bool = False) -
         return F.from_json(envelope, record(ended=BooleanType(), **fields), options)
 
     def value_if_sound(parsed: Column) -> Column:
-        return F.when(parsed.ended & (parsed.stumbled.isNull() | read().ended), parsed.value)
+        is_alone = F.get(F.map_keys(parsed[_MARK]), 1) == _MARK
+        is_valid = parsed.ended & (parsed.stumbled.isNull() | read().ended)
+        return F.when(is_alone & is_valid, parsed[_MARK][""])
 
-    return once(read(value=data_type, stumbled=TEXT), value_if_sound)
+    return once(read(**{_MARK: MapType(TEXT, data_type)}, stumbled=TEXT), value_if_sound)
 
 
 def parse_array(
@@ -59,36 +73,68 @@ def parse_array(
 
     The string fields named in ``subtrees`` come back as JSON text. One typed parse reads nearly
     every document. Those it cannot represent (an element that is no object, a sub-tree that is
-    itself a string) are read again element by element.
+    itself a string, a number too large for a double) are read again element by element.
     """
 
-    def array_of(data_type: DataType, parse: Callable[..., Column] = parse_json) -> Column:
+    def array_of(source: Column, data_type: DataType) -> Column:
         if key is None:
-            return parse(text, ArrayType(data_type))
-        return parse(text, record(**{key: ArrayType(data_type)}))[key]
+            return parse_json(source, ArrayType(data_type))
+        return parse_json(source, record(**{key: ArrayType(data_type)}))[key]
 
-    # Read as text, a JSON string loses its quotes; read as a variant, a number loses its notation.
-    # So the variant tells what a value is, and the text supplies it.
-    def read_element(as_text: Column, as_variant: Column) -> Column:
-        fields = F.when(F.to_json(as_variant).startswith("{"), F.from_json(as_text, element))
+    # Read as text, a JSON string loses its quotes. So the outline tells what a value is.
+    def read_element(marked: Column, shape: Column) -> Column:
+        fields = F.when(shape.startswith("{"), F.from_json(_unmarked(marked), element))
         for name in subtrees:
-            subtree = F.to_json(F.try_variant_get(as_variant, f"$.{name}", "variant"))
-            requoted = F.when(subtree.startswith('"'), subtree).otherwise(fields[name])
-            fields = fields.withField(name, requoted)
+            subtree, own_shape = (F.from_json(it, texts(name))[name] for it in (marked, shape))
+            requoted = F.btrim(F.to_json(F.array(subtree)), F.lit("[]"))
+            exact = F.when(own_shape == "", requoted).otherwise(_unmarked(subtree))
+            fields = fields.withField(name, exact)
         return fields
 
-    typed = array_of(element)
+    def unless_overflown(elements: Column) -> Column:
+        all_text = F.concat_ws(",", *(elements[name] for name in subtrees))
+        return F.when(~all_text.contains('Infinity"'), elements)
+
+    typed = array_of(text, element)
     if subtrees:
-        typed = F.when(~text.rlike(rf'"(?:{"|".join(subtrees)})"\s*:\s*"'), typed)
-    one_by_one = F.zip_with(array_of(TEXT), array_of(VariantType(), F.from_json), read_element)
+        has_string = text.rlike(rf'"(?:{"|".join(subtrees)})"\s*:\s*"')
+        typed = F.when(~has_string, once(typed, unless_overflown))
+    sources = (array_of(source, TEXT) for source in (_with_marked_numbers(text), outline(text)))
+    one_by_one = F.when(array_of(text, TEXT).isNotNull(), F.zip_with(*sources, read_element))
     return F.coalesce(typed, one_by_one)
 
 
+def outline(text: Column) -> Column:
+    """Valid JSON with its keys and structure, and with every string value emptied."""
+    return F.regexp_replace(text, rf'({_STRING}\s*+:)|(?=(")){_STRING}', "$1$2$2")
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """Valid JSON with its fractions inside marked strings, where no parser rounds them."""
+    up_to_number = rf'\G((?:{_STRING}|(?!{_FRACTION})(?:\d++|[^"]))*+)({_FRACTION})'
+    return F.regexp_replace(text, up_to_number, f'$1"{_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1")
+
+
+def is_nested_too_deeply(text: Column) -> Column:
+    """Whether the text, valid or not, opens more brackets at once than the parser can follow."""
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^\[\]{{}}"]++|"', ""), "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth > MAX_NESTING, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    return F.aggregate(brackets, F.lit(0), deeper) > MAX_NESTING
+
+
 def parse_loose_object(text: Column, fields: DataType) -> Column:
     """An object written as JSON or as a Python dictionary; null if it is neither."""
     return F.coalesce(
         parse_json(text, fields, single_quotes=True),
-        parse_json(_without_python_notation(text), fields, single_quotes=True),
+        once(_without_python_notation(text), lambda it: parse_json(it, fields, single_quotes=True)),
     )
 
 
@@ -98,7 +144,16 @@ def _without_python_notation(text: Column) -> Column:
         up_to_constant = rf"""\G((?:{_QUOTED}|(?!{python})[^'"])*+){python}"""
         text = F.regexp_replace(text, up_to_constant, f"$1{json}")
     text = F.regexp_replace(text, _PAIRED_BACKSLASHES + r"\\x", r"$1\\u00")
-    return F.regexp_replace(text, _PAIRED_BACKSLASHES + r"\\U", r"$1\\\\U")
+    wide_escape = _PAIRED_BACKSLASHES + r"\\U(00(?:0\p{XDigit}|10)\p{XDigit}{4})"
+    parts = F.split(F.regexp_replace(text, wide_escape, f"$1{_MARK}$2{_MARK}"), _MARK)
+
+    def spelled_out(part: Column, index: Column) -> Column:
+        code = F.conv(part, 16, 10).cast("int")
+        halves = 0xD7C0 + F.shiftright(code, 10), 0xDC00 + code % 0x400
+        pair, single = F.format_string(r"\u%04x\u%04x", *halves), F.format_string(r"\u%04x", code)
+        return F.when(index % 2 == 0, part).when(code > 0xFFFF, pair).otherwise(single)
+
+    return F.array_join(F.transform(parts, spelled_out), "")
 
 
 def undouble_quotes(text: Column) -> Column:

@@ -1,4 +1,5 @@
-SELECT landing_id, question_id AS field_id, question_ref AS field_ref, answer_type AS type,
+SELECT landing_id, question_id AS field_id, answer ->> '$.field.type' AS field_type,
+    question_ref AS field_ref, answer_type AS type,
     answer ->> '$.text' AS text,
     answer ->> '$.email' AS email,
     number,

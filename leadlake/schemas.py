@@ -124,7 +124,7 @@ FORM_FIELD = record(
 
 # JSON held in the text columns of bronze.
 ANSWER = record(
-    field=texts("id", "ref"),
+    field=texts("id", "type", "ref"),
     type=TEXT,
     text=TEXT,
     email=TEXT,

@@ -78,6 +78,38 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
     assert_maps(spark, lambda body: parse_json(body, PAGE_HEADER).isNotNull(), cases)
 
 
+def test_nothing_may_follow_or_precede_the_value(spark):
+    endings = [',"x":1', ',"ended":true} junk', ',"":null},"ended":true}', "}", "]", ",null"]
+    endings += ['},"x":{"y":1', ',"x":1},"y":{"z":1', '],"x":[1', '},"ended":true}']
+    readers = {'[{"text": "a"}]': values_of, '{"referer": "a"}': links.parse_metadata}
+    for sound, read in readers.items():
+        malformed = [sound + ending for ending in endings]
+        malformed += [f'{first},"{key}":{sound}' for first in (1, sound) for key in ("", "value")]
+        cases = {sound: True, **dict.fromkeys(malformed, False)}
+        assert_maps(spark, lambda candidate: read(candidate).isNotNull(), cases)
+
+
+def test_a_repeated_key_costs_no_element(spark):
+    assert_maps(
+        spark, values_of, {'[7, {"text": "a", "text": "b"}, {"text": "c"}]': [None, "b", "c"]}
+    )
+
+
+def test_numbers_in_subtrees_keep_their_value_however_large(spark):
+    trees = ['{"a": [1e400, -2.5E+999, 10, "1e400", "Infinity"]}', "1e400", '"[1.5]"']
+    page = ", ".join(f'{{"id": 0.5, "tree": {tree}}}' for tree in trees)
+    fields = texts("id", "tree")
+    (items,) = evaluate(spark, lambda c: parse_array(c, fields, subtrees=["tree"]), [f"[{page}]"])
+    assert [json.loads(item["tree"]) for item in items] == list(map(json.loads, trees))
+    assert {item["id"] for item in items} == {"0.5"}
+
+
+def test_pythons_wide_escapes_are_read(spark):
+    networks = ["a\U000e0001b\U0010ffff", "\\U000e0001", "\\\U000e0001"]
+    cases = {repr({"network_id": network}): network for network in networks}
+    assert_maps(spark, lambda metadata: links.metadata_field(metadata, "network_id"), cases)
+
+
 def test_subtrees_of_any_type_come_back_as_json(spark):
     subtrees = [{"a": [10.0, 10, "é\n"]}, [], '{"in": "a string"}', "", 5, 2.0, True]
     page = json.dumps({"items": [{"tree": tree} for tree in subtrees]})
