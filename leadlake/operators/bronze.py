@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlake.functions.json_text import parse_array, parse_json
+from leadlake.functions.json_text import is_nested_too_deeply, parse_array, parse_json
 from leadlake.functions.text import non_empty
 from leadlake.functions.times import format_stamp, parse_instant, utc_date
 from leadlake.operators.groups import latest_per_key
@@ -17,6 +17,8 @@ HTTP_OK = 200
 # What bronze holds in place of a sub-tree or question attribute that the payload lacks.
 ABSENT = "[]"
 
+TOO_DEEP = "nested_too_deeply"
+
 FETCH_ORDER = ("run_date", "fetched_at", "fetch_id")
 
 
@@ -25,14 +27,37 @@ def payload_header() -> Column:
     return F.when(F.col("http_status") == HTTP_OK, parse_json(F.col("body"), PAGE_HEADER))
 
 
-def failed_requests(requests: DataFrame) -> DataFrame:
-    """The pages or form definitions that nothing can be extracted from, with the reason."""
+def open_requests(requests: DataFrame, elements: Column) -> DataFrame:
+    """Pages or definitions with their parsed ``elements``, or the ``reason`` why they are unusable.
+
+    Only the unusable ones keep their body. Stage the result, and all that a job takes from the
+    payloads costs one parse.
+    """
     reason = (
-        F.when(F.col("http_status") != HTTP_OK, "http_error")
+        F.when(F.isnotnull("elements") | payload_header().isNotNull(), None)
+        .when(F.col("http_status") != HTTP_OK, "http_error")
         .when(F.col("body").isNull(), "no_body")
+        .when(is_nested_too_deeply(F.col("body")), TOO_DEEP)
         .otherwise("malformed_body")
     )
-    return requests.where(payload_header().isNull()).withColumn("reason", reason)
+    judged = requests.withColumn("elements", elements).withColumn("reason", reason)
+    return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
+def open_pages(pages: DataFrame) -> DataFrame:
+    """``open_requests`` for response pages, whose elements are their items."""
+    return open_requests(pages, page_items())
+
+
+def open_definitions(definitions: DataFrame) -> DataFrame:
+    """``open_requests`` for form definitions, whose elements are their top-level fields."""
+    fields = F.when(F.col("http_status") == HTTP_OK, form_fields(F.col("body")))
+    return open_requests(definitions, fields)
+
+
+def failed_requests(opened: DataFrame) -> DataFrame:
+    """The opened pages or definitions that nothing can be extracted from, with the reason."""
+    return opened.where("reason IS NOT NULL").drop("elements")
 
 
 def page_items(item: StructType = PAGE_ITEM) -> Column:
@@ -51,12 +76,13 @@ def _or_else(source: str, default: str, name: str) -> Column:
     return F.coalesce(source, F.lit(default)).alias(name)
 
 
-def flatten_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flatten_pages(pages: DataFrame, keep: Sequence[str] = (), opened: bool = False) -> DataFrame:
     """One bronze response per item, after the page's ``keep`` columns and the ``item_no``."""
+    elements = F.col("elements") if opened else page_items()
     items = pages.select(
         *keep,
         format_stamp("fetched_at").alias("ingested_at"),
-        F.posexplode(page_items()).alias("index", "item"),
+        F.posexplode(elements).alias("index", "item"),
     )
     return items.select(
         *keep,
@@ -67,11 +93,12 @@ def flatten_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def flatten_definitions(definitions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flatten_definitions(
+    definitions: DataFrame, keep: Sequence[str] = (), opened: bool = False
+) -> DataFrame:
     """One bronze question per top-level field, after the ``keep`` columns and the ``field_no``."""
-    fields = definitions.select(
-        *keep, F.posexplode(form_fields(F.col("body"))).alias("index", "field")
-    )
+    elements = F.col("elements") if opened else form_fields(F.col("body"))
+    fields = definitions.select(*keep, F.posexplode(elements).alias("index", "field"))
     required = F.when(F.col("field.validations.required"), "True").otherwise("False")
     return fields.select(
         *keep,
@@ -85,9 +112,12 @@ def flatten_definitions(definitions: DataFrame, keep: Sequence[str] = ()) -> Dat
     )
 
 
-def newest_definitions(definitions: DataFrame) -> DataFrame:
-    """Each form's latest successful fetch."""
-    return latest_per_key(definitions.where(payload_header().isNotNull()), ["form_id"], FETCH_ORDER)
+def newest_definitions(definitions: DataFrame, however_deep: bool = False) -> DataFrame:
+    """Each form's latest successful fetch, by default among those that the parser can follow."""
+    is_good = payload_header().isNotNull()
+    if however_deep:
+        is_good |= (F.col("http_status") == HTTP_OK) & is_nested_too_deeply(F.col("body"))
+    return latest_per_key(definitions.where(is_good), ["form_id"], FETCH_ORDER)
 
 
 def daily_definitions(definitions: DataFrame) -> DataFrame:

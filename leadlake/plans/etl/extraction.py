@@ -5,18 +5,24 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.functions.json_text import MAX_NESTING, is_nested_too_deeply
 from leadlake.operators.bronze import (
+    FETCH_ORDER,
     failed_requests,
     flatten_definitions,
     flatten_pages,
     form_fields,
+    in_daily_window,
     newest_definitions,
+    open_definitions,
+    open_pages,
 )
+from leadlake.operators.groups import latest_per_key
 from leadlake.plans.etl import layout
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
 from leadlake.session import run_together
-from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.scratch import scratch_folder, stage, staged
 from leadlake.sources.tables import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -30,21 +36,29 @@ _NODE = (
 )
 
 
-def report_failures(requests: DataFrame, path: str) -> None:
+def report_failures(opened: DataFrame, path: str) -> None:
     """Store the unusable requests with status and reason, and log the commonest statuses."""
-    failed = write_parquet(failed_requests(requests), path)
+    failed = write_parquet(failed_requests(opened), path)
     statuses = failed.groupBy("http_status").count().orderBy(F.desc("count")).take(_LOGGED_STATUSES)
     if statuses:
         log.warning("Unusable requests by HTTP status: %s. See %s", dict(statuses), path)
 
 
-def land_responses(pages: DataFrame, responses: DataFrame, bronze_dir: str) -> None:
-    """Replace the bronze responses, and the report of the pages that could not be used."""
+def land_responses(pages: DataFrame, bronze_dir: str, only_in_window: bool = False) -> DataFrame:
+    """Replace the bronze responses by the pages' items, and return them with page and run date.
+
+    Pages that could not be used are reported beside them. ``only_in_window`` leaves out the items
+    of other days than the one that their run asked for.
+    """
+    opened = stage(open_pages(pages))
+    items = flatten_pages(opened, ["page_id", "run_date"], opened=True)
+    responses = in_daily_window(items) if only_in_window else items
     run_together(
         pages.sparkSession,
         lambda: write_csv(responses, f"{bronze_dir}/{layout.RESPONSES}", BRONZE_RESPONSES),
-        lambda: report_failures(pages, f"{bronze_dir}/{layout.FAILED_PAGES}"),
+        lambda: report_failures(opened, f"{bronze_dir}/{layout.FAILED_PAGES}"),
     )
+    return responses
 
 
 def land_questions(definitions: DataFrame, bronze_dir: str) -> DataFrame:
@@ -52,12 +66,14 @@ def land_questions(definitions: DataFrame, bronze_dir: str) -> DataFrame:
 
     Fetches that could not be used are reported beside them.
     """
-    questions = flatten_definitions(newest_definitions(definitions), ["form_id"])
-    run_together(
-        definitions.sparkSession,
-        lambda: write_csv(questions, f"{bronze_dir}/{layout.QUESTIONS}", BRONZE_QUESTIONS),
-        lambda: report_failures(definitions, f"{bronze_dir}/{layout.FAILED_DEFINITIONS}"),
-    )
+    with staged(open_definitions(definitions)) as opened:
+        newest, _ = run_together(
+            definitions.sparkSession,
+            lambda: stage(latest_per_key(opened.where("reason IS NULL"), ["form_id"], FETCH_ORDER)),
+            lambda: report_failures(opened, f"{bronze_dir}/{layout.FAILED_DEFINITIONS}"),
+        )
+    questions = flatten_definitions(newest, ["form_id"], opened=True)
+    write_csv(questions, f"{bronze_dir}/{layout.QUESTIONS}", BRONZE_QUESTIONS)
     return questions
 
 
@@ -69,9 +85,7 @@ def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch is the ingestion stamp. The rows are also written as CSV, and the unusable pages as a
     report beside them.
     """
-    pages = load_pages(spark, data_dir)
-    responses = flatten_pages(pages, ["page_id", "run_date"])
-    land_responses(pages, responses, scratch_folder(spark, layout.BRONZE))
+    responses = land_responses(load_pages(spark, data_dir), scratch_folder(spark, layout.BRONZE))
     return responses.select("page_id", "item_no", "run_date", *BRONZE_RESPONSES.names)
 
 
@@ -88,6 +102,7 @@ def flatten_groups(definitions: DataFrame) -> DataFrame:
     """Every question and group of the definitions, at any depth, with its ``path`` like 24.2.1.
 
     A form's tree lies within its one row, so it is opened level by level there, without a shuffle.
+    A form with more than about 330 groups inside each other cannot be parsed, and fails the job.
     """
 
     def open_level(found: Column, depth: Column) -> Column:
@@ -102,8 +117,14 @@ def flatten_groups(definitions: DataFrame) -> DataFrame:
     root = F.expr("(null, 0, null, null, null, null, null, body)").cast(_NODE)
     # There cannot be more levels than lists of fields.
     depths = F.sequence(F.lit(0), F.regexp_count("body", F.lit(_FIELDS_KEY)))
+    too_deep = F.format_string(f"Form %s nests more than {MAX_NESTING} brackets.", "form_id")
+
+    def unless_lost(tree: Column) -> Column:
+        is_lost = (F.size(tree) == 1) & is_nested_too_deeply(F.col("body"))
+        return F.when(is_lost, F.raise_error(too_deep)).otherwise(tree)
+
     return (
-        definitions.withColumn("tree", F.aggregate(depths, F.array(root), open_level))
+        definitions.withColumn("tree", F.aggregate(depths, F.array(root), open_level, unless_lost))
         .select("form_id", F.inline(F.transform("tree", with_descendants)))
         .where("depth > 0")
     )
@@ -130,4 +151,4 @@ def nested_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per field or group of each form's newest definition, with its position as a dotted
     ``path``, its ``depth``, the id of the group around it and the number of fields below it.
     """
-    return flatten_groups(newest_definitions(load_definitions(spark, data_dir)))
+    return flatten_groups(newest_definitions(load_definitions(spark, data_dir), however_deep=True))

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.operators.bronze import flatten_pages, in_daily_window
 from leadlake.operators.gold import LEAD_COLUMNS
 from leadlake.operators.silver import clean
 from leadlake.plans.etl import layout
@@ -56,9 +55,8 @@ def run_day(pages: DataFrame, definitions: DataFrame, run_date: str, base_dir: s
     bronze_dir = f"{base_dir}/{layout.BRONZE}"
     todays_pages = pages.where(F.col("run_date") == day)
     known_definitions = definitions.where(F.col("run_date") <= day)
-    responses = in_daily_window(flatten_pages(todays_pages, ["run_date"]))
     extraction = {
-        "responses": lambda: land_responses(todays_pages, responses, bronze_dir),
+        "responses": lambda: land_responses(todays_pages, bronze_dir, only_in_window=True),
         "questions": lambda: land_questions(known_definitions, bronze_dir),
     }
     Ledger(spark, base_dir, f"run of {day}").resume(extraction, *_silver_then_gold(spark, base_dir))

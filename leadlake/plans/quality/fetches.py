@@ -1,11 +1,13 @@
 """Checks of the landed response pages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from leadlake.operators.bronze import days_after_window, page_items, payload_header
+from leadlake.functions.json_text import once, parse_json
+from leadlake.operators.bronze import HTTP_OK, days_after_window, page_items
 from leadlake.plans.inputs import load_pages
-from leadlake.schemas import texts
+from leadlake.schemas import TEXT, record, texts
 
 
 def audit_windows(pages: DataFrame) -> DataFrame:
@@ -44,20 +46,37 @@ def daily_slice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_windows(load_pages(spark, data_dir))
 
 
+def _counted_page() -> Column:
+    """A good page's ``total_items`` and the items ``received``, nearly always from one parse."""
+
+    def read(item: DataType, must_have_items: bool) -> Column:
+        def counted(page: Column) -> Column:
+            counts = F.struct(
+                page.total_items.alias("total_items"), F.array_size(page.items).alias("received")
+            )
+            return F.when((page.items if must_have_items else page).isNotNull(), counts)
+
+        shape = record(total_items=DoubleType(), items=ArrayType(item))
+        return once(parse_json(F.col("body"), shape), counted)
+
+    # Items that are no objects can only be read as text, which means copying all of them.
+    either = F.coalesce(read(texts("landing_id"), True), read(TEXT, False))
+    return F.when(F.col("http_status") == HTTP_OK, either)
+
+
 def compare_item_counts(pages: DataFrame) -> DataFrame:
     """Per form and run date, the items announced and received. A repeated page counts once."""
     total = F.col("header.total_items")
     announced = F.when(total == F.rint(total), total.try_cast("long"))
-    received = F.array_size(page_items(texts("landing_id")))
     recency = F.when(F.isnotnull("header"), F.struct("fetched_at", "page_id"))
     return (
-        pages.withColumn("header", payload_header())
+        pages.withColumn("header", _counted_page())
         .groupBy("form_id", "run_date", "page_no")
         .agg(
             F.count("*").alias("tries"),
             F.count("header").alias("successes"),
             F.max_by(announced, recency).alias("announced"),
-            F.max_by(received, recency).alias("received"),
+            F.max_by("header.received", recency).alias("received"),
         )
         .groupBy("form_id", "run_date")
         .agg(

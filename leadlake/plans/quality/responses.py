@@ -1,10 +1,9 @@
 """Checks of the bronze responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
-from leadlake.functions.answers import parse_answers
+from leadlake.functions.answers import answer_value, outline_answers, parse_answers
 from leadlake.functions.json_text import unpushable
 from leadlake.functions.links import (
     host_name,
@@ -15,21 +14,16 @@ from leadlake.functions.links import (
 )
 from leadlake.functions.text import non_empty
 from leadlake.functions.times import parse_instant, parse_stamp, utc_date
-from leadlake.plans.inputs import load_responses
-from leadlake.schemas import ANSWER, TEXT, texts
+from leadlake.operators.bronze import ABSENT
+from leadlake.plans.inputs import load_bronze, load_responses
+from leadlake.schemas import ANSWER, texts
 from leadlake.session import run_together
-from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.scratch import scratch_folder, staged
 from leadlake.sources.tables import write_parquet
 
-# JSON's name for the type of a declared field, and for the type that Spark finds in a value.
+# JSON's name for the type of a declared field, and for a value by how its outline begins.
 _DECLARED_AS = {"struct": "object", "string": "string", "double": "number", "boolean": "boolean"}
-_FOUND_AS = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
+_FOUND_AS = {"{": "object", "[": "array", "": "string", "t": "boolean", "f": "boolean"}
 
 
 def with_reasons(responses: DataFrame) -> DataFrame:
@@ -50,12 +44,12 @@ def with_reasons(responses: DataFrame) -> DataFrame:
 
 def quarantine_responses(responses: DataFrame, accepted_dir: str, quarantine_dir: str) -> DataFrame:
     """Split the responses into two tables, replacing both, and return the quarantined rows."""
-    checked = with_reasons(responses)
-    quarantined, _ = run_together(
-        responses.sparkSession,
-        lambda: write_parquet(checked.where("reasons != ''"), quarantine_dir),
-        lambda: write_parquet(checked.where("reasons = ''").drop("reasons"), accepted_dir),
-    )
+    with staged(with_reasons(responses)) as checked:
+        quarantined, _ = run_together(
+            responses.sparkSession,
+            lambda: write_parquet(checked.where("reasons != ''"), quarantine_dir),
+            lambda: write_parquet(checked.where("reasons = ''").drop("reasons"), accepted_dir),
+        )
     return quarantined
 
 
@@ -72,9 +66,18 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observe_answer_keys(responses: DataFrame) -> DataFrame:
-    """Each key and JSON type in the answers, when it was seen, and whether it is declared."""
-    answers = parse_answers(F.col("answers"), MapType(TEXT, VariantType()))
-    found = [F.when(F.col("found").startswith(spark), json) for spark, json in _FOUND_AS.items()]
+    """Each key and JSON type in the answers, when it was seen, and whether it is declared.
+
+    Where an answer repeats a key the last value counts, as it does in cleaning.
+    """
+
+    def is_last(entry: Column, index: Column) -> Column:
+        keys = F.map_keys("answer")
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key)
+
+    sign = F.left("value", F.lit(1))
+    found = [F.when(sign == first, json) for first, json in _FOUND_AS.items()]
+    json_type = F.when(sign.isNull(), "null").otherwise(F.coalesce(*found, F.lit("number")))
     declared = F.create_map(
         *(F.lit(part) for f in ANSWER for part in (f.name, _DECLARED_AS[f.dataType.typeName()]))
     )[F.col("key_name")]
@@ -85,10 +88,9 @@ def observe_answer_keys(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.withColumn("seen", utc_date(parse_stamp(F.col("ingested_at"))))
-        .select("seen", F.explode(answers).alias("answer"))
-        .selectExpr("seen", "explode(answer) AS (key_name, value)")
-        .selectExpr("seen", "key_name", "schema_of_variant(value) AS found")
-        .groupBy("key_name", F.coalesce(*found, F.lit("number")).alias("json_type"))
+        .select("seen", F.explode(outline_answers(F.col("answers"))).alias("answer"))
+        .select("seen", F.inline(F.filter(F.map_entries("answer"), is_last)))
+        .groupBy(F.col("key").alias("key_name"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
             F.min("seen").alias("first_seen"),
@@ -108,6 +110,48 @@ def answer_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return observe_answer_keys(load_responses(spark, data_dir))
 
 
+def cover_field_types(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per kind of field and answer, the values that cleaning loses, beside the declared kind."""
+    answer = F.col("answer")
+    per_question = (
+        responses.select(F.explode(parse_answers(F.col("answers"))).alias("answer"))
+        .groupBy(
+            answer.field.id.alias("question_id"),
+            answer.field.type.alias("field_type"),
+            answer.type.alias("answer_type"),
+        )
+        .agg(F.count("*").alias("given"), F.count(answer_value(answer)).alias("valued"))
+    )
+    declared = (
+        questions.where(F.col("question_type") != ABSENT)
+        .groupBy("question_id")
+        .agg(F.min("question_type").alias("declared_type"))
+    )
+    agrees = F.col("field_type") == F.col("declared_type")
+    return (
+        per_question.join(declared, "question_id", "left")
+        .groupBy("field_type", "answer_type", "declared_type")
+        .agg(
+            F.expr("sum(given) AS answers"),
+            F.expr("sum(given - valued) AS without_value"),
+            F.expr("count(question_id) AS questions"),
+        )
+        .withColumn(
+            "status", F.when(agrees, "agrees").when(~agrees, "differs").otherwise("unknown")
+        )
+    )
+
+
+def field_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of form field lose their value in cleaning.
+
+    One row per kind that the answer names for its field, type of answer, and kind that the question
+    dimension declares. It counts the answers, those without a value in silver, and their questions.
+    ``status`` says whether the two kinds agree or differ, or one is unknown.
+    """
+    return cover_field_types(*load_bronze(spark, data_dir))
+
+
 def inventory_parameters(responses: DataFrame) -> DataFrame:
     """Every query parameter of the referring links, per host."""
     link = F.col("link")
