@@ -1,10 +1,10 @@
 """A Parquet table that takes new rows atomically, without rewriting the old ones."""
 
 import json
-import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,16 @@ from leadlake.sources.tables import no_rows
 LAYER = "_layer"
 OUTCOME = "_outcome"
 
-_COMMIT = re.compile(r"(\d+)\.(full|changes)")
+# Commit files lie in folders of this many, so that finding the newest does not list them all.
+_COMMITS_PER_FOLDER = 1000
+
+
+class _Version(NamedTuple):
+    """What a commit shows: its layers, oldest first, and how many writes each of them holds."""
+
+    layers: list[int]
+    writes: list[int]
+    schema: StructType
 
 
 class LayeredTable:
@@ -25,8 +34,12 @@ class LayeredTable:
     Each write adds one layer and then publishes a commit file, so a stop leaves the old table or
     the new one and never a mix. Without ``keys`` layers add up. With ``keys`` the rows of a layer
     replace all earlier rows with the same key (nulls are equal), so a merge writes only what
-    changed; once ``max_layers`` have piled up they are folded into one. A table has one writer at
-    a time. Streams number their layers by micro-batch, which makes a replay write nothing.
+    changed. A table has one writer at a time. Streams number their layers by micro-batch, which
+    makes a replay write nothing.
+
+    Whenever ``fold_at`` layers hold equally many writes, they are folded into one, as digits carry
+    in counting. Both the live layers and the times that a row is written again therefore grow only
+    with the logarithm of the number of writes.
     """
 
     def __init__(
@@ -36,7 +49,7 @@ class LayeredTable:
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
-        max_layers: int = 32,
+        fold_at: int = 8,
     ):
         """``schema`` is that of the empty table which is read until the first write."""
         self._spark = spark
@@ -44,24 +57,25 @@ class LayeredTable:
         self._keys = list(keys)
         self._empty_schema = schema
         self._partition_by = list(partition_by)
-        self._max_layers = max_layers
+        self._fold_at = fold_at
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_layers())
+        return bool(self._version().layers)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if self._empty_schema is not None and not self.exists():
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` filters every layer, so it must treat a key's rows alike."""
+        layers, _, schema = self._version()
+        if self._empty_schema is not None and not layers:
             return no_rows(self._spark, self._empty_schema)
-        return self._current(self._live_layers()).drop(LAYER, OUTCOME)
+        return self._current(layers, schema, where).drop(LAYER, OUTCOME)
 
     def read_outcomes(self, name: str, untouched: str) -> DataFrame:
         """The current rows and, as column ``name``, the ``OUTCOME`` of each in the last write."""
-        layers = self._live_layers()
+        layers, _, schema = self._version()
         outcome = F.when(F.col(LAYER) == layers[-1], F.col(OUTCOME))
-        labelled = self._current(layers).withColumn(name, F.coalesce(outcome, F.lit(untouched)))
-        return labelled.drop(LAYER, OUTCOME)
+        rows = self._current(layers, schema)
+        return rows.withColumn(name, F.coalesce(outcome, F.lit(untouched))).drop(LAYER, OUTCOME)
 
     def replace(self, rows: DataFrame, layer: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -72,60 +86,81 @@ class LayeredTable:
         self._write(rows, layer, is_full=False)
 
     def _write(self, rows: DataFrame, layer: int | None, is_full: bool) -> None:
-        live = self._live_layers()
-        following = live[-1] + 1 if live else 0
+        layers, writes, schema = self._version()
+        following = layers[-1] + 1 if layers else 0
         layer = following if layer is None else layer
         if layer == following - 1:
             return
         if layer < following:
             raise ValueError(f"{self._folder} is past batch {layer}. Was the checkpoint reset?")
-        if is_full or not live:
-            self._commit(rows, layer, "full", rows.schema)
-        elif self._keys and len(live) >= self._max_layers:
-            with staged(rows) as changes:
-                unchanged = self._without_keys_of(self.read(), changes)
-                folded = unchanged.unionByName(changes, allowMissingColumns=True)
-                self._commit(folded, layer, "full", folded.schema)
-        else:
-            self._commit(rows, layer, "changes", _widened(self._schema(live), rows.schema))
-
-    def _commit(self, rows: DataFrame, layer: int, kind: str, schema: StructType) -> None:
+        if is_full:
+            layers, writes, schema = [], [], StructType()
+
+        kept, held, peers = len(layers), 1, self._fold_at - 1
+        while writes[:kept][-peers:] == peers * [held]:
+            kept, held = kept - peers, held * self._fold_at
+        version = _Version(
+            [*layers[:kept], layer], [*writes[:kept], held], _widened(schema, rows.schema)
+        )
+        if kept == len(layers):
+            self._commit(rows, version)
+            return
+        with staged(rows) as changes:
+            earlier = self._current(layers[kept:], schema).drop(LAYER, OUTCOME)
+            unchanged = self._without_keys_of(earlier, changes) if self._keys else earlier
+            self._commit(unchanged.unionByName(changes, allowMissingColumns=True), version)
+
+    def _commit(self, rows: DataFrame, version: _Version) -> None:
         """Write the layer, over what a stopped attempt left, and then the file that shows it."""
+        layer = version.layers[-1]
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._partition_by).parquet(self._path(layer))
-        publish_text(self._spark, f"{self._folder}/_commits/{layer}.{kind}", schema.json())
-
-    def _commits(self) -> dict[int, str]:
-        names = list_names(self._spark, f"{self._folder}/_commits")
-        return {int(found[1]): found[2] for found in map(_COMMIT.fullmatch, names) if found}
-
-    def _live_layers(self) -> list[int]:
-        """The newest full layer and those committed after it, oldest first."""
-        commits = self._commits()
-        base = max((layer for layer, kind in commits.items() if kind == "full"), default=0)
-        return sorted(layer for layer in commits if layer >= base)
+        text = json.dumps({**version._asdict(), "schema": version.schema.jsonValue()})
+        publish_text(self._spark, f"{self._commits(layer // _COMMITS_PER_FOLDER)}/{layer}", text)
+
+    def _commits(self, folder: int | str = "") -> str:
+        return f"{self._folder}/_commits/{folder}"
+
+    def _version(self) -> _Version:
+        """The newest commit; one without layers if there is none."""
+
+        def newest_first(folder: str) -> list[int]:
+            return sorted(
+                map(int, filter(str.isdigit, list_names(self._spark, folder))), reverse=True
+            )
+
+        for folder in map(self._commits, newest_first(self._commits())):
+            if commits := newest_first(folder):
+                fields = json.loads(read_text(self._spark, f"{folder}/{commits[0]}"))
+                return _Version(**{**fields, "schema": StructType.fromJson(fields["schema"])})
+        if any(name.endswith(".full") for name in list_names(self._spark, self._commits())):
+            raise ValueError(
+                f"{self._folder} was written by version 0.1. Build it in a new folder."
+            )
+        return _Version([], [], StructType())
 
     def _path(self, layer: int) -> str:
         return f"{self._folder}/{LAYER}={layer}"
 
-    def _schema(self, live: list[int]) -> StructType:
-        if not live:
+    def _current(
+        self, layers: list[int], schema: StructType, where: Column | None = None
+    ) -> DataFrame:
+        """The changes are scanned apart from the base: while they are few it is not shuffled."""
+        if not layers:
             raise FileNotFoundError(f"No table has been committed in {self._folder}")
-        commit = f"{self._folder}/_commits/{live[-1]}.{'changes' if live[1:] else 'full'}"
-        return StructType.fromJson(json.loads(read_text(self._spark, commit)))
 
-    def _scan(self, layers: list[int], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(schema)).add(LAYER, "long"))
-        return reader.option("basePath", self._folder).parquet(*map(self._path, layers))
+        def scan(some: list[int]) -> DataFrame:
+            reader = self._spark.read.schema(StructType(list(schema)).add(LAYER, "long"))
+            rows = reader.option("basePath", self._folder).parquet(*map(self._path, some))
+            return rows if where is None else rows.where(where)
 
-    def _current(self, live: list[int]) -> DataFrame:
-        """The changes are scanned apart from the base: while they are few it is not shuffled."""
-        schema = self._schema(live)
-        if not self._keys or len(live) == 1:
-            return self._scan(live, schema)
-        base, changes = self._scan(live[:1], schema), self._scan(live[1:], schema)
-        unchanged = self._without_keys_of(base, changes)
-        if len(live) > 2:
+        if not self._keys or len(layers) == 1:
+            return scan(layers)
+        changes = scan(layers[1:])
+        unchanged = self._without_keys_of(scan(layers[:1]), changes)
+        if len(layers) > 2:
             newest = changes.groupBy(*self._keys).agg(F.max(LAYER).alias(LAYER))
             changes = lookup(changes, newest, newest.columns, "left_semi", nulls_match=True)
         return unchanged.union(changes)

@@ -17,7 +17,7 @@ from leadlake.operators.silver import answered_submissions
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder, staged
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import first_sightings, start_stateful_stream
+from leadlake.streaming.runner import first_sightings, in_periods_of, start_stateful_stream
 
 MATCH_SECONDS = 72 * HOUR
 
@@ -64,10 +64,9 @@ def start_booking_match(
     """Keep one row per lead and booking made within three days, or one without a booking."""
 
     def write(new: DataFrame, number: int) -> None:
-        history = LayeredTable(new.sparkSession, f"{folder}/events")
-        history.add(new.hint("rebalance", "period"), number)
-        periods = new.agg(F.collect_set("period")).first()[0]
-        recent = history.read().where(F.col("period").isin(periods))
+        history = LayeredTable(new.sparkSession, f"{folder}/events", partition_by=["period"])
+        history.add(new, number)
+        recent = history.read(in_periods_of(new, F.col("period")))
         with staged(lookup(recent, new.select(*_NEAR).distinct(), _NEAR, "left_semi")) as touched:
             match_table(new.sparkSession, folder).add(_matches(touched), number)
 

@@ -5,7 +5,7 @@ one task. Here events are summed into slots of time as long as the gap. No sessi
 slot, so sessions are put together from slots, of which even a bot has only 48 a day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from leadlake.functions.times import (
 from leadlake.sources.layered import LayeredTable
 from leadlake.sources.scratch import scratch_folder
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import first_sightings, start_stateful_stream
+from leadlake.streaming.runner import first_sightings, in_periods_of, start_stateful_stream
 
 GAP_SECONDS = 30 * 60
 MIN_BURST = 3
@@ -55,10 +55,10 @@ def _slots(events: DataFrame) -> DataFrame:
     return slots.withColumn("day", period_number("first_at", DAY))
 
 
-def _days_within_reach(events: DataFrame) -> list[int]:
+def _within_reach(events: DataFrame) -> Column:
     ends = [period_number(plus_seconds("at", sign * _REACH_SECONDS), DAY) for sign in (-1, 1)]
     days = events.select(F.explode(F.sequence(*ends)).alias("day"))
-    return days.agg(F.collect_set("day")).first()[0]
+    return in_periods_of(days, F.col("day"))
 
 
 def _sessions(bursts: DataFrame, old_slots: DataFrame, new_slots: DataFrame) -> DataFrame:
@@ -98,8 +98,10 @@ def start_network_bursts(
 
     def write(new: DataFrame, number: int) -> None:
         bursts = burst_table(new.sparkSession, folder)
-        slots = LayeredTable(new.sparkSession, f"{folder}/slots", schema=f"{_SPAN}, day LONG")
-        nearby = slots.read().where(F.col("day").isin(_days_within_reach(new)))
+        slots = LayeredTable(
+            new.sparkSession, f"{folder}/slots", schema=f"{_SPAN}, day LONG", partition_by=["day"]
+        )
+        nearby = slots.read(_within_reach(new))
         networks = new.select("network_id").distinct()
         touched = [old.join(networks, "network_id", "left_semi") for old in (bursts.read(), nearby)]
         sessions = _sessions(*touched, _slots(new))

@@ -1,16 +1,16 @@
 """Live counts. State remembers which events have been counted; each batch adds the new ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.answers import is_picked_answer
 from leadlake.functions.text import campaign_tag
 from leadlake.operators.groups import with_total
-from leadlake.operators.joins import lookup
+from leadlake.operators.joins import join_on, lookup
 from leadlake.plans.inputs import load_questions
 from leadlake.sources.layered import LayeredTable
-from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.scratch import scratch_folder, staged
 from leadlake.sources.tables import stream_table
 from leadlake.streaming.runner import first_sightings, start_stateful_stream
 
@@ -18,16 +18,22 @@ _TALLY = "question_ref STRING, answer_value STRING, submissions LONG"
 _WINDOW_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, source STRING, submissions LONG"
 
 
-def _count_into(table: LayeredTable, events: DataFrame, number: int) -> None:
-    """Raise the stored count of each event's group by one, as one new version of the table."""
-    counts = events.withColumn("submissions", F.lit(1)).unionByName(table.read())
-    totals = counts.groupBy(*events.columns).agg(F.sum("submissions").alias("submissions"))
-    table.replace(totals, number)
+def _count_into(
+    table: LayeredTable, events: DataFrame, number: int, within: Column | None = None
+) -> None:
+    """Raise the stored count of each event's group by one. No other group is written."""
+    group = events.columns
+    with staged(events.groupBy(*group).agg(F.count("*").alias("submissions"))) as added:
+        stored = join_on(
+            table.read(within), added.select(*group), group, "left_semi", nulls_match=True
+        )
+        totals = added.unionByName(stored).groupBy(*group)
+        table.add(totals.agg(F.sum("submissions").alias("submissions")), number)
 
 
 def tally_table(spark: SparkSession, folder: str) -> LayeredTable:
     """The counts that ``start_answer_tally`` keeps."""
-    return LayeredTable(spark, f"{folder}/tally", schema=_TALLY)
+    return LayeredTable(spark, f"{folder}/tally", ["question_ref", "answer_value"], _TALLY)
 
 
 def start_answer_tally(answers: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -66,7 +72,8 @@ def stream_answer_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_table(spark: SparkSession, folder: str) -> LayeredTable:
     """The counts that ``start_source_windows`` keeps."""
-    return LayeredTable(spark, f"{folder}/windows", schema=_WINDOW_COUNTS)
+    group = ["window_start", "window_end", "source"]
+    return LayeredTable(spark, f"{folder}/windows", group, _WINDOW_COUNTS)
 
 
 def start_source_windows(
@@ -80,7 +87,12 @@ def start_source_windows(
     def write(new: DataFrame, number: int) -> None:
         windows = new.select("source", F.window("submitted_at_ts", "24 hours", "6 hours"))
         placed = windows.selectExpr("window.start window_start", "window.end window_end", "source")
-        _count_into(window_table(new.sparkSession, folder), placed, number)
+        start = F.unix_micros("window_start")
+        bounds = (
+            F.timestamp_micros(F.lit(it)) for it in placed.agg(F.min(start), F.max(start)).first()
+        )
+        within = F.col("window_start").between(*bounds)
+        _count_into(window_table(new.sparkSession, folder), placed, number, within)
 
     return start_stateful_stream(first_sightings(events), write, folder, every)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.functions.times import parse_instant, utc_date
-from leadlake.operators.bronze import failed_requests, flatten_pages
+from leadlake.operators.bronze import failed_requests, flatten_pages, open_pages
 from leadlake.operators.gold import CONTACT, cleaned_fields
 from leadlake.operators.groups import top_per_key
 from leadlake.operators.silver import answered_submissions, clean_answers, clean_submissions
@@ -14,9 +14,9 @@ from leadlake.plans.etl import layout
 from leadlake.schemas import BRONZE_RESPONSES, RESPONSE_PAGES, SILVER_ANSWERS, SILVER_SUBMISSIONS
 from leadlake.session import run_together
 from leadlake.sources.layered import LayeredTable
-from leadlake.sources.scratch import scratch_folder
+from leadlake.sources.scratch import scratch_folder, staged
 from leadlake.sources.tables import stream_table
-from leadlake.streaming.runner import start_stateful_stream, start_stream
+from leadlake.streaming.runner import in_periods_of, start_stateful_stream, start_stream
 
 _SUBMISSION = ["form_id", "landing_id", "landed_at", "submitted_at"]
 
@@ -48,31 +48,24 @@ def start_bronze_ingest(pages: DataFrame, folder: str, every: str | None = None)
     day, so a batch is compared only with the keys of the days that it touches.
     """
 
-    def append_new(batch: DataFrame, number: int) -> None:
-        table = bronze_table(batch.sparkSession, folder)
-        items = flatten_pages(spread(batch), ["form_id", "page_id"])
-        arrived = (
-            top_per_key(items, _SUBMISSION, ["ingested_at", "page_id", "item_no"], 1, "copy")
-            .select("form_id", *BRONZE_RESPONSES.names)
-            .withColumn("landed_date", utc_date(parse_instant(F.col("landed_at"))))
-            .persist()
-        )
-        try:
-            # As numbers, because Python has no date for the year 0 that an item may claim.
-            day = F.unix_date("landed_date")
-            days = arrived.agg(F.collect_set(day)).first()[0]
-            known = table.read().where(day.isin(days) | day.isNull())
-            table.add(arrived.join(known, _SUBMISSION, "left_anti"), number)
-        finally:
-            arrived.unpersist()
+    def append_new(opened: DataFrame, number: int) -> None:
+        table = bronze_table(opened.sparkSession, folder)
+        items = flatten_pages(opened, ["form_id", "page_id"], opened=True)
+        items = items.withColumn("landed_date", utc_date(parse_instant(F.col("landed_at"))))
+        first = top_per_key(items, _SUBMISSION, ["ingested_at", "page_id", "item_no"], 1, "copy")
+        arrived = first.select("form_id", *BRONZE_RESPONSES.names, "landed_date")
+        # As numbers, because Python has no date for the year 0 that an item may claim.
+        known = table.read(in_periods_of(items, F.unix_date("landed_date")))
+        table.add(arrived.join(known, _SUBMISSION, "left_anti"), number)
 
     def write(batch: DataFrame, number: int) -> None:
         failed = failed_pages_table(batch.sparkSession, folder)
-        run_together(
-            batch.sparkSession,
-            lambda: append_new(batch, number),
-            lambda: failed.add(failed_requests(batch), number),
-        )
+        with staged(open_pages(spread(batch))) as opened:
+            run_together(
+                batch.sparkSession,
+                lambda: append_new(opened, number),
+                lambda: failed.add(failed_requests(opened), number),
+            )
 
     return start_stream(pages, write, folder, every)
 

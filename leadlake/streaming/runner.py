@@ -1,10 +1,9 @@
 """Starting a stream whose micro-batches are written to layered tables."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,13 +18,12 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Rows that a small batch caches get few partitions, and so are written to few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 Writer = Callable[[DataFrame, int], None]
 
-_starting = threading.Lock()
+# Periods are told apart modulo this number, which bounds what a batch with wild times collects.
+_PERIOD_CYCLE = 4096
 
 
 def first_sightings(events: DataFrame) -> DataFrame:
@@ -44,16 +42,22 @@ def first_sightings(events: DataFrame) -> DataFrame:
     )
 
 
+def in_periods_of(batch: DataFrame, period: Column) -> Column:
+    """A filter that prunes stored partitions to the numbered periods of a batch, and few others."""
+    place = F.pmod(period, F.lit(_PERIOD_CYCLE))
+    first, last, places = batch.agg(F.min(period), F.max(period), F.collect_set(place)).first()
+    return period.isNull() | (period.between(first, last) & place.isin(places))
+
+
 def start_stream(rows: DataFrame, write: Writer, folder: str, every: str | None) -> StreamingQuery:
     """Call ``write`` with the rows and the number of each micro-batch.
 
     With an interval like "5 minutes" as ``every`` the query keeps running; without one it stops
     once it has caught up.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
+    writer = _with_stream_settings(rows).writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _defaults(rows.sparkSession):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def start_stateful_stream(
@@ -73,18 +77,18 @@ def start_stateful_stream(
     return start_stream(rows, write_staged, folder, every)
 
 
-@contextmanager
-def _defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies the session's when it starts."""
-    settings = dict(STREAM_SETTINGS)
+def _with_stream_settings(rows: DataFrame) -> DataFrame:
+    """The stream in a session of its own, so that the caller's queries never see its settings."""
+    spark, settings = rows.sparkSession, dict(STREAM_SETTINGS)
     if is_local(spark):
         # Every partition is a state store to open and commit, and one machine needs few.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    session = spark.newSession()
+    for key, value in (settings | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.catalog.dropGlobalTempView(view)

@@ -49,7 +49,7 @@ def test_csv_without_a_header_fails_instead_of_losing_its_first_row(spark, tmp_p
 
 
 def test_layers_replace_all_rows_of_their_keys_also_across_a_fold(spark, tmp_path):
-    table = LayeredTable(spark, str(tmp_path), ["key"], PAIR, max_layers=3)
+    table = LayeredTable(spark, str(tmp_path), ["key"], PAIR, fold_at=2)
     expected = {}
     assert tuples(table.read()) == []
     for number, keys in enumerate([["a", "a", "b", None], ["a"], [None, "a"], ["c", "c"], ["c"]]):
@@ -59,6 +59,27 @@ def test_layers_replace_all_rows_of_their_keys_also_across_a_fold(spark, tmp_pat
         assert tuples(table.read()) == tuples(pairs(spark, *sum(expected.values(), [])))
 
 
+@pytest.mark.parametrize("keys", [(), ("key",)])
+def test_many_writes_leave_few_live_layers(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(layered, "_COMMITS_PER_FOLDER", 4)
+    table = LayeredTable(spark, str(tmp_path), keys, partition_by=["key"], fold_at=3)
+    rows = [(f"k{number % 5}", f"{number:02}") for number in range(14)]
+    live = []
+    for row in rows:
+        table.add(pairs(spark, row))
+        live.append(len({Path(file).parents[1] for file in table.read().inputFiles()}))
+    assert live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4]
+    assert tuples(table.read().select("key", "value")) == sorted(
+        dict(rows).items() if keys else rows
+    )
+
+
+def test_a_table_with_older_commit_files_is_not_taken_for_empty(spark, tmp_path):
+    publish_text(spark, f"{tmp_path}/_commits/0.full", PAIR.json())
+    with pytest.raises(ValueError, match="version 0.1"):
+        LayeredTable(spark, str(tmp_path)).add(pairs(spark, ("a", "new")))
+
+
 def test_a_small_change_is_applied_without_shuffling_the_table(spark, tmp_path):
     table = LayeredTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(100_000))

@@ -5,6 +5,7 @@ All people and networks are made up for these tests.
 
 import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leadlake.cli import STREAMS
 from leadlake.plans.inputs import load_questions
@@ -20,8 +22,18 @@ from leadlake.sources import layered
 from leadlake.sources.tables import stream_table
 from leadlake.statements import statement
 from leadlake.streaming import booking_match, bursts, counts, loading
+from leadlake.streaming.runner import in_periods_of
 from tests.odd_tables import odd_tables
-from tests.support import JSON_COLUMNS, arrow_table, assert_same_rows, run_sql, stop, tuples, utc
+from tests.support import (
+    JSON_COLUMNS,
+    arrow_table,
+    assert_same_rows,
+    plan_of,
+    run_sql,
+    stop,
+    tuples,
+    utc,
+)
 
 BATCHES = 3
 
@@ -120,6 +132,26 @@ def test_unusable_pages_are_kept_beside_bronze(spark, crashed_runs, odd_dir):
     assert_same_rows(kept.select("page_id"), run_sql(unusable, odd_dir))
 
 
+def test_a_batch_writes_only_the_counts_that_it_changes(spark, tmp_path):
+    settings = spark.conf.getAll
+    for landing_id, values in (("first", "abc"), ("second", "b")):
+        deliver(tmp_path, "form_answers", [(landing_id, None, "q", "choice", it) for it in values])
+        start(spark, "answer-tally", tmp_path).awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/stream/tally/_layer=1")) == [("q", "b", 2)]
+    tally = counts.tally_table(spark, f"{tmp_path}/stream").read()
+    assert tuples(tally) == [("q", "a", 1), ("q", "b", 2), ("q", "c", 1)]
+    assert spark.conf.getAll == settings
+
+
+def test_a_batch_reads_only_the_partitions_of_its_own_periods(spark, tmp_path):
+    table = layered.LayeredTable(spark, str(tmp_path), partition_by=["day"])
+    table.add(spark.range(9).selectExpr("id", "id AS day"))
+    batch = spark.range(3, 10**9, 4096).union(spark.range(5, 6)).toDF("day")
+    nearby = table.read(in_periods_of(batch, F.col("day")))
+    assert tuples(nearby) == [(3, 3), (5, 5)]
+    assert re.search(r"PartitionFilters: .*IN \(\d,\d\)", plan_of(nearby))
+
+
 def test_a_late_event_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     def arrive(*clock_times):
         times = [f"2025-03-22T{clock}Z" for clock in clock_times]
