@@ -1,25 +1,39 @@
 """Expected visits in an absorbing Markov chain that may have any number of states.
 
 Matrices are sparse tables of ``origin``, ``target`` and ``weight``. With Q the chances of the
-moves, the expected visits are N = (I - Q)^-1. N is dense even where Q is sparse, because the few
-busy states connect all others. So the quiet states are first eliminated on the cluster, exactly, by
-a Schur complement; only the matrix of the busy ones, whose number is fixed, is inverted in memory.
+moves, the expected visits are N = (I - Q)^-1. N is dense even where Q is sparse, so it is never
+formed. This is selected inversion (Erisman and Tinney, CACM 1975): states are eliminated pass by
+pass, those with the fewest moves first, and on the way back only the entries of N that lie opposite
+a move are recovered.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.joins import lookup
-from leadlake.sources.scratch import stage
+from leadlake.operators.joins import lookup, many_to_many
+from leadlake.operators.sizing import spread
+from leadlake.session import run_together
+from leadlake.sources.scratch import release, stage
 
-# Their matrix takes 2 MB.
-MAX_BUSY_STATES = 500
+# States that all lead to each other could only go one per pass. So each pass also takes one block
+# of this many states, which a task inverts.
+BLOCK_STATES = 256
 
-_NEGLIGIBLE_CHANCE = 1e-15
+_CELL = ["origin", "target"]
+
+
+class _Pass(NamedTuple):
+    """The ``moves`` before a pass, and the paths through the states that it eliminates."""
+
+    moves: DataFrame
+    staying: DataFrame
+    leaving: DataFrame
+    arriving: DataFrame
 
 
 def expected_visits(moves: DataFrame, start: str, goal: str) -> DataFrame:
@@ -28,82 +42,128 @@ def expected_visits(moves: DataFrame, start: str, goal: str) -> DataFrame:
     ``from_start`` is N(start, s), ``from_itself`` is N(s, s), and ``to_goal`` is N(s, goal), which
     for a goal that cannot be left is the chance of ever reaching it.
     """
-    degrees = moves.selectExpr("explode(array(origin, target)) AS state").groupBy("state").count()
-    busiest = degrees.orderBy(F.desc("count"), "state").take(MAX_BUSY_STATES + 1)
-    busy = sorted({start, goal, *(row.state for row in busiest[:MAX_BUSY_STATES])})
-    if len(busiest) <= MAX_BUSY_STATES:
-        visits = _inverse(moves, busy)
-    else:
-        visits = _eliminate_quiet_states(moves, busy, start, goal)
-
-    origin, target, weight = F.col("origin"), F.col("target"), F.col("weight")
-    state = F.col("state")
+    origin, target, weight, state = map(F.col, ("origin", "target", "weight", "state"))
     entries = {
-        "from_start": (origin == start) & (target == state),
-        "from_itself": origin == target,
-        "to_goal": (origin == state) & (target == goal),
-    }
-    totals = [F.sum(F.when(entry, weight).otherwise(0)).alias(n) for n, entry in entries.items()]
-    ends = F.explode(F.array_distinct(F.array(origin, target)))
-    return visits.withColumn("state", ends).groupBy(state).agg(*totals)
-
-
-def _inverse(moves: DataFrame, states: list[str]) -> DataFrame:
-    """All of N for moves among the given sorted states, of which each pair occurs once."""
-    names = np.array(states, dtype=object)
-    known = moves.toArrow()
-    paths = np.zeros((len(names), len(names)))
-    origins, targets = (names.searchsorted(known[end].to_numpy()) for end in ("origin", "target"))
-    paths[origins, targets] = known["weight"].to_numpy()
-    # Each step adds the paths through one more state. numpy.linalg.inv would do as well, but its
-    # threaded solver can deadlock in a process that has forked, as PySpark does to start the JVM.
-    for via in range(len(names)):
-        paths += np.outer(paths[:, via], paths[via]) / (1 - paths[via, via])
-    visits = {
-        "origin": np.repeat(names, len(names)),
-        "target": np.tile(names, len(names)),
-        "weight": (np.eye(len(names)) + paths).ravel(),
+        "from_start": (F.lit(start), state),
+        "from_itself": (state, state),
+        "to_goal": (state, F.lit(goal)),
     }
-    return moves.sparkSession.createDataFrame(pa.table(visits))
-
-
-def _eliminate_quiet_states(moves: DataFrame, busy: list[str], start: str, goal: str) -> DataFrame:
-    """N among the busy states, and the three entries that are wanted of each quiet one."""
-    from_busy, to_busy = F.col("origin").isin(busy), F.col("target").isin(busy)
-    quiet = moves.selectExpr("explode(array(origin, target)) AS origin").where(~from_busy)
-    detours = _closure(moves.where(~from_busy & ~to_busy), quiet.distinct())
-    exits = _sum(_product(detours, moves.where(~from_busy & to_busy)))
-    entries = _sum(_product(moves.where(from_busy & ~to_busy), detours))
-    shortcuts = _sum(moves.where(from_busy & to_busy), _product(moves.where(from_busy), exits))
-    among_busy = stage(_inverse(shortcuts, busy))
-
-    ways_out = exits.toDF("state", "origin", "out")
-    ways_back = entries.toDF("target", "state", "back")
-    round_trips = lookup(ways_out.join(ways_back, "state"), among_busy, ["origin", "target"])
-    return _sum(
-        among_busy,
-        _product(among_busy.where(F.col("origin") == start), entries),
-        _product(exits, among_busy.where(F.col("target") == goal)),
-        detours.where("origin = target"),
-        round_trips.selectExpr("state AS origin", "state AS target", "out * weight * back"),
+    ends = F.array(origin, target, F.lit(start), F.lit(goal))
+    states = moves.select(F.explode(ends).alias("state")).distinct()
+    # A move of chance 0 changes nothing, and asks for the entry opposite it.
+    asking = (states.select(column, row, F.lit(0.0)) for row, column in entries.values())
+    visits = _visits_opposite(_sum(moves, *asking))
+
+    totals = [
+        F.sum(F.when((origin == row) & (target == column), weight).otherwise(0)).alias(name)
+        for name, (row, column) in entries.items()
+    ]
+    either_end = F.explode(F.array_distinct(F.array(origin, target)))
+    return visits.withColumn("state", either_end).groupBy(state).agg(*totals)
+
+
+def _visits_opposite(moves: DataFrame) -> DataFrame:
+    """N(b, a) for every move from a to b. Every state must have a move to itself."""
+    passes = []
+    while True:
+        marked = _with_blocks(moves)
+        staying = stage(_inverted(marked.where("origin_block = target_block")))
+        rest = marked.where("origin_block IS NULL AND target_block IS NULL").select(moves.columns)
+        if rest.isEmpty():
+            release(moves, marked)
+            return reduce(_with_eliminated, reversed(passes), staying)
+        exits = marked.where("origin_block IS NOT NULL AND target_block IS NULL")
+        entries = marked.where("origin_block IS NULL AND target_block IS NOT NULL")
+        leaving, arriving = run_together(
+            moves.sparkSession,
+            lambda: _sum(_product(staying, exits)),
+            lambda: _sum(_product(entries, staying)),
+        )
+        passes.append(_Pass(moves, staying, leaving, arriving))
+        moves = _sum(rest, _product(entries, leaving))
+        release(marked)
+
+
+def _with_blocks(moves: DataFrame) -> DataFrame:
+    """The moves, with the block in which this pass eliminates either end, if it does.
+
+    The least connected states form block 0. Any other state that is less connected than all its
+    neighbours is a block of its own. No move leads from one block to another.
+    """
+    degrees = stage(
+        moves.select(F.explode(F.array(*_CELL)).alias("state")).groupBy("state").count()
+    )
+    ranks = degrees.select("state", F.struct("count", F.xxhash64("state"), "state").alias("rank"))
+    neighbours = moves.selectExpr("stack(2, origin, target, target, origin) AS (centre, state)")
+    lowest_around = (
+        lookup(neighbours, ranks, ["state"], counts=degrees, spread_by=["centre"])
+        .groupBy("centre")
+        .agg(F.min("rank").state.alias("state"))
+        .where("centre = state")
+        .select("state", (F.monotonically_increasing_id() + 1).alias("block"))
+    )
+    lowest = ranks.orderBy("rank").limit(BLOCK_STATES).select("state", F.lit(0))
+    blocks = stage(lowest_around.union(lowest).groupBy("state").agg(F.min("block").alias("block")))
+    for end in _CELL:
+        own, counts = blocks.toDF(end, f"{end}_block"), degrees.toDF(end, "count")
+        moves = lookup(moves, own, [end], counts=counts, spread_by=_CELL)
+    marked = stage(moves)
+    release(degrees, blocks)
+    return marked
+
+
+def _inverted(moves: DataFrame) -> DataFrame:
+    """Within each block, the expected visits before leaving it, wherever a path leads."""
+
+    def invert(block: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([block[end].combine_chunks() for end in _CELL]).dictionary_encode()
+        cells, size = tuple(ends.indices.to_numpy().reshape(2, -1)), len(ends.dictionary)
+        paths, linked = np.zeros((size, size)), np.zeros((size, size), bool)
+        paths[cells], linked[cells] = block["weight"].to_numpy(), True
+        # Each step adds the paths through one more state.
+        for via in range(size):
+            paths += np.outer(paths[:, via], paths[via]) / (1 - paths[via, via])
+            linked |= np.outer(linked[:, via], linked[via])
+        origins, targets = map(ends.dictionary.take, linked.nonzero())
+        return pa.table([origins, targets, (np.eye(size) + paths)[linked]], [*_CELL, "weight"])
+
+    schema = "origin string, target string, weight double"
+    return moves.groupBy("origin_block").applyInArrow(invert, schema)
+
+
+def _with_eliminated(among_rest: DataFrame, done: _Pass) -> DataFrame:
+    """Extend the known entries of N to the states that a pass eliminated."""
+    wanted = _transposed(done.moves).drop("weight")
+    outward = _sum(
+        _transposed(_product_at(done.arriving, _transposed(among_rest), _transposed(done.leaving)))
     )
+    to_rest = among_rest.union(outward)
+    known = to_rest.union(done.staying).join(wanted, _CELL, "left_semi")
+    visits = _sum(known, _product_at(wanted, to_rest, done.arriving))
+    release(among_rest, outward, *done)
+    return visits
 
 
-def _closure(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """(I - Q)^-1 as (I + Q)(I + Q^2)(I + Q^4)..., until no chance is left beyond the last power."""
-    visits = states.selectExpr("origin", "origin AS target", "1D AS weight")
-    while not moves.where(F.col("weight") > _NEGLIGIBLE_CHANCE).isEmpty():
-        visits = _sum(visits, _product(visits, moves))
-        moves = _sum(_product(moves, moves))
-    return visits
+def _transposed(matrix: DataFrame) -> DataFrame:
+    return matrix.selectExpr("target AS origin", "origin AS target", "weight")
 
 
 def _product(left: DataFrame, right: DataFrame) -> DataFrame:
     """The terms of a matrix product, not yet summed."""
-    joined = left.toDF("origin", "via", "a").join(right.toDF("via", "target", "b"), "via")
+    first = spread(left.selectExpr("origin", "target AS via", "weight AS a"))
+    joined = many_to_many(
+        first, right.selectExpr("origin AS via", "target", "weight AS b"), ["via"]
+    )
+    return joined.selectExpr("origin", "target", "a * b AS weight")
+
+
+def _product_at(cells: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Only the terms of the given cells, found through the short columns of ``right``."""
+    terms = many_to_many(spread(cells.select(*_CELL)), right.toDF("via", "target", "b"), ["target"])
+    joined = lookup(terms, left.toDF("origin", "via", "a"), ["origin", "via"], "inner")
     return joined.selectExpr("origin", "target", "a * b AS weight")
 
 
 def _sum(*terms: DataFrame) -> DataFrame:
-    cells = reduce(DataFrame.union, terms).groupBy("origin", "target")
+    cells = reduce(DataFrame.union, terms).groupBy(*_CELL)
     return stage(cells.agg(F.sum("weight").alias("weight")))

@@ -3,20 +3,13 @@
 Every pass is staged, so that plans stay short and a lost executor costs one pass at most.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import lookup
-from leadlake.schemas import record
-from leadlake.sources.scratch import stage
-
-# Once contraction has left no more edges than this, one task finishes them in memory.
-MAX_REMAINDER_EDGES = 500_000
+from leadlake.sources.scratch import release, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,33 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(edges)
     merges = []
-    while not merges or edges.count() > MAX_REMAINDER_EDGES:
+    while not merges or not edges.isEmpty():
         merged = stage(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
-        edges = stage(_contracted(edges, merged))
-    return reduce(_through, reversed(merges), stage(_label_remainder(edges)))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """The components of a counted remainder, which spares the long tail of nearly empty passes."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        vertices = ends.dictionary_encode()
-        a, b = vertices.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(vertices.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        labels = {"vertex": vertices.dictionary, "component": vertices.dictionary.take(root)}
-        yield pa.record_batch(labels)
-
-    vertex = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInArrow(label, record(vertex=vertex, component=vertex))
+        contracted = stage(_contracted(edges, merged))
+        release(edges)
+        edges = contracted
+    release(edges)
+    return reduce(_through, reversed(merges)).select("vertex", "component")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -66,13 +40,16 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
     lowest = F.least(ranked("vertex"), F.min(ranked("neighbour")))
-    return both_ways.groupBy("vertex").agg(lowest["vertex"].alias("component"))
+    return both_ways.groupBy("vertex").agg(
+        lowest["vertex"].alias("component"), F.count("*").alias("count")
+    )
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges between the vertices that the ends were merged into."""
     for end in "ab":
-        edges = lookup(edges, merged.toDF(end, f"merged_{end}"), [end], "inner")
+        ends = merged.toDF(end, f"merged_{end}", "count")
+        edges = lookup(edges, ends.drop("count"), [end], "inner", counts=ends, spread_by=["a", "b"])
     return (
         edges.where("merged_a != merged_b")
         .selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
@@ -83,8 +60,11 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
 def _through(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the labels of an earlier pass on to what they became in the later ones."""
     onward = later.selectExpr("vertex AS via", "component")
-    joined = lookup(earlier.withColumnRenamed("component", "via"), onward, ["via"])
-    return stage(joined.selectExpr("vertex", "coalesce(component, via) AS component"))
+    pointing = earlier.selectExpr("vertex", "component AS via")
+    joined = lookup(pointing, onward, ["via"], spread_by=["vertex"])
+    labels = stage(joined.selectExpr("vertex", "coalesce(component, via) AS component"))
+    release(later, earlier)
+    return labels
 
 
 def tree_roots(links: DataFrame) -> DataFrame:

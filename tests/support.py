@@ -4,6 +4,7 @@ import io
 import json
 import math
 import os
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadlake.operators import chains, graphs, joins
+from leadlake.operators import chains, joins
 from leadlake.schemas import TABLES
 
 # Columns of JSON text, whose spacing and escaping mean nothing.
 JSON_COLUMNS = ("metadata", "answers", "question_properties")
 
+# Standard output is shared, so only one thread at a time can capture it.
+_capturing = threading.Lock()
+
 
 def data_dir(scale: str) -> str:
     """The folder of one of the shared data sets."""
@@ -142,14 +146,13 @@ def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "HOT_KEY_ROWS", 3)
         patch.setattr(joins, "ROWS_PER_SALT", 3)
-        patch.setattr(graphs, "MAX_REMAINDER_EDGES", 3)
-        patch.setattr(chains, "MAX_BUSY_STATES", 3)
+        patch.setattr(chains, "BLOCK_STATES", 4)
         yield
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _capturing, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

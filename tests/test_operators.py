@@ -14,6 +14,7 @@ from leadlake.operators.groups import latest_per_key, with_total
 from leadlake.operators.joins import fan_out, lookup, many_to_many, narrow_to
 from leadlake.operators.quantiles import exact_quantiles
 from leadlake.operators.typos import one_edit_apart
+from leadlake.sources import scratch
 from leadlake.sources.scratch import stage
 from tests.support import assert_same_rows, configured, frame, largest_task_share, plan_of, tuples
 
@@ -157,16 +158,15 @@ def test_quantiles_are_those_of_numpy(spark, as_if_large):
         assert found == pytest.approx(np.quantile(groups[key], list(shares.values())))
 
 
-@pytest.mark.parametrize("remainder", [0, 1_000])
-def test_components_of_chains_stars_and_rings(spark, monkeypatch, remainder):
-    monkeypatch.setattr(graphs, "MAX_REMAINDER_EDGES", remainder)
+def test_components_of_chains_stars_and_rings(spark):
     names = [f"v{number}" for number in range(200)]
     random.Random(3).shuffle(names)
     chain, star, ring, pair = names[:120], names[120:180], names[180:198], names[198:]
     edges = [*itertools.pairwise(chain), *itertools.pairwise([*ring, ring[0]]), pair, pair]
     edges += [(star[0], name) for name in star[1:]]
-    found = defaultdict(list)
+    found, earlier = defaultdict(list), set(scratch._own_folders)
     labelled = graphs.connected_components(frame(spark, edges, "a string, b string"))
+    assert len(scratch._own_folders - earlier) == 1
     for vertex, component in tuples(labelled):
         found[component].append(vertex)
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, ring, pair)))
@@ -198,18 +198,39 @@ def test_every_pair_one_edit_apart_is_found(spark, as_if_large):
     assert tuples(pairs.selectExpr("a.text AS a", "b.text AS b")) == expected
 
 
-@pytest.mark.parametrize("busy", [12, 500])
-def test_expected_visits_are_those_of_the_full_inverse(spark, monkeypatch, busy):
-    monkeypatch.setattr(chains, "MAX_BUSY_STATES", busy)
+@pytest.mark.parametrize(
+    "size, density, block", [(30, 0.15, 12), (30, 0.15, 256), (800, 0.002, 256)]
+)
+def test_expected_visits_are_those_of_the_full_inverse(spark, monkeypatch, size, density, block):
+    monkeypatch.setattr(chains, "BLOCK_STATES", block)
     dice = np.random.default_rng(5)
-    chances = dice.random((30, 30)) * (dice.random((30, 30)) < 0.15) + np.eye(30, k=1)
+    chances = dice.random((size, size)) * (dice.random((size, size)) < density) + np.eye(size, k=1)
     chances[:, 0] = chances[-1] = 0
     chances /= chances.sum(axis=1, keepdims=True) + 1
-    moves = [(f"s{i:02}", f"s{j:02}", chances[i, j]) for i, j in zip(*chances.nonzero())]
+    moves = [(f"s{i:03}", f"s{j:03}", chances[i, j]) for i, j in zip(*chances.nonzero())]
     table = stage(frame(spark, moves, "origin string, target string, weight double"))
-    visits = np.linalg.inv(np.eye(30) - chances)
-    found = np.array([row[1:] for row in tuples(chains.expected_visits(table, "s00", "s29"))])
-    assert found.T == pytest.approx(np.array([visits[0], visits.diagonal(), visits[:, -1]]))
+    visits = np.linalg.inv(np.eye(size) - chances)
+    found = [row[1:] for row in tuples(chains.expected_visits(table, "s000", f"s{size - 1:03}"))]
+    assert np.array(found).T == pytest.approx(
+        np.array([visits[0], visits.diagonal(), visits[:, -1]])
+    )
+
+
+def test_states_around_a_hub_are_never_paired_with_each_other(spark, monkeypatch):
+    spokes, sizes = 1_500, []
+
+    def counted(rows):
+        table = stage(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(chains, "stage", counted)
+    moves = [("hub", f"s{number}", 0.5 / spokes) for number in range(spokes)]
+    moves += [(spoke, "hub", 0.5) for _, spoke, _ in moves] + [("hub", "goal", 0.25)]
+    table = frame(spark, moves, "origin string, target string, weight double")
+    *_, (_, *of_spoke) = tuples(chains.expected_visits(table, "hub", "goal"))
+    assert of_spoke == pytest.approx([2 / 3 / spokes, 1 + 1 / 3 / spokes, 1 / 6])
+    assert max(sizes) < 6 * spokes
 
 
 def test_expected_visits_along_a_line_of_hundreds_of_states(spark):
