@@ -1,36 +1,42 @@
 """The themes of leads' free-text goals.
 
 A goal is a sentence or two, too short for a model that estimates a mixture per text. So themes are
-found as communities of words that occur together, by regularized spectral clustering (Qin and
-Rohe, NeurIPS 2013). Spark reduces all goals to one word-by-word matrix, whose size depends only on
-the vocabulary, and then tags every goal without a shuffle.
+found as communities of words that occur near each other, by power iteration clustering (Lin and
+Cohen, ICML 2010). Every word starts at a random point and keeps moving towards its neighbours. The
+words of a theme soon point the same way, and different themes do not. Each step is a join over the
+word pairs, so neither the vocabulary nor the number of themes has a limit.
 """
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.operators.graphs import connected_components
+from leadlake.operators.groups import top_per_key
+from leadlake.operators.joins import lookup
+from leadlake.operators.ordered import OrderedGroups, sum_before
 from leadlake.operators.people import answers_to
 from leadlake.plans.inputs import load_answers
-from leadlake.sources.scratch import stage
+from leadlake.sources.scratch import release, stage
 
-VOCABULARY_SIZE = 1_000
-MAX_THEMES = 20
 LABEL_WORDS = 4
 
-# A word in fewer goals is noise.
-MIN_WORD_GOALS = 3
+# A word is paired with this many that follow it, so a text gives pairs in proportion to its length.
+REACH = 4
 
 # Two words that share this much of their goals are a set phrase, like "want help", and no theme.
 _PHRASE_OVERLAP = 0.8
 
-# A word belongs to a theme only if this much of its weight lies on that one.
-_MIN_PURITY = 0.7
+# Random directions in this many dimensions are far apart, however many themes there are.
+_AXES = [f"x{number}" for number in range(24)]
+_STEPS = 10
+_SAME_DIRECTION = 0.95
+
+# How much of its place a word keeps in a step. Without it, two words would only swap places.
+_INERTIA = 0.25
 
 
 def goal_words(answers: DataFrame) -> DataFrame:
@@ -42,85 +48,108 @@ def goal_words(answers: DataFrame) -> DataFrame:
     return remover.transform(tokens).drop("tokens")
 
 
-def discover_themes(goals: DataFrame) -> list[list[str]]:
-    """The words of each theme in staged goals. The commoner theme and word come first."""
-    vocabulary = (
-        goals.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= MIN_WORD_GOALS)
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    words = [word for word, _ in vocabulary]
-    if len(words) < 2:
-        return [words] if words else []
-
-    # The Gram matrix of the goals' word vectors counts the goals that each two words share.
-    vectors = CountVectorizerModel.from_vocabulary(words, "words", "occurs").transform(goals)
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select("occurs")))
-    together = matrix.computeGramianMatrix().toArray()
-
-    communities = _communities(together)
-    communities.sort(key=lambda members: -together.diagonal()[members].sum())
-    return [[words[member] for member in members] for members in communities]
+def discover_themes(goals: DataFrame) -> DataFrame:
+    """Every ``word`` of the staged goals with its ``count`` of goals and its ``theme``.
 
+    A word that belongs with no other is ``alone``, and is its own theme.
+    """
+    counts = stage(goals.select(F.explode("words").alias("word")).groupBy("word").count())
+    links = stage(_topical_links(goals, counts))
+    places = _settled_places(links)
+    ends = _with_both_ends(links.where("word < other"), places.select("word", F.array(*_AXES)))
+
+    def dot(left: str, right: str) -> Column:
+        return reduce(add, (F.col(left)[axis] * F.col(right)[axis] for axis in range(len(_AXES))))
+
+    lengths = F.sqrt(dot("of_word", "of_word") * dot("of_other", "of_other"))
+    aligned = ends.where(dot("of_word", "of_other") >= _SAME_DIRECTION * lengths)
+    members = connected_components(aligned.selectExpr("word AS a", "other AS b"))
+    themes = stage(
+        counts.join(members.toDF("word", "theme"), "word", "left").selectExpr(
+            "word", "count", "coalesce(theme, word) AS theme", "theme IS NULL AS alone"
+        )
+    )
+    release(counts, links, places)
+    return themes
+
+
+def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the value of the ``word`` and of the ``other``, as ``of_word`` and ``of_other``."""
+    ends, joined = ["word", "other"], pairs
+    for end in ends:
+        own, counts = values.toDF(end, f"of_{end}"), pairs.groupBy(end).count()
+        joined = lookup(joined, own, [end], counts=counts, spread_by=ends)
+    return joined
+
+
+def _topical_links(goals: DataFrame, counts: DataFrame) -> DataFrame:
+    """In how many goals each two words stand near each other, both ways, without set phrases."""
+    pairs = stage(
+        goals.selectExpr("words", "posexplode(words) AS (place, first)")
+        .selectExpr("first", f"explode(slice(words, place + 2, {REACH})) AS second")
+        .groupBy(F.expr("least(first, second) AS word"), F.expr("greatest(first, second) AS other"))
+        .agg(F.count("*").alias("weight"))
+    )
+    phrases = stage(
+        _with_both_ends(pairs, counts)
+        .where(F.col("weight") >= _PHRASE_OVERLAP * F.greatest("of_word", "of_other", F.lit(2)))
+        .selectExpr("explode(array(word, other)) AS word", "true AS in_phrase")
+        .distinct()
+    )
+    topical = _with_both_ends(pairs, phrases).where("of_word IS NULL AND of_other IS NULL")
+    return topical.selectExpr("stack(2, word, other, other, word) AS (word, other)", "weight")
 
-def _communities(together: np.ndarray) -> list[np.ndarray]:
-    """Groups of words, given the number of goals that each two words share.
 
-    There are as many groups as eigenvalues before the widest gap in the spectrum. The gap after
-    the first does not count: that eigenvalue only reflects how frequent the words are.
-    """
-    goals = together.diagonal()
-    links = together - np.diag(goals)
-    is_topical = (links < _PHRASE_OVERLAP * np.maximum.outer(goals, goals)).all(axis=1)
-    words = np.flatnonzero(is_topical & links[:, is_topical].any(axis=1))
-    if not words.size:
-        return []
-    links = links[np.ix_(words, words)]
-    degrees = links.sum(axis=1)
-    scale = (degrees + degrees.mean()) ** -0.5
-    values, vectors = np.linalg.eigh(links * np.outer(scale, scale))
-    gaps = -np.diff(values[::-1][: MAX_THEMES + 1].clip(min=0))
-    count = int(np.argmax([0, *gaps[1:]])) + 1
-
-    weights = _varimax(vectors[:, -count:]) ** 2
-    is_pure = weights.max(axis=1) > _MIN_PURITY * weights.sum(axis=1) + 1e-9
-    theme = weights.argmax(axis=1)
-    return [words[is_pure & (theme == number)] for number in np.unique(theme[is_pure])]
-
-
-def _varimax(vectors: np.ndarray, steps: int = 100) -> np.ndarray:
-    """Rotate the axes so that each word lies along as few of them as possible."""
-    rotated = vectors
-    for _ in range(steps):
-        gradient = vectors.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0))
-        left, _, right = np.linalg.svd(gradient)
-        rotated = vectors @ left @ right
-    return rotated
-
-
-def tag_goals(goals: DataFrame, themes: Sequence[Sequence[str]]) -> DataFrame:
+def _settled_places(links: DataFrame) -> DataFrame:
+    """Where each word is after all steps, on the ``_AXES``."""
+    words = stage(
+        links.groupBy("word").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
+    )
+    scattered = words.selectExpr("*", *(f"xxhash64(word, '{x}') / 1e19 AS {x}" for x in _AXES))
+    means = [F.expr(f"sum(weight * {x}) / sum(weight) AS {x}") for x in _AXES]
+    # In the end all words would meet at their weighted mean, so that is made the origin.
+    centre = scattered.agg(*means).first()
+    places = stage(scattered.select("word", *((F.col(x) - centre[x]).alias(x) for x in _AXES)))
+    staying = words.select("word", "word", F.col("weight") * _INERTIA / (1 - _INERTIA))
+    for _ in range(_STEPS):
+        pulls = lookup(links.union(staying), places, ["word"], counts=words, spread_by=["other"])
+        moved = stage(pulls.groupBy(F.col("other").alias("word")).agg(*means))
+        release(places)
+        places = moved
+    release(words)
+    return places
+
+
+def tag_goals(goals: DataFrame, themes: DataFrame) -> DataFrame:
     """Each goal's main ``topic``, and as ``confidence`` the share of its theme words that agree.
 
-    A goal without any theme word has neither.
+    Words that are alone count only in a goal without any others. A goal without words has no topic.
     """
-
-    def mentions(theme: Sequence[str]) -> Column:
-        return F.size(F.filter("words", lambda word: word.isin(*theme)))
-
-    labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
-    return (
-        goals.withColumn("hits", F.array(*map(mentions, themes)).cast("array<int>"))
-        .withColumn("best", F.nullifzero(F.array_max("hits")))
-        .withColumn("topic", F.array_position("hits", F.col("best")).cast("int"))
-        .select(
-            "landing_id",
-            "topic",
-            F.element_at(labels, F.col("topic")).alias("topic_words"),
-            F.expr("try_divide(best, aggregate(hits, 0, (sum, hit) -> sum + hit)) AS confidence"),
+    mentions = goals.select("landing_id", F.explode("words").alias("word"))
+    tags = stage(
+        lookup(mentions, themes, ["word"], counts=themes, spread_by=["landing_id"])
+        .groupBy("landing_id", "theme", "alone")
+        .agg(F.count("*").alias("hits"), F.min("count").alias("rarest"))
+        .groupBy("landing_id")
+        .agg(
+            F.expr("min((alone, -hits AS lead, rarest, theme)) AS best"),
+            F.expr("coalesce(sum(hits) FILTER (WHERE NOT alone), sum(hits)) AS hits"),
         )
+        .selectExpr("landing_id", "best.theme", "-best.lead / hits AS confidence")
+    )
+    sizes = stage(tags.groupBy("theme").count())
+    by_size = OrderedGroups(sizes.withColumn("all", F.lit(0)), ["all"], [F.desc("count"), "theme"])
+    numbers = by_size.scan(before=sum_before(F.lit(1))).selectExpr(
+        "theme", "int(before + 1) AS topic"
+    )
+    labels = (
+        top_per_key(themes, ["theme"], [F.desc("count"), "word"], LABEL_WORDS, "rank")
+        .groupBy("theme")
+        .agg(F.expr("array_join(sort_array(collect_list((rank, word))).word, ', ') AS topic_words"))
+    )
+    named = lookup(tags, stage(numbers.join(labels, "theme")), ["theme"], counts=sizes)
+    return goals.join(named, "landing_id", "left").select(
+        "landing_id", "topic", "topic_words", "confidence"
     )
 
 
@@ -128,7 +157,8 @@ def goal_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes in the goals, and tag each submission with its main one.
 
     One row per submission that states a goal, with the theme's number, its leading words and the
-    ``confidence`` of the tag. Themes are numbered by how common they are.
+    ``confidence`` of the tag. Themes are numbered by how many goals they have. Only a goal that is
+    nothing but stop words and signs stays untagged.
     """
     goals = stage(goal_words(load_answers(spark, data_dir)))
     return tag_goals(goals, discover_themes(goals))

@@ -132,3 +132,25 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert found.pop("wordless") is None and found.keys() == planted.keys()
     pairs = Counter((planted[key], topic) for key, topic in found.items())
     assert len(pairs) == len(set(found.values())) == len(themes) and (0, 1) in pairs
+
+
+@pytest.mark.parametrize("themes, words, stray_share", [(8, 250, 0.0), (30, 10, 0.1)])
+def test_neither_words_nor_themes_have_a_limit(spark, tmp_path, themes, words, stray_share):
+    dice = random.Random(1)
+    vocabulary = [
+        ["".join(dice.choices("bcdfgklm", k=12)) for _ in range(words)] for _ in range(themes)
+    ]
+    planted = {str(number): dice.randrange(themes) for number in range(20_000)}
+
+    def goal(theme):
+        strays = dice.sample(dice.choice(vocabulary), dice.random() < stray_share)
+        return " and ".join(dice.sample(vocabulary[theme], 3) + strays)
+
+    goals = {key: goal(theme) for key, theme in planted.items()}
+    goals |= {"rare": f"unheard {vocabulary[0][0]}", "alone": "singular"}
+    rows = [(key, None, "q20_goal", "text", text) for key, text in goals.items()]
+    tagged = topics.goal_topics(spark, write_tables(tmp_path, form_answers=rows))
+    found = dict(tuples(tagged.select("landing_id", "topic")))
+    assert found.pop("alone") == themes + 1
+    pairs = {(theme, found[key]) for key, theme in (planted | {"rare": 0}).items()}
+    assert len(pairs) == themes and {topic for _, topic in pairs} == set(range(1, themes + 1))
