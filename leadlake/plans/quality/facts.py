@@ -141,26 +141,32 @@ def unlisted_choice_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_answers(answers: DataFrame) -> DataFrame:
     """Per ref: coverage, nulls, variety, length and the commonest value. Repeats count once."""
-    answers = answers.where("landing_id IS NOT NULL")
-    values = (
-        answers.groupBy("question_ref", F.col("answer_value").alias("value"))
-        .agg(F.count_distinct("landing_id").alias("given"))
-        .withColumn("is_value", F.lit(True))
+    columns = ["landing_id", "question_ref", "value"]
+    # One scan counts the landing ids per value (level 0), per ref (1) and in all (3).
+    counts = (
+        answers.where("landing_id IS NOT NULL")
+        .withColumnRenamed("answer_value", "value")
+        .groupingSets([columns, columns[:2], columns[:1]], *columns)
+        .agg(F.grouping_id().alias("level"))
+        .groupBy("level", "question_ref", "value")
+        .agg(F.count("*").alias("given"))
     )
-    reach = answers.groupBy("question_ref").agg(F.count_distinct("landing_id").alias("reached"))
-    everyone = answers.agg(F.count_distinct("landing_id")).scalar()
-    counts = values.unionByName(reach, allowMissingColumns=True)
-    profile = counts.groupBy("question_ref").agg(
-        F.expr("max(reached) AS submissions"),
-        F.expr("sum(if(is_value AND value IS NULL, given, 0)) AS null_values"),
-        F.expr("sum(if(value = '', given, 0)) AS empty_values"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("max(length(value)) AS max_length"),
-        F.expr("min_by(value, (-given, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
-        F.expr("max(given) FILTER (WHERE value IS NOT NULL) AS top_count"),
+    profile = stage(
+        counts.groupBy(F.expr("level = 3 AS is_total"), "question_ref").agg(
+            F.expr("max(given) AS submissions"),
+            F.expr("sum(if(level = 0 AND value IS NULL, given, 0)) AS null_values"),
+            F.expr("sum(if(value = '', given, 0)) AS empty_values"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("max(length(value)) AS max_length"),
+            F.expr("min_by(value, (-given, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
+            F.expr("max(given) FILTER (WHERE value IS NOT NULL) AS top_count"),
+        )
     )
+    everyone = profile.where("is_total").select("submissions").scalar()
     coverage = (F.col("submissions") / everyone).alias("coverage")
-    return profile.select(*profile.columns[:2], coverage, *profile.columns[2:])
+    return profile.where("NOT is_total").select(
+        *profile.columns[1:3], coverage, *profile.columns[3:]
+    )
 
 
 def question_profile(spark: SparkSession, data_dir: str) -> DataFrame:

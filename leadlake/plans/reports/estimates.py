@@ -1,11 +1,14 @@
 """Reports that rest on summaries of fixed size, which map tasks build and the shuffle merges."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.text import folded
 from leadlake.functions.times import seconds_between, utc_date
 from leadlake.operators.joins import lookup
+from leadlake.operators.sizing import shuffle_partitions
 from leadlake.plans.inputs import load_answers, load_finished, load_people
 from leadlake.sources.scratch import stage
 
@@ -18,8 +21,6 @@ QUANTILE_ACCURACY = 2_000
 COUNTERS_PER_QUESTION = 2_048
 TYPED_ANSWERS = ("text", "email", "phone_number")
 
-_SOURCE_TILES = 16
-
 
 def estimate_reach(submissions: DataFrame, days: int = 28) -> DataFrame:
     """Per source and day, the people of the last ``days``: a union of HyperLogLog sketches."""
@@ -114,19 +115,20 @@ def estimate_overlap(submissions: DataFrame) -> DataFrame:
     """For each pair of sources, the people of either and of both, from one theta sketch per source.
 
     People are never paired, only sketches are, once per row of the result. The sources are hashed
-    into tiles, which spreads that work over several tasks.
+    into tiles, and there are about four pairs of tiles for every task of the shuffle.
     """
     audiences = submissions.groupBy("source").agg(
         F.theta_sketch_agg("person", SKETCH_BITS).alias("people")
     )
-    own_tile = F.pmod(F.hash("source"), F.lit(_SOURCE_TILES))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(_SOURCE_TILES - 1)))
-    first = audiences.select("*", every_tile).toDF("source_a", "a", "tile")
-    second = audiences.select("*", own_tile).toDF("source_b", "b", "tile")
+    tiles = math.isqrt(4 * shuffle_partitions(submissions))
+    own_tile = F.pmod(F.hash("source"), F.lit(tiles))
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    first = audiences.select("*", own_tile, every_tile).toDF("source_a", "a", "tile_a", "tile_b")
+    second = audiences.select("*", every_tile, own_tile).toDF("source_b", "b", "tile_a", "tile_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        first.join(second, "tile")
+        first.join(second, ["tile_a", "tile_b"])
         .where("source_a < source_b")
         .withColumn("either_people", either)
         .withColumn("shared_people", F.least(both, "either_people"))

@@ -10,7 +10,7 @@ from leadlake.operators.joins import lookup
 from leadlake.operators.silver import answered_submissions
 from leadlake.plans.inputs import load_people, load_responses, load_silver
 from leadlake.plans.quality.responses import with_reasons
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 NAMES = {"q02_mail": "email", "q03_tel": "phone", "q10_town": "city", "q20_goal": "goal"}
 
@@ -61,3 +61,32 @@ def test_columns_are_pruned_through_a_salted_join(spark, odd_dir, as_if_large):
     plan = plan_of(joined.select("landing_id"))
     assert "_salt" in plan
     assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<landing_id:string>"}
+
+
+def test_source_pairs_are_spread_over_pairs_of_tiles(spark, odd_dir, as_if_large):
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        plan = plan_of(all_queries()["approx_source_overlap"](spark, odd_dir))
+    assert shuffles(plan).count("tile_a, tile_b") == 2
+
+
+@pytest.mark.parametrize(
+    "name, table, column",
+    [
+        ("extract_submissions", "response_pages", "body"),
+        ("extract_questions", "form_definitions", "body"),
+        ("daily_run", "response_pages", "body"),
+        ("daily_run", "form_definitions", "body"),
+        ("fetch_completeness", "response_pages", "body"),
+        ("bronze_quarantine", "bronze_responses", "answers"),
+        ("question_profile", "form_answers", "landing_id"),
+    ],
+)
+def test_a_job_scans_its_largest_input_once(spark, odd_dir, monkeypatch, name, table, column):
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+    monkeypatch.setattr(
+        kind, "write", property(lambda it: plans.append(plan_of(it)) or writer_of(it))
+    )
+    plans.append(plan_of(all_queries()[name](spark, odd_dir)))
+    scan = rf"{table}\.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: .*\b{column}:"
+    assert len(re.findall(scan, "".join(plans))) == 1
