@@ -14,9 +14,11 @@ from leadlake.plans.etl.backfill import DATES_PER_PASS, backfill
 from leadlake.plans.etl.cleaning import build_silver
 from leadlake.plans.etl.exports import export_forms
 from leadlake.plans.etl.lead_table import build_gold
-from leadlake.plans.etl.merges import merge_bronze
+from leadlake.plans.etl.merges import leads_table, merge_bronze
 from leadlake.plans.etl.question_versions import update_history
+from leadlake.plans.etl.registry import register_batch
 from leadlake.plans.etl.runs import parse_run_date, refresh, run_day
+from leadlake.plans.etl.warehouse import load_star
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.plans.reports.publishing import publish_reports
 from leadlake.session import build_session
@@ -48,6 +50,7 @@ _FOLDERS = {
     "gold_dir": "holds the lead table",
     "table_dir": "the table that the job keeps",
     "store_dir": "holds the merged answers, submissions and leads",
+    "star_dir": "holds the lead fact and its three dimensions",
     "export_dir": "gets one table per form, and their manifest",
     "report_dir": "gets one table per report",
     "stream_dir": "holds the stream's checkpoint and tables",
@@ -82,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", "build the lead table from the silver tables", "silver_dir", "gold_dir")
     command("refresh", "rebuild silver and gold from a base folder's bronze", "base_dir")
     command("merge", "merge bronze CSV into the tables of a store", "bronze_dir", "store_dir")
+    command("register", "fix the column names of a silver layer's refs", "silver_dir", "store_dir")
+    command("star", "load a store's leads into a star for reporting tools", "store_dir", "star_dir")
     command("export", "write one lead table per form", "data_dir", "export_dir")
     command("reports", "write the reports on a stored lead table", "gold_dir", "report_dir")
 
@@ -120,6 +125,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             refresh(spark, args.base_dir)
         case "merge":
             merge_bronze(*layout.read_bronze(spark, args.bronze_dir), args.store_dir)
+        case "register":
+            silver = layout.read_silver(spark, args.silver_dir)
+            register_batch(silver.answers, silver.questions, args.store_dir)
+        case "star":
+            load_star(leads_table(spark, args.store_dir).read(), args.star_dir)
         case "export":
             export_forms(*_landed(spark, args.data_dir), args.export_dir)
         case "reports":

@@ -84,6 +84,16 @@ def _is_reserved(name: Column) -> Column:
     return (is_lookalike & ~name.isin(*_SHORT_TITLES)) | name.startswith("_")
 
 
+def take_free_name(base: str, taken: set[str]) -> str:
+    """The first of base, base_2, base_3 and so on whose lower case is not taken. It then is."""
+    name, number = base, 1
+    while name.lower() in taken:
+        number += 1
+        name = f"{base}_{number}"
+    taken.add(name.lower())
+    return name
+
+
 def collect_columns(columns: DataFrame) -> list[Row]:
     """Fetch a table that has one row per column, and fail if no table could be that wide."""
     most = int(columns.sparkSession.conf.get("spark.sql.pivotMaxValues"))
@@ -96,12 +106,17 @@ def collect_columns(columns: DataFrame) -> list[Row]:
     return rows
 
 
+def base_name(column: Row) -> str:
+    """What a row of ``name_questions`` would be called if nothing clashed with it."""
+    return column.short_title or column.question_ref
+
+
 def naming_problems(names: Sequence[Row]) -> list[str]:
     """What the owner of the forms should hear about: clashing names and missing contact fields."""
     problems = [
         f"question {row.question_ref!r} is stored as {row.stored_name!r} because its name is taken"
         for row in names
-        if row.stored_name != (row.short_title or row.question_ref)
+        if row.stored_name != base_name(row)
     ]
     present = {row.stored_name for row in names}
     return problems + [

@@ -16,7 +16,7 @@ from leadlake.operators.bronze import (
 from leadlake.operators.gold import LEAD_COLUMNS, LEAD_SCHEMA, latest_per_person, lead_candidates
 from leadlake.operators.joins import lookup
 from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
-from leadlake.operators.silver import clean_staged
+from leadlake.operators.silver import Silver, clean_staged
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
 from leadlake.sources.ledger import Ledger
@@ -47,7 +47,7 @@ def backfill(
     """
     spark = pages.sparkSession
     ledger = Ledger(spark, table_dir, "backfill")
-    dates = _landed_dates(pages, first, last)
+    dates = landed_dates(pages, first, last)
     pending = [day for day in dates if redo or not ledger.is_finished(str(day))]
     for start in range(0, len(pending), dates_per_pass):
         batch = pending[start : start + dates_per_pass]
@@ -62,23 +62,31 @@ def backfill(
     return stored.where(F.col("run_date").isin(dates)).select("run_date", *LEAD_COLUMNS)
 
 
-def _landed_dates(pages: DataFrame, first: date | None, last: date | None) -> list[date]:
+def landed_dates(
+    pages: DataFrame, first: date | None = None, last: date | None = None
+) -> list[date]:
+    """The run dates of the pages, in order."""
     day = F.col("run_date")
     in_range = pages.where(day.between(first or day, last or day))
     return sorted(row.run_date for row in in_range.select(day).distinct().collect())
 
 
-def _write_dates(
-    pages: DataFrame, definitions: DataFrame, dates: Sequence[date], table_dir: str
-) -> None:
+def clean_dates(pages: DataFrame, definitions: DataFrame, dates: Sequence[date]) -> Silver:
+    """The silver tables that the daily job makes on each of the dates, with the ``run_date``."""
     pages = pages.where(F.col("run_date").isin(*dates))
     responses = in_daily_window(flatten_pages(pages, _BY_DATE))
     questions = flatten_definitions(_definitions_in_force(definitions, dates), _BY_DATE)
-    silver = clean_staged(
+    return clean_staged(
         as_read_from_csv(responses, BRONZE_RESPONSES),
         as_read_from_csv(questions, BRONZE_QUESTIONS),
         _BY_DATE,
     )
+
+
+def _write_dates(
+    pages: DataFrame, definitions: DataFrame, dates: Sequence[date], table_dir: str
+) -> None:
+    silver = clean_dates(pages, definitions, dates)
     answers = with_named_refs(silver.answers).drop("question_id", "answer_type")
 
     # A ref can be named differently on each date, so the pivot is on the name instead of the ref.

@@ -9,11 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.operators.gold import CONTACT, LEAD_COLUMNS, LEAD_SCHEMA, build_leads
+from leadlake.operators.gold import (
+    CONTACT,
+    COUNTRY_ANSWERS,
+    LEAD_COLUMNS,
+    LEAD_SCHEMA,
+    build_leads,
+    names_by_ref,
+    question_columns,
+)
 from leadlake.operators.groups import latest_per_key
 from leadlake.operators.joins import join_on, lookup, narrow_to
-from leadlake.operators.silver import clean_staged, clean_submissions
+from leadlake.operators.naming import base_name
+from leadlake.operators.silver import Silver, clean_staged, clean_submissions
 from leadlake.plans.etl import layout
+from leadlake.plans.etl.registry import register_names
 from leadlake.plans.inputs import (
     load_answers,
     load_bronze,
@@ -122,12 +132,28 @@ def ingested_later(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def leads_for_store(silver: Silver, store_dir: str) -> DataFrame:
+    """The leads of a batch, with each further question in the column that the store has for it.
+
+    The standard columns go to whichever questions ask for them in this batch. All others are named
+    by the store's registry, so email_2 stays one question even if a batch lacks its namesakes.
+    """
+    standard = (*LEAD_COLUMNS, *COUNTRY_ANSWERS)
+    columns = question_columns(silver)
+    further = {
+        row.question_ref: base_name(row) if row.stored_name == row.column_name else row.stored_name
+        for row in columns
+        if row.stored_name not in standard
+    }
+    registered = register_names(silver.answers.sparkSession, further, store_dir, reserved=standard)
+    return build_leads(silver, names_by_ref(columns) | registered)
+
+
 def merge_leads(batch: DataFrame, store_dir: str) -> DataFrame:
     """Add new people, and replace the whole row of those who have submitted again since.
 
     Question columns that are new in the batch are added to the table, null for older leads. Columns
-    are matched by name, and each batch names its own: a numbered one such as email_2 can stand for
-    another question if a batch lacks answers to one of the clashing refs.
+    are matched by name, so build the batch with ``leads_for_store``.
     """
     table = leads_table(batch.sparkSession, store_dir)
     table.add(_new_or_newer(batch, table.read(), CONTACT, ["submitted_at_ts"]))
@@ -144,7 +170,7 @@ def merge_bronze(responses: DataFrame, questions: DataFrame, store_dir: str) ->
     stored = submissions_table(responses.sparkSession, store_dir).read()
     merge_answers(silver.answers, store_dir, ingested_later(silver.submissions, stored))
     merge_submissions(silver.submissions, store_dir)
-    return merge_leads(build_leads(silver), store_dir)
+    return merge_leads(leads_for_store(silver, store_dir), store_dir)
 
 
 def silver_submissions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +211,20 @@ def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per email and phone of either side; no lead is ever deleted. A stored lead is replaced
     only by a later submission, and ``action`` says whether it was inserted, updated or kept.
     """
+    _, merged = stored_and_merged_leads(load_silver(spark, data_dir), *load_bronze(spark, data_dir))
+    return merged.select(*LEAD_COLUMNS, "action")
+
+
+def stored_and_merged_leads(
+    stored: Silver, responses: DataFrame, questions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """A new store's lead table as built from silver, and as it is after a bronze batch."""
+    spark = responses.sparkSession
     store_dir = scratch_folder(spark, "store")
+    table = leads_table(spark, store_dir)
     _, batch = run_together(
         spark,
-        lambda: leads_table(spark, store_dir).replace(build_leads(load_silver(spark, data_dir))),
-        lambda: stage(build_leads(clean_staged(*load_bronze(spark, data_dir)))),
+        lambda: table.replace(leads_for_store(stored, store_dir)),
+        lambda: clean_staged(responses, questions),
     )
-    return merge_leads(batch, store_dir).select(*LEAD_COLUMNS, "action")
+    return table.read(), merge_leads(stage(leads_for_store(batch, store_dir)), store_dir)

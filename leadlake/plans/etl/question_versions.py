@@ -33,6 +33,11 @@ def update_history(definitions: DataFrame, table_dir: str, since: date | None =
     return table.read()
 
 
+def all_versions(definitions: DataFrame) -> DataFrame:
+    """The history that the definitions give, without storing it."""
+    return _versions(_observed_periods(daily_definitions(definitions)))
+
+
 def _observed_periods(snapshots: DataFrame) -> DataFrame:
     """Each question of each snapshot, in force until the form's next snapshot."""
     fields = snapshots.select("*", F.posexplode(form_fields(F.col("body"))).alias("index", "field"))

@@ -9,7 +9,12 @@ from leadlake.functions.json_text import strip_outer_quotes, undouble_quotes
 from leadlake.functions.links import parse_metadata
 from leadlake.operators.bronze import flatten_pages, in_daily_window
 from leadlake.operators.gold import names_by_ref, pivot_answers, question_columns
-from leadlake.operators.naming import collect_columns, name_questions, with_named_refs
+from leadlake.operators.naming import (
+    collect_columns,
+    name_questions,
+    take_free_name,
+    with_named_refs,
+)
 from leadlake.operators.silver import numbered_answers
 from leadlake.plans.inputs import (
     load_answers,
@@ -86,10 +91,13 @@ def first_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per landing id and one column per ref found in the answers, named by the ref."""
+    """One row per landing id and one column per ref found in the answers, named by the ref.
+
+    Refs that clash with each other or with the id, ignoring case, are numbered: Hours, hours_2.
+    """
     answers = with_named_refs(load_answers(spark, data_dir))
-    refs = collect_columns(answers.select("question_ref").distinct())
-    return pivot_answers(answers, {ref: ref for (ref,) in refs})
+    refs, taken = collect_columns(answers.select("question_ref").distinct()), {"landing_id"}
+    return pivot_answers(answers, {ref: take_free_name(ref, taken) for (ref,) in refs})
 
 
 def gold_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

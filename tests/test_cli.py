@@ -7,7 +7,7 @@ import pytest
 
 from leadlake.catalog import all_queries
 from leadlake.cli import main
-from leadlake.plans.etl import exports, layout
+from leadlake.plans.etl import exports, layout, warehouse
 from leadlake.plans.reports.publishing import LEAD_REPORTS
 from leadlake.statements import statement
 from tests.support import assert_same_rows, run_sql, tuples, utc
@@ -78,6 +78,7 @@ def test_reports_are_written_and_no_scratch_is_left(spark, base, tmp_path):
         ("silver", "lake/bronze", layout.ANSWERS_FACT, 2 * len(ANSWERS)),
         ("gold", "lake/silver", layout.LEAD_TABLE, 1),
         ("merge", "lake/bronze", layout.SUBMISSIONS_FACT, 2),
+        ("register", "lake/silver", "column_registry", len(ANSWERS)),
         ("backfill", "data", "run_date=2025-03-23", 1),
         ("history", "data", "", len(ANSWERS)),
         ("export", "data", exports.MANIFEST, 1),
@@ -89,6 +90,13 @@ def test_a_command_writes_its_table(spark, base, tmp_path, command, source, tabl
     assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
 
 
+def test_merged_leads_are_loaded_into_a_star(spark, base, tmp_path):
+    main(["merge", f"{base}/lake/bronze", f"{tmp_path}/store"])
+    main(["star", f"{tmp_path}/store", f"{tmp_path}/star"])
+    star = warehouse.read_star(spark, f"{tmp_path}/star")
+    assert tuples(star.select("email", "city")) == [("ada@mail.example", "Port Elm")]
+
+
 def test_a_query_result_is_stored_but_never_over_existing_files(spark, odd_dir, tmp_path):
     command = ["query", "source_spikes", odd_dir, "--output", f"{tmp_path}/spikes"]
     main(command)

@@ -204,3 +204,14 @@ def test_a_stopped_merge_is_completed_by_running_it_again(spark, tmp_path, monke
     submissions = tuples(merges.submissions_table(spark, store).read())
     assert [(row[0], row[2].day) for row in submissions] == [("1", 21), ("2", 20), ("3", 21)]
     assert merges.quarantine_table(spark, store).read().count() == 1
+
+
+def test_a_question_keeps_its_column_when_a_batch_lacks_its_namesake(spark, tmp_path):
+    questions = frame(spark, [(ref, "Hours", ref) for ref in ("sleep", "work")], BRONZE_QUESTIONS)
+    for row in (
+        response("1", 20, email="a", sleep="8", work="40"), response("2", 21, email="b", work="20")
+    ):
+        leads = merges.merge_bronze(frame(spark, [row], BRONZE_RESPONSES), questions, str(tmp_path))
+    assert tuples(leads.select("email", "Hours", "Hours_2")) == [
+        ("a", "8", "40"), ("b", None, "20")
+    ]

@@ -8,7 +8,7 @@ from leadlake.plans.etl import layout, steps
 from leadlake.plans.etl.lead_table import build_gold, write_gold
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES, SILVER_ANSWERS, SILVER_SUBMISSIONS
 from leadlake.statements import statement
-from tests.support import configured, frame, run_sql, tuples, utc
+from tests.support import configured, frame, run_sql, tuples, utc, write_tables
 
 CONTACT_TITLES = [("e", "Email"), ("p", "Phone")]
 MONDAY, TUESDAY = utc("2025-03-24"), utc("2025-03-25")
@@ -102,3 +102,11 @@ def test_the_parameter_of_the_linking_site_can_be_set(spark):
     responses = frame(spark, [{"metadata": metadata}], BRONZE_RESPONSES)
     with configured(spark, {"spark.leadlake.parameter.form_source": "our.source"}):
         assert tuples(clean_submissions(responses).select("form_source")) == [("own",)]
+
+
+def test_refs_that_differ_only_in_case_or_name_the_id_can_be_stored(spark, tmp_path):
+    rows = [("L", None, ref, "text", f"of {ref}") for ref in ("Hours", "hours", "landing_id")]
+    wide = steps.pivot_wide(spark, write_tables(tmp_path, form_answers=rows))
+    wide.write.parquet(f"{tmp_path}/wide")
+    assert wide.columns == ["landing_id", "Hours", "hours_2", "landing_id_2"]
+    assert tuples(wide) == [("L", "of Hours", "of hours", "of landing_id")]
