@@ -12,9 +12,6 @@ from leadlake.schemas import record
 
 LEVEL = 6
 
-# Texts are compressed in blocks. Further into a frame the text would serve as its own dictionary.
-BLOCK_BYTES = 4096
-
 # The most that one text gives to a dictionary.
 EXCERPT_CHARS = 4096
 
@@ -51,15 +48,18 @@ def _in_equal_shares(texts: Sequence[bytes], size: int) -> bytes:
     return bytes(content)
 
 
-def size_meter(dictionaries: Sequence[bytes]) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives compressed sizes, with a row per text and a column per dictionary."""
-    compressors = [_compressor(content) for content in dictionaries]
+def size_meter(dictionaries: Sequence[bytes], block_bytes: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives compressed sizes, with a row per text and a column per dictionary.
+
+    A text is compressed block by block, since further into a frame it would be its own dictionary.
+    """
+    compressors = [_compressor(content, block_bytes) for content in dictionaries]
 
     def measure(texts: pa.Array) -> np.ndarray:
         sizes = np.zeros((len(texts), len(compressors)), np.int64)
         for row, text in enumerate(texts):
             data = memoryview(text.as_buffer())
-            blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+            blocks = [data[at : at + block_bytes] for at in range(0, len(data), block_bytes)]
             for column, compressor in enumerate(compressors):
                 sizes[row, column] = sum(len(compressor.compress(block)) for block in blocks)
         return sizes
@@ -67,10 +67,10 @@ def size_meter(dictionaries: Sequence[bytes]) -> Callable[[pa.Array], np.ndarray
     return measure
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, block_bytes: int) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         LEVEL,
-        source_size=BLOCK_BYTES,
+        source_size=block_bytes,
         dict_size=len(content),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,

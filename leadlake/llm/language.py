@@ -12,6 +12,8 @@ from leadlake.llm.frames import sample_per_label, with_fields
 
 UNDETERMINED = "und"
 
+BLOCK_BYTES = 4096
+
 
 def _letters() -> Column:
     """The text in lower case without digits and punctuation; empty if it has no letter."""
@@ -52,7 +54,7 @@ def identify_languages(
 
     @F.arrow_udf("lang_pred string, score double, margin double, lang_accepted string")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = size_meter([dictionaries[language] for language in languages])
+        measure = size_meter([dictionaries[language] for language in languages], BLOCK_BYTES)
         for texts in batches:
             best, score, margin = _choose(measure(texts))
             accepted = np.where(margin >= min_margin, best, -1)

@@ -13,6 +13,9 @@ from leadlake.llm.compression import build_dictionaries, size_meter
 from leadlake.llm.frames import sample_per_label, whole_text
 from leadlake.sources.scratch import staged
 
+# Short blocks lean on the dictionaries all the time, which matters most when labels are few.
+BLOCK_BYTES = 256
+
 # Every text is judged as if this much typical text were added, as a few bytes show next to nothing.
 PRIOR_BYTES = 128
 
@@ -58,7 +61,7 @@ def learn_quality(
 
         @F.arrow_udf("long")
         def bytes_saved(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            measure = size_meter([bad, good])
+            measure = size_meter([bad, good], BLOCK_BYTES)
             return (pa.array(measure(texts) @ [1, -1]) for texts in batches)
 
         unseen = sample.where(~in_dictionary)
@@ -112,7 +115,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = size_meter([model.bad, model.good])
+        measure = size_meter([model.bad, model.good], BLOCK_BYTES)
         for texts in batches:
             length = pc.binary_length(texts).to_numpy()
             saving = _saving(measure(texts) @ [1, -1], length, model.typical_saving)
