@@ -1,18 +1,25 @@
 """Near-duplicate groups by MinHash with banding, confirmed on full shingle sets.
 
 Texts with the same set become one vertex, and vertices that share a band form a bucket. The pairs
-of a bucket are never listed. Each member is first compared with the bucket's leader, which joins
-most groups of near copies in linear time. Only where a bucket still holds several components after
-that are these compared with each other, in blocks of bounded size.
+of a bucket are never listed: a task takes a block of bounded size and returns a spanning forest.
+
+In a first pass each candidate goes to one block, near the smallest set that it shares a bucket
+with. That joins nearly all groups of near copies in linear time. Only where a bucket still holds
+several components after it are these compared in full, block against block.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.llm.buffers import text_portions
 from leadlake.llm.components import star_components
 from leadlake.llm.frames import KEY, attach, keyed
-from leadlake.llm.shingles import Similarity, joining_links, shingle_lists, sketches
+from leadlake.llm.shingles import Similarity, joining_links, profiles, sketches
 from leadlake.operators.groups import top_per_key
 from leadlake.operators.joins import join_on, lookup
 from leadlake.sources.scratch import release, release_shuffles, stage
@@ -21,6 +28,10 @@ from leadlake.sources.scratch import release, release_shuffles, stage
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 
+# The blocks of a large group form a tree with this many children per block. One member in this many
+# also visits its block's parent, which ties the blocks together.
+_FAN_OUT = 16
+
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add the group of near duplicates that each whole text belongs to.
@@ -50,20 +61,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     chosen = stage(top_per_key(groups.where("kept"), ["component"], ["text_hash"], 1, "place"))
     others = stage(_by_key(groups, chosen.where("copies = 1"), "left_anti").select(*KEY))
     rows = keyed(docs, F.struct("*").alias("row")).drop("text")
-    repeated = _by_key(rows, stage(chosen.where("copies > 1")), "left_semi")
+    repeated = join_on(rows, stage(chosen.where("copies > 1")), KEY, "left_semi", nulls_match=True)
     one_of_each = top_per_key(repeated, KEY, [F.xxhash64(F.to_json("row"))], 1, "place")
     release(chosen)
     return _by_key(rows, others, "left_anti").union(one_of_each.drop("place")).select("row.*")
 
 
 def _by_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    return join_on(left, right, KEY, how, nulls_match=True)
+    # The narrow side grows with the corpus, so it is never broadcast, and the texts are not sorted.
+    return join_on(left, right.hint("shuffle_hash"), KEY, how, nulls_match=True)
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``KEY`` the results, its number of ``copies``, and its ``component`` if it has words."""
 
-    @F.arrow_udf("n_shingles long, set_key binary, signature array<int>")
+    @F.arrow_udf("n_shingles long, set_key binary, buckets array<long>")
     def sketch(batch: pa.Array) -> pa.Array:
         return sketches(batch, similarity)
 
@@ -74,8 +86,11 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("set_key")
         .agg(F.min("vertex").alias("vertex"), F.min("doc_id").alias("first_id"))
     )
-    vertices = rows.join(sets, "vertex", "left_semi")
-    labelled = stage(_with_component(sets, _components(texts, vertices, similarity)))
+    members = _bucket_members(rows, sets)
+    candidates = rows.select(*KEY, "vertex").join(members.select("vertex").distinct(), "vertex")
+    full_sets = stage(_with_shingles(candidates, texts, similarity))
+    release_shuffles(texts.sparkSession)
+    labelled = stage(_with_component(sets, _components(members, full_sets, similarity)))
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(labelled, names, ["component"], spread_by=["vertex"])
     distinct = rows.groupBy(*KEY, "n_shingles", "set_key").agg(F.count("*").alias("copies"))
@@ -85,7 +100,7 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("kept", F.expr("doc_id <=> component_id"))
         .drop("set_key", "vertex", "first_id")
     )
-    release(rows, sets, labelled)
+    release(rows, sets, members, full_sets, labelled)
     release_shuffles(texts.sparkSession)
     return groups
 
@@ -95,137 +110,141 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "vertex"))
 
 
-def _components(texts: DataFrame, vertices: DataFrame, similarity: Similarity) -> DataFrame:
-    followers = stage(_followers(vertices, similarity))
-    release_shuffles(texts.sparkSession)
-    pairs = stage(followers.select("vertex", "leader").distinct())
-    involved = pairs.select(F.explode(F.array("vertex", "leader")).alias("vertex")).distinct()
-    profiles = stage(_with_shingles(vertices.join(involved, "vertex"), texts, similarity))
-    release_shuffles(texts.sparkSession)
-    components = star_components(_confirmed(pairs, profiles, similarity))
-
-    members = stage(_with_component(followers.drop("leader"), components))
-    undecided = stage(_in_several_components(members, "bucket"))
-    if not undecided.isEmpty():
-        hopeful = stage(_sharing_enough(undecided, profiles, similarity))
-        further = stage(_links_by_block(hopeful, profiles, similarity))
-        if not further.isEmpty():
-            components = star_components(components.union(further))
-        release(hopeful, further)
-    release(followers, pairs, profiles, members, undecided)
-    return components
-
-
-def _followers(vertices: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each ``bucket`` beside its ``leader``, the member with the smallest set.
+def _bucket_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The vertices of each ``bucket`` that has several, beside its ``leader``: the smallest set.
 
     Where texts add words of their own to a common passage, the smallest is closest to all others.
     """
-    bands = [
-        F.xxhash64(F.lit(band), F.slice("signature", band * similarity.rows + 1, similarity.rows))
-        for band in range(similarity.bands)
-    ]
-    members = vertices.select("vertex", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
-    shared = stage(members.groupBy("bucket").count().where("count > 1"))
-    sharing = stage(
-        lookup(members, shared, ["bucket"], "left_semi", counts=shared, spread_by=["vertex"])
+    banded = rows.where("n_shingles > 0").select(
+        "vertex", "n_shingles", F.xxhash64(
+            "set_key"
+        ).alias("set"), F.explode("buckets").alias("bucket")
     )
-    smallest = F.min(F.struct("n_shingles", "vertex"))
-    leaders = sharing.groupBy("bucket").agg(smallest.vertex.alias("leader"))
-    led = lookup(sharing, leaders, ["bucket"], "inner", counts=shared, spread_by=["vertex"])
-    return led.where("vertex != leader")
+    shared = _keys_with_several(banded, "bucket", "set")
+    sharing = stage(_having(banded.drop("set"), shared).join(sets, "vertex", "left_semi"))
+    leaders = sharing.groupBy("bucket").agg(F.min(F.struct("n_shingles", "vertex")).alias("leader"))
+    members = stage(lookup(sharing, leaders, ["bucket"], counts=shared, spread_by=["vertex"]))
+    release(shared, sharing)
+    release_shuffles(rows.sparkSession)
+    return members
+
+
+def _keys_with_several(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The ``count`` of rows of each key for which every one of the columns has several values."""
+    varies = reduce(and_, (F.min(name) < F.max(name) for name in columns))
+    counts = rows.groupBy(key).agg(F.count("*").alias("count"), varies.alias("varies"))
+    return stage(counts.where("varies").drop("varies"))
+
+
+def _having(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    keys = counts.drop("count")
+    return lookup(rows, keys, keys.columns, "left_semi", counts=counts, spread_by=["vertex"])
 
 
 def _with_shingles(vertices: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Full sets are larger than their texts, so they are made again, and only for candidates."""
 
-    @F.arrow_udf("array<long>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        return shingle_lists(batch, similarity.words)
-
-    found = _by_key(texts, vertices, "inner").dropDuplicates(["vertex"])
-    return found.select("vertex", "signature", shingles("text").alias("shingles"))
-
-
-def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose signatures are close enough and whose full sets are linked."""
-
-    def passing(candidates: DataFrame, column: str, test: Column) -> DataFrame:
-        values = profiles.select("vertex", column)
-        with_own = candidates.join(values.toDF("vertex", "ours"), "vertex")
-        leading, counts = values.toDF("leader", "theirs"), pairs.groupBy("leader").count()
-        passed = lookup(
-            with_own,
-            leading,
-            ["leader"],
-            "left_semi",
-            condition=test,
-            counts=counts,
-            spread_by=["vertex"],
-        )
-        return passed.select("vertex", "leader")
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_portions(batch["text"]):
+                found = pa.RecordBatch.from_struct_array(profiles(batch["text"][rows], similarity))
+                yield found.append_column("vertex", batch["vertex"][rows])
+
+    distinct = _by_key(texts, vertices, "inner").select("vertex", "text").distinct()
+    return distinct.mapInArrow(profile, "shingles array<long>, signature array<int>, vertex long")
+
+
+def _components(members: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    placed = stage(_in_first_blocks(members))
+    components = star_components(_compare(placed, full_sets, similarity))
+
+    # A bucket whose members all had the same home block has been compared in full.
+    homes = placed.groupBy("vertex").agg(F.min_by(F.col("blocks")[0], "leader").alias("home"))
+    labelled = stage(members.join(_with_component(homes, components), "vertex"))
+    undecided = _keys_with_several(labelled, "bucket", "component", "home")
+    if not undecided.isEmpty():
+        hopeful = stage(_sharing_enough(_having(labelled, undecided), full_sets, similarity))
+        further = stage(_compare(_in_pairs_of_blocks(hopeful), full_sets, similarity))
+        if not further.isEmpty():
+            components = star_components(components.union(further))
+        release(hopeful, further)
+    release(placed, labelled, undecided)
+    return components
 
-    agreement = F.size(F.array_remove(F.zip_with("ours", "theirs", lambda a, b: a == b), False))
-    shared = F.array_intersect("ours", "theirs")
-    sizes = (F.size(values).cast("long") for values in (shared, "ours", "theirs"))
-    close = passing(pairs, "signature", agreement >= similarity.min_agreement)
-    return passing(close, "shingles", similarity.links(*sizes))
 
+def _load() -> Column:
+    """How much of a block a set fills."""
+    return F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose value of ``key`` also occurs in another component than their own."""
-    mixed = stage(
-        rows.groupBy(key)
-        .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("mixed"))
-        .where("mixed")
+
+def _in_first_blocks(members: DataFrame) -> DataFrame:
+    """Each vertex in the ``blocks`` of its smallest leader, and each leader in its own too."""
+    chosen = members.groupBy("vertex", "n_shingles").agg(F.min("leader").alias("leader"))
+    leaders = chosen.select("leader.vertex", "leader.n_shingles", "leader")
+    groups = stage(chosen.union(leaders).distinct())
+    sizes = groups.groupBy("leader").agg(F.ceil(F.sum(_load())).alias("size"))
+    own = F.pmod(F.xxhash64("vertex"), F.col("size"))
+    visited = F.when(F.hash("vertex") % _FAN_OUT == 0, F.floor(own / _FAN_OUT)).otherwise(own)
+    blocks = F.array_distinct(F.array(F.xxhash64("leader", own), F.xxhash64("leader", visited)))
+    sized = lookup(groups, sizes, ["leader"], spread_by=["vertex"])
+    return sized.select(
+        "vertex", "leader", F.col("vertex").alias("component"), blocks.alias("blocks")
     )
-    return lookup(rows, mixed.select(key), [key], "left_semi", counts=mixed, spread_by=["vertex"])
 
 
-def _sharing_enough(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _sharing_enough(members: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of which other components hold enough shingles for a link to be possible.
 
     This takes linear time, and clears the buckets of texts that merely share some boilerplate.
     """
     vertices = members.select("vertex", "component", "n_shingles").distinct()
-    shingles = vertices.join(profiles, "vertex").select(
+    shingles = full_sets.join(vertices.hint("shuffle_hash"), "vertex").select(
         *vertices.columns, F.explode("shingles").alias("shingle")
     )
-    shared = _in_several_components(shingles, "shingle").groupBy("vertex", "n_shingles").count()
+    foreign = _having(shingles, _keys_with_several(shingles, "shingle", "component"))
+    shared = foreign.groupBy("vertex", "n_shingles").count()
     at_best = similarity.links(F.col("count"), F.col("n_shingles"), F.col("count"))
     return members.join(shared.where(at_best), "vertex", "left_semi")
 
 
-def _links_by_block(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of each bucket, from one task per pair of its blocks.
+def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """``blocks`` in which every two components of a bucket meet.
 
-    The bucket's largest component has blocks of its own, which need not meet each other.
+    The buckets of one leader have much the same members, and are taken together. Their largest
+    component has blocks of its own, which need not meet each other.
     """
-    load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
+    mixed = _having(members, _keys_with_several(members, "bucket", "component"))
+    groups = stage(mixed.select("leader", "vertex", "n_shingles", "component").distinct())
     layout = stage(
-        members.groupBy("bucket", "component")
-        .agg(F.sum(load).alias("load"))
-        .groupBy("bucket")
+        groups.groupBy("leader", "component")
+        .agg(F.sum(_load()).alias("load"))
+        .groupBy("leader")
         .agg(
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load")).alias("inner_blocks"),
             F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
         )
-        .where("outer_blocks > 0")
     )
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
     in_largest, ticket = F.col("component") == F.col("largest"), F.xxhash64("vertex")
-    block = F.when(in_largest, outer + F.pmod(ticket, inner)).otherwise(F.pmod(ticket, outer))
+    own = F.when(in_largest, outer + F.pmod(ticket, inner)).otherwise(F.pmod(ticket, outer))
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
-    meetings = F.transform(partners, lambda other: F.sort_array(F.array(block, other)))
+    blocks = F.transform(
+        partners, lambda other: F.xxhash64("leader", F.sort_array(F.array(own, other)))
+    )
+    sized = lookup(groups, layout, ["leader"], spread_by=["vertex"])
+    return sized.select("vertex", "component", blocks.alias("blocks"))
+
+
+def _compare(placed: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The confirmed links between components that meet in a block."""
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return joining_links(rows, similarity)
+    def links_of(block: pa.Table) -> pa.Table:
+        return joining_links(block, similarity)
 
     return (
-        lookup(members, layout, ["bucket"], "inner", spread_by=["vertex"])
-        .join(profiles, "vertex")
-        .select("bucket", F.explode(meetings).alias("blocks"), "component", "signature", "shingles")
-        .groupBy("bucket", "blocks")
-        .applyInArrow(compare, "a long, b long")
+        full_sets.join(placed.hint("shuffle_hash"), "vertex")
+        .select(F.explode("blocks").alias("block"), "component", "signature", "shingles")
+        .groupBy("block")
+        .applyInArrow(links_of, "a long, b long")
     )

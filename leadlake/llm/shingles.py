@@ -73,42 +73,44 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield own
 
 
-def shingle_lists(texts: pa.Array, size: int) -> pa.Array:
-    """``shingle_sets`` as an Arrow column."""
-    return pa.array([own.view(np.int64) for own in shingle_sets(texts, size)], pa.list_(pa.int64()))
-
-
-def sketches(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """Per text ``n_shingles``, a 128-bit ``set_key`` and the ``signature``.
-
-    Each minimum is taken under its own function of the universal family a * x + b mod 2 ** 32.
-    """
+def _signed_sets(
+    texts: pa.Array, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each set with its minima, one per function of the universal family a * x + b mod 2 ** 32."""
     minima = similarity.bands * similarity.rows
     a, b = (_odd_numbers(minima, seed).astype(np.uint32)[:, None] for seed in (2, 3))
-    signatures = np.full((len(texts), minima), np.iinfo(np.uint32).max, np.uint32)
-    sizes, keys = [], []
-    for signature, shingles in zip(signatures, shingle_sets(texts, similarity.words)):
-        sizes.append(len(shingles))
-        keys.append(xxhash.xxh3_128_digest(shingles))
+    for shingles in shingle_sets(texts, similarity.words):
+        signature = np.full(minima, 2**32 - 1, np.uint32)
         x = (shingles >> 32).astype(np.uint32)
         for at in range(0, len(x), _SHINGLES_AT_ONCE):
             hashed = a * x[at : at + _SHINGLES_AT_ONCE]
             hashed += b
             np.minimum(signature, hashed.min(axis=1), out=signature)
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * minima
-    columns = {
-        "n_shingles": pa.array(sizes, pa.int64()),
-        "set_key": pa.array(keys, pa.binary()),
-        "signature": pa.ListArray.from_arrays(offsets, signatures.view(np.int32).ravel()),
-    }
-    return pa.record_batch(columns).to_struct_array()
+        yield shingles.view(np.int64), signature.view(np.int32)
+
+
+def sketches(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """Per text ``n_shingles``, a 128-bit ``set_key``, and as ``buckets`` a hash of each band."""
+    factors = _odd_numbers(similarity.bands * similarity.rows, seed=4).view(np.int64)
+    sizes, keys, buckets = [], [], []
+    for shingles, signature in _signed_sets(texts, similarity):
+        sizes.append(len(shingles))
+        keys.append(xxhash.xxh3_128_digest(shingles))
+        buckets.append((signature * factors).reshape(similarity.bands, -1).sum(axis=1))
+    return pa.StructArray.from_arrays([sizes, keys, buckets], ["n_shingles", "set_key", "buckets"])
+
+
+def profiles(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """Per text the ``shingles`` and the ``signature``."""
+    shingles, signatures = zip(*_signed_sets(texts, similarity))
+    return pa.StructArray.from_arrays([shingles, signatures], ["shingles", "signature"])
 
 
 def joining_links(block: pa.Table, similarity: Similarity) -> pa.Table:
     """Just enough pairs (``a``, ``b``) of ``component`` values to join those with linked members.
 
-    Each row has a ``signature`` and its ``shingles``. Members of components that are already joined
-    are not compared, so there are fewer pairs than rows.
+    Rows are compared by ``signature`` first and by all their ``shingles`` second. Members of
+    components that are already joined are not compared, so there are fewer pairs than rows.
     """
     component = block["component"].to_numpy().copy()
     signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)

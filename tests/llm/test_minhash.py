@@ -10,7 +10,7 @@ from leadlake.llm import minhash
 from leadlake.llm.components import star_components
 from leadlake.llm.minhash import drop_near_duplicates, group_near_duplicates
 from leadlake.llm.queries import near_duplicate_groups
-from leadlake.llm.shingles import Similarity, sketches
+from leadlake.llm.shingles import Similarity, profiles
 from tests.llm.support import (
     by_id,
     documents,
@@ -61,7 +61,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, as_if_large):
     dice, centre, chain = random.Random(1), invented_words(1, 130), [invented_words(2, 100)]
     for _ in range(40):
         chain.append(edited(chain[-1], dice, 1))
-    # Few pairs of the cloud are linked, so the leaders alone would miss most of these links.
+    # Few pairs of the cloud are linked, so the first blocks alone would miss most of them.
     cloud = [edited(centre, dice, 4) for _ in range(120)]
     boilerplate = [invented_words(3, 80) + invented_words(10 + n, n) for n in range(1, 50)]
     texts = [" ".join(words) for words in chain + cloud + boilerplate + 30 * chain[:1]]
@@ -88,7 +88,7 @@ def test_signatures_agree_as_often_as_sets_are_similar():
     pairs = [[f"{pair}.{number}" for number in range(200)] for pair in range(500)]
     texts = pa.array(" ".join(part) for words in pairs for part in (words[:180], words[20:]))
     similarity = Similarity(words=1)
-    signatures = np.array(sketches(texts, similarity).field("signature").to_pylist())
+    signatures = np.array(profiles(texts, similarity).field("signature").to_pylist())
     equal = signatures[::2] == signatures[1::2]
     assert equal.mean() == pytest.approx(0.8, abs=0.01)
     assert equal.sum(axis=1).std() == pytest.approx((200 * 0.8 * 0.2) ** 0.5, rel=0.15)
