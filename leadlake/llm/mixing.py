@@ -95,17 +95,17 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix: one row for each use of a document, which needs a ``lang`` and a ``source``.
 
     Tokens are words. Every epoch orders a leaf's documents anew by a seeded hash, and the leaf
-    takes from these epochs, one after the other, the documents that begin within its quota. The
-    last one is taken whole. Added are ``domain``, ``n_tokens``, the ``epoch`` from 0, and
-    ``shuffle_key``, the order within it. Texts are not shuffled unless there are too many leaves to
-    broadcast.
+    takes the first tokens of these epochs, one after the other, up to its quota. Added are
+    ``domain``, ``n_tokens``, the ``epoch`` from 0, ``shuffle_key``, the order within it, and
+    ``tokens_used``. That is less than ``n_tokens`` only where a quota ends inside a document, whose
+    text stays whole. Texts are not shuffled unless there are too many leaves to broadcast.
 
     A null language or source is a node of its own. Null and empty texts have no tokens and are
     never used. Ids may be null or repeated; rows of a leaf with the same id and text tie in every
     order and are taken or left together. No rows give no rows, and other columns pass through
     unless a result has their name.
     """
-    added = ["domain", "n_tokens", "epoch", "shuffle_key"]
+    added = ["domain", "n_tokens", "epoch", "shuffle_key", "tokens_used"]
     with_words = docs.drop(*added).where(F.col("text").rlike(WORD))
     placed = with_words.select(
         F.struct("*").alias("row"),
@@ -130,21 +130,23 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     )
     ranked = lookup(sizes, quotas, LEAF, "inner", nulls_match=True, counts=leaves)
     last = _last_within_rest(ranked.withColumn("last_key", order_in("whole_epochs")))
-    plan = stage(join_on(quotas, last, LEAF, "left", nulls_match=True))
+    plan = stage(join_on(quotas.drop("rest"), last, LEAF, "left", nulls_match=True))
     release(sizes, quotas)
 
     in_last_epoch = (order_in("whole_epochs") <= F.col("last_key")).eqNullSafe(True)
     uses = F.col("whole_epochs") + in_last_epoch.cast("int")
+    cut_at = F.expr("if(epoch = whole_epochs AND shuffle_key = last_key, rest, null)")
     return (
         lookup(placed, plan, LEAF, "inner", nulls_match=True, counts=leaves)
         .withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
         .withColumn("shuffle_key", order_in("epoch"))
+        .withColumn("tokens_used", F.least("n_tokens", cut_at))
         .select("row.*", *added)
     )
 
 
 def _last_within_rest(ranked: DataFrame) -> DataFrame:
-    """Per leaf, the ``last_key`` at which the running tokens reach ``rest``, without sorting it.
+    """Per leaf, the ``last_key`` at which its ``rest`` runs out, and what is left of it by then.
 
     A leaf of n documents is cut into √n ranges of keys. The ranges' sums tell in which one the rest
     runs out, and only that range's documents are put in order.
@@ -163,4 +165,4 @@ def _last_within_rest(ranked: DataFrame) -> DataFrame:
     ranged = ranked.withColumn("range", F.floor(F.col("last_key") / 2.0**63 * F.sqrt("count")))
     last_range = running_out(ranged, "range")
     inside = join_on(ranged.drop("rest"), last_range, [*LEAF, "range"], "inner", nulls_match=True)
-    return running_out(inside, "last_key").drop("rest")
+    return running_out(inside, "last_key")

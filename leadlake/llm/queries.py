@@ -74,7 +74,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents of the production mix, once for every epoch that uses them."""
     mixed = mix_sources(load(spark, data_dir, "documents"), TRAINING_MIX)
-    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "shuffle_key")
+    return mixed.drop("text", "n_chars")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,11 +63,11 @@ def test_each_leaf_takes_the_prefix_of_its_epochs(spark, as_if_large):
     for uses in all_epochs.values():
         taken = 0
         for epoch, _, doc_id, n_tokens in sorted(uses):
-            expected += [(doc_id, epoch)] * (taken < 1500)
+            expected += [(doc_id, epoch, min(n_tokens, 1500 - taken))] * (taken < 1500)
             taken += n_tokens
     mixes = [
         sorted(
-            (row.doc_id, row.epoch)
+            (row.doc_id, row.epoch, row.tokens_used)
             for row in mix_sources(dealt, Recipe(tokens=4500, seed=seed)).collect()
         )
         for dealt, seed in ((docs.repartition(7), 7), (docs, 8))
@@ -78,12 +78,10 @@ def test_each_leaf_takes_the_prefix_of_its_epochs(spark, as_if_large):
 def test_the_shared_documents_reach_their_weights(spark):
     tokens = Counter()
     for row in training_mix(spark, data_dir("sf0.01")).collect():
-        tokens[row.domain] += row.n_tokens
-    assert tokens.total() == pytest.approx(
-        sum(len(plain_words(it)) for it in shared_texts()), rel=0.15
-    )
+        tokens[row.domain] += row.tokens_used
+    assert tokens.total() == sum(len(plain_words(text)) for text in shared_texts())
     shares = {domain: count / tokens.total() for domain, count in tokens.items()}
-    assert shares == pytest.approx(TRAINING_MIX.weights["domain"], abs=0.03)
+    assert shares == pytest.approx(TRAINING_MIX.weights["domain"], abs=1e-5)
 
 
 @pytest.mark.parametrize(
