@@ -100,7 +100,7 @@ def find_contamination(
 def _seeds(texts: DataFrame, keep: list[str], overlap: Overlap) -> DataFrame:
     """A ``seed`` for each mask ``at`` each word, beside all the ``words`` with nulls in front.
 
-    Generated code hands the words on by reference. They must be cut down before any shuffle.
+    Generated code hands the words on without copying. They must be cut down before any shuffle.
     """
 
     def seed(number: int, offsets: list[int]) -> Column:

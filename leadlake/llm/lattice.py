@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import deque
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -59,6 +60,7 @@ class Lattice:
         self._pieces = pieces
         self._endings = endings | pieces
         self._byte_weights = byte_weights
+        self._longest = max(map(len, pieces))
 
     @classmethod
     def of(cls, model: bytes, weights: np.ndarray) -> "Lattice":
@@ -70,19 +72,20 @@ class Lattice:
     def log_probability(self, word: str) -> float:
         """The forward recursion in log space, so that no length of word underflows."""
         text, endings = WORD_START + word, self._endings
-        forward = [0.0]
+        # The log probabilities of the text up to the last few positions, the latest first.
+        forward = deque([0.0], self._longest)
         for end, character in enumerate(text, 1):
             weight = self._pieces.get(character)
             if weight is None:
                 weight = sum(self._byte_weights[byte] for byte in character.encode())
-            total = forward[-1] + weight
-            for start in range(end - 2, -1, -1):
-                weight = endings.get(text[start:end])
+            total = forward[0] + weight
+            for back in range(1, len(forward)):
+                weight = endings.get(text[end - back - 1 : end])
                 if weight is None:
                     break
-                path = forward[start] + weight
+                path = forward[back] + weight
                 if path > total:
                     total, path = path, total
                 total += math.log1p(math.exp(path - total))
-            forward.append(total)
-        return forward[-1]
+            forward.appendleft(total)
+        return forward[0]

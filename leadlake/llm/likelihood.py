@@ -120,7 +120,9 @@ def _piece_counts(counts: DataFrame, model: bytes) -> np.ndarray:
             np.add.at(uses, np.fromiter(chain.from_iterable(cuts), np.int64), times)
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    words = counts.where("trained > 0").select("word", "trained")
+    # The tokenizer needs far more memory than its input, so it gets a very long word in parts.
+    parts = F.explode(F.regexp_extract_all("word", F.lit("(?s).{1,512}"), 0))
+    words = counts.where("trained > 0").select(parts.alias("word"), "trained")
     used = words.mapInArrow(count, "piece long, uses long").groupBy("piece").sum("uses")
     totals = np.zeros(len(open_vocabulary(model)), np.int64)
     for piece, uses in used.collect():

@@ -115,10 +115,8 @@ def _bucket_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
     Where texts add words of their own to a common passage, the smallest is closest to all others.
     """
-    banded = rows.where("n_shingles > 0").select(
-        "vertex", "n_shingles", F.xxhash64(
-            "set_key"
-        ).alias("set"), F.explode("buckets").alias("bucket")
+    banded = rows.where("n_shingles > 0").selectExpr(
+        "vertex", "n_shingles", "xxhash64(set_key) AS set", "explode(buckets) AS bucket"
     )
     shared = _keys_with_several(banded, "bucket", "set")
     sharing = stage(_having(banded.drop("set"), shared).join(sets, "vertex", "left_semi"))

@@ -20,11 +20,11 @@ from leadlake.llm.tables import load
 # The production mix. Sources that it does not name count as web text.
 TRAINING_MIX = Recipe(
     domain_of_source={
-        **dict.fromkeys(("src1", "src2", "src3"), "reference"),
+        **dict.fromkeys(("src1", "src2", "src3"), "books"),
         **dict.fromkeys(("src4", "src5", "src6", "src7", "src8"), "news"),
     },
     weights={
-        "domain": {"web": 0.5, "news": 0.2, "reference": 0.3},
+        "domain": {"web": 0.5, "news": 0.2, "books": 0.3},
         "lang": {"en": 3.0, "de": 1.0, "es": 1.0, "fr": 1.0},
     },
     max_epochs=3,

@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,9 @@ ALPHABET = "".join(CHARACTER_CLASSES)
 # names from looking random only because the examples lack their letter pairs.
 CLASS_WEIGHT = 0.3
 
+# Long strings are handled in stretches of so many characters, never as one array of characters.
+_STRETCH = 512
+
 # Words that names in source code are often made of, and that prose may lack.
 CODE_WORDS = """
     account address application array async buffer build cache callback check class client column
@@ -170,8 +173,15 @@ def log_likelihood_ratio(token: Column, model: SecretModel) -> Column:
         ratio = F.get(ratios, so_far.code * len(ALPHABET) + code)
         return F.struct((so_far.total + F.nvl(ratio, F.lit(0))).alias("total"), code.alias("code"))
 
+    def walk(so_far: Column, stretch: Column) -> Column:
+        return F.aggregate(F.split(stretch, ""), so_far, step)
+
     start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("code"))
-    return F.aggregate(F.split(token, ""), start, step).total
+    return F.aggregate(_stretches(token), start, walk).total
+
+
+def _stretches(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH}}}"), 0)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = 8.0) -> DataFrame:
@@ -202,12 +212,11 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = 8.0
         _spans(text, "hex", HEX_STRING),
         _spans(text, "random", CANDIDATE, looks_random),
     )
-    ordered = F.transform(F.sort_array(spans), lambda span: _struct(span, ("kind", "start", "end")))
-    return docs.withColumn("secrets", ordered)
+    return docs.withColumn("secrets", F.transform(F.sort_array(spans), _without_rank))
 
 
-def _struct(source: Column, names: Sequence[str]) -> Column:
-    return F.struct(*(source[name].alias(name) for name in names))
+def _without_rank(span: Column) -> Column:
+    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
 
 def _spans(
@@ -252,11 +261,13 @@ def _running_sums(numbers: Column) -> Column:
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with one mark for each run of spans that overlap or touch."""
 
-    def without(characters: Column) -> Column:
+    # Cutting a string scans it from its beginning, so each cut starts from the stretches it needs.
+    def without(stretches: Column) -> Column:
         def cut_out(gap: Column) -> Column:
-            return F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), "")
+            first, last = ((place / _STRETCH).cast("int") for place in (gap.start, gap.end))
+            around = F.array_join(F.slice(stretches, first + 1, last - first + 1), "")
+            return around.substr(gap.start % _STRETCH + 1, gap.end - gap.start)
 
-        return F.array_join(F.transform(gaps_between(spans, F.size(characters)), cut_out), mark)
+        return F.array_join(F.transform(gaps_between(spans, F.length(text)), cut_out), mark)
 
-    # Cutting a string scans it from its beginning each time; cutting an array does not.
-    return F.when(F.size(spans) > 0, once(F.split(text, ""), without)).otherwise(text)
+    return F.when(F.size(spans) > 0, once(_stretches(text), without)).otherwise(text)

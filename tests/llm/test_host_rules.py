@@ -56,9 +56,8 @@ def test_a_bad_host_loses_its_good_texts_and_a_small_one_is_spared(spark, as_if_
 
     probes = ["https://www.Spam.example/a", "tiny.example", "host0", None]
     rows = [(prose(1), origin) for origin in probes]
-    rows += host(
-        "http://spam.example:80/b?c", 10, 190
-    ) + host("tiny.example", 0, 2) + host(None, 0, 50)
+    rows += host("http://spam.example:80/b?c", 10, 190)
+    rows += host("tiny.example", 0, 2) + host(None, 0, 50)
     rows += [row for number in range(40) for row in host(f"host{number}", 19, 1)]
     found = by_id(apply_host_rules(hosted(spark, rows)), "host", "kept", "host_failure_rate")[:4]
     hosts, kept, rates = zip(*found)
@@ -71,6 +70,5 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     dice = random.Random(1)
     sizes = [dice.choice([2, 10, 500]) for _ in range(5_000)]
     hosts = [(dice.binomialvariate(size, dice.betavariate(2, 8)), size) for size in sizes]
-    assert beta_prior(
-        frame(spark, hosts, "failures long, count long")
-    ) == pytest.approx((2, 8), rel=0.15)
+    prior = beta_prior(frame(spark, hosts, "failures long, count long"))
+    assert prior == pytest.approx((2, 8), rel=0.15)

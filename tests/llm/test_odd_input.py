@@ -20,7 +20,7 @@ from leadlake.llm.repeats import remove_repeats
 from leadlake.llm.secrets import example_strings, find_secrets, learn_secrets
 from leadlake.sources import scratch
 from tests.llm.support import SCHEMAS, junk, prose
-from tests.support import frame, plan_of
+from tests.support import frame, plan_of, tuples
 
 OPERATORS = {
     "language": lambda docs: identify_languages(docs, learn_languages(docs)),
@@ -77,9 +77,7 @@ def results(request, docs):
 def test_every_row_comes_back_and_equal_rows_get_equal_results(results, docs):
     name, plain, _, _ = results
     expected = [row for row in ROWS if row[1] or name != "mixing"]
-    assert Counter(
-        tuple(row.values()) for row in plain.select(docs.columns).to_pylist()
-    ) == Counter(expected)
+    assert Counter(tuples(plain.select(docs.columns))) == Counter(expected)
     first, second = (row for row in plain.to_pylist() if row["n_chars"] == 1)
     assert first == second
 

@@ -76,9 +76,8 @@ def test_unseen_random_strings_are_found_and_names_are_not(spark, model):
     keys = ["".join(dice.choices(letters + string.digits, k=32)) for letters in 100 * alphabets]
     keys += [str(uuid.UUID(int=dice.getrandbits(128))) for _ in range(100)]
     found = spans(spark, [f"é {key}." for key in keys], model)
-    assert sum(
-        ("random", 2, 2 + len(key)) in own for key, own in zip(keys, found)
-    ) > 0.97 * len(keys)
+    caught = sum(("random", 2, 2 + len(key)) in own for key, own in zip(keys, found))
+    assert caught > 0.97 * len(keys)
     assert spans(spark, NAMES, model) == [[]] * len(NAMES)
 
 
@@ -103,3 +102,12 @@ def test_overlapping_secrets_get_one_mark(spark, model):
     redacted = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
     assert by_id(redacted, "text") == ['😀 [SECRET]" and [SECRET]', "[SECRET] ok", "clean", "", None]
     assert "Exchange" not in plan_of(redacted)
+
+
+def test_secrets_are_cut_out_of_long_texts_at_the_right_characters(spark, model):
+    dice = random.Random(1)
+    gaps = [f" {''.join(dice.choices('é😀 ', k=size))}\n" for size in (0, 495, 510, 511, 300_000, 7)]
+    blob = "".join(dice.choices(string.ascii_letters + string.digits, k=200_000))
+    found = find_secrets(documents(spark, ["token=abcdef".join(gaps), blob.join(gaps)]), model)
+    redacted = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
+    assert by_id(redacted, "text") == 2 * ["[SECRET]".join(gaps)]
