@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", "build the lead table from the silver tables", "silver_dir", "gold_dir")
     command("refresh", "rebuild silver and gold from a base folder's bronze", "base_dir")
     command("merge", "merge bronze CSV into the tables of a store", "bronze_dir", "store_dir")
-    command("register", "fix the column names of a silver layer's refs", "silver_dir", "store_dir")
+    command("register", "fix the column names of a silver layer's refs", "silver_dir", "table_dir")
     command("star", "load a store's leads into a star for reporting tools", "store_dir", "star_dir")
     command("export", "write one lead table per form", "data_dir", "export_dir")
     command("reports", "write the reports on a stored lead table", "gold_dir", "report_dir")
@@ -127,7 +127,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             merge_bronze(*layout.read_bronze(spark, args.bronze_dir), args.store_dir)
         case "register":
             silver = layout.read_silver(spark, args.silver_dir)
-            register_batch(silver.answers, silver.questions, args.store_dir)
+            register_batch(silver.answers, silver.questions, args.table_dir)
         case "star":
             load_star(leads_table(spark, args.store_dir).read(), args.star_dir)
         case "export":

@@ -37,6 +37,7 @@ from leadlake.sources.layered import OUTCOME, LayeredTable
 from leadlake.sources.scratch import scratch_folder, stage
 
 QUARANTINE = "submissions_without_id"
+COLUMN_REGISTRY = "further_question_columns"
 
 # Which state of a submission wins: the one ingested last. The rest makes the choice repeatable.
 _STATE_ORDER = (
@@ -145,7 +146,8 @@ def leads_for_store(silver: Silver, store_dir: str) -> DataFrame:
         for row in columns
         if row.stored_name not in standard
     }
-    registered = register_names(silver.answers.sparkSession, further, store_dir, reserved=standard)
+    spark, registry_dir = silver.answers.sparkSession, f"{store_dir}/{COLUMN_REGISTRY}"
+    registered = register_names(spark, further, registry_dir, reserved=standard)
     return build_leads(silver, names_by_ref(columns) | registered)
 
 

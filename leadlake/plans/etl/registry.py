@@ -22,15 +22,15 @@ from leadlake.sources.scratch import scratch_folder, staged
 _ENTRY = "question_ref STRING, first_batch INT, base_name STRING, column_name STRING"
 
 
-def registry_table(spark: SparkSession, store_dir: str) -> LayeredTable:
-    """The registry of a store: one row per ref, which never changes."""
-    return LayeredTable(spark, f"{store_dir}/column_registry", schema=_ENTRY)
+def registry_table(spark: SparkSession, table_dir: str) -> LayeredTable:
+    """A registry: one row per ref, which never changes."""
+    return LayeredTable(spark, table_dir, schema=_ENTRY)
 
 
 def register_names(
     spark: SparkSession,
     base_names: Mapping[str, str],
-    store_dir: str,
+    table_dir: str,
     batch: int | None = None,
     reserved: Sequence[str] = FACT_COLUMNS,
 ) -> dict[str, str]:
@@ -39,7 +39,7 @@ def register_names(
     ``batch`` is recorded with them, by default as the number after the last recorded. The registry
     has one row per column of the lead table, and so has the same limit.
     """
-    table = registry_table(spark, store_dir)
+    table = registry_table(spark, table_dir)
     known = collect_columns(table.read())
     names = {entry.question_ref: entry.column_name for entry in known}
     taken = {name.lower() for name in (*reserved, *names.values())}
@@ -56,15 +56,15 @@ def register_names(
 
 
 def register_batch(
-    answers: DataFrame, questions: DataFrame, store_dir: str, batch: int | None = None
+    answers: DataFrame, questions: DataFrame, table_dir: str, batch: int | None = None
 ) -> dict[str, str]:
     """Register the answers' refs under their short titles. Doing it again changes nothing."""
-    return _register_named(name_questions(answers, questions), store_dir, batch)
+    return _register_named(name_questions(answers, questions), table_dir, batch)
 
 
-def _register_named(columns: DataFrame, store_dir: str, batch: int | None) -> dict[str, str]:
+def _register_named(columns: DataFrame, table_dir: str, batch: int | None) -> dict[str, str]:
     base_names = {column.question_ref: base_name(column) for column in collect_columns(columns)}
-    return register_names(columns.sparkSession, base_names, store_dir, batch)
+    return register_names(columns.sparkSession, base_names, table_dir, batch)
 
 
 def gold_column_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def gold_column_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored answers are registered first, then those of bronze, then each landed run date. One
     row per ref, with the batch that brought it, the name it asked for then, and the name it got.
     """
-    store_dir = scratch_folder(spark, "store")
+    table_dir = scratch_folder(spark, "registry")
     stored, pages = load_silver(spark, data_dir), load_pages(spark, data_dir)
-    register_batch(stored.answers, stored.questions, store_dir, 1)
-    register_batch(clean_answers(load_responses(spark, data_dir)), stored.questions, store_dir, 2)
+    register_batch(stored.answers, stored.questions, table_dir, 1)
+    register_batch(clean_answers(load_responses(spark, data_dir)), stored.questions, table_dir, 2)
     if dates := landed_dates(pages):
         daily = clean_dates(pages, load_definitions(spark, data_dir), dates)
         with staged(name_questions(daily.answers, daily.questions, ["run_date"])) as columns:
             for batch, day in enumerate(dates, 3):
-                _register_named(columns.where(F.col("run_date") == day), store_dir, batch)
-    return registry_table(spark, store_dir).read()
+                _register_named(columns.where(F.col("run_date") == day), table_dir, batch)
+    return registry_table(spark, table_dir).read()

@@ -78,7 +78,7 @@ def test_reports_are_written_and_no_scratch_is_left(spark, base, tmp_path):
         ("silver", "lake/bronze", layout.ANSWERS_FACT, 2 * len(ANSWERS)),
         ("gold", "lake/silver", layout.LEAD_TABLE, 1),
         ("merge", "lake/bronze", layout.SUBMISSIONS_FACT, 2),
-        ("register", "lake/silver", "column_registry", len(ANSWERS)),
+        ("register", "lake/silver", "", len(ANSWERS)),
         ("backfill", "data", "run_date=2025-03-23", 1),
         ("history", "data", "", len(ANSWERS)),
         ("export", "data", exports.MANIFEST, 1),
