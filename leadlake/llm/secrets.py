@@ -60,9 +60,10 @@ def example_strings(docs: DataFrame, sample_rows: int = 2000, examples: int = 20
     words of at most ``sample_rows`` texts. The secret ones are digests, spelled as keys usually
     are.
     """
-    sample = stage(sample_per_label(docs.select(F.lit(0).alias("label"), "text"), sample_rows))
+    filled = docs.select(F.when(F.col("text") != "", "filled").alias("label"), "text")
+    sample = stage(sample_per_label(filled, sample_rows))
     per_text = math.ceil(examples / max(sample.count(), 1))
-    own_words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\b[a-z]{2,24}\b"), 0)
+    own_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,24}\b"), 0)
     draws = sample.select("draw", own_words.alias("words")).withColumn(
         "number", F.explode(F.sequence(F.lit(1), F.lit(per_text)))
     )
