@@ -107,10 +107,10 @@ def profiles(texts: pa.Array, similarity: Similarity) -> pa.Array:
 
 
 def joining_links(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """Just enough pairs (``a``, ``b``) of ``component`` values to join those with linked members.
+    """Each ``component`` (``a``) beside the smallest one (``b``) that links in the block lead to.
 
     Rows are compared by ``signature`` first and by all their ``shingles`` second. Members of
-    components that are already joined are not compared, so there are fewer pairs than rows.
+    components that are already joined are not compared.
     """
     component = block["component"].to_numpy().copy()
     signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
@@ -119,7 +119,6 @@ def joining_links(block: pa.Table, similarity: Similarity) -> pa.Table:
     bounds = offsets_of(sizes)
     encoded = sets.flatten().dictionary_encode()
     shingles, holder = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), -1)
-    pairs = []
     for row in range(1, len(block)):
         others = np.flatnonzero(component[:row] != component[row])
         agreement = (signatures[others] == signatures[row]).sum(axis=1)
@@ -129,7 +128,9 @@ def joining_links(block: pa.Table, similarity: Similarity) -> pa.Table:
         holder[shingles[bounds[row] : bounds[row + 1]]] = row
         in_row = holder[shingles[ranges(bounds[others], sizes[others])]] == row
         shared = np.add.reduceat(in_row, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        joined = np.unique(component[others[similarity.links(shared, sizes[row], sizes[others])]])
-        pairs += [(component[row], other) for other in joined]
-        component[np.isin(component, joined)] = component[row]
-    return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
+        joined = component[
+            np.append(others[similarity.links(shared, sizes[row], sizes[others])], row)
+        ]
+        component[np.isin(component, joined)] = joined.min()
+    pairs = pa.table({"a": block["component"], "b": component})
+    return pairs.filter(pairs["a"].to_numpy() != component)
