@@ -1,5 +1,6 @@
 """What the operators share: words, the identity of a row, and bounded training samples."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,10 +55,13 @@ def keyed(docs: DataFrame, *others: Column) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Add results that have one row per ``KEY`` and ``also_by``, or nulls where they have none."""
     added = [name for name in results.columns if name not in (*KEY, *also_by)]
+    # Hashed ahead of the join, a text that the caller does not select is not shuffled.
+    own_hash = f"text_hash_{uuid.uuid4().hex}"
+    hashed = docs.drop(*added).withColumn(own_hash, F.xxhash64("text"))
     equal = [f"doc.{name} <=> found.{name}" for name in ("doc_id", *also_by)]
-    same_row = F.expr(" AND ".join([*equal, "xxhash64(doc.text) = found.text_hash"]))
-    joined = docs.drop(*added).alias("doc").join(results.alias("found"), same_row, "left")
-    return joined.select("doc.*", *(f"found.{name}" for name in added))
+    same_row = F.expr(" AND ".join([*equal, f"{own_hash} = found.text_hash"]))
+    joined = hashed.alias("doc").join(results.alias("found"), same_row, "left")
+    return joined.select("doc.*", *(f"found.{name}" for name in added)).drop(own_hash)
 
 
 def with_fields(docs: DataFrame, value: Column, *names: str) -> DataFrame:

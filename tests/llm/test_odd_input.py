@@ -58,7 +58,7 @@ def names_in_the_package() -> list[str]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return frame(spark, ROWS, SCHEMAS["documents"])
+    return scratch.stage(frame(spark, ROWS, SCHEMAS["documents"]))
 
 
 @pytest.fixture(scope="module", params=OPERATORS)
@@ -103,3 +103,9 @@ def test_these_operators_run_no_python_on_the_executors(docs, name, monkeypatch)
     )
     plans.append(plan_of(OPERATORS[name](docs)))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_results_are_joined_back_without_shuffling_an_unwanted_text(docs, as_if_large):
+    plan = plan_of(apply_host_rules(docs).select("doc_id", "kept"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
