@@ -25,7 +25,7 @@ from leadlake.operators.joins import join_on, lookup
 from leadlake.sources.scratch import release, release_shuffles, stage
 
 # A block has about so many sets at most, and fewer if they have more shingles than this together.
-BLOCK_SETS = 512
+BLOCK_SETS = 256
 BLOCK_SHINGLES = 1_000_000
 
 # The blocks of a large group form a tree with this many children per block. One member in this many
@@ -160,16 +160,26 @@ def _components(members: DataFrame, full_sets: DataFrame, similarity: Similarity
     homes = placed.groupBy("vertex").agg(F.min_by(F.col("blocks")[0], "leader").alias("home"))
     labelled = stage(members.join(_with_component(homes, components), "vertex"))
     undecided = _keys_with_several(labelled, "bucket", "component", "home")
+    release_shuffles(members.sparkSession)
     if not undecided.isEmpty():
-        hopeful = stage(_sharing_enough(_having(labelled, undecided), full_sets, similarity))
-        further = stage(_compare(_in_pairs_of_blocks(hopeful), full_sets, similarity))
+        further = _remaining_links(_having(labelled, undecided), full_sets, similarity)
         if not further.isEmpty():
             components = star_components(components.union(further))
-        release(hopeful, further)
+        release(further)
     release(placed, labelled, undecided)
     return components
 
 
+def _remaining_links(members: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that join whatever components of the members' buckets can be joined."""
+    vertices = members.select("vertex", "component", "n_shingles").distinct()
+    own_sets = stage(full_sets.join(vertices.hint("shuffle_hash"), "vertex"))
+    hopeful = stage(members.join(_sharing_enough(own_sets, similarity), "vertex", "left_semi"))
+    links = stage(_compare(_in_pairs_of_blocks(hopeful), own_sets.drop("component"), similarity))
+    release(own_sets, hopeful)
+    return links
+
+
 def _load() -> Column:
     """How much of a block a set fills."""
     return F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
@@ -190,19 +200,15 @@ def _in_first_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_enough(members: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of which other components hold enough shingles for a link to be possible.
+def _sharing_enough(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``vertex`` of which other components hold enough shingles for a link to be possible.
 
     This takes linear time, and clears the buckets of texts that merely share some boilerplate.
     """
-    vertices = members.select("vertex", "component", "n_shingles").distinct()
-    shingles = full_sets.join(vertices.hint("shuffle_hash"), "vertex").select(
-        *vertices.columns, F.explode("shingles").alias("shingle")
-    )
+    shingles = sets.selectExpr("vertex", "component", "n_shingles", "explode(shingles) AS shingle")
     foreign = _having(shingles, _keys_with_several(shingles, "shingle", "component"))
     shared = foreign.groupBy("vertex", "n_shingles").count()
-    at_best = similarity.links(F.col("count"), F.col("n_shingles"), F.col("count"))
-    return members.join(shared.where(at_best), "vertex", "left_semi")
+    return shared.where(similarity.links(F.col("count"), F.col("n_shingles"), F.col("count")))
 
 
 def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
