@@ -16,7 +16,9 @@ from pyspark.sql.types import LongType
 
 from leadlake.llm.buffers import PORTION_BYTES, flat_bytes, offsets_of, portions, ranges
 from leadlake.llm.frames import whole_text
+from leadlake.operators.joins import join_on
 from leadlake.schemas import TEXT, record
+from leadlake.sources.scratch import stage
 
 ESCAPE = "\\"
 
@@ -173,8 +175,16 @@ def digest_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
         while rows := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ordered = chats.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.select("conv_id", "formatted", "loss_spans").mapInArrow(read_back, schema)
+    # Only the few conversations that have several parts need to be shuffled again.
+    split = stage(chats.groupBy("conv_id").count().where("count > 1"))
+    whole, in_parts = (
+        join_on(chats, split, ["conv_id"], how, nulls_match=True)
+        for how in ("left_anti", "left_semi")
+    )
+    ordered = in_parts.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.asc_nulls_last("part")
+    )
+    return whole.mapInArrow(read_back, schema).union(ordered.mapInArrow(read_back, schema))
 
 
 def _digest(parts: Iterator[dict], template: Template) -> dict:
