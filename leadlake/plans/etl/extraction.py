@@ -18,6 +18,7 @@ from leadlake.operators.bronze import (
     open_pages,
 )
 from leadlake.operators.groups import latest_per_key
+from leadlake.operators.sizing import spread
 from leadlake.plans.etl import layout
 from leadlake.plans.inputs import load_definitions, load_pages
 from leadlake.schemas import BRONZE_QUESTIONS, BRONZE_RESPONSES
@@ -66,7 +67,7 @@ def land_questions(definitions: DataFrame, bronze_dir: str) -> DataFrame:
 
     Fetches that could not be used are reported beside them.
     """
-    with staged(open_definitions(definitions)) as opened:
+    with staged(open_definitions(spread(definitions))) as opened:
         newest, _ = run_together(
             definitions.sparkSession,
             lambda: stage(latest_per_key(opened.where("reason IS NULL"), ["form_id"], FETCH_ORDER)),

@@ -154,3 +154,13 @@ def test_neither_words_nor_themes_have_a_limit(spark, tmp_path, themes, words, s
     assert found.pop("alone") == themes + 1
     pairs = {(theme, found[key]) for key, theme in (planted | {"rare": 0}).items()}
     assert len(pairs) == themes and {topic for _, topic in pairs} == set(range(1, themes + 1))
+
+
+def test_every_shared_goal_with_a_word_gets_one_of_a_few_themes(spark):
+    folder = data_dir("sf0.1")
+    worded = topics.goal_words(load_answers(spark, folder)).where("size(words) > 0")
+    tagged = topics.goal_topics(spark, folder).join(worded, "landing_id")
+    sizes = Counter(words for (words,) in tuples(tagged.select("topic_words")))
+    assert None not in sizes
+    main = [size for size in sizes.values() if size > 0.1 * sizes.total()]
+    assert len(main) == 6 and sum(main) > 0.9 * sizes.total(), sizes
