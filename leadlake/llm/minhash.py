@@ -157,8 +157,10 @@ def _components(members: DataFrame, full_sets: DataFrame, similarity: Similarity
     components = star_components(_compare(placed, full_sets, similarity))
 
     # A bucket whose members all had the same home block has been compared in full.
-    homes = placed.groupBy("vertex").agg(F.min_by(F.col("blocks")[0], "leader").alias("home"))
-    labelled = stage(members.join(_with_component(homes, components), "vertex"))
+    homes = placed.groupBy("vertex").agg(
+        F.min_by(F.col("blocks")[0], "leader").alias("home"), F.min("leader").alias("leader")
+    )
+    labelled = stage(members.drop("leader").join(_with_component(homes, components), "vertex"))
     undecided = _keys_with_several(labelled, "bucket", "component", "home")
     release_shuffles(members.sparkSession)
     if not undecided.isEmpty():
@@ -214,15 +216,27 @@ def _sharing_enough(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
     """``blocks`` in which every two components of a bucket meet.
 
-    The buckets of one leader have much the same members, and are taken together. Their largest
-    component has blocks of its own, which need not meet each other.
+    A family is the part of a component that follows one leader. Buckets that the same family
+    dominates have much the same members, and are taken together. Their largest component has blocks
+    of its own, which need not meet each other.
     """
-    mixed = _having(members, _keys_with_several(members, "bucket", "component"))
-    groups = stage(mixed.select("leader", "vertex", "n_shingles", "component").distinct())
+    dominated = stage(
+        members.groupBy("bucket", "leader", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(xxhash64(leader, component), (count, component)) AS family"),
+            F.expr("sum(count) AS count"),
+            F.expr("min(component) < max(component) AS mixed"),
+        )
+        .where("mixed")
+    )
+    mixed = lookup(members, dominated, ["bucket"], "inner", counts=dominated, spread_by=["vertex"])
+    groups = stage(mixed.select("family", "vertex", "n_shingles", "component").distinct())
     layout = stage(
-        groups.groupBy("leader", "component")
+        groups.groupBy("family", "component")
         .agg(F.sum(_load()).alias("load"))
-        .groupBy("leader")
+        .groupBy("family")
         .agg(
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load")).alias("inner_blocks"),
@@ -234,9 +248,9 @@ def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
     own = F.when(in_largest, outer + F.pmod(ticket, inner)).otherwise(F.pmod(ticket, outer))
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
     blocks = F.transform(
-        partners, lambda other: F.xxhash64("leader", F.sort_array(F.array(own, other)))
+        partners, lambda other: F.xxhash64("family", F.sort_array(F.array(own, other)))
     )
-    sized = lookup(groups, layout, ["leader"], spread_by=["vertex"])
+    sized = lookup(groups, layout, ["family"], spread_by=["vertex"])
     return sized.select("vertex", "component", blocks.alias("blocks"))
 
 
