@@ -16,12 +16,16 @@ from pyspark.sql.types import LongType
 
 from leadlake.llm.buffers import PORTION_BYTES, flat_bytes, offsets_of, portions, ranges
 from leadlake.llm.frames import whole_text
-from leadlake.operators.joins import join_on
+from leadlake.operators.joins import join_on, lookup
+from leadlake.operators.ordered import OrderedGroups, sum_before
 from leadlake.schemas import TEXT, record
-from leadlake.sources.scratch import stage
+from leadlake.sources.scratch import release, stage
 
 ESCAPE = "\\"
 
+# In a part, a turn takes one place for every so many bytes that it has begun.
+PLACE_BYTES = 8192
+
 _DIGESTS_PER_BATCH = 4096
 
 
@@ -80,23 +84,25 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, and ``loss_spans``: the ``start``
-    and exclusive ``end``, in code points, of each trained role's text. A conversation gets a
-    further ``part`` for every ``turns_per_part`` turn numbers, so that an endless one is spread
-    over tasks. Its parts, in order and end to end, are the whole.
-
-    A null text or role is empty. Turns without a number come last, in a null part. Turns with the
-    same number, repeated rows too, are all kept and ordered by role and text. Rows without an id
-    form one conversation. No rows give no rows, and other columns are ignored.
+    and exclusive ``end``, in code points, of each trained role's text. A part holds at most
+    ``turns_per_part`` turns, and fewer if they are long, so that an endless conversation is spread
+    over tasks however its turns are numbered. Its parts count from 0, and end to end are the whole.
+
+    A null text or role is empty, and a very long text stays in one part. Turns without a number
+    come last. Turns with the same number, repeated rows too, are all kept and ordered by role and
+    text. Rows without an id form one conversation. No rows give no rows, and other columns are
+    ignored.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    part = F.expr(f"turn DIV {turns_per_part}")
+    if turns_per_part < 1:
+        raise ValueError("A part holds at least one turn.")
+    role = F.coalesce("role", F.lit("")).alias("role")
+    plain = turns.select("conv_id", "turn", role, whole_text().alias("text"))
+    sized = plain.withColumn("size", F.octet_length("role") + F.octet_length("text"))
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     parts = (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _with_part(sized, turns_per_part)
         .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.sum(F.octet_length("turn.text")).alias("size"),
-        )
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("size").alias("size"))
     )
 
     @F.arrow_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
@@ -108,6 +114,32 @@ def format_chats(
     return assembled.select("conv_id", "part", "chat.*")
 
 
+def _with_part(turns: DataFrame, places_per_part: int) -> DataFrame:
+    """Add each turn's ``part``, from the places that the earlier turns of its conversation take.
+
+    For a conversation that fits one part this is 0, so only the others have to be put in order.
+    """
+    places = F.least(F.ceil(F.greatest("size", F.lit(1)) / PLACE_BYTES), F.lit(places_per_part))
+    overlong = stage(
+        turns.groupBy("conv_id")
+        .agg(F.count("*").alias("count"), F.sum(places).alias("places"))
+        .where(F.col("places") > places_per_part)
+    )
+    first_part = F.lit(0).cast("long")
+    if overlong.isEmpty():
+        release(overlong)
+        return turns.withColumn("part", first_part)
+    fitting, others = (
+        lookup(turns, overlong.select("conv_id"), ["conv_id"], how, True, counts=overlong)
+        for how in ("left_anti", "left_semi")
+    )
+    ordered = OrderedGroups(others, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    numbered = ordered.scan(taken=sum_before(places)).selectExpr(
+        *turns.columns, f"taken DIV {places_per_part} AS part"
+    )
+    return fitting.withColumn("part", first_part).union(numbered)
+
+
 def _assembled(chats: pa.Array, template: Template) -> pa.Array:
     turns = chats.flatten()
     first_turns = offsets_of(chats.value_lengths().to_numpy())
@@ -176,7 +208,7 @@ def digest_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Only the few conversations that have several parts need to be shuffled again.
-    split = stage(chats.groupBy("conv_id").count().where("count > 1"))
+    split = stage(chats.where("part > 0").select("conv_id").distinct())
     whole, in_parts = (
         join_on(chats, split, ["conv_id"], how, nulls_match=True)
         for how in ("left_anti", "left_semi")

@@ -9,6 +9,7 @@ import pytest
 from leadlake.llm import chat
 from leadlake.llm.chat import Template, digest_chats, format_chats
 from leadlake.llm.queries import formatted_chats
+from leadlake.sources.scratch import stage
 from tests.llm.support import SCHEMAS, shared_table
 from tests.support import data_dir, frame, tuples
 
@@ -30,6 +31,10 @@ def read_back(chats):
     return {row[0]: row[1:5] for row in tuples(digest_chats(chats))}
 
 
+def turns_by_part(chats):
+    return sorted((row.part, len(Template().parse(row.formatted))) for row in chats.collect())
+
+
 def test_the_shared_conversations_survive_the_round_trip(spark):
     expected = plain_digests(row.values() for row in shared_table("conversations"))
     assert read_back(formatted_chats(spark, data_dir("sf0.01"))) == expected
@@ -75,6 +80,26 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert sorted(row.part for row in format_chats(turns).collect()) == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("numbers", [[None], [7], [0, 1, None]])
+def test_parts_stay_small_when_turn_numbers_tie_or_are_missing(spark, as_if_large, numbers):
+    rows = [(None, numbers[n % len(numbers)], "assistant", f"line {n % 50}") for n in range(200)]
+    chats = stage(format_chats(frame(spark, rows, SCHEMAS["conversations"]), turns_per_part=20))
+    assert turns_by_part(chats) == [(part, 20) for part in range(10)]
+    assert read_back(chats) == plain_digests(rows)
+
+
+def test_a_short_conversation_is_one_row_however_far_apart_its_numbers_lie(spark):
+    rows = [(1, turn, "user", "hi") for turn in (-(10**12), 0, 10**12, None)]
+    assert turns_by_part(format_chats(frame(spark, rows, SCHEMAS["conversations"]))) == [(0, 4)]
+
+
+def test_long_turns_fill_a_part_sooner(spark):
+    lengths = [1, 1, 1, 1, 100, 1]
+    rows = [(1, n, "user", "x" * times * chat.PLACE_BYTES) for n, times in enumerate(lengths)]
+    chats = format_chats(frame(spark, rows, SCHEMAS["conversations"]), turns_per_part=4)
+    assert turns_by_part(chats) == [(0, 2), (1, 2), (2, 1), (3, 1)]
+
+
 def test_other_columns_are_ignored_and_no_turns_give_no_rows(spark):
     turns = frame(spark, [(1, 0, "user", "hi")], SCHEMAS["conversations"])
     clashing = turns.selectExpr(
