@@ -17,6 +17,7 @@ from leadlake.plans.etl.lead_table import build_gold
 from leadlake.plans.etl.merges import leads_table, merge_bronze
 from leadlake.plans.etl.question_versions import update_history
 from leadlake.plans.etl.registry import register_batch
+from leadlake.plans.etl.retention import parse_cutoff, purge
 from leadlake.plans.etl.runs import parse_run_date, refresh, run_day
 from leadlake.plans.etl.warehouse import load_star
 from leadlake.plans.inputs import load_definitions, load_pages
@@ -51,6 +52,8 @@ _FOLDERS = {
     "table_dir": "the table that the job keeps",
     "store_dir": "holds the merged answers, submissions and leads",
     "star_dir": "holds the lead fact and its three dimensions",
+    "stored_dir": "holds form_answers, form_submissions, call_bookings and leads as <name>.parquet",
+    "purged_dir": "gets the same tables without the inactive people, and an account",
     "export_dir": "gets one table per form, and their manifest",
     "report_dir": "gets one table per report",
     "stream_dir": "holds the stream's checkpoint and tables",
@@ -93,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", "update the history of the questions", "data_dir", "table_dir")
     history.add_argument("--since", type=parse_run_date, help="skip earlier run dates")
 
+    purging = command("purge", "rewrite tables without inactive people", "stored_dir", "purged_dir")
+    purging.add_argument("--cutoff", required=True, type=parse_cutoff, help="like 2025-06-01, UTC")
+
     stream = command("stream", "run a stream", "data_dir", "stream_dir", choices=list(STREAMS))
     stream.add_argument("--every", help='go on after catching up, at an interval like "5 minutes"')
 
@@ -137,6 +143,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             publish_reports(leads, args.report_dir)
         case "history":
             update_history(load_definitions(spark, args.data_dir), args.table_dir, args.since)
+        case "purge":
+            purge(spark, args.cutoff, args.stored_dir, args.purged_dir)
         case "stream":
             start, *tables = STREAMS[args.name]
             streams = [stream_table(spark, args.data_dir, table) for table in tables]

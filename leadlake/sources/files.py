@@ -49,6 +49,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with all of its content, or not at all."""
     draft = f"{path}.draft"
     write_text(spark, draft, text)
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which nothing may have yet."""
     system, location = locate(spark, path)
     if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was published by another writer")

@@ -61,14 +61,21 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """``scratch_folder`` for the length of a block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _remove_own(spark, folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``stage`` for the length of a block, so that a stream leaves nothing behind per batch."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    try:
+    with temporary_folder(rows.sparkSession, "staged") as folder:
         yield _written(rows, folder)
-    finally:
-        _remove_own(rows.sparkSession, folder)
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 """Parquet tables and bronze CSV files, always read with a declared schema."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.schemas import TABLES
-from leadlake.sources.files import is_file
+from leadlake.sources.files import is_file, publish
 
 # The bronze dialect: a header in every file, and quotes escaped by doubling them.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
@@ -48,6 +50,13 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def publish_parquet(rows: DataFrame, path: str) -> None:
+    """Make a new table appear with all of its rows, or not at all. A stop can leave a draft."""
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    publish(rows.sparkSession, draft, path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Bronze CSV from a file or folder. Fields may span lines; an empty field is null.
 
