@@ -133,7 +133,9 @@ def _with_part(turns: DataFrame, places_per_part: int) -> DataFrame:
         lookup(turns, overlong.select("conv_id"), ["conv_id"], how, True, counts=overlong)
         for how in ("left_anti", "left_semi")
     )
-    ordered = OrderedGroups(others, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    # Equal rows can trade places, so the partition that they come from may cut them into ranges.
+    order = [F.asc_nulls_last("turn"), "role", "text", "origin"]
+    ordered = OrderedGroups(others.withColumn("origin", F.spark_partition_id()), ["conv_id"], order)
     numbered = ordered.scan(taken=sum_before(places)).selectExpr(
         *turns.columns, f"taken DIV {places_per_part} AS part"
     )
