@@ -8,6 +8,7 @@ repeated in every stage, and no rows in give no rows out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.cli import run_command
 from leadlake.llm.decontamination import find_contamination
 from leadlake.llm.minhash import drop_near_duplicates
 from leadlake.llm.mixing import mix_sources
@@ -83,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    run_command(run)
