@@ -22,7 +22,7 @@ EMAILS = [
     ("nameless", ""),
     (None, "bob@gone.example"),
 ]
-VISITS = [("ada", MAY), ("bob", MAY), ("blank", MAY), ("nameless", CUTOFF), ("1", MAY), (None, JULY)]
+VISITS = {"ada": MAY, "bob": MAY, "blank": MAY, "nameless": CUTOFF, "1": MAY, None: JULY}
 CHANGES = [(1, "typo@mail.example", MAY), (1, "ADA@mail.example", JULY), (2, None, MAY)]
 
 ACCOUNT = [
@@ -51,7 +51,7 @@ def data(spark, tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("people"),
         form_answers=[(visit, "q", "q02_mail", "email", email) for visit, email in EMAILS],
-        form_submissions=[{"landing_id": visit, "landed_at_ts": at} for visit, at in VISITS],
+        form_submissions=[{"landing_id": visit, "landed_at_ts": VISITS[visit]} for visit in VISITS],
         call_bookings=[
             {"booking_id": booking, "invitee_email": email, "updated_at": at}
             for booking, email, at in CHANGES
@@ -84,7 +84,7 @@ def test_the_query_leaves_no_file_with_a_purged_row(spark, data):
     assert " Ada@mail.example" in left and "bob@gone.example" not in left
 
 
-def test_a_purge_resumes_after_a_stop_and_only_reads_its_input(spark, stored, tmp_path, monkeypatch):
+def test_a_stopped_purge_resumes_and_only_reads_its_input(spark, stored, tmp_path, monkeypatch):
     def stop_at_the_leads(rows, path):
         if path.endswith("leads.parquet"):
             raise Stop
