@@ -78,13 +78,19 @@ def held_out(folds: int, fold: int = 2) -> Column:
 def sample_per_label(rows: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` distinct rows of each non-null ``label``, drawn by a hash of all columns.
 
-    ``draw`` numbers a label's rows from 1, and ``count`` says how many it has in all. Rows are
-    thinned where they are read, so only about twice the limit per label is shuffled.
+    ``draw`` numbers a label's rows from 1, and ``count`` says how many distinct ones it has in all,
+    so copies change nothing. Rows are thinned where they are read: apart from one hash per row,
+    only about twice the limit per label is shuffled.
     """
-    rows = rows.where("label IS NOT NULL")
-    totals = stage(rows.groupBy("label").count())
-    ticket = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    thinned = lookup(rows, totals, ["label"], "inner", counts=totals).where(
+    rows, identity = rows.where("label IS NOT NULL"), F.xxhash64(*rows.columns)
+    totals = stage(
+        rows.groupBy("label").agg(
+            F.count("*").alias("count"), F.count_distinct(identity).alias("kinds")
+        )
+    )
+    sizes = totals.selectExpr("label", "kinds AS count")
+    ticket = F.pmod(identity, F.lit(_DRAWS)) / _DRAWS
+    thinned = lookup(rows, sizes, ["label"], "inner", counts=totals).where(
         ticket * F.col("count") < 2 * limit + 16
     )
     draw = F.row_number().over(Window.partitionBy("label").orderBy(ticket))
