@@ -26,13 +26,20 @@ FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for
 
 @dataclass(frozen=True)
 class Overlap:
-    """An overlap is ``window`` aligned positions, of which at most ``substitutions`` differ."""
+    """An overlap is ``window`` aligned positions, of which at most ``substitutions`` differ.
+
+    An item with too few words for that overlaps where it stands whole and unchanged. Below
+    ``shortest_item`` words it never does, since clean texts hold such phrases by chance.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
+    shortest_item: int = 8
 
     def __post_init__(self) -> None:
+        if all(offsets[-1] >= self.shortest_item for offsets in self.offsets):
+            raise ValueError(f"No mask fits in an item of {self.shortest_item} words.")
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(
                 all(shift + offset not in replaced for offset in offsets)
@@ -51,6 +58,11 @@ class Overlap:
         """How many positions ahead of a seed its window can begin."""
         return self.window - 1 - min(offsets[-1] for offsets in self.offsets)
 
+    def needed(self, item_words: Column) -> Column:
+        """How many words of a window must be equal, for an item of that many words."""
+        whole = F.greatest(item_words, F.lit(self.shortest_item))
+        return F.least(whole, F.lit(self.window - self.substitutions))
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -58,7 +70,8 @@ def find_contamination(
     """Add whether each whole text overlaps the ``text`` of a benchmark item.
 
     Words are runs of letters and digits, in lower case. A position beyond the end of either text
-    counts as differing, so by default 11 equal words in a row are enough and fewer never are.
+    counts as differing, so by default 11 equal words in a row are enough. Fewer are enough only if
+    they are all of an item, and at least 8.
 
     - ``contaminated``: whether there is an overlap.
     - ``item_id``: the smallest id among the overlapping items; null if there is none, or none has
@@ -71,17 +84,17 @@ def find_contamination(
     other columns pass through unless a result has their name.
     """
     items = benchmark.select("item_id", whole_text().alias("text"))
+    needed = overlap.needed(F.size("words") - overlap.reach).alias("needed")
     known = stage(
         _seeds(items, ["item_id"], overlap)
-        .groupBy("seed", _surroundings(overlap).alias("item_words"))
+        .groupBy("seed", _surroundings(overlap).alias("item_words"), needed)
         .agg(F.min("item_id").alias("item_id"))
     )
     likely = _passing_filter(_seeds(keyed(docs), KEY, overlap), known)
     hits = stage(likely.select(*KEY, "at", "seed", _surroundings(overlap).alias("doc_words")))
     matched = _most_equal_words(F.col("doc_words"), F.col("item_words"), overlap)
-    verified = matched >= overlap.window - overlap.substitutions
     found = stage(
-        many_to_many(hits, known, ["seed"], verified)
+        many_to_many(hits, known, ["seed"], matched >= F.col("needed"))
         .groupBy(*KEY)
         .agg(
             F.lit(True).alias("contaminated"),

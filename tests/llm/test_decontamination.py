@@ -22,9 +22,11 @@ from tests.support import data_dir, frame
 
 def by_all_alignments(texts, items):
     """Per text the smallest overlapping item and the most equal words in 13 aligned positions."""
-    places = defaultdict(list)
+    places, needed = defaultdict(list), {}
     for item_id, item in items:
-        for at, word in enumerate(re.findall(r"[^\W_]+", (item or "").lower())):
+        words = re.findall(r"[^\W_]+", (item or "").lower())
+        needed[item_id] = len(words) if 8 <= len(words) < 11 else 11
+        for at, word in enumerate(words):
             places[word].append((item_id, at))
     results = []
     for text in texts:
@@ -35,8 +37,9 @@ def by_all_alignments(texts, items):
         found = [
             (item_id, most)
             for (item_id, _), own in equal.items()
-            if len(own) >= 11
-            and (most := max(sum(first <= at < first + 13 for at in own) for first in own)) >= 11
+            if len(own) >= needed[item_id]
+            and (most := max(sum(first <= at < first + 13 for at in own) for first in own))
+            >= needed[item_id]
         ]
         item_ids, counts = zip(*found or [(None, 0)])
         results.append((bool(found), min(item_ids), max(counts)))
@@ -69,7 +72,17 @@ def test_no_overlap_is_missed_wherever_words_are_replaced(spark, as_if_large):
         texts.append(dice.choice([" ", "!!\n"]).join(before + passage + after).title())
     expected = by_all_alignments(texts, items)
     assert verdicts(spark, texts, items) == expected
-    assert {row[2] for row in expected} == {0, 11, 12, 13}
+    assert {row[2] for row in expected} == {0, 10, 11, 12, 13}
+
+
+def test_a_short_item_counts_only_whole_and_unchanged(spark):
+    too_short, short, long = invented_words(1, 7), invented_words(2, 9), invented_words(3, 30)
+    items = [too_short, short, long, long[:8]]
+    passages = [too_short, short, short[:-1], [*short[:5], "replaced", *short[6:]], long[:10]]
+    texts = [" ".join([prose(4, 20), *passage, prose(5, 20)]) for passage in passages]
+    clean = (False, None, 0)
+    found = verdicts(spark, texts, list(enumerate(map(" ".join, items))))
+    assert found == [clean, (True, 1, 9), clean, clean, (True, 3, 8)]
 
 
 def test_a_passage_at_the_end_of_a_long_text_is_found(spark):
@@ -86,3 +99,5 @@ def test_masks_that_could_miss_an_overlap_are_refused():
     assert Overlap(masks=("11010011",)).reach == 5
     with pytest.raises(ValueError, match="No mask fits"):
         Overlap(masks=("111111",))
+    with pytest.raises(ValueError, match="No mask fits"):
+        Overlap(shortest_item=6)
