@@ -44,22 +44,41 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> Silve
 
 
 def describe_silver(silver: Silver) -> DataFrame:
-    """Rows, nulls and distinct values of every silver column, from one scan per table."""
+    """Rows, nulls and distinct values of every silver column, from one scan per table.
 
-    def describe(name: str, table: DataFrame) -> DataFrame:
-        figures = ", ".join(
-            f"'{column}', count(*), count(*) - count({column}), count(DISTINCT {column})"
-            for column in table.columns
-        )
-        return table.select(
-            F.lit(name).alias("table_name"),
-            F.expr(
-                f"stack({len(table.columns)}, {figures}) "
-                "AS (column_name, row_count, null_count, distinct_count)"
-            ),
+    The cells of all tables are counted together. A distinct count per column would instead copy
+    each row, in its full width, once for every column.
+    """
+    column = ["table_name", "column_name"]
+    cells = reduce(DataFrame.union, map(_cells, layout.SILVER_TABLES, silver))
+    # An empty table has no cells, so every column also enters as a null that occurs zero times.
+    columns = [
+        F.struct(F.lit(name), F.lit(field), F.lit(None).cast("string"), F.lit(0))
+        for name, table in zip(layout.SILVER_TABLES, silver)
+        for field in table.columns
+    ]
+    unfilled = silver.answers.sparkSession.tvf.inline(F.array(*columns))
+    return (
+        cells.groupBy(*column, "value")
+        .count()
+        .union(unfilled)
+        .groupBy(*column)
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
         )
+    )
+
 
-    return reduce(DataFrame.union, map(describe, layout.SILVER_TABLES, silver))
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """Every value as text. Instants become numbers first, as local times repeat in autumn."""
+    exact = table.withColumns(
+        {column: F.unix_micros(column) for column, kind in table.dtypes if kind == "timestamp"}
+    )
+    texts = [F.col(column).cast("string") for column in table.columns]
+    named = exact.select(F.lit(name).alias("table_name"), *texts)
+    return named.unpivot("table_name", table.columns, "column_name", "value")
 
 
 def silver_answers(spark: SparkSession, data_dir: str) -> DataFrame:
