@@ -3,7 +3,8 @@
 Every pass is staged, so that plans stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = stage(_contracted(edges, merged))
         release(edges)
         edges = contracted
-    release(edges)
-    return reduce(_through, reversed(merges)).select("vertex", "component")
+    labels = stage(_final_labels(merges))
+    release(edges, *merges)
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,14 +59,15 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _through(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Carry the labels of an earlier pass on to what they became in the later ones."""
-    onward = later.selectExpr("vertex AS via", "component")
-    pointing = earlier.selectExpr("vertex", "component AS via")
-    joined = lookup(pointing, onward, ["via"], spread_by=["vertex"])
-    labels = stage(joined.selectExpr("vertex", "coalesce(component, via) AS component"))
-    release(later, earlier)
-    return labels
+def _final_labels(merges: Sequence[DataFrame]) -> DataFrame:
+    """Carry the labels of each pass on to what they became in the later ones, in a single job."""
+    labels = merges[-1]
+    for later, earlier in pairwise(reversed(merges)):
+        onward = labels.selectExpr("vertex AS via", "component")
+        pointing = earlier.selectExpr("vertex", "component AS via")
+        joined = lookup(pointing, onward, ["via"], spread_by=["vertex"], sized_like=later)
+        labels = joined.selectExpr("vertex", "coalesce(component, via) AS component")
+    return labels.select("vertex", "component")
 
 
 def tree_roots(links: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def lookup(
     condition: Column | None = None,
     counts: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, among which a key may be very frequent, to a table with few rows per key.
 
@@ -38,8 +39,11 @@ def lookup(
     Finding the hot keys takes a pass over the facts, unless ``counts`` already has the ``count`` of
     each key. A hot key is split by the partitions that its facts come from, and within a partition
     by the ``spread_by`` columns. No other column is read for it.
+
+    Spark takes a join to be as large as the product of its sides. For a dimension that comes out of
+    one, ``sized_like`` names a stored table with at least as many and as wide rows.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         return join_on(facts, F.broadcast(dimension), keys, how, nulls_match, condition)
     salted, copies = _salt(facts, dimension, keys, counts, spread_by)
     joined = join_on(salted, copies.drop("_salts"), [*keys, "_salt"], how, nulls_match, condition)

@@ -172,6 +172,12 @@ def test_components_of_chains_stars_and_rings(spark):
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, ring, pair)))
 
 
+def test_labels_are_carried_through_all_passes_without_a_broadcast(spark, as_if_large):
+    edges = frame(spark, list(itertools.pairwise(range(8))) + [(8, 9)], "a int, b int")
+    labels = [component for _, component in tuples(graphs.connected_components(edges))]
+    assert labels == 8 * labels[:1] + 2 * labels[-1:] and labels[0] != labels[-1]
+
+
 def test_roots_of_deep_trees_and_none_for_cycles(spark):
     chain = [(number + 1, number) for number in range(70)]
     siblings = [(number, 3) for number in range(100, 130)]
