@@ -17,6 +17,13 @@ ROWS_PER_SALT = 1_000
 # result, and holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
 
+# With this many keys to a 64-bit word, Bloom filters leave about one key in a hundred undecided.
+KEYS_PER_WORD = 8
+
+# Bounds a broadcast Bloom filter to 8 MB of bits. A fuller one decides fewer keys, and the others
+# are joined, with the same result.
+MAX_FILTER_WORDS = 2**20
+
 
 def lookup(
     facts: DataFrame,
@@ -86,6 +93,46 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(stored, F.broadcast(wanted), keys, "left_semi", nulls_match=True)
 
 
+def sift(facts: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+    """The facts whose key stays: an exact semi join that leaves most facts where they are read.
+
+    ``verdicts`` must have every key of the facts, with its ``count`` of rows and whether it
+    ``stays``. A null key goes, and so does a key with a null verdict.
+
+    Keys too many to broadcast are summed up in two Bloom filters, of those that stay and of those
+    that go. A key is always in its own filter, so one that the other lacks is decided on the spot.
+    Only the facts of keys that are in both are shuffled, to be joined.
+    """
+    staying = verdicts.where("stays")
+    keys = staying.select(key)
+    if fits_broadcast(keys):
+        return lookup(facts, keys, [key], "left_semi")
+
+    words = min(verdicts.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    code = f"xxhash64(`{key}`)"
+    # All three bits of a key lie in one word, so that a single lookup finds them.
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12))
+    place = {"_word": F.expr(f"pmod(shiftright({code}, 18), {words})"), "_bits": F.expr(bits)}
+    filters = F.broadcast(
+        verdicts.withColumns(place)
+        .groupBy("_word")
+        .agg(
+            F.expr("bit_or(if(stays, _bits, 0)) AS _staying"),
+            F.expr("bit_or(if(stays, 0, _bits)) AS _going"),
+        )
+    )
+
+    def may_stay(rows: DataFrame, condition: Column) -> DataFrame:
+        found = F.expr("(_staying & _bits) = _bits") & condition
+        placed = rows.withColumns(place)
+        return join_on(placed, filters, ["_word"], "left_semi", condition=found).drop(*place)
+
+    may_go = F.expr("(_going & _bits) = _bits")
+    undecided = may_stay(facts, may_go)
+    joined = lookup(undecided, may_stay(keys, may_go), [key], "left_semi", counts=verdicts)
+    return may_stay(facts, ~may_go).union(joined)
+
+
 def _salt(
     facts: DataFrame,
     other: DataFrame,

@@ -2,16 +2,16 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadlake.operators import chains, graphs, ordered
+from leadlake.operators import chains, graphs, joins, ordered
 from leadlake.operators.groups import latest_per_key, with_total
-from leadlake.operators.joins import fan_out, lookup, many_to_many, narrow_to
+from leadlake.operators.joins import fan_out, lookup, many_to_many, narrow_to, sift
 from leadlake.operators.quantiles import exact_quantiles
 from leadlake.operators.typos import one_edit_apart
 from leadlake.sources import scratch
@@ -67,6 +67,21 @@ def test_a_small_dimension_is_broadcast_and_the_facts_stay_in_place(facts, label
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("words", [1, 8, 1000])
+def test_sifting_is_exact_however_full_the_filters_are(spark, words, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    keys = Counter(KEYS + [f"key {number % 400}" for number in range(600)])
+    stays = dict(zip(keys, itertools.cycle([True, True, False, None])))
+    rows = list(enumerate(keys.elements()))
+    verdicts = [(key, count, stays[key]) for key, count in keys.items()]
+    kept = sift(
+        frame(spark, rows, "number int, key string"),
+        frame(spark, verdicts, "key string, count long, stays boolean"),
+        "key",
+    )
+    assert tuples(kept) == [(number, key) for number, key in rows if key and stays[key]]
+
+
 def test_fanning_out_keeps_a_parent_without_facts_once(facts, labels, as_if_large):
     assert_same_rows(fan_out(labels, facts, ["key"]), labels.join(facts, "key", "left"))
 

@@ -100,6 +100,28 @@ def test_a_stopped_purge_resumes_and_only_reads_its_input(spark, stored, tmp_pat
     assert contents(stored) == untouched
 
 
+def test_large_tables_give_the_same_account(spark, stored, tmp_path, as_if_large):
+    assert tuples(purge(spark, CUTOFF, stored, str(tmp_path))) == ACCOUNT
+
+
+def test_most_rows_are_purged_without_a_shuffle(spark, tmp_path, as_if_large):
+    visits = [{"landing_id": str(n), "landed_at_ts": (JULY, MAY)[n % 2]} for n in range(2000)]
+    stored = write_tables(tmp_path / "stored", form_submissions=visits)
+    submissions = spark.read.parquet(f"{stored}/form_submissions.parquet")
+    submissions.write.parquet(f"{stored}/leads.parquet")
+    spark.range(0, 20_000, 1, 4).selectExpr(
+        "string(id % 2000) AS landing_id",
+        "string(spark_partition_id()) AS question_ref",
+        "'yes' AS answer_value",
+    ).write.parquet(f"{stored}/form_answers.parquet", mode="overwrite")
+    purge(spark, CUTOFF, stored, f"{tmp_path}/purged")
+    # Each stored file has a ref of its own, so a file with several holds rows that were shuffled.
+    files = (tmp_path / "purged/form_answers.parquet").glob("part-*.parquet")
+    refs = [pq.read_table(path)["question_ref"] for path in files]
+    assert sum(map(len, refs)) == 10_000
+    assert sum(len(column) for column in refs if len(column.unique()) > 1) < 500
+
+
 def test_purging_again_removes_nothing_and_needs_a_new_folder(spark, stored, tmp_path):
     once, twice = f"{tmp_path}/once", f"{tmp_path}/twice"
     main(["purge", stored, once, "--cutoff", "2025-06-01"])
