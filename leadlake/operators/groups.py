@@ -33,3 +33,12 @@ def with_total(counts: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     totals = counts.groupBy(*keys).agg(F.sum(value).alias(name))
     return lookup(counts, totals, keys, nulls_match=True)
+
+
+def deal(rows: DataFrame, tasks: int, keys: Sequence[Column | str]) -> DataFrame:
+    """Shuffle the rows by ``keys`` to that many tasks, and number each row's in column ``_task``.
+
+    A grouping that includes ``_task`` is then done within the task, whatever its other keys are.
+    """
+    task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 # Less compressed input than this is not worth a task of its own.
 MIN_TASK_BYTES = 64 * 1024
 
+# Compressed text grows a hundredfold in the hash table of a grouping that keeps most rows apart.
+GROUPING_TASK_BYTES = 3 * 1024**2
+
+# Guards against estimates that are far too high, as those of joins are.
+MAX_GROUPING_TASKS = 20_000
+
 
 def _size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -30,6 +36,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def grouping_tasks(rows: DataFrame) -> int:
+    """How many tasks can each hold their share of the rows in memory. It grows with the rows."""
+    size = _size_in_bytes(rows)
+    if size >= _settings(rows).defaultSizeInBytes():
+        return shuffle_partitions(rows)
+    needed = min(math.ceil(size / GROUPING_TASK_BYTES), MAX_GROUPING_TASKS)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, row_group_bytes: int = 1) -> DataFrame:
     """Repartition a table that is too small to be split by its scan, ahead of costly parsing.
 

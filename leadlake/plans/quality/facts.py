@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from leadlake.functions.contacts import is_usable_email, is_usable_phone
 from leadlake.functions.text import campaign_tag
 from leadlake.functions.times import seconds_between, utc_date
+from leadlake.operators.groups import deal
 from leadlake.operators.joins import lookup
 from leadlake.operators.naming import collect_columns
 from leadlake.operators.silver import Silver, offered_choices
+from leadlake.operators.sizing import grouping_tasks
 from leadlake.plans.inputs import (
     load_answers,
     load_leads,
@@ -139,20 +141,32 @@ def unlisted_choice_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unlisted_choices(load_answers(spark, data_dir), load_questions(spark, data_dir))
 
 
+def _count_landings(answers: DataFrame) -> DataFrame:
+    """How many different landing ids have ``given`` each value (level 0), ref (1) and anything (2).
+
+    Nearly all answers are distinct, so grouping them in the scan would hold a whole split in
+    memory. Each grouping runs after a shuffle instead, in tasks whose number follows the input.
+    """
+    tasks = grouping_tasks(answers)
+    group = ["level", "question_ref", "value"]
+    levels = "stack(3, 0, question_ref, answer_value, 1, question_ref, NULL, 2, NULL, NULL)"
+    # A landing id's rows meet split by split first, so that a replayed one never fills a task.
+    split_by_split = ["landing_id", F.spark_partition_id()]
+    thinned = (
+        deal(answers.where("landing_id IS NOT NULL"), tasks, split_by_split)
+        .select("_task", "landing_id", F.expr(levels).alias(*group))
+        .distinct()
+    )
+    distinct = deal(thinned, tasks, ["landing_id", *group]).distinct()
+    shares = distinct.groupBy("_task", *group).count()
+    return shares.repartition(tasks, *group).groupBy(*group).agg(F.sum("count").alias("given"))
+
+
 def profile_answers(answers: DataFrame) -> DataFrame:
     """Per ref: coverage, nulls, variety, length and the commonest value. Repeats count once."""
-    columns = ["landing_id", "question_ref", "value"]
-    # One scan counts the landing ids per value (level 0), per ref (1) and in all (3).
-    counts = (
-        answers.where("landing_id IS NOT NULL")
-        .withColumnRenamed("answer_value", "value")
-        .groupingSets([columns, columns[:2], columns[:1]], *columns)
-        .agg(F.grouping_id().alias("level"))
-        .groupBy("level", "question_ref", "value")
-        .agg(F.count("*").alias("given"))
-    )
+    counts = _count_landings(answers)
     profile = stage(
-        counts.groupBy(F.expr("level = 3 AS is_total"), "question_ref").agg(
+        counts.groupBy(F.expr("level = 2 AS is_total"), "question_ref").agg(
             F.expr("max(given) AS submissions"),
             F.expr("sum(if(level = 0 AND value IS NULL, given, 0)) AS null_values"),
             F.expr("sum(if(value = '', given, 0)) AS empty_values"),
