@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.operators.sizing import fits_broadcast, shuffle_partitions
+from leadlake.sources.scratch import stage
 
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 10_000
@@ -24,6 +26,9 @@ KEYS_PER_WORD = 8
 # are joined, with the same result.
 MAX_FILTER_WORDS = 2**20
 
+# Bounds the broadcast list of a filter's mistakes, which are fewer until the filter is overfull.
+MAX_MISTAKEN_KEYS = 100_000
+
 
 def lookup(
     facts: DataFrame,
@@ -93,44 +98,72 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(stored, F.broadcast(wanted), keys, "left_semi", nulls_match=True)
 
 
-def sift(facts: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
-    """The facts whose key stays: an exact semi join that leaves most facts where they are read.
+class Sieve(NamedTuple):
+    """Bloom filters of the keys that stay and go, and the keys that go but pass for staying."""
 
-    ``verdicts`` must have every key of the facts, with its ``count`` of rows and whether it
-    ``stays``. A null key goes, and so does a key with a null verdict.
+    words: int
+    filters: DataFrame
+    mistaken: DataFrame
+    mistakes: int
 
-    Keys too many to broadcast are summed up in two Bloom filters, of those that stay and of those
-    that go. A key is always in its own filter, so one that the other lacks is decided on the spot.
-    Only the facts of keys that are in both are shuffled, to be joined.
-    """
-    staying = verdicts.where("stays")
-    keys = staying.select(key)
-    if fits_broadcast(keys):
-        return lookup(facts, keys, [key], "left_semi")
 
+def build_sieve(verdicts: DataFrame, key: str) -> Sieve | None:
+    """Stage the verdicts in the form that ``sift`` needs. None if the keys can be broadcast."""
+    if fits_broadcast(verdicts.where("stays").select(key)):
+        return None
     words = min(verdicts.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    code = f"xxhash64(`{key}`)"
-    # All three bits of a key lie in one word, so that a single lookup finds them.
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12))
-    place = {"_word": F.expr(f"pmod(shiftright({code}, 18), {words})"), "_bits": F.expr(bits)}
-    filters = F.broadcast(
-        verdicts.withColumns(place)
+    filters = stage(
+        verdicts.withColumns(_place(key, words))
         .groupBy("_word")
         .agg(
             F.expr("bit_or(if(stays, _bits, 0)) AS _staying"),
             F.expr("bit_or(if(stays, 0, _bits)) AS _going"),
         )
     )
+    going = verdicts.where("stays IS NOT TRUE").select(key)
+    mistaken = stage(_may_stay(going, key, words, filters, F.lit(True)))
+    return Sieve(words, filters, mistaken, mistaken.count())
+
+
+def sift(facts: DataFrame, verdicts: DataFrame, key: str, sieve: Sieve | None = None) -> DataFrame:
+    """The facts whose key stays: an exact semi join that leaves the facts where they are read.
+
+    ``verdicts`` must have every key of the facts, with its ``count`` of rows and whether it
+    ``stays``. A null key goes, and so does a key with a null verdict. Tables with the same key can
+    share one ``sieve``, built from the verdicts of them all.
 
-    def may_stay(rows: DataFrame, condition: Column) -> DataFrame:
-        found = F.expr("(_staying & _bits) = _bits") & condition
-        placed = rows.withColumns(place)
-        return join_on(placed, filters, ["_word"], "left_semi", condition=found).drop(*place)
+    Keys too many to broadcast are summed up in two Bloom filters, of those that stay and of those
+    that go. The first filter and the list of its mistakes decide every fact in one scan. If that
+    list is too long to broadcast, a second scan shuffles the facts of keys in both filters to it.
+    """
+    sieve = sieve or build_sieve(verdicts, key)
+    if sieve is None:
+        return lookup(facts, verdicts.where("stays").select(key), [key], "left_semi")
+
+    def may_stay(condition: Column) -> DataFrame:
+        return _may_stay(facts, key, sieve.words, sieve.filters, condition)
 
+    if sieve.mistakes <= MAX_MISTAKEN_KEYS:
+        return join_on(may_stay(F.lit(True)), F.broadcast(sieve.mistaken), [key], "left_anti")
     may_go = F.expr("(_going & _bits) = _bits")
-    undecided = may_stay(facts, may_go)
-    joined = lookup(undecided, may_stay(keys, may_go), [key], "left_semi", counts=verdicts)
-    return may_stay(facts, ~may_go).union(joined)
+    joined = lookup(may_stay(may_go), sieve.mistaken, [key], "left_anti", counts=verdicts)
+    return may_stay(~may_go).union(joined)
+
+
+def _place(key: str, words: int) -> dict[str, Column]:
+    code = f"xxhash64(`{key}`)"
+    # All three bits of a key lie in one word, so that a single lookup finds them.
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12))
+    return {"_word": F.expr(f"pmod(shiftright({code}, 18), {words})"), "_bits": F.expr(bits)}
+
+
+def _may_stay(
+    rows: DataFrame, key: str, words: int, filters: DataFrame, condition: Column
+) -> DataFrame:
+    found = F.expr("(_staying & _bits) = _bits") & condition
+    placed = rows.where(f"`{key}` IS NOT NULL").withColumns(_place(key, words))
+    passed = join_on(placed, F.broadcast(filters), ["_word"], "left_semi", condition=found)
+    return passed.drop("_word", "_bits")
 
 
 def _salt(

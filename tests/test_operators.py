@@ -67,9 +67,13 @@ def test_a_small_dimension_is_broadcast_and_the_facts_stay_in_place(facts, label
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("mistakes", [0, joins.MAX_MISTAKEN_KEYS])
 @pytest.mark.parametrize("words", [1, 8, 1000])
-def test_sifting_is_exact_however_full_the_filters_are(spark, words, as_if_large, monkeypatch):
+def test_sifting_is_exact_however_full_the_filters_are(
+    spark, words, mistakes, as_if_large, monkeypatch
+):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    monkeypatch.setattr(joins, "MAX_MISTAKEN_KEYS", mistakes)
     keys = Counter(KEYS + [f"key {number % 400}" for number in range(600)])
     stays = dict(zip(keys, itertools.cycle([True, True, False, None])))
     rows = list(enumerate(keys.elements()))
@@ -82,6 +86,17 @@ def test_sifting_is_exact_however_full_the_filters_are(spark, words, as_if_large
     assert tuples(kept) == [(number, key) for number, key in rows if key and stays[key]]
 
 
+@pytest.mark.parametrize("stays", [True, False, None])
+def test_sifting_drops_a_null_key_whatever_its_verdict(facts, stays, as_if_large):
+    verdicts = facts.groupBy("key").count().withColumn("stays", F.lit(stays).cast("boolean"))
+    assert tuples(sift(facts, verdicts, "key")) == sorted(row for row in FACTS if row[0] and stays)
+
+
+def test_sifting_nothing_gives_nothing(facts, as_if_large):
+    verdicts = frame(facts.sparkSession, [], "key string, count long, stays boolean")
+    assert tuples(sift(facts.limit(0), verdicts, "key")) == []
+
+
 def test_fanning_out_keeps_a_parent_without_facts_once(facts, labels, as_if_large):
     assert_same_rows(fan_out(labels, facts, ["key"]), labels.join(facts, "key", "left"))
 

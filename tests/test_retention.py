@@ -1,5 +1,6 @@
 """The retention purge, against an account worked out by hand. The people in it are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from leadlake.cli import main
 from leadlake.plans.etl import retention
 from leadlake.plans.etl.retention import CUTOFF, parse_cutoff, purge, retention_purge, store_tables
 from leadlake.sources.tables import publish_parquet
-from tests.support import Stop, tuples, utc, write_tables
+from tests.support import Stop, plan_of, tuples, utc, write_tables
 
 MAY, JULY = utc("2025-05-31T23:59:59"), utc("2025-07-01")
 
@@ -104,6 +105,23 @@ def test_large_tables_give_the_same_account(spark, stored, tmp_path, as_if_large
     assert tuples(purge(spark, CUTOFF, stored, str(tmp_path))) == ACCOUNT
 
 
+def test_each_table_is_written_from_one_scan_and_shared_filters(
+    spark, stored, tmp_path, monkeypatch, as_if_large
+):
+    def note_scans(rows, path):
+        scans[Path(path).stem] = re.findall(r"Location: .*/(.*)\]", plan_of(rows))
+        publish_parquet(rows, path)
+
+    scans = {}
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    monkeypatch.setattr(retention, "publish_parquet", note_scans)
+    assert tuples(purge(spark, CUTOFF, stored, str(tmp_path))) == ACCOUNT
+    assert [scans[name].count(f"{name}.parquet") for name in retention.RECORD_IDS] == [1] * 4
+    assert scans["form_answers"][1:] == scans["form_submissions"][1:] == scans["leads"][1:]
+    assert set(shared.iterdir()) == before
+
+
 def test_most_rows_are_purged_without_a_shuffle(spark, tmp_path, as_if_large):
     visits = [{"landing_id": str(n), "landed_at_ts": (JULY, MAY)[n % 2]} for n in range(2000)]
     stored = write_tables(tmp_path / "stored", form_submissions=visits)
