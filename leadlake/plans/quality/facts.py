question_profile: keep a submission's answers together in the shuffle

Symptom: Profiling 33 MB of answers shuffled 433 MB.
Evidence: The second shuffle wrote 278 MB in 8.4 million rows: it sent each distinct answer once for its value and once for its question, and scattered a landing id's rows so that the id did not compress.
Fix: Send each distinct answer once, by landing id, and count values, questions and submissions from it there; an id with a flood of values still has them spread over the tasks and counted exactly.
Effect: at 1 GB of input CPU 636 -> 640 s, shuffle 5.62 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 341 -> 252 MB; at 6 GB of input CPU 3050 -> 2346 s, shuffle 34.57 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 636 -> 573 s, shuffle 4.99 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 273 -> 252 MB.

@@ -1,6 +1,6 @@
 """Checks of the silver facts and of the leads built from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.contacts import is_usable_email, is_usable_phone
@@ -22,6 +22,9 @@ from leadlake.sources.scratch import stage
 
 LATE_AFTER_DAYS = 2
 
+# Of the values that a landing id gives one ref in one split, this many go to the id's own task.
+VALUES_KEPT_TOGETHER = 100
+
 
 def find_broken_keys(silver: Silver) -> DataFrame:
     """One row per ``problem`` and ``subject`` that has it, with the ``amount`` of rows or refs."""
@@ -141,34 +144,73 @@ def unlisted_choice_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unlisted_choices(load_answers(spark, data_dir), load_questions(spark, data_dir))
 
 
+def _gather_landings(answers: DataFrame, tasks: int) -> DataFrame:
+    """Bring a landing id's answers together, and mark its first row per value, per ref and of all.
+
+    Rows that travel together compress well, as they share their long id. Only an id with a flood
+    of values has the surplus spread over other tasks. A value of it may then be marked in two of
+    them, so all rows of that ref carry the id as ``spread_id``.
+    """
+    by_ref = Window.partitionBy("landing_id", "_task", "question_ref").orderBy("value")
+    whole_ref = by_ref.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_landing = Window.partitionBy("landing_id", "_task").orderBy("question_ref", "value")
+
+    triples = answers.selectExpr("landing_id", "question_ref", "answer_value AS value")
+    # A landing id's rows meet split by split first, so that a replayed one never fills a task.
+    split_by_split = ["landing_id", F.spark_partition_id()]
+    thinned = deal(triples.where("landing_id IS NOT NULL"), tasks, split_by_split).distinct()
+    numbered = thinned.withColumn("value_no", F.row_number().over(by_ref))
+    surplus = F.when(F.col("value_no") > VALUES_KEPT_TOGETHER, F.col("value"))
+    is_spread = F.max("value_no").over(whole_ref) >= VALUES_KEPT_TOGETHER
+    return deal(numbered, tasks, ["landing_id", surplus]).withColumns(
+        {
+            "opens_value": F.row_number().over(by_ref) == F.rank().over(by_ref),
+            "opens_ref": surplus.isNull() & (F.row_number().over(by_ref) == 1),
+            "opens_landing": surplus.isNull() & (F.row_number().over(by_landing) == 1),
+            "spread_id": F.when(is_spread, F.col("landing_id")),
+        }
+    )
+
+
 def _count_landings(answers: DataFrame) -> DataFrame:
-    """How many different landing ids have ``given`` each value (level 0), ref (1) and anything (2).
+    """How many different landing ids have ``given`` each value of each ref.
+
+    Each id also counts at one value per ref in ``submissions``, and at one of all in ``landings``.
 
     Nearly all answers are distinct, so grouping them in the scan would hold a whole split in
     memory. Each grouping runs after a shuffle instead, in tasks whose number follows the input.
     """
     tasks = grouping_tasks(answers)
-    group = ["level", "question_ref", "value"]
-    levels = "stack(3, 0, question_ref, answer_value, 1, question_ref, NULL, 2, NULL, NULL)"
-    # A landing id's rows meet split by split first, so that a replayed one never fills a task.
-    split_by_split = ["landing_id", F.spark_partition_id()]
-    thinned = (
-        deal(answers.where("landing_id IS NOT NULL"), tasks, split_by_split)
-        .select("_task", "landing_id", F.expr(levels).alias(*group))
-        .distinct()
+    group = ["value", "question_ref"]
+    marked = _gather_landings(answers, tasks)
+    shares = marked.groupBy("_task", *group, "spread_id").agg(
+        F.expr("count_if(opens_value) AS given"),
+        F.expr("count_if(opens_ref) AS submissions"),
+        F.expr("count_if(opens_landing) AS landings"),
+    )
+    # One sort both finds an id that two tasks have counted and adds up the shares of a value.
+    by_value = Window.partitionBy(*group).orderBy("spread_id")
+    whole_value = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeat = F.col("spread_id") == F.lag("spread_id").over(by_value)
+    totals = {name: F.sum(name).over(whole_value) for name in ("given", "submissions", "landings")}
+    return (
+        shares.drop("_task")
+        .repartition(tasks, *group)
+        .withColumn("given", F.when(is_repeat, 0).otherwise(F.col("given")))
+        .withColumns({**totals, "share_no": F.row_number().over(by_value)})
+        .where("share_no = 1")
+        .select(*group, *totals)
     )
-    distinct = deal(thinned, tasks, ["landing_id", *group]).distinct()
-    shares = distinct.groupBy("_task", *group).count()
-    return shares.repartition(tasks, *group).groupBy(*group).agg(F.sum("count").alias("given"))
 
 
 def profile_answers(answers: DataFrame) -> DataFrame:
     """Per ref: coverage, nulls, variety, length and the commonest value. Repeats count once."""
     counts = _count_landings(answers)
     profile = stage(
-        counts.groupBy(F.expr("level = 2 AS is_total"), "question_ref").agg(
-            F.expr("max(given) AS submissions"),
-            F.expr("sum(if(level = 0 AND value IS NULL, given, 0)) AS null_values"),
+        counts.groupBy("question_ref").agg(
+            F.expr("sum(submissions) AS submissions"),
+            F.expr("sum(landings) AS landings"),
+            F.expr("sum(if(value IS NULL, given, 0)) AS null_values"),
             F.expr("sum(if(value = '', given, 0)) AS empty_values"),
             F.expr("count(value) AS distinct_values"),
             F.expr("max(length(value)) AS max_length"),
@@ -176,11 +218,9 @@ def profile_answers(answers: DataFrame) -> DataFrame:
             F.expr("max(given) FILTER (WHERE value IS NOT NULL) AS top_count"),
         )
     )
-    everyone = profile.where("is_total").select("submissions").scalar()
+    everyone = profile.agg(F.sum("landings")).scalar()
     coverage = (F.col("submissions") / everyone).alias("coverage")
-    return profile.where("NOT is_total").select(
-        *profile.columns[1:3], coverage, *profile.columns[3:]
-    )
+    return profile.select(*profile.columns[:2], coverage, *profile.columns[3:])
 
 
 def question_profile(spark: SparkSession, data_dir: str) -> DataFrame:

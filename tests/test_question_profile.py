@@ -1,13 +1,23 @@
 """The question profile when its input takes many tasks. The answers in it are made up."""
 
+import random
 import re
 
 import pytest
 
 from leadlake.operators import sizing
+from leadlake.operators.groups import deal
 from leadlake.plans.quality import facts
 from leadlake.sources.scratch import stage
-from tests.support import plan_of, tuples, write_tables
+from leadlake.statements import statement
+from tests.support import (
+    assert_same_rows,
+    largest_task_share,
+    plan_of,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 # The replayed visit is in every split of the table, with repeated and with changing answers.
 REPLAYED = [("bot", "town", f"Town {number % 50:02}") for number in range(200)]
@@ -21,6 +31,16 @@ def data(tmp_path) -> str:
     return write_tables(tmp_path, form_answers=rows)
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list:
+    """The rows after each shuffle of the answers. The profile itself is left empty."""
+    tables = []
+    monkeypatch.setattr(facts, "grouping_tasks", lambda _: 16)
+    monkeypatch.setattr(facts, "deal", lambda *args: tables.append(deal(*args)) or tables[-1])
+    monkeypatch.setattr(facts, "stage", lambda rows: rows.limit(0))
+    return tables
+
+
 def test_repeats_in_different_splits_count_once(spark, data, as_if_large):
     assert tuples(facts.question_profile(spark, data)) == [
         (None, 1, 0.25, 1, 0, 0, None, None, None),
@@ -39,3 +59,36 @@ def test_answers_are_grouped_in_tasks_whose_number_follows_the_input(spark, data
     # The last shuffle carries only one row per ref and task.
     small, large = (re.findall(r"(\d+)\), [A-Z_]+, \[plan_id", plan)[:-1] for plan in plans)
     assert small and [int(tasks) for tasks in large] == [10 * int(tasks) for tasks in small]
+
+
+def test_a_distinct_answer_travels_once_and_with_the_others_of_its_visit(spark, shuffled):
+    answers = spark.range(0, 200, 1, 1).selectExpr(
+        "string(id div 20) AS landing_id",
+        "string(id % 10) AS question_ref",
+        "'yes' AS answer_value",
+    )
+    facts.profile_answers(answers)
+    places = tuples(shuffled[-1].select("landing_id", "_task"))
+    assert (len(places), len(set(places))) == (100, 10)
+
+
+def test_a_visit_with_ever_new_values_is_spread_over_the_tasks(spark, shuffled):
+    answers = spark.range(0, 30_000, 1, 4).selectExpr(
+        "if(id % 3 = 0, 'bot', string(id)) AS landing_id",
+        "'goal' AS question_ref",
+        "string(id) AS answer_value",
+    )
+    facts.profile_answers(answers)
+    assert largest_task_share(shuffled[-1]) < 0.1
+
+
+@pytest.mark.parametrize("together", [1, 3, facts.VALUES_KEPT_TOGETHER])
+def test_spread_values_count_once(spark, tmp_path, monkeypatch, together, as_if_large):
+    monkeypatch.setattr(facts, "VALUES_KEPT_TOGETHER", together)
+    pick = random.Random(7).choice
+    visits = [None, "", *["bot"] * 12, *["kiosk"] * 4, *map(str, range(30))]
+    refs, values = [None, "", "town", "goal"], [None, "", *"abcdefgh"]
+    rows = [(pick(visits), "q", pick(refs), "text", pick(values)) for _ in range(600)]
+    data = write_tables(tmp_path, form_answers=rows)
+    expected = run_sql(statement("question_profile"), data)
+    assert_same_rows(facts.question_profile(spark, data), expected)
