silver_build: read the bronze response files once for both facts

Symptom: The cleaning job read and parsed all response CSV files twice, once for the answers and once for the submissions.
Evidence: On 109,456 responses, two stages each read the same 297 MB of CSV.
Fix: Keep the rows on the executors' disks from the first write to the second, write the tables in turn so that the second finds them, and drop the copy when the job ends or fails.
Effect: at 1 GB of input CPU 544 -> 555 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.19 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1835 -> 1862 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 38.45 -> 24.68 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 493 -> 569 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,6 +2,7 @@
 
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +30,29 @@ def write_bronze(responses: DataFrame, questions: DataFrame, bronze_dir: str) ->
     )
 
 
-def write_silver(silver: Silver, silver_dir: str) -> Silver:
+def write_silver(silver: Silver, silver_dir: str, side_by_side: bool = True) -> Silver:
     """Replace the three tables of a silver folder, and return them as stored."""
     writes = [
         partial(write_parquet, table, f"{silver_dir}/{name}")
         for name, table in zip(layout.SILVER_TABLES, silver)
     ]
+    if not side_by_side:
+        return Silver(*(write() for write in writes))
     return Silver(*run_together(silver.answers.sparkSession, *writes))
 
 
 def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> Silver:
-    """The cleaning job: rebuild a silver folder from the CSV files of a bronze folder."""
-    return write_silver(clean(*layout.read_bronze(spark, bronze_dir)), silver_dir)
+    """The cleaning job: rebuild a silver folder from the CSV files of a bronze folder.
+
+    Both facts come from the responses, and CSV can only be read whole. So the first write leaves
+    the rows on the executors' disks for the second. Side by side, each would read the files itself.
+    """
+    responses, questions = layout.read_bronze(spark, bronze_dir)
+    responses.persist(StorageLevel.DISK_ONLY)
+    try:
+        return write_silver(clean(responses, questions), silver_dir, side_by_side=False)
+    finally:
+        responses.unpersist()
 
 
 def describe_silver(silver: Silver) -> DataFrame:
